@@ -114,12 +114,15 @@ class Encoding:
         return np.column_stack(numeric + categories)
 
 
-def fit_encoding(train: DataFrame) -> Encoding:
-    return fit_encodings(train.withColumn("cohort", F.lit(0)))[0]
+def fit_encoding(train: DataFrame, max_rows: int | None = None) -> Encoding:
+    return fit_encodings(train.withColumn("cohort", F.lit(0)), max_rows)[0]
 
 
-def fit_encodings(train: DataFrame) -> dict[int, Encoding]:
-    """Learn every ``cohort``'s encoding from one ranking of its distinct values."""
+def fit_encodings(train: DataFrame, max_rows: int | None = None) -> dict[int, Encoding]:
+    """Learn every ``cohort``'s encoding from one ranking of its distinct values.
+
+    ``max_rows``, a known bound on any cohort's size, saves a count.
+    """
     counts = (
         feature_values(train, (*FEATURES, "price_eur"), "cohort")
         .where("number IS NOT NULL OR text IS NOT NULL")
@@ -131,7 +134,7 @@ def fit_encodings(train: DataFrame) -> dict[int, Encoding]:
         f" OR kinds_total <= IF(text IS NULL, {MAX_BINS}, {MAX_CATEGORIES})"
     )
     summaries = (
-        running_totals(counts, ["cohort", "feature"], ["value", "text"], ["n", "kinds"])
+        running_totals(counts, ["cohort", "feature"], ["value", "text"], ["n", "kinds"], group_bound=max_rows)
         .groupBy("cohort", "feature")
         .agg(
             F.sum("n").alias("n_known"),

@@ -123,6 +123,7 @@ class _Source:
 def _plant(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, scored_roles: tuple[int, ...]):
     """The roots, and a source that copies each block's rows for every tree on the fly."""
     encodings, row_type = blocks.encodings, blocks.row_type
+    n_blocks = {cohort: count_blocks(encoding.n_rows) for cohort, encoding in encodings.items()}
     roots = np.zeros(len(specs), trees.NODE)
     roots["node_no"] = roots["tree"] = np.arange(len(specs))
     roots["parent"] = roots["left"] = -1
@@ -137,7 +138,7 @@ def _plant(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, scored_roles: t
         n_rows, n_fit = encodings[cohort].n_rows, np.count_nonzero(rows["role"] == FIT)
         planted = [(root, spec.sample) for root, spec in enumerate(specs) if spec.cohort == cohort]
         n_samples = max((sample + 1 for _, sample in planted if sample is not None), default=0)
-        counts = draw_counts(n_rows, count_blocks(n_rows), block["part"], n_samples, seed, cohort)
+        counts = draw_counts(n_rows, n_blocks[cohort], block["part"], n_samples, seed, cohort)
         samples = [draws[:n_fit].astype("u2") for draws in counts]
         rides = np.isin(rows["role"], scored_roles) & with_riders
         for root, sample in planted:

@@ -4,8 +4,12 @@ Both sides have ``pool``, ``latitude`` and ``longitude``, and a row is matched o
 its own pool. Sites also have a ``listing_id`` and any columns to hand back. They are ordered by
 distance rounded to a millimetre, then by id, and sites without coordinates come last.
 
-Rows on one point are searched once, and only the first k sites on one point can ever be chosen,
-so a point that holds a third of the table costs no more than any other.
+1. Rows on one point are searched once, and only the first k sites on one point can be chosen,
+   so a point that holds a third of the table costs no more than any other.
+2. Points and sites are cut into *zones* of equal size along a Z-order curve, so dense areas get
+   small zones. Each zone answers its own points and sorts its sites into small *tiles*.
+3. A point's k-th distance so far is its *reach*. It descends a tree of bounding boxes, one join
+   per level, to the tiles of other zones within that reach. Most points have none.
 """
 
 from __future__ import annotations
@@ -14,204 +18,230 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from nightrate.domain import EARTH_RADIUS_KM
 from nightrate.functions import geo
-from nightrate.functions.aggregates import ordered_list
+from nightrate.operators import proximity
 from nightrate.operators.joins import lookup, stack
-from nightrate.operators.lineage import settle, settle_sized
-from nightrate.operators.ordering import running_totals
+from nightrate.operators.lineage import settle
+from nightrate.operators.ordering import ranked
+from nightrate.operators.proximity import AXES, TIE
 from nightrate.session import ship_package
 
-TILE_SITES = 32
-FAN_OUT = 24
+ZONE_ROWS = 8_192
+TILE_SITES = 256
+FAN_OUT = 16
 MAX_SCANNED_POINTS = 50_000
-MAX_SCANNED_POINTS_PER_POOL = 2_000
+MAX_SCANNED_POINTS_PER_POOL = 1_000
 
 _POINT = ["pool", "latitude", "longitude"]
-_AXES = ["x", "y", "z"]
+_BOUNDS = [f"{axis}_{end}" for end in ("low", "high") for axis in AXES]
 # A site without coordinates sits here on every axis, farther than anything on the unit sphere.
 _NOWHERE = 9.0
-# Chords that differ by less than this may round to the same millimetre.
-_TIE = 2e-6 / EARTH_RADIUS_KM
 
 
 def with_nearest(
-    rows: DataFrame, sites: DataFrame, k: int, *, few_points: bool = False, slack: float = 0.0
+    rows: DataFrame, sites: DataFrame, k: int, *, few_points: bool = False, exact: bool = True
 ) -> DataFrame:
     """Add ``neighbours``: up to ``k`` sites, nearest first, each with its distance ``km``.
 
     ``few_points`` says that the rows probably stand on few distinct points, such as catalog
-    places; if a check bears that out, the sites are scanned once and never shuffled. A ``slack``
-    above 0 searches fewer tiles and may name a site up to ``1 + slack`` times too far away.
+    places; if a check bears that out, the sites are scanned once and never shuffled. Unless
+    ``exact``, a point looks beyond its zone only if the zone has fewer than ``k`` sites.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    ship_package(rows.sparkSession)
     points = _on_sphere(rows.select(*_POINT).dropna().distinct())
-    sites = _on_sphere(sites.where("pool IS NOT NULL")).select(
-        "pool", *_AXES, F.struct(*sites.drop("pool").columns).alias("site")
-    )
-    listed = points.take(MAX_SCANNED_POINTS + 1) if few_points else None
+    facts = F.struct("listing_id", *sites.drop("listing_id", *_POINT).columns).alias("site")
+    sites = _on_sphere(sites.where("pool IS NOT NULL").select(*_POINT, facts))
+
+    listed = points.limit(MAX_SCANNED_POINTS + 1).toArrow() if few_points else None
     if listed is not None and _can_scan(listed):
-        pairs, n_points = _scan(listed, sites, k), len(listed)
+        found, n_points = _scan(listed, sites, k), len(listed)
     else:
-        pairs, n_points = _search_tiles(points, sites, k, slack)
-    found = lookup(rows, _first_k(pairs, k), _POINT, n_points * k, "left")
-    return found.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        found, n_points = _search_zones(points, sites, k, exact)
+    joined = lookup(rows, found, _POINT, n_points * k, "left")
+    return joined.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
-def with_nearest_others(rows: DataFrame, sites: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+def with_nearest_others(rows: DataFrame, sites: DataFrame, k: int, exact: bool = True) -> DataFrame:
     """Like ``with_nearest``, but leaves out the site that has the row's own ``listing_id``."""
-    others = F.filter("neighbours", lambda site: site["listing_id"] != F.col("listing_id"))
-    found = with_nearest(rows, sites, k + 1, slack=slack)
-    return found.withColumn("neighbours", F.slice(others, 1, k))
+    others = f"slice(filter(neighbours, site -> site.listing_id <> listing_id), 1, {k})"
+    return with_nearest(rows, sites, k + 1, exact=exact).withColumn("neighbours", F.expr(others))
 
 
 def _on_sphere(rows: DataFrame) -> DataFrame:
-    lat, lon = F.col("latitude"), F.col("longitude")
-    located = lat.isNotNull() & lon.isNotNull()
-    axes = geo.unit_vector(lat, lon).items()
+    located = F.expr("latitude IS NOT NULL AND longitude IS NOT NULL")
+    axes = geo.unit_vector(F.col("latitude"), F.col("longitude")).items()
     return rows.withColumns({axis: F.when(located, at).otherwise(_NOWHERE) for axis, at in axes})
 
 
-def _first_k(pairs: DataFrame, k: int) -> DataFrame:
-    """Rank each point's shortlisted sites. Spark trims every group to k before it shuffles."""
-    km = geo.haversine_km(*map(F.col, ["latitude", "longitude", "site.latitude", "site.longitude"]))
-    order = Window.partitionBy(*_POINT).orderBy(
-        F.rint(F.col("site.km") * 1e6).asc_nulls_last(), "site.listing_id"
-    )
+def _answer_schema(sites: DataFrame) -> T.StructType:
+    """A point with its neighbours, whose first two fields are the order that they sort in."""
+    facts = [*sites.schema["site"].dataType]
+    entry = T.StructType([T.StructField("mm", T.DoubleType()), *facts]).add("km", "double")
+    return sites.select(_POINT).schema.toNullable().add("neighbours", T.ArrayType(entry.toNullable()))
+
+
+def _first_k(lists: Column, k: int) -> Column:
+    return F.slice(F.sort_array(F.flatten(lists)), 1, k).alias("neighbours")
+
+
+def _can_scan(points: pa.Table) -> bool:
+    per_pool = points["pool"].value_counts().field("counts").to_numpy()
+    return len(points) <= MAX_SCANNED_POINTS and all(per_pool <= MAX_SCANNED_POINTS_PER_POOL)
+
+
+def _scan(points: pa.Table, sites: DataFrame, k: int) -> DataFrame:
+    """Let each partition keep just the sites that are among some point's k nearest so far."""
+    schema, shared = _answer_schema(sites), sites.sparkSession.sparkContext.broadcast(points)
+    arrow_schema = to_arrow_schema(schema)
+
+    def of_pool(table: pa.Table, pool: str) -> pa.Table:
+        return table.filter(pc.equal(table["pool"], pool))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = {}
+        for batch in map(pa.table, batches):
+            for pool in batch["pool"].unique().to_pylist():
+                seen = pa.concat_tables([of_pool(batch, pool), kept.get(pool, batch[:0])])
+                kept[pool] = proximity.contenders(of_pool(shared.value, pool), seen, k)
+        for pool, seen in kept.items():
+            answers = proximity.answer(of_pool(shared.value, pool), seen, k)
+            yield from answers.select(schema.names).cast(arrow_schema).to_batches()
+
+    asked = sites.where(F.col("pool").isin(points["pool"].unique().to_pylist()))
+    merged = _first_k(F.collect_list("neighbours"), k)
     return (
-        pairs.withColumn("site", F.col("site").withField("km", km).dropFields(*_POINT[1:]))
-        .withColumn("nearness", F.row_number().over(order))
-        .where(F.col("nearness") <= k)
+        asked.mapInArrow(scan, schema)
+        .withColumn("share", F.expr("spark_partition_id() div 1024"))
+        .groupBy(*_POINT, "share")
+        .agg(merged)
         .groupBy(*_POINT)
-        .agg(ordered_list("site", "nearness").alias("neighbours"))
+        .agg(merged)
     )
 
 
-def _can_scan(points: list[Row]) -> bool:
-    per_pool = pd.Series([point.pool for point in points], dtype=object).value_counts()
-    return len(points) <= MAX_SCANNED_POINTS and (per_pool <= MAX_SCANNED_POINTS_PER_POOL).all()
-
+def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
+    """Each point's neighbours, and the number of points."""
+    schema = _answer_schema(sites)
+    searched = settle(_answer_inside(_into_zones(points, sites, k), schema, k))
+    is_open = "reach IS NOT NULL" if exact else f"size(neighbours) < {k}"
+    n_points, n_open, n_tiles, last_zone = searched.selectExpr(
+        "count(reach)", f"count_if({is_open} AND n_zones > 1)", "count(tile)", "max(zone)"
+    ).first()
+    answers = searched.where("reach IS NOT NULL")
+    if not n_open:
+        return answers.select(schema.names), n_points
+
+    tiles = searched.where("tile IS NOT NULL")
+    visits = _descend(answers.where(f"{is_open} AND n_zones > 1"), tiles, k, n_tiles, last_zone)
+    beyond = _visit(visits, tiles, schema, k).groupBy(*_POINT).agg(
+        F.collect_list("neighbours").alias("beyond")
+    )
+    both = _first_k(F.array_append("beyond", F.col("neighbours")), k)
+    found = answers.select(schema.names).join(beyond, _POINT, "left")
+    return found.select(*_POINT, F.coalesce(both, "neighbours").alias("neighbours")), n_points
 
-def _scan(points: list[Row], sites: DataFrame, k: int) -> DataFrame:
-    """Let each partition pass on only the sites that enter some point's k nearest so far."""
-    ship_package(sites.sparkSession)
-    by_pool = dict(list(pd.DataFrame(points, columns=_POINT + _AXES).groupby("pool")))
-    shared = sites.sparkSession.sparkContext.broadcast(by_pool)
 
-    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        closest = {pool: np.full((len(group), k), np.inf) for pool, group in shared.value.items()}
-        for batch in batches:
-            seen = batch.select(["pool", *_AXES]).to_pandas()
-            seen = seen.iloc[np.argsort(batch["site"].field("listing_id"))]
-            seen = seen.groupby(["pool", *_AXES]).head(k)
-            for pool, group in seen.groupby("pool"):
-                asking, at = shared.value[pool], group[_AXES].to_numpy()
-                squared = asking[_AXES].to_numpy() @ (-2 * at.T)
-                squared += 1 + (at * at).sum(axis=1)
-                near = np.flatnonzero((squared <= _squared_reach(closest[pool])).any(axis=0))
-                squared = squared[:, near]
-                closest[pool] = np.partition(np.hstack([closest[pool], squared]), k - 1)[:, :k]
-                point, site = np.nonzero(squared <= _squared_reach(closest[pool]))
-                pairs = batch.select(["pool", "site"]).take(group.index.to_numpy()[near[site]])
-                for name in _POINT[1:]:
-                    pairs = pairs.append_column(name, pa.array(asking[name].to_numpy()[point]))
-                yield pairs
-
-    coordinates = [T.StructField(name, T.DoubleType()) for name in _POINT[1:]]
-    schema = T.StructType([sites.schema["pool"], sites.schema["site"], *coordinates])
-    return sites.where(F.col("pool").isin(list(by_pool))).mapInArrow(shortlist, schema)
-
-
-def _squared_reach(closest: np.ndarray) -> np.ndarray:
-    rounding = 1e-12
-    return (np.sqrt(closest.max(axis=1, keepdims=True) + rounding) + _TIE) ** 2
-
-
-def _search_tiles(points: DataFrame, sites: DataFrame, k: int, slack: float):
-    """Shortlist by branch and bound over a packed R-tree that is held in DataFrames.
-
-    Sites are cut into equal tiles along a Z-order curve, so dense areas get small tiles. A
-    point's own tile bounds its k-th distance. The point then descends from boxes around many
-    tiles to single tiles, one join per level, and keeps only the boxes within that reach.
-    """
-    tiled = _tile(points, sites, k)
-    sizes = tiled.agg(F.count("site"), F.count("latitude"), F.max("tile")).first()
-    n_sites, n_points, last_tile = (size or 0 for size in sizes)
-    tiles, n_tiles = settle_sized(
-        tiled.where("site IS NOT NULL")
-        .groupBy("pool", "tile")
-        .agg(F.collect_list(F.struct(*_AXES, "site")).alias("sites"), *_box("{}", "{}"))
-    )
-    contents = tiles.select("pool", "tile", "sites")
-
-    at_home = lookup(tiled.where("site IS NULL").drop("site"), contents, ["pool", "tile"], n_sites)
-    chords = F.sort_array(F.transform("sites", _chord))
-    reach = F.element_at(chords, F.least(F.size("sites"), F.lit(k)))
-    frontier = at_home.withColumns({"reach": reach, "home": F.col("tile"), "box": F.lit(0)})
-
-    for level in reversed(range(math.ceil(math.log(last_tile + 2, FAN_OUT)))):
-        box = F.expr(f"tile div {FAN_OUT**level}").alias("box")
-        boxes = tiles.groupBy("pool", box).agg(*_box("{}_low", "{}_high"))
-        boxes = boxes.withColumn("parent", F.expr(f"box div {FAN_OUT}"))
-        frontier = frontier.select(*_POINT, *_AXES, "reach", "home", F.col("box").alias("parent"))
-        frontier = _within_reach(lookup(frontier, boxes, ["pool", "parent"], n_tiles))
-
-    if slack:
-        # The tile that vouches for k sites within reach stays, so that no list comes up short.
-        frontier = frontier.where(f"nearest * {1 + slack} <= reach OR box = home OR farthest <= reach")
-    visits = frontier.select(*_POINT, *_AXES, "reach", F.col("box").alias("tile"))
-    pairs = (
-        lookup(visits, contents, ["pool", "tile"], n_sites)
-        .select(*_POINT, *_AXES, "reach", F.explode("sites").alias("seen"))
-        .where(_chord(F.col("seen")) <= F.col("reach") + _TIE)
+def _into_zones(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    by_id = Window.partitionBy(*AXES, "pool").orderBy("site.listing_id")
+    sites = sites.withColumn("turn", F.row_number().over(by_id)).where(f"turn <= {k}").drop("turn")
+    curve = geo.z_order(F.col("latitude"), F.col("longitude"))
+    both = stack([sites, points]).withColumn("curve", curve)
+    return (
+        ranked(both, ["pool"], ["curve", *AXES, "site.listing_id"])
+        .withColumn("n_zones", F.expr(f"ceil(n_rows / {ZONE_ROWS})"))
+        .withColumn("zone", F.expr("(position - 1) div ceil(n_rows / n_zones)"))
+        .drop("position", "n_rows")
+        .repartition("zone", "pool")
     )
-    return pairs.select(*_POINT, "seen.site"), n_points
 
 
-def _tile(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """Sites and points in one table, each with its tile. A pool's last tile takes the rest."""
-    by_id = Window.partitionBy("pool", *_AXES).orderBy("site.listing_id")
-    sites = sites.withColumn("turn", F.row_number().over(by_id)).where(F.col("turn") <= k)
-    lat, lon = (F.coalesce(name, f"site.{name}") for name in _POINT[1:])
-    both = stack([sites.drop("turn"), points]).withColumns(
-        {"curve": geo.z_order(lat, lon), "sites": F.col("site").isNotNull().cast("int")}
+def _answer_inside(zoned: DataFrame, answer: T.StructType, k: int) -> DataFrame:
+    """Per zone: a row for each point with its ``reach``, and a row for each ``tile``."""
+    site_columns = ["latitude", "longitude", *AXES, "site"]
+    numbers = ", ".join(f"{name} double" for name in (*AXES, "reach", *_BOUNDS))
+    more = T.StructType.fromDDL(f"zone long, n_zones long, tile long, n_sites long, {numbers}")
+    packed = T.ArrayType(zoned.select(site_columns).schema.toNullable())
+    schema = T.StructType([*answer, *more]).add("sites", packed)
+    arrow_schema, tile_sites = to_arrow_schema(schema), TILE_SITES
+
+    def search(zone: pa.Table) -> pa.Table:
+        is_site = zone["site"].is_valid()
+        points, sites = zone.filter(pc.invert(is_site)), zone.filter(is_site).select(site_columns)
+        parts = [proximity.answer(points, sites, k)]
+        if len(sites):
+            curve = zone["curve"].filter(is_site).fill_null(2**62).to_numpy()
+            members = proximity.grid_cells(curve, np.arange(len(curve)), tile_sites)
+            parts.append(_tile_rows(zone.select(["pool", "zone"]), sites, members))
+        padded = pa.concat_tables([arrow_schema.empty_table(), *parts], promote_options="permissive")
+        return padded.select(schema.names).cast(arrow_schema)
+
+    return zoned.groupBy("zone", "pool").applyInArrow(search, schema)
+
+
+def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa.Table:
+    offsets = np.cumsum([0, *map(len, members)])
+    ordered = sites.take(np.concatenate(members))
+    at = proximity.coordinates(ordered)
+    bounds = np.hstack([end.reduceat(at, offsets[:-1]) for end in (np.minimum, np.maximum)])
+    return pa.table(
+        {
+            **{name: keys[name][: len(members)] for name in keys.column_names},
+            **dict(zip(_BOUNDS, bounds.T)),
+            "tile": np.arange(len(members)),
+            "n_sites": np.diff(offsets),
+            "sites": pa.ListArray.from_arrays(offsets, ordered.to_struct_array().combine_chunks()),
+        }
     )
-    order = [F.col("curve").asc_nulls_last(), *_AXES, "site.listing_id"]
-    size = max(TILE_SITES, 2 * k)
-    tile = f"greatest(least((sites_upto - 1) div {size}, sites_total div {size} - 1), 0) AS tile"
-    counted = running_totals(both, ["pool"], order, ["sites"])
-    return settle(counted.selectExpr(*_POINT, *_AXES, "site", tile).repartition(*_AXES))
 
 
-def _box(low: str, high: str) -> list[Column]:
-    lows = [F.min(low.format(axis)).alias(f"{axis}_low") for axis in _AXES]
-    return lows + [F.max(high.format(axis)).alias(f"{axis}_high") for axis in _AXES]
+def _descend(points: DataFrame, tiles: DataFrame, k: int, n_tiles: int, last_zone: int) -> DataFrame:
+    """Pair each point with the other zones' tiles in its reach: groups of zones, zones, tiles."""
+    n_levels = math.ceil(math.log(last_zone + 1.5, FAN_OUT))
+    levels = [f"zone div {FAN_OUT**level}" for level in range(n_levels, -1, -1)] + ["tile"]
+    extent = [(F.min if "low" in name else F.max)(name).alias(name) for name in _BOUNDS]
+    carried = [*_POINT, *AXES, "reach", "home"]
+    frontier = points.selectExpr(*carried[:-1], "zone AS home", "0L AS box")
+    for parent, box in zip(levels, levels[1:]):
+        boxes = tiles.groupBy("pool", F.expr(parent).alias("parent"), F.expr(box).alias("box"))
+        boxes = boxes.agg(F.sum("n_sites").alias("n_sites"), *extent)
+        frontier = frontier.where("box <> home") if box == "tile" else frontier
+        frontier = frontier.selectExpr(*carried, "box AS parent")
+        frontier = _within_reach(lookup(frontier, boxes, ["pool", "parent"], n_tiles), k)
+    return frontier.selectExpr(*carried, "parent AS zone", "box AS tile")
 
 
-def _length(sides: list[Column]) -> Column:
-    x, y, z = (side * side for side in sides)
-    return F.sqrt(x + y + z)
+def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
+    """Drop boxes out of reach. The far corner of a box with k sites shortens the reach."""
 
+    def length(side: str) -> str:
+        return "sqrt({})".format(" + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES))
 
-def _chord(site: Column) -> Column:
-    return _length([site[axis] - F.col(axis) for axis in _AXES])
+    nearest = length("greatest({0}_low - {0}, {0} - {0}_high, 0D)")
+    farthest = length("greatest({0} - {0}_low, {0}_high - {0})")
+    vouched = f"min(IF(n_sites >= {k}, {farthest}, NULL)) OVER (PARTITION BY latitude, longitude, pool)"
+    in_reach = f"{nearest} <= reach + {TIE}D"
+    return pairs.where(in_reach).withColumn("reach", F.expr(f"least(reach, {vouched})")).where(in_reach)
 
 
-def _within_reach(visits: DataFrame) -> DataFrame:
-    """Drop boxes out of reach. Every box holds k sites, so its far corner shortens the reach."""
-    nearest = _length([F.expr(f"greatest({a}_low - {a}, {a} - {a}_high, 0)") for a in _AXES])
-    farthest = _length([F.expr(f"greatest({a} - {a}_low, {a}_high - {a})") for a in _AXES])
-    in_reach = F.col("nearest") <= F.col("reach") + _TIE
-    return (
-        visits.withColumns({"nearest": nearest, "farthest": farthest})
-        .where(in_reach)
-        .withColumn("reach", F.least("reach", F.min("farthest").over(Window.partitionBy(*_POINT))))
-        .where(in_reach)
-    )
+def _visit(visits: DataFrame, tiles: DataFrame, schema: T.StructType, k: int) -> DataFrame:
+    """Answer each visit from its tile. Visitors travel by home zone, which bounds each party."""
+    keys, arrow_schema = ["pool", "zone", "tile"], to_arrow_schema(schema)
+    parties = visits.groupBy(*keys, "home").agg(F.collect_list(F.struct(*_POINT, *AXES)).alias("points"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for party in zip(batch["points"], batch["sites"]):
+                points, sites = (pa.Table.from_struct_array(side.values) for side in party)
+                answers = proximity.answer(points, sites, k).select(schema.names)
+                yield from answers.cast(arrow_schema).to_batches()
+
+    return parties.join(tiles.select(*keys, "sites").hint("merge"), keys).mapInArrow(search, schema)

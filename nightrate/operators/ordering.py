@@ -22,15 +22,20 @@ def running_totals(
     order: Sequence[Column | str],
     measures: Sequence[str],
     peek: str | None = None,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Add ``<measure>_upto`` (this row included) and ``<measure>_total`` within each group.
 
-    A table that is small as a whole gets plain windows. A larger one is cut into sorted ranges
-    of equal size; each range sums its own rows and adds the subtotals of the ranges before it.
+    Groups get plain windows if they are small: by the caller's ``group_bound``, or else by a
+    count of the whole table. Otherwise the table is cut into sorted ranges of equal size, and
+    each range sums its own rows and adds the subtotals of the ranges before it.
+
     ``order`` should tell the rows of a group apart. ``peek`` may name its first, ascending
     column, whose value in the following row is then added as ``<peek>_next``.
     """
-    rows, n_rows = settle_sized(rows)
+    n_rows = group_bound
+    if n_rows is None or n_rows > WINDOW_ROWS:
+        rows, n_rows = settle_sized(rows)
     if n_rows <= WINDOW_ROWS:
         return rows.withColumns(_windows(keys, order, measures, peek))
 

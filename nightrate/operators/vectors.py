@@ -52,9 +52,8 @@ def condense(vectors: DataFrame, key: str, n_parts: int) -> DataFrame:
         merged = group.slice(0, 1).select([key, "merged"]).rename_columns([key, "part"])
         return merged.append_column("sums", pa.array([add_in_order(group.to_pylist()).tobytes()]))
 
-    schema = vectors.select(key, "part", "sums").schema
     while n_parts > FAN_IN:
         merged = vectors.withColumn("merged", F.expr(f"int(part div {FAN_IN})"))
-        vectors = merged.groupBy(key, "merged").applyInArrow(merge, schema)
+        vectors = merged.groupBy(key, "merged").applyInArrow(merge, vectors.schema)
         n_parts = math.ceil(n_parts / FAN_IN)
     return vectors

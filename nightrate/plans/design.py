@@ -16,12 +16,13 @@ from nightrate.plans.splits import standard_split
 
 def _split_and_encoding(spark: SparkSession, data_dir: str) -> tuple[Holdout, Encoding]:
     split = standard_split(spark, data_dir)
-    return split, fit_encoding(split.train)
+    return split, fit_encoding(split.train, split.n_train)
 
 
 def column_cuts(train: DataFrame, encoding: Encoding) -> DataFrame:
     """Each design column's exact best cut, with the best of them all marked."""
-    cuts = exact_tree.candidate_cuts(train.fillna(encoding.medians).withColumn("node", F.lit(0)))
+    filled = train.fillna(encoding.medians).withColumn("node", F.lit(0))
+    cuts = exact_tree.candidate_cuts(filled, encoding.n_rows)
     best = settle(exact_tree.best_cuts(cuts, F.concat_ws("=", "feature", "text")))
     # There is one row per design column, so these windows are tiny.
     near_top = F.col("gain") >= F.max("gain").over(Window.partitionBy()) * (1 - exact_tree.TIE)

@@ -60,7 +60,7 @@ class StudyData:
 
     @computed_once
     def encoding(self) -> Encoding:
-        return fit_encoding(self.split.train)
+        return fit_encoding(self.split.train, self.split.n_train)
 
     @computed_once
     def blocks(self) -> Blocks:
@@ -88,7 +88,7 @@ class StudyData:
 
     @computed_once
     def fold_encodings(self) -> dict[int, Encoding]:
-        return fit_encodings(self.fold_rows.where(F.col("role") == FIT))
+        return fit_encodings(self.fold_rows.where(F.col("role") == FIT), self.split.n_train)
 
 
 def write_result(table: DataFrame, name: str, output_dir: str | None = None) -> str:
