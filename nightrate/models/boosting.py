@@ -330,7 +330,9 @@ def _nominate(loss: Loss, codes: np.ndarray, residual: np.ndarray, encoding: Enc
 
 def _grow_shape(slots: np.ndarray, curvature: np.ndarray, gradient: np.ndarray, encoding: Encoding):
     """Cut the most promising leaf until there are ``MAX_LEAVES``; also gives the leaves' rows."""
-    feature_of = np.repeat(np.arange(len(FEATURES)), encoding.widths)
+    feature_of = encoding.slot_feature
+    # A feature's last code is its top bin or the unknown category, and neither makes a cut.
+    usable = np.diff(feature_of, append=-1) == 0
 
     def histogram(rows: np.ndarray) -> np.ndarray:
         cells = slots.take(rows, axis=0).ravel()
@@ -341,7 +343,8 @@ def _grow_shape(slots: np.ndarray, curvature: np.ndarray, gradient: np.ndarray,
         whole = sums[:, : encoding.widths[0]].sum(axis=1, keepdims=True)
         moved = np.where(feature_of < N_NUMERIC, sums.cumsum(axis=1) - whole * feature_of, sums)
         fits = [side[1] ** 2 / (side[0] + RIDGE) for side in (moved, whole - moved, whole)]
-        return (fits[0] + fits[1] - fits[2]) * (np.minimum(moved[0], whole[0] - moved[0]) >= RIDGE)
+        two_sided = np.minimum(moved[0], whole[0] - moved[0]) >= RIDGE
+        return (fits[0] + fits[1] - fits[2]) * (usable & two_sided)
 
     shape = np.full((MAX_LEAVES - 1, 4), -1)
     leaves = [np.arange(len(gradient))]

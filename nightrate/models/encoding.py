@@ -96,9 +96,17 @@ class Encoding:
         return np.concatenate([[0], np.cumsum(self.widths)])
 
     @cached_property
-    def first_column(self) -> np.ndarray:
-        """Where each feature's design columns start, and where the last one's end."""
-        return np.cumsum([0] + [1] * N_NUMERIC + list(self.widths[N_NUMERIC:] - 1))
+    def slot_feature(self) -> np.ndarray:
+        return np.repeat(np.arange(len(FEATURES)), self.widths)
+
+    @cached_property
+    def slot_column(self) -> np.ndarray:
+        """Each slot's design column; one past the last for the slots of unknown categories."""
+        columns = list(self.slot_feature[: self.first_slot[N_NUMERIC]])
+        for name in CATEGORY_FEATURES:
+            columns += [i for i, column in enumerate(self.columns) if column.feature == name]
+            columns.append(len(self.columns))
+        return np.array(columns)
 
     def codes(self, rows: pa.Table, prefix: str = "") -> np.ndarray:
         """The rows' bin and category numbers, one column per feature."""

@@ -30,7 +30,7 @@ from nightrate.models import trees
 from nightrate.models.blocks import FIT, Blocks, count_tasks
 from nightrate.models.encoding import Encoding
 from nightrate.operators.bootstrap import count_blocks, draw_counts
-from nightrate.operators.vectors import add_in_order, condense, map_records
+from nightrate.operators.vectors import add_in_order, condense, join_records, map_records
 from nightrate.session import scratch_path
 
 # Draws in the largest node that one task finishes, and in a typical bundle of smaller nodes.
@@ -190,7 +190,7 @@ class _Grower:
                 for riding, same in groupby(group, lambda parcel: parcel["riding"]):
                     chunks = _chunks(np.frombuffer(parcel["rows"], row_type) for parcel in same)
                     if not riding:
-                        drawn = _join(list(chunks))
+                        drawn = join_records(list(chunks))
                         chunks, n_crown = iter([drawn]), len(nodes)
                         # A leaf above the limit is one that the crown found no way to cut.
                         small = drawn.compress(nodes["weight"][drawn["node"]] <= limit)
@@ -271,7 +271,7 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
     level = crown.take(open_nodes)
     children = trees.split(level, open_nodes, cuts.take(open_nodes), len(crown))
     crown[open_nodes] = level
-    return _join([crown, children])
+    return join_records([crown, children])
 
 
 def _deal(source: _Source, shared) -> DataFrame:
@@ -287,7 +287,7 @@ def _deal(source: _Source, shared) -> DataFrame:
                 labels = 2 * bundle + (rows["draws"] == 0)
                 order = np.argsort(labels.astype(np.min_scalar_type(-2 * bundles.count - 2)), stable=True)
                 order = order[np.count_nonzero(bundle < 0) :]
-                starts = trees.run_starts(labels[order])
+                starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
                 labels = labels[order[starts]]
                 yield {
                     "bundle": labels // 2,
@@ -314,7 +314,7 @@ def _route(crown: np.ndarray, rows: np.ndarray) -> np.ndarray:
         apart = np.flatnonzero(remaining != rows["walks"])
         rows, ends = rows.take(apart), np.where(together[:, apart], -1, ends[:, apart])
         rows["walks"] ^= remaining[apart]
-    return _join(copies)
+    return join_records(copies)
 
 
 def _spill(source: _Source, crown: np.ndarray, large: np.ndarray):
@@ -356,11 +356,6 @@ def _number(nodes: np.ndarray, node_range: int) -> None:
     nodes["node_no"] = (node_range << _NODE_BITS) + np.arange(len(nodes))
 
 
-def _join(arrays: list[np.ndarray]) -> np.ndarray:
-    """Concatenate records as raw bytes, which is much faster than field by field."""
-    return np.concatenate([array.view("u1") for array in arrays]).view(arrays[0].dtype)
-
-
 def _chunks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Regroup a stream of row arrays into non-empty chunks of about ``CHUNK_ROWS``."""
     pending, size = [], 0
@@ -368,7 +363,7 @@ def _chunks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         pending.append(array)
         size += len(array)
         if size >= CHUNK_ROWS:
-            yield _join(pending)
+            yield join_records(pending)
             pending, size = [], 0
     if size:
-        yield _join(pending)
+        yield join_records(pending)

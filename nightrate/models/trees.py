@@ -7,11 +7,12 @@ the same cuts and a tree does not depend on how the work was divided.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
 from nightrate.models.encoding import N_NUMERIC, Encoding
+from nightrate.operators.vectors import join_records
 
 MICRO = 1e6
 
@@ -29,8 +30,9 @@ NODE = np.dtype(
     align=True,
 )
 
-# Given a feature and a mask of nodes: (node, code, weight, total) of the occupied cells, sorted.
-Cells = Callable[[int, np.ndarray], tuple[np.ndarray, ...]]
+# Rows searched at a time; their working arrays then stay in the processor's cache.
+_SLICE_ROWS = 6_000
+_ROW_BITS = 24
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -94,17 +96,13 @@ def histograms(rows: np.ndarray, at: np.ndarray, is_open: np.ndarray, encoding:
 
 def cuts_from_histograms(nodes: np.ndarray, sums: np.ndarray, encoding: Encoding) -> np.ndarray:
     """Choose cuts given ``sums[node, weight or total, slot]``."""
-    per_feature = np.split(sums, encoding.first_slot[1:-1], axis=2)
-    weights = [feature[:, 0] for feature in per_feature]
-    partial = [(weight > 0) & (weight < nodes["weight"][:, None]) for weight in weights]
-    varies = [cells.any(axis=1) for cells in partial[:N_NUMERIC]]
-    varies += [cells[:, :-1] for cells in partial[N_NUMERIC:]]
-
-    def cells(feature: int, wanted: np.ndarray):
-        node, code = np.nonzero(weights[feature] * wanted[:, None])
-        return node, code, *per_feature[feature][node, :, code].T
-
-    return _choose(nodes, np.column_stack(varies), cells, encoding)
+    node, slot = np.nonzero((sums[:, 0] > 0) & (sums[:, 0] < nodes["weight"][:, None]))
+    varies = np.zeros((len(nodes), len(encoding.columns) + 1), bool)
+    varies[node, encoding.slot_column[slot]] = True
+    left = sums.copy()
+    for bins in np.split(left, encoding.first_slot[1:], axis=2)[:N_NUMERIC]:
+        np.cumsum(bins, axis=2, out=bins)
+    return _choose(nodes, _draw_columns(nodes, varies), node, slot, *left[node, :, slot].T, encoding)
 
 
 def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarray:
@@ -114,16 +112,15 @@ def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarra
     codes, (weight, total) = np.ascontiguousarray(rows["codes"]), price_sums(rows)
     while len(level := levels[-1]):
         mixed = np.zeros(len(level), bool)
-        mixed[at[total != weight * (level["total"] / level["weight"])[at]]] = True
+        mixed[at.compress(total != weight * (level["total"] / level["weight"])[at])] = True
         kept = np.flatnonzero(mixed[at])
-        kept = np.sort(at[kept] << 32 | kept) & 0xFFFFFFFF
+        kept = np.sort(at[kept] << _ROW_BITS | kept) & (1 << _ROW_BITS) - 1
         at, codes, weight, total = at[kept], codes.take(kept, axis=0), weight[kept], total[kept]
 
         cuts = no_cuts(len(level))
-        if len(kept):
-            among = (np.cumsum(mixed) - 1)[at]
-            found = _cuts_from_rows(level.compress(mixed), among, codes, weight, total, encoding)
-            cuts.put(np.flatnonzero(mixed), found)
+        for start, end in pairwise([*np.unique(np.searchsorted(at, at[::_SLICE_ROWS])), len(at)]):
+            own = [values[start:end] for values in (at, codes, weight, total)]
+            cuts.put(*_cuts_from_rows(level, *own, encoding))
         levels.append(split(level, places, cuts, n_nodes))
 
         code = codes.ravel()[np.arange(len(at)) * codes.shape[1] + level["feature"][at]]
@@ -133,86 +130,93 @@ def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarra
             at, codes, weight, total = at[cut], codes[cut], weight[cut], total[cut]
         places = n_nodes + np.arange(len(levels[-1]))
         n_nodes += len(places)
-    grown = np.concatenate([nodes, *levels[1:]])
+    grown = join_records([nodes, *levels[1:]])
     grown[roots] = levels[0]
     return grown
 
 
-def _cuts_from_rows(nodes, at, codes, weight, total, encoding: Encoding) -> np.ndarray:
-    """Choose cuts given the nodes' rows, sorted by their node ``at``."""
-    starts = run_starts(at)
-    differs = codes != codes.take(starts[at], axis=0)
-    feature_varies = np.bitwise_or.reduceat(differs.view("u8"), starts).view(bool)
-    varies = [feature_varies[:, :N_NUMERIC]]
-    for feature in range(N_NUMERIC, codes.shape[1]):
-        present = np.zeros((len(nodes), encoding.widths[feature]), bool)
-        present.ravel()[at * present.shape[1] + codes[:, feature]] = True
-        varies.append(present[:, :-1] & feature_varies[:, [feature]])
-
-    def cells(feature: int, wanted: np.ndarray):
-        bits = int(encoding.widths[feature] - 1).bit_length()
-        row = np.flatnonzero(wanted[at])
-        cell = at[row] << bits | codes[:, feature][row]
-        if len(nodes) << bits <= 4 * len(row):
-            weights = np.bincount(cell, weight[row])
-            occupied = np.flatnonzero(weights > 0)
-            sums = weights[occupied], np.bincount(cell, total[row])[occupied]
-        else:
-            both = np.sort(cell << 24 | row)
-            cell, row = both >> 24, both & 0xFFFFFF
-            opens = _opens_run(cell)
-            occupied, run = cell[np.flatnonzero(opens)], np.cumsum(opens, dtype=np.intp)
-            sums = np.bincount(run, weight[row])[1:], np.bincount(run, total[row])[1:]
-        return occupied >> bits, occupied & (1 << bits) - 1, *sums
-
-    return _choose(nodes, np.hstack(varies), cells, encoding)
-
-
-def _choose(nodes: np.ndarray, varies: np.ndarray, cells: Cells, encoding: Encoding) -> np.ndarray:
-    """Each node's best cut among its m drawn columns; equal gains go to the one drawn first.
-
-    If none of the m columns varies in a node, drawing goes on until one does.
-    """
-    turn = scramble(nodes["key"][:, None] + np.arange(varies.shape[1], dtype="u8")).astype("u4")
-    competing = varies
-    if (nodes["m"] < varies.shape[1]).any():
+def _cuts_from_rows(level, at, codes, weight, total, encoding: Encoding):
+    """The nodes that rows stand ``at``, in sorted order, and the cuts chosen for them."""
+    starts, among = _runs(at)
+    nodes, first_slot = level.take(at[starts]), encoding.first_slot
+    differs = codes != codes.take(starts[among], axis=0)
+    wanted = np.bitwise_or.reduceat(differs.view("u8"), starts).view(bool)
+
+    varies = np.zeros((len(nodes), len(encoding.columns) + 1), bool)
+    varies[:, :N_NUMERIC] = wanted[:, :N_NUMERIC]
+    category = encoding.slot_column[codes[:, N_NUMERIC:].T + first_slot[N_NUMERIC:-1, None]]
+    category += among * varies.shape[1]
+    varies.put(category, wanted[:, N_NUMERIC:].T.take(among, axis=1))
+    drawn = _draw_columns(nodes, varies)
+    wanted[:, :N_NUMERIC] = drawn[:, :N_NUMERIC]
+    wanted = wanted.take(among, axis=0)
+    wanted[:, N_NUMERIC:] = drawn.take(category).T
+
+    entry, slot_bits = np.flatnonzero(wanted), int(first_slot[-1]).bit_length()
+    row = entry // codes.shape[1]
+    cell = (among << slot_bits)[row] | (codes + first_slot[:-1].astype("u2")).take(entry)
+    if len(nodes) << slot_bits <= 4 * len(cell):
+        sums = [np.bincount(cell, values[row]) for values in (weight, total)]
+        cell = np.flatnonzero(sums[0] > 0)
+        upto = [values[cell].cumsum() for values in sums]
+    else:
+        both = cell << _ROW_BITS | row
+        both.sort()
+        cell, row = both >> _ROW_BITS, both & (1 << _ROW_BITS) - 1
+        ends = np.flatnonzero(np.append(cell[1:] != cell[:-1], True)[: len(cell)])
+        cell, upto = cell[ends], [values[row].cumsum()[ends] for values in (weight, total)]
+
+    node, slot = cell >> slot_bits, cell & (1 << slot_bits) - 1
+    firsts, run = _runs(cell - slot + encoding.slot_column[slot])
+    left = [values - np.append(0, values[firsts[1:] - 1])[run] for values in upto]
+    return at[starts], _choose(nodes, drawn, node, slot, *left, encoding)
+
+
+def _turns(keys: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The random order in which the node of each key draws the columns."""
+    mixed = (keys.astype("u4") ^ columns.astype("u4") * 0x9E3779B1) * 0x85EBCA6B
+    return (mixed ^ mixed >> 15) * 0xC2B2AE35
+
+
+def _draw_columns(nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
+    """Of each node's m drawn columns, those that vary; if none does, the next one that does."""
+    varies[:, -1] = False
+    real = varies[:, :-1]
+    if (nodes["m"] < real.shape[1]).any():
+        turn = _turns(nodes["key"][:, None], np.arange(real.shape[1]))
         last = np.sort(turn)[np.arange(len(nodes)), nodes["m"] - 1]
-        last = np.maximum(last, (turn | (varies - np.uint32(1))).min(axis=1))
-        competing = varies & (turn <= last[:, None])
-
-    best, best_turn = no_cuts(len(nodes)), np.zeros(len(nodes), "u4")
-    node_weight, node_total = nodes["weight"].copy(), nodes["total"].copy()
-    for feature, (first, end) in enumerate(zip(encoding.first_column, encoding.first_column[1:])):
-        if not (wanted := competing[:, first:end].any(axis=1)).any():
-            continue
-        node, code, weight, total = cells(feature, wanted)
-        all_weight, all_total, starts = node_weight[node], node_total[node], run_starts(node)
-        if is_numeric := feature < N_NUMERIC:
-            weight[starts[1:]] -= all_weight[starts[:-1]]
-            total[starts[1:]] -= all_total[starts[:-1]]
-            weight, total = np.cumsum(weight), np.cumsum(total)
-            barred = starts - 1
-        else:
-            column = np.minimum(first + code, end - 1)
-            barred = np.flatnonzero((first + code == end) | ~competing[node, column])
-        spread = weight * (all_weight - weight) * all_weight
-        spread[barred] = 1
-        gain = (total * all_weight - all_total * weight) ** 2 / spread
-        gain[barred] = -1
-
-        most = best["gain"].copy()
-        np.maximum.at(most, node, gain)
-        top = np.flatnonzero(gain == most[node])
-        top = top[run_starts(node[top])]
-        drawn = turn[node[top], first if is_numeric else first + code[top]]
-        wins = np.flatnonzero((gain[top] > best["gain"][node[top]]) | (drawn < best_turn[node[top]]))
-        top = top[wins]
-        won = node[top]
-        best_turn[won], best["feature"][won] = drawn[wins], feature
-        best["gain"][won], best["weight"][won], best["total"][won] = gain[top], weight[top], total[top]
-        best["low"][won] = 0 if is_numeric else code[top]
-        best["high"][won] = (code[top] + code[top + 1]) // 2 if is_numeric else code[top]
-    return best
+        first_varying = (turn | real - np.uint32(1)).min(axis=1)
+        real &= turn <= np.maximum(last, first_varying)[:, None]
+    return varies
+
+
+def _choose(nodes, drawn, node, slot, weight, total, encoding: Encoding) -> np.ndarray:
+    """Each node's best cut, given the left side's sums at every occupied slot, in sorted order.
+
+    Equal gains go to the column that was drawn first, and then to the lowest threshold.
+    """
+    column, all_weight = encoding.slot_column[slot], nodes["weight"].copy()[node]
+    spread = (all_weight - weight) * weight * all_weight
+    barred = np.flatnonzero((spread == 0) | ~drawn.take(node * drawn.shape[1] + column))
+    spread[barred] = 1
+    gain = np.square(total * all_weight - nodes["total"].copy()[node] * weight) / spread
+    gain[barred] = -1
+
+    most, winner = np.zeros(len(nodes)), np.full(len(nodes), np.iinfo(np.intp).max)
+    np.maximum.at(most, node, gain)
+    top = np.flatnonzero(gain == most[node])
+    turn = _turns(nodes["key"][node[top]], column[top]).astype(np.intp)
+    np.minimum.at(winner, node[top], turn << 30 | top)
+    top = winner[winner < 1 << 62] & (1 << 30) - 1
+
+    feature = encoding.slot_feature[slot[top]]
+    code, is_numeric = slot[top] - encoding.first_slot[feature], feature < N_NUMERIC
+    half_gap = (slot.take(top + 1, mode="clip") - slot[top]) // 2
+    found = gain[top], weight[top], total[top], feature, code * ~is_numeric, code + half_gap * is_numeric
+    cuts = no_cuts(len(nodes))
+    for name, values in zip(CUT.names, found):
+        cuts[name][node[top]] = values
+    return cuts
 
 
 def no_cuts(n_nodes: int) -> np.ndarray:
@@ -221,11 +225,8 @@ def no_cuts(n_nodes: int) -> np.ndarray:
     return cuts
 
 
-def _opens_run(values: np.ndarray) -> np.ndarray:
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and the run that each value lies in."""
     opens = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=opens[1:])
-    return opens
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(_opens_run(values))
+    return np.flatnonzero(opens), opens.astype(np.intp).cumsum() - 1

@@ -37,6 +37,11 @@ def map_records(
     return frame.mapInArrow(run, spark_schema)
 
 
+def join_records(arrays: list[np.ndarray]) -> np.ndarray:
+    """Concatenate record arrays as raw bytes, which is much faster than field by field."""
+    return np.concatenate([array.view("u1") for array in arrays]).view(arrays[0].dtype)
+
+
 def add_in_order(parts: Iterable[dict]) -> np.ndarray:
     """Add up packed ``sums`` by ascending ``part``, so that the bits never depend on timing."""
     return sum(np.frombuffer(part["sums"]) for part in sorted(parts, key=lambda p: p["part"]))

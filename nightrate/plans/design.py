@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightrate.domain import NUMERIC_FEATURES
 from nightrate.models import exact_tree
+from nightrate.models.binned_cuts import nearly_best_cuts
 from nightrate.models.encoding import Encoding, fit_encoding
 from nightrate.operators.bounded import local_table
 from nightrate.operators.lineage import settle
@@ -34,14 +35,6 @@ def column_cuts(train: DataFrame, encoding: Encoding) -> DataFrame:
     )
 
 
-def binned_cuts(train: DataFrame, encoding: Encoding) -> DataFrame:
-    """Each numeric feature's best cut between quantile bins, with exact figures for that cut."""
-    cuts = exact_tree.bin_cuts(train.fillna(encoding.medians), encoding)
-    facts = ["threshold", "n_left", "mean_left", "mean_right", "gain"]
-    best = F.min_by(F.struct(*facts), F.struct(-F.col("gain"), "threshold")).alias("cut")
-    return cuts.groupBy("feature", "n_train").agg(best).select("feature", "n_train", "cut.*")
-
-
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's numeric features, with gaps filled by the training rows' medians."""
     split, encoding = _split_and_encoding(spark, data_dir)
@@ -76,4 +69,4 @@ def best_cut_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_cut_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best cut of each numeric feature, found without trying every distinct value."""
     split, encoding = _split_and_encoding(spark, data_dir)
-    return binned_cuts(split.train, encoding)
+    return nearly_best_cuts(split.train, encoding)

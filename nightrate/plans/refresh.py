@@ -31,9 +31,13 @@ def latest(scraped: DataFrame) -> DataFrame:
 
 
 def merge(snapshot: DataFrame, dump: DataFrame) -> DataFrame:
-    """The snapshot with the dump's listings inserted, replaced or, if they now fail, removed."""
+    """The snapshot with the dump's listings inserted, replaced or, if they now fail, removed.
+
+    A freshly built snapshot may repeat an id; the result never does.
+    """
+    known = snapshot.groupBy("listing_id").agg(F.max(F.struct(*_VALUES)).alias("row"))
     return (
-        _pair(snapshot, latest(scrapes(dump)))
+        _pair(known.select("listing_id", "row.*"), latest(scrapes(dump)))
         .where("new IS NULL OR new.kept")
         .selectExpr(
             "listing_id",

@@ -8,6 +8,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from nightrate.plans.sql import statement
+
 
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
@@ -33,6 +35,17 @@ def duckdb_rows(data_dir: str, sql: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@cache
+def split_listings(data_dir: str) -> tuple[list[dict], list[dict]]:
+    """The training rows, with their folds, and the test rows."""
+    slices = by("listing_id", duckdb_rows(data_dir, statement("training_slices")))
+    rows = [
+        row | slices.get(row["listing_id"], {}) | {"is_test": row["listing_id"] not in slices}
+        for row in table(data_dir, "listings")
+    ]
+    return [row for row in rows if not row["is_test"]], [row for row in rows if row["is_test"]]
+
+
 def assert_same(actual, expected) -> None:
     """The same rows in any order; floats may differ in their last digits."""
     actual, expected = (records(r) if isinstance(r, DataFrame) else list(r) for r in (actual, expected))
