@@ -1,4 +1,4 @@
-"""Aggregate expressions: error metrics that do not depend on row order, and ordered lists."""
+"""Sums, means and error metrics that do not depend on the order of the rows."""
 
 from __future__ import annotations
 
@@ -38,10 +38,3 @@ def split_errors(predicted: Column) -> list[Column]:
         r2(train, predicted).alias("r2_train"),
         r2(test, predicted).alias("r2_test"),
     ]
-
-
-def ordered_list(item: Column | str, *order: Column | str) -> Column:
-    """A small group's items as a list in the given ascending order, nulls kept in place."""
-    fields = [F.col(c) if isinstance(c, str) else c for c in (*order, item)]
-    entry = F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
-    return F.sort_array(F.collect_list(entry))[f"f{len(order)}"]

@@ -28,6 +28,11 @@ def unit_vector(lat: Column, lon: Column) -> dict[str, Column]:
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
 
 
+def degrees_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    """The latitude and longitude of a unit vector, within their usual ranges."""
+    return F.degrees(F.atan2(z, F.sqrt(x * x + y * y))), F.degrees(F.atan2(y, x))
+
+
 def z_order(lat: Column, lon: Column) -> Column:
     """The place on a Z-shaped curve through 4 cm cells; near places are mostly near points."""
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 _GAP = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _STRICT_TOKENS = rf"\A(?:[ \t\n\r\[\]{{}},:+\-.0-9a-zA-Z]++|{_STRING})*+\z"
-_LIST_OF_STRINGS = rf"\A\[(?:{_STRING}(?:, ?{_STRING})*+)?\]\z"
+# With no single quote, control character or inner bracket there is nothing to forgive.
+_PLAIN_LIST = r"\A\[[^'\]{}]*\]\z".format("".join(rf"\x{code:02x}" for code in range(32)))
 
 
 def is_json(text: Column) -> Column:
@@ -28,7 +29,7 @@ def is_json_object(text: Column) -> Column:
 
 def json_list_length(text: Column) -> Column:
     """The number of top-level items of a valid JSON list, else 0."""
-    valid = text.rlike(_LIST_OF_STRINGS) | is_json(text)
+    valid = text.rlike(_PLAIN_LIST) | is_json(text)
     return F.coalesce(F.when(valid, F.json_array_length(text)), F.lit(0))
 
 

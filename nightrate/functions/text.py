@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 import pyarrow as pa
@@ -9,38 +10,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightrate.functions.numbers import finite
-
 # Every Unicode white space character; the last one is the ideographic space, U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DIGITS = r"\A[0-9]++\z"
+_PADDING = r"[\h\v\x1c-\x1f&&[^᠎]]*+"
+_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _padded(pattern: str) -> str:
+    return rf"\A{_PADDING}({pattern}){_PADDING}\z"
+
+
 def trim(text: Column) -> Column:
     """Strip Unicode white space, tabs and no-break spaces included."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_digits(text: Column) -> Column:
-    return text.rlike(_DIGITS)
+def reads_as(text: Column, pattern: str) -> Column:
+    """Whether the trimmed text, taking null as empty, matches the whole pattern."""
+    return F.coalesce(text, F.lit("")).rlike(_padded(pattern))
+
+
+def is_blank(text: Column) -> Column:
+    return reads_as(text, "")
 
 
-def whole_number(text: Column) -> Column:
-    """ASCII digits as a bigint; null for anything else and for numbers that do not fit."""
-    return F.when(is_digits(text), text.try_cast("bigint"))
+def digits(text: Column) -> Column:
+    """The trimmed text if it is all ASCII digits, else empty."""
+    return F.regexp_extract(text, _padded("[0-9]++"), 1)
 
 
 def number(text: Column) -> Column:
     """A finite ASCII number. Stricter than a cast, which would accept '90d' and 'NaN'."""
-    return finite(F.regexp_substr(trim(text), F.lit(_NUMBER)).cast("double"))
+    value = F.regexp_extract(text, _padded(_NUMBER), 1).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def money(text: Column) -> Column:
     """An amount such as '$1,250.00'."""
-    return number(F.translate(text, "$,", ""))
+    return number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def iso_date(text: Column) -> Column:

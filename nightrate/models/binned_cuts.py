@@ -61,7 +61,8 @@ def _bins(values: DataFrame, encoding: Encoding) -> DataFrame:
     first, last = "(k - size + 1)", "(k - 1)"
     most = "greatest(abs(s), abs(s - sum)) + sqrt(size * squares) / 2"
     inside = f"pow({most}, 2) * {n} / least({first} * ({n} - {first}), {last} * ({n} - {last}))"
-    between = f"max(coalesce(try_divide(s * s * {n}, k * ({n} - k)), 0)) OVER (PARTITION BY feature)"
+    at_end = f"coalesce(try_divide(s * s * {n}, k * ({n} - k)), 0)"
+    between = f"max({at_end}) OVER (PARTITION BY feature)"
     allowed = f"{TOLERANCE} * sum(squares) OVER (PARTITION BY feature)"
     return (
         values.groupBy("feature", "bin")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.domain import FEATURES
-from nightrate.models.encoding import Encoding
+from nightrate.models.encoding import Encoding, require_training_rows
 from nightrate.operators.bootstrap import count_blocks
 from nightrate.operators.lineage import settle
 from nightrate.operators.sampling import Holdout
@@ -22,7 +22,7 @@ from nightrate.session import ship_package
 FIT, TEST, VALIDATION = 0, 1, 2
 DONOR_PREFIX = "donor_"
 
-BLOCKS_PER_TASK = 16
+MAX_BLOCKS_PER_TASK = 32
 MAX_TASKS = 200_000
 
 
@@ -33,19 +33,13 @@ class Blocks:
     frame: DataFrame
     encodings: dict[int, Encoding]
     row_type: np.dtype
-    n_parts: int
+    n_tasks: int
 
     @property
     def spark(self) -> SparkSession:
         return self.frame.sparkSession
 
 
-def count_tasks(spark: SparkSession, n_units: int, units_per_task: int) -> int:
-    """Enough tasks to keep all cores busy, and more when there is much to do."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n_units / units_per_task))
-    return max(1, min(n_units, wanted, MAX_TASKS))
-
-
 def with_roles(split: Holdout, held_role: int = TEST) -> DataFrame:
     """A split as the single cohort 0, ready to be packed."""
     role = F.when(F.col("is_test"), held_role).otherwise(FIT)
@@ -58,6 +52,7 @@ def pack(rows: DataFrame, encodings: dict[int, Encoding], n_scored: int) -> Bloc
     Positions run from 1 without gaps in each cohort, which has up to ``n_scored`` other rows.
     Columns named ``donor_<feature>`` are packed too, for permutation importance.
     """
+    require_training_rows(encodings)
     cohorts = range(max(encodings) + 1)
     fitting = [count_blocks(encodings[c].n_rows if c in encodings else 0) for c in cohorts]
     parts = [max(count, count_blocks(n_scored)) for count in fitting]
@@ -81,16 +76,19 @@ def pack(rows: DataFrame, encodings: dict[int, Encoding], n_scored: int) -> Bloc
     part = F.when(F.col("role") == FIT, (F.col("position") - 1) % of_cohort(fitting)).otherwise(
         F.pmod(F.xxhash64("listing_id"), of_cohort(parts))
     )
+    # Tasks add up their blocks' sums, so the grouping must not depend on the cluster's size.
+    per_task = min(math.ceil(math.sqrt(sum(parts) / 8)), MAX_BLOCKS_PER_TASK)
+    n_tasks = min(sum(parts), 8 * math.ceil(sum(parts) / per_task / 8), MAX_TASKS)
     ship_package(rows.sparkSession)
     frame = (
         rows.where(F.col("cohort").isin(list(encodings)))
         .withColumn("part", part.cast("int"))
         .withColumn("block", of_cohort([0, *accumulate(parts)]) + F.col("part"))
-        .repartitionById(count_tasks(rows.sparkSession, sum(parts), BLOCKS_PER_TASK), "block")
+        .repartitionById(n_tasks, "block")
         .groupBy("block")
         .applyInArrow(pack_block, "cohort int, part int, rows binary")
     )
-    return Blocks(settle(frame), encodings, row_type, max(parts))
+    return Blocks(settle(frame), encodings, row_type, n_tasks)
 
 
 def _row_type(encodings: dict[int, Encoding], has_donors: bool) -> np.dtype:

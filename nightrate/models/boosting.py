@@ -3,88 +3,46 @@
 One Spark job per cut would take tens of thousands of jobs for 3,000 trees. So trees are added in
 *batches* of two jobs each:
 
-1. Blocks *nominate* tree shapes, grown leaf by leaf on their own residuals.
+1. Blocks take turns to *nominate* tree shapes, grown leaf by leaf on their own residuals.
 2. All rows are *tallied* against all nominees: each leaf's summed gradient, and the summed
    curvature of every pair of leaves.
 
 Those sums are all that boosting needs while it stays among the nominees. Round after round, the
 tree with the greatest gain over the whole table is added at the learning rate, and the pair sums
-update the gradients of all other leaves. For squared loss that arithmetic is exact; the other
-losses use the usual reweighted least squares, with weights renewed for each batch.
+update the gradients of all other leaves. For squared loss that arithmetic is exact; for the
+other losses it is reweighted least squares, with the weights renewed for each batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from nightrate.domain import FEATURES
-from nightrate.models.blocks import FIT, TEST, VALIDATION, Blocks
-from nightrate.models.encoding import N_NUMERIC, Encoding, design_label
-from nightrate.models.ensemble import Ensemble, Node
+from nightrate.models.blocks import FIT, VALIDATION, Blocks
+from nightrate.models.encoding import Encoding
+from nightrate.models.ensemble import Ensemble
+from nightrate.models.losses import PATIENCE, Loss, last_useful_round
+from nightrate.models.shapes import RIDGE, as_tree, leaf_masks, nominate
 from nightrate.operators.bootstrap import count_blocks
 from nightrate.operators.lineage import settle
-from nightrate.operators.vectors import add_in_order, condense, map_records
+from nightrate.operators.vectors import add_in_order, map_records, sum_vectors
 
 LEARNING_RATE = 0.1
 MAX_LEAVES = 8
-PATIENCE = 20
-# Added to each leaf's curvature; it keeps leaves of very few rows modest.
-RIDGE = 1.0
 
 NOMINEES = 32
 NOMINATING_BLOCKS = 8
-# A block removes this much of a nominee's fit before growing the next, so that they differ.
-NOMINATION_STEP = 0.5
 # Batches start short, while residuals change fast, and grow with the rounds done.
 MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS = 10, 250
-BATCHES_PER_CHECKPOINT = 6
-# Residuals below this share of the mean absolute residual are weighted as if they were that large.
-RESIDUAL_FLOOR = 0.6
-
-
-@dataclass(frozen=True)
-class Loss:
-    """Squared error if ``level`` is None, else the pinball loss of that quantile."""
-
-    level: float | None
-
-    @classmethod
-    def named(cls, name: str) -> Loss:
-        levels = {"squared": None, "absolute": 0.5}
-        if name not in levels:
-            raise ValueError(f"unknown loss {name!r}: use 'squared', 'absolute' or a quantile")
-        return cls(levels[name])
-
-    def start(self, encoding: Encoding) -> float:
-        if self.level is None:
-            return encoding.mean_price
-        return float(np.interp(self.level, *zip(*encoding.price_quantiles.items())))
-
-    def slopes(self, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's curvature, 1 on average, and its negative gradient on the same scale."""
-        if self.level is None:
-            return np.ones(len(residual)), residual.copy()
-        slope, size = self.level - (residual < 0), np.abs(residual)
-        curvature = np.abs(slope) / np.maximum(size, RESIDUAL_FLOOR * size.mean() + 1e-9)
-        return curvature / curvature.mean(), slope * (size > 0) / curvature.mean()
-
-    def watched_error(self, residuals: np.ndarray) -> np.ndarray:
-        """Summed over the last axis: the absolute error, tilted for a quantile off the median."""
-        tilt = 0 if self.level is None else 2 * self.level - 1
-        return np.abs(residuals).sum(axis=-1) + tilt * residuals.sum(axis=-1)
+BATCHES_PER_CHECKPOINT = 5
 
 
 class Batch(NamedTuple):
-    """Nominated shapes and, per round, which of them was added with which leaf values.
-
-    A shape is a list of cuts (leaf, feature, low, high). Cut j moves the rows of ``leaf`` whose
-    code lies in ``low..high`` to the new leaf j + 1; unused cuts have a ``leaf`` of -1.
-    """
+    """Nominated shapes and, per round, which of them was added with which leaf values."""
 
     shapes: np.ndarray
     chosen: np.ndarray
@@ -92,7 +50,7 @@ class Batch(NamedTuple):
 
     def staged(self) -> np.ndarray:
         """After each round, the summed value of every leaf of every shape."""
-        steps = np.zeros((len(self.chosen), len(self.shapes), MAX_LEAVES))
+        steps = np.zeros((len(self.chosen), len(self.shapes), self.values.shape[1]))
         steps[np.arange(len(self.chosen)), self.chosen] = self.values
         return steps.cumsum(axis=0).reshape(len(self.chosen), -1)
 
@@ -105,8 +63,10 @@ class Booster:
     loss: Loss
     max_rounds: int
     stop_early: bool = False
+    learning_rate: float = LEARNING_RATE
+    max_leaves: int = MAX_LEAVES
     batches: list[Batch] = field(default_factory=list)
-    curves: dict[int, list[float]] = field(default_factory=lambda: {VALIDATION: [], TEST: []})
+    curves: dict[int, list[float]] = field(default_factory=lambda: defaultdict(list))
 
     @property
     def n_rounds(self) -> int:
@@ -121,6 +81,21 @@ class Booster:
         stalled = self.stop_early and len(self.curves[VALIDATION]) - self.kept_rounds >= PATIENCE
         return self.n_rounds < self.max_rounds and not stalled
 
+    def elect(self, shapes: np.ndarray, sums: np.ndarray) -> None:
+        """Boost among nominees, given each leaf's gradient and each pair's shared curvature."""
+        n_rounds = np.clip(self.n_rounds // 3, MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS)
+        sums = sums.reshape(-1, len(shapes), self.max_leaves)
+        gradient, overlap = sums[0].copy(), sums[1:].reshape(*sums[0].shape, -1)
+        curvature = np.concatenate(overlap).diagonal().reshape(gradient.shape)
+        chosen, values = [], []
+        for _ in range(min(n_rounds, self.max_rounds - self.n_rounds)):
+            step = gradient / (curvature + RIDGE)
+            chosen.append((step * gradient).sum(axis=1).argmax())
+            values.append(self.learning_rate * step[chosen[-1]])
+            gradient -= (values[-1] @ overlap[chosen[-1]]).reshape(gradient.shape)
+        used, chosen = np.unique(chosen, return_inverse=True)
+        self.batches.append(Batch(shapes[used], chosen, np.array(values)))
+
     def ensemble(self, encoding: Encoding, n_train: int) -> Ensemble:
         """The kept rounds in the form in which models are stored and applied."""
         rounds = [
@@ -128,258 +103,131 @@ class Booster:
             for batch in self.batches
             for chosen, values in zip(batch.chosen, batch.values)
         ]
-        grown = [_as_tree(shape, values, encoding) for shape, values in rounds[: self.kept_rounds]]
+        grown = [as_tree(shape, values, encoding) for shape, values in rounds[: self.kept_rounds]]
         start = self.loss.start(encoding)
         return Ensemble(self.name, "boosting", 0, 0, n_train, start, encoding.medians, grown)
 
 
-def last_useful_round(losses: Sequence[float]) -> int:
-    """The best round, from 1, before ``PATIENCE`` rounds in a row fail to improve on it."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best] * (1 - 1e-9):
-            best = index
-        elif index - best >= PATIENCE:
-            break
-    return best + 1
-
-
 def boost(blocks: Blocks, boosters: Sequence[Booster]) -> None:
     """Fit the boosters side by side on cohort 0, sharing every pass over the blocks."""
-    state = _Scores.start(blocks, boosters)
-    active = list(range(len(boosters)))
-    while active:
-        nominees, errors = state.nominate(active)
+    passes, active = _Passes(blocks, boosters), range(len(boosters))
+    while True:
+        nominees, errors = passes.nominate(active)
         for (index, role), curve in errors.items():
             boosters[index].curves[role].extend(curve)
-        active = [index for index in active if boosters[index].wants_more]
-        for index, sums in state.tally({index: nominees[index] for index in active}).items():
-            booster = boosters[index]
-            n_rounds = np.clip(booster.n_rounds // 3, MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS)
-            n_rounds = min(n_rounds, booster.max_rounds - booster.n_rounds)
-            booster.batches.append(_elect(nominees[index], sums, n_rounds))
-        state.advance()
-
-
-def _elect(shapes: np.ndarray, sums: np.ndarray, n_rounds: int) -> Batch:
-    """Boost among the nominees, given each leaf's gradient and each pair's shared curvature."""
-    sums = sums.reshape(-1, len(shapes) * MAX_LEAVES)
-    gradient, overlap = sums[0].copy(), sums[1:]
-    chosen, values = [], []
-    for _ in range(n_rounds):
-        step = (gradient / (overlap.diagonal() + RIDGE)).reshape(-1, MAX_LEAVES)
-        best = (step * gradient.reshape(step.shape)).sum(axis=1).argmax()
-        chosen.append(best)
-        values.append(LEARNING_RATE * step[best])
-        gradient -= values[-1] @ overlap[best * MAX_LEAVES : (best + 1) * MAX_LEAVES]
-    used, chosen = np.unique(chosen, return_inverse=True)
-    return Batch(shapes[used], chosen, np.array(values))
+        if not (active := [index for index in active if boosters[index].wants_more]):
+            return
+        for index, sums in passes.tally({index: nominees[index] for index in active}).items():
+            boosters[index].elect(nominees[index], sums)
+        passes.end_batch()
 
 
-@dataclass
-class _Scores:
-    """The blocks with every booster's residuals as of batch ``n_stored``.
-
-    Tasks replay the few batches since then, so residuals are rewritten only now and then.
-    """
-
-    blocks: Blocks
-    boosters: Sequence[Booster]
-    frame: DataFrame
-    n_batches: int = 0
-    n_stored: int = 0
-
-    @classmethod
-    def start(cls, blocks: Blocks, boosters: Sequence[Booster]) -> _Scores:
-        return cls(blocks, boosters, blocks.frame.selectExpr("part", "rows", "binary(NULL) AS residuals"))
-
-    def _reader(self):
-        """A function for tasks that gives a block's rows and each booster's current residuals."""
-        row_type = self.blocks.row_type
-        starts = np.array([b.loss.start(self.blocks.encodings[0]) for b in self.boosters])
-        replays = [
-            [(batch.shapes, batch.staged()[-1]) for batch in booster.batches[self.n_stored :]]
-            for booster in self.boosters
+class _Residuals:
+    """Gives a task a block's residuals: those stored with it, less the batches since then."""
+
+    def __init__(self, blocks: Blocks, boosters: Sequence[Booster], n_stored: int):
+        self._row_type = blocks.row_type
+        self._starts = np.array([booster.loss.start(blocks.encodings[0]) for booster in boosters])
+        self._replays = [
+            [(batch.shapes, batch.staged()[-1]) for batch in booster.batches[n_stored:]]
+            for booster in boosters
         ]
 
-        def read(block: dict, wanted: Sequence[int]):
-            rows = np.frombuffer(block["rows"], row_type)
-            codes = np.ascontiguousarray(rows["codes"].T)
-            if block["residuals"] is None:
-                residuals = rows["price_eur"] - starts[:, None]
-            else:
-                residuals = np.frombuffer(block["residuals"]).reshape(len(starts), -1).copy()
-            for index in wanted:
-                for shapes, values in replays[index]:
-                    residuals[index] -= values[_leaf_numbers(shapes, codes)].sum(axis=0)
-            return rows["role"], codes, residuals
+    def read(self, block: dict, wanted: Iterable[int]):
+        """The rows' roles and codes, and residuals that are current for the wanted boosters."""
+        rows = np.frombuffer(block["rows"], self._row_type)
+        codes = np.ascontiguousarray(rows["codes"].T)
+        if "residuals" in block:
+            residuals = np.frombuffer(block["residuals"]).reshape(-1, len(rows)).copy()
+        else:
+            residuals = rows["price_eur"] - self._starts[:, None]
+        for index in wanted:
+            for shapes, values in self._replays[index]:
+                residuals[index] -= np.einsum("l,lr->r", values, leaf_masks(shapes, codes))
+        return rows["role"], codes, residuals
 
-        return read
 
-    def _gather(self, work) -> dict[tuple[int, ...], np.ndarray]:
-        """Run ``work(block)`` everywhere and add up the vectors that it yields per topic."""
+class _Passes:
+    """The Spark jobs of boosting. Residuals are stored only now and then, and else replayed."""
 
-        def run(blocks: Iterator[dict]) -> Iterator[dict]:
-            for block in blocks:
-                for topic, vector in work(block):
-                    packed = np.asarray(vector, float).tobytes()
-                    yield {"topic": [topic], "part": [block["part"]], "sums": [packed]}
+    def __init__(self, blocks: Blocks, boosters: Sequence[Booster]):
+        self._blocks, self._boosters, self._frame = blocks, boosters, blocks.frame
+        self._n_batches = self._n_stored = 0
 
-        vectors = map_records(self.frame, run, "topic array<int>, part int, sums binary")
-        by_topic = {}
-        for row in condense(vectors, "topic", self.blocks.n_parts).collect():
-            by_topic.setdefault(tuple(row.topic), []).append(row)
-        return {topic: add_in_order(parts) for topic, parts in sorted(by_topic.items())}
+    def _residuals(self) -> _Residuals:
+        return _Residuals(self._blocks, self._boosters, self._n_stored)
 
-    def nominate(self, active: list[int]):
+    def _gather(self, work) -> dict[tuple[int, ...], np.ndarray]:
+        """Run ``work(block)`` everywhere and add up the vectors that it yields per key."""
+        parts = defaultdict(list)
+        for row in sum_vectors(self._frame, self._blocks.n_tasks, work, "array<int>").collect():
+            parts[tuple(row.key)].append(row)
+        return {key: add_in_order(parts[key]) for key in sorted(parts)}
+
+    def nominate(self, active: Sequence[int]):
         """New shapes per booster, and the watched errors during its last batch."""
-        read, encoding = self._reader(), self.blocks.encodings[0]
+        current, encoding = self._residuals(), self._blocks.encodings[0]
         n_blocks = min(count_blocks(encoding.n_rows), encoding.n_rows)
         n_seats = min(NOMINATING_BLOCKS, n_blocks)
-        seats = [(self.n_batches * n_seats + seat) % n_blocks for seat in range(n_seats)]
-        plans = {i: (b.loss, b.batches[-1:], b.wants_more) for i, b in enumerate(self.boosters)}
-
-        def work(block: dict):
-            roles, codes, residuals = read(block, active)
-            for index in active:
-                loss, last_batch, wants_more = plans[index]
-                for role in np.unique(roles).tolist():
-                    own = codes.compress(roles == role, axis=1), residuals[index][roles == role]
+        seats = [(self._n_batches * n_seats + seat) % n_blocks for seat in range(n_seats)]
+        plans = [(b.loss, b.max_leaves, b.batches[-1:], b.wants_more) for b in self._boosters]
+
+        def work(block: dict) -> Iterator[tuple]:
+            roles, all_codes, residuals = current.read(block, active)
+            for role in np.unique(roles).tolist():
+                codes = all_codes.compress(roles == role, axis=1)
+                for index in active:
+                    loss, n_leaves, last_batch, wants_more = plans[index]
+                    residual = residuals[index][roles == role]
                     if role != FIT and last_batch:
-                        yield [index, role], _staged_errors(last_batch[0], loss, *own)
+                        yield (index, role), _staged_errors(*last_batch, loss, codes, residual)
                     elif role == FIT and wants_more and block["part"] in seats:
-                        shapes = _nominate(loss, *own, encoding, NOMINEES // n_seats)
-                        yield [index, role, block["part"]], shapes
+                        wanted = NOMINEES // n_seats, n_leaves
+                        shapes = nominate(codes, *loss.slopes(residual), encoding, *wanted)
+                        yield (index, role, block["part"]), shapes
 
-        nominees, errors = {}, {}
+        nominees, errors = defaultdict(list), {}
         for (index, role, *_), vector in self._gather(work).items():
             if role == FIT:
-                nominees.setdefault(index, []).append(vector.reshape(-1, MAX_LEAVES - 1, 4))
+                nominees[index].extend(vector.reshape(NOMINEES // n_seats, -1, 4))
             else:
                 errors[index, role] = (vector[1:] / vector[0]).tolist()
-        return {i: np.concatenate(shapes).astype(int) for i, shapes in nominees.items()}, errors
+        return {index: np.array(shapes, int) for index, shapes in nominees.items()}, errors
 
     def tally(self, nominees: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         """Per booster, over all training rows: the leaves' gradients, then the pair curvatures."""
-        read, losses = self._reader(), [booster.loss for booster in self.boosters]
-
-        def work(block: dict):
-            roles, codes, residuals = read(block, list(nominees))
-            n_fit = np.count_nonzero(roles == FIT)
-            for index, shapes in nominees.items() if n_fit else ():
-                curvature, gradient = losses[index].slopes(residuals[index][:n_fit])
-                scaled = _leaf_masks(shapes, codes[:, :n_fit]) * np.sqrt(curvature)
-                yield [index], np.vstack([scaled @ (gradient / np.sqrt(curvature)), scaled @ scaled.T])
-
-        return {index: sums for (index,), sums in self._gather(work).items()} if nominees else {}
-
-    def advance(self) -> None:
-        """Count a finished batch, and store the residuals when the replay has grown long."""
-        self.n_batches = max(len(booster.batches) for booster in self.boosters)
-        if self.n_batches - self.n_stored < BATCHES_PER_CHECKPOINT:
+        current, losses = self._residuals(), [booster.loss for booster in self._boosters]
+
+        def work(block: dict) -> Iterator[tuple]:
+            roles, codes, residuals = current.read(block, nominees)
+            if n_fit := np.count_nonzero(roles == FIT):
+                for index, shapes in nominees.items():
+                    curvature, gradient = losses[index].slopes(residuals[index][:n_fit])
+                    root = np.sqrt(curvature)
+                    scaled = leaf_masks(shapes, codes[:, :n_fit]) * root
+                    yield (index,), np.vstack([scaled @ (gradient / root), scaled @ scaled.T])
+
+        return {index: sums for (index,), sums in self._gather(work).items()}
+
+    def end_batch(self) -> None:
+        """Store the residuals once the replay has grown long."""
+        self._n_batches += 1
+        if self._n_batches - self._n_stored < BATCHES_PER_CHECKPOINT:
             return
-        read, everyone = self._reader(), range(len(self.boosters))
+        current, everyone = self._residuals(), range(len(self._boosters))
 
         def update(blocks: Iterator[dict]) -> Iterator[dict]:
             for block in blocks:
-                block["residuals"] = read(block, everyone)[2].tobytes()
-                yield {name: [value] for name, value in block.items()}
-
-        self.frame = settle(map_records(self.frame, update, "part int, rows binary, residuals binary"))
-        self.n_stored = self.n_batches
+                residuals = current.read(block, everyone)[2].tobytes()
+                yield {"part": [block["part"]], "rows": [block["rows"]], "residuals": [residuals]}
 
-
-def _leaf_masks(shapes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For every leaf of every shape, which rows lie in it; ``codes`` is feature by row."""
-    masks = np.zeros((len(shapes), MAX_LEAVES, codes.shape[1]), bool)
-    masks[:, 0] = True
-    for leaves, shape in zip(masks, shapes.tolist()):
-        for new, (leaf, feature, low, high) in enumerate(shape, start=1):
-            if leaf >= 0:
-                np.logical_and(leaves[leaf], codes[feature] - low <= high - low, out=leaves[new])
-                leaves[leaf] ^= leaves[new]
-    return masks.reshape(-1, codes.shape[1])
-
-
-def _leaf_numbers(shapes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Per shape and row, the number of the row's leaf among the leaves of all shapes."""
-    masks = _leaf_masks(shapes, codes).view("u1").reshape(len(shapes), MAX_LEAVES, -1)
-    inside = sum(masks[:, leaf] * np.uint8(leaf) for leaf in range(1, MAX_LEAVES))
-    return inside + MAX_LEAVES * np.arange(len(shapes))[:, None]
+        updated = map_records(self._frame, update, "part int, rows binary, residuals binary")
+        self._frame, self._n_stored = settle(updated), self._n_batches
 
 
 def _staged_errors(batch: Batch, loss: Loss, codes: np.ndarray, residual: np.ndarray):
     """The row count, then the summed error after each round of a batch that has been applied."""
     staged = batch.staged()
-    residuals = (staged[-1] - staged) @ _leaf_masks(batch.shapes, codes).astype(float)
+    residuals = (staged[-1] - staged) @ leaf_masks(batch.shapes, codes).astype(float)
     residuals += residual
     return np.append(len(residual), loss.watched_error(residuals))
-
-
-def _nominate(loss: Loss, codes: np.ndarray, residual: np.ndarray, encoding: Encoding, count: int):
-    curvature, gradient = loss.slopes(residual)
-    slots, shapes = np.ascontiguousarray(codes.T) + encoding.first_slot[:-1], []
-    for _ in range(count):
-        shape, leaves = _grow_shape(slots, curvature, gradient, encoding)
-        shapes.append(shape)
-        for rows in leaves:
-            value = gradient[rows].sum() / (curvature[rows].sum() + RIDGE)
-            gradient[rows] -= NOMINATION_STEP * value * curvature[rows]
-    return shapes
-
-
-def _grow_shape(slots: np.ndarray, curvature: np.ndarray, gradient: np.ndarray, encoding: Encoding):
-    """Cut the most promising leaf until there are ``MAX_LEAVES``; also gives the leaves' rows."""
-    feature_of = encoding.slot_feature
-    # A feature's last code is its top bin or the unknown category, and neither makes a cut.
-    usable = np.diff(feature_of, append=-1) == 0
-
-    def histogram(rows: np.ndarray) -> np.ndarray:
-        cells = slots.take(rows, axis=0).ravel()
-        measures = (measure[rows].repeat(len(FEATURES)) for measure in (curvature, gradient))
-        return np.array([np.bincount(cells, measure, len(feature_of)) for measure in measures])
-
-    def gains(sums: np.ndarray) -> np.ndarray:
-        whole = sums[:, : encoding.widths[0]].sum(axis=1, keepdims=True)
-        moved = np.where(feature_of < N_NUMERIC, sums.cumsum(axis=1) - whole * feature_of, sums)
-        fits = [side[1] ** 2 / (side[0] + RIDGE) for side in (moved, whole - moved, whole)]
-        two_sided = np.minimum(moved[0], whole[0] - moved[0]) >= RIDGE
-        return (fits[0] + fits[1] - fits[2]) * (usable & two_sided)
-
-    shape = np.full((MAX_LEAVES - 1, 4), -1)
-    leaves = [np.arange(len(gradient))]
-    sums = [histogram(leaves[0])]
-    options = [gains(sums[0])]
-    for cut in shape:
-        leaf, slot = divmod(np.argmax(options), len(feature_of))
-        if options[leaf][slot] <= 0:
-            break
-        feature = feature_of[slot]
-        first = encoding.first_slot[feature]
-        low = first if feature < N_NUMERIC else slot
-        cut[:] = leaf, feature, low - first, slot - first
-        values = slots[leaves[leaf], feature]
-        moves = (low <= values) & (values <= slot)
-        moved, stayed = leaves[leaf].compress(moves), leaves[leaf].compress(~moves)
-        moved_sums = histogram(moved) if len(moved) < len(stayed) else sums[leaf] - histogram(stayed)
-        leaves[leaf], sums[leaf] = stayed, sums[leaf] - moved_sums
-        options[leaf] = gains(sums[leaf])
-        leaves.append(moved)
-        sums.append(moved_sums)
-        options.append(gains(moved_sums))
-    return shape, leaves
-
-
-def _as_tree(shape: np.ndarray, values: np.ndarray, encoding: Encoding) -> dict[int, Node]:
-    """A shape with real thresholds. Rows of a cut's category have value 1 and so go right."""
-    nodes, node_of_leaf = {}, [0]
-    for leaf, feature, _, high in shape[shape[:, 0] >= 0].tolist():
-        name, left = FEATURES[feature], 2 * len(nodes) + 1
-        if feature < N_NUMERIC:
-            column, threshold, moved = name, float(encoding.edges[feature][high]), left
-        else:
-            column, threshold, moved = design_label(name, encoding.categories(name)[high]), 0.5, left + 1
-        nodes[node_of_leaf[leaf]] = Node(column, threshold, left, left + 1, 0.0)
-        node_of_leaf[leaf] = 2 * left + 1 - moved
-        node_of_leaf.append(moved)
-    return nodes | {no: Node("", 0.0, -1, -1, v) for no, v in zip(node_of_leaf, values.tolist())}

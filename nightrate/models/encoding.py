@@ -79,7 +79,7 @@ class Encoding:
         parts = [F.array(*(column.value() for column in self.columns[:N_NUMERIC]))]
         for name in CATEGORY_FEATURES:
             if known := self.categories(name):
-                place = F.coalesce(F.array_position(F.lit(known), F.col(name)), F.lit(0)).cast("int")
+                place = F.zeroifnull(F.array_position(F.lit(known), F.col(name))).cast("int")
                 runs = (0.0, place - 1), (1.0, F.least(place, F.lit(1))), (0.0, len(known) - place)
                 parts += [F.array_repeat(F.lit(value), length) for value, length in runs]
         return F.concat(*parts).cast("array<float>")
@@ -123,7 +123,7 @@ class Encoding:
 
 
 def fit_encoding(train: DataFrame, max_rows: int | None = None) -> Encoding:
-    return fit_encodings(train.withColumn("cohort", F.lit(0)), max_rows)[0]
+    return fit_encodings(train.withColumn("cohort", F.lit(0)), max_rows).get(0, _assemble({}))
 
 
 def fit_encodings(train: DataFrame, max_rows: int | None = None) -> dict[int, Encoding]:
@@ -142,25 +142,30 @@ def fit_encodings(train: DataFrame, max_rows: int | None = None) -> dict[int, En
         f" OR kinds_total <= IF(text IS NULL, {MAX_BINS}, {MAX_CATEGORIES})"
     )
     summaries = (
-        running_totals(counts, ["cohort", "feature"], ["value", "text"], ["n", "kinds"], group_bound=max_rows)
+        running_totals(
+            counts, ["cohort", "feature"], ["value", "text"], ["n", "kinds"], group_bound=max_rows
+        )
         .groupBy("cohort", "feature")
         .agg(
             F.sum("n").alias("n_known"),
             F.count("text").alias("n_categories"),
             exact_sum(F.expr("IF(feature = 'price_eur', value * n, NULL)")).alias("total"),
             F.array(*map(quantile, _LEVELS)).alias("quantiles"),
-            F.expr(f"sort_array(collect_list((value, text, n)) FILTER (WHERE {ends_bin})) AS marks"),
+            F.expr(f"sort_array(collect_list(IF({ends_bin}, (value, text, n), NULL))) AS marks"),
         )
         .collect()
     )
-    if not any(row.feature == "price_eur" for row in summaries):
-        raise ValueError("there are no training rows to learn from")
     cohorts = groupby(sorted(summaries, key=lambda row: row.cohort), lambda row: row.cohort)
     return {cohort: _assemble({row.feature: row for row in rows}) for cohort, rows in cohorts}
 
 
+def require_training_rows(encodings: dict[int, Encoding]) -> None:
+    if not any(encoding.n_rows for encoding in encodings.values()):
+        raise ValueError("there are no training rows to learn from")
+
+
 def _assemble(summaries: dict[str, Row]) -> Encoding:
-    unseen = Row(n_known=0, n_categories=0, quantiles=[0.0] * len(_LEVELS), marks=[])
+    unseen = Row(n_known=0, n_categories=0, quantiles=[0.0] * len(_LEVELS), marks=[], total=0)
     columns, edges = [], []
     for name in NUMERIC_FEATURES:
         seen = summaries.get(name, unseen)
@@ -171,9 +176,9 @@ def _assemble(summaries: dict[str, Row]) -> Encoding:
         if seen.n_categories > MAX_CATEGORIES:
             raise ValueError(f"{name} has {seen.n_categories:,} values, too many for a column each")
         columns += [DesignColumn(name, mark.text, None, mark.n) for mark in seen.marks]
-    price = summaries["price_eur"]
-    quantiles = dict(zip(_LEVELS, price.quantiles))
-    return Encoding(tuple(columns), tuple(edges), price.n_known, price.total / price.n_known, quantiles)
+    price = summaries.get("price_eur", unseen)
+    mean, quantiles = price.total / max(price.n_known, 1), dict(zip(_LEVELS, price.quantiles))
+    return Encoding(tuple(columns), tuple(edges), price.n_known, mean, quantiles)
 
 
 def _bin_edges(last_values: list[float]) -> np.ndarray:

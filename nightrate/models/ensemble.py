@@ -92,10 +92,8 @@ def _walk(tree: dict[int, Node], values_of: Callable[[str], np.ndarray]) -> np.n
 
 def load_ensembles(models: DataFrame, nodes: DataFrame) -> dict[str, Ensemble]:
     """The ensembles listed in ``models``, by name. Their size is checked as they are fetched."""
-    loaded = {
-        row.model_name: Ensemble(**row.asDict(recursive=True), trees=[])
-        for row in collect_bounded(models.select(schemas.SAVED_MODELS.names), MAX_MODELS, "the model list")
-    }
+    listed = collect_bounded(models.select(schemas.SAVED_MODELS.names), MAX_MODELS, "saved_models")
+    loaded = {row.model_name: Ensemble(**row.asDict(recursive=True), trees=[]) for row in listed}
     wanted = nodes.where(F.col("model_name").isin(list(loaded))).select(schemas.SAVED_NODES.names)
     table = wanted.limit(MAX_NODES + 1).toArrow()
     if len(table) > MAX_NODES:
@@ -124,7 +122,8 @@ def as_tables(spark: SparkSession, ensembles: Sequence[Ensemble]) -> tuple[DataF
         for tree_no, tree in enumerate(model.trees, start=1)
         for node_no, node in sorted(tree.items())
     ]
-    return local_table(spark, models, schemas.SAVED_MODELS), local_table(spark, nodes, schemas.SAVED_NODES)
+    model_table = local_table(spark, models, schemas.SAVED_MODELS)
+    return model_table, local_table(spark, nodes, schemas.SAVED_NODES)
 
 
 def predictions(spark: SparkSession, ensembles: Sequence[Ensemble]) -> Column:

@@ -17,34 +17,34 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.domain import FEATURES
-from nightrate.models import trees
-from nightrate.models.blocks import FIT, Blocks, count_tasks
+from nightrate.models import trees, walks
+from nightrate.models.blocks import FIT, MAX_TASKS, Blocks
 from nightrate.models.encoding import Encoding
 from nightrate.operators.bootstrap import count_blocks, draw_counts
-from nightrate.operators.vectors import add_in_order, condense, join_records, map_records
+from nightrate.operators.vectors import add_in_order, join_records, map_records, sum_vectors
 from nightrate.session import scratch_path
 
 # Draws in the largest node that one task finishes, and in a typical bundle of smaller nodes.
 SUBTREE_DRAWS = 250_000
 BUNDLE_DRAWS = 60_000
 BUNDLES_PER_TASK = 16
+# Nodes that one crown may add, that one pass may cut, and that one task decides on.
 CROWN_NODES = 32_768
-ROOTS_PER_BATCH = 1_024
+OPEN_NODES = 4_096
+NODES_PER_TASK = 512
 CHUNK_ROWS = 50_000
 
-# Walk 0 is the row as it is; walk f + 1 is the row with its donor's value of feature f.
-N_WALKS = len(FEATURES) + 1
-_WALK_BITS = 1 << np.arange(N_WALKS)
-_PARCELS = "bundle long, cohort int, riding boolean, part int, rows binary"
+_PARCEL = "cohort int, riding boolean, part int, rows binary"
 # Every crown and bundle numbers its new nodes in a range of its own, of this many bits.
 _NODE_BITS = 24
 
@@ -99,23 +99,13 @@ def first_cuts(blocks: Blocks, specs: Sequence[TreeSpec], seed: int) -> list[str
     return [FEATURES[root["feature"]] if root["left"] >= 0 else None for root in roots]
 
 
-def walk_ends(nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per walk and row, the leaf reached from the row's node; -1 for walks that it isn't on."""
-    walk, row = np.nonzero(rows["walks"] & _WALK_BITS[:, None])
-    codes, swapped = rows["codes"].take(row, axis=0), np.flatnonzero(walk)
-    codes[swapped, walk[swapped] - 1] = rows["donor"][row[swapped], walk[swapped] - 1]
-    ends = np.full((N_WALKS, len(rows)), -1)
-    ends[walk, row] = trees.descend(nodes, rows["node"][row], codes)
-    return ends
-
-
 @dataclass(frozen=True)
 class _Source:
     """Records that ``unpack`` to chunks of rows, each row standing on a node of the crown."""
 
     frame: DataFrame
     unpack: Callable[[dict, bool], Iterable[np.ndarray]]
-    n_parts: int
+    n_tasks: int
     encodings: dict[int, Encoding]
     row_type: np.dtype
 
@@ -146,10 +136,10 @@ def _plant(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, scored_roles: t
             rows["draws"][:n_fit] = 1 if sample is None else samples[sample]
             if "walks" in row_type.names:
                 out_of_bag = (rows["role"] == FIT) & (rows["draws"] == 0)
-                rows["walks"] = np.where(out_of_bag, _WALK_BITS.sum(), 1)
+                rows["walks"] = np.where(out_of_bag, walks.EVERY_WALK, walks.PLAIN_WALK)
             yield rows.compress(rides | (rows["draws"] > 0))
 
-    return roots, _Source(blocks.frame, unpack, blocks.n_parts, encodings, row_type)
+    return roots, _Source(blocks.frame, unpack, blocks.n_tasks, encodings, row_type)
 
 
 class _Grower:
@@ -164,17 +154,18 @@ class _Grower:
         return self._next_range - n_ranges
 
     def grow(self, source: _Source, crown: np.ndarray, roots: np.ndarray) -> Iterator[DataFrame]:
+        """Yield the reports of everything below ``roots``, which are leaves of ``crown``."""
         n_before, large = len(crown), roots
         while len(large) and len(crown) - n_before < CROWN_NODES:
-            n_nodes = len(crown)
-            crown = _cut_level(source, crown, large)
-            large = n_nodes + np.flatnonzero(crown["weight"][n_nodes:] > SUBTREE_DRAWS)
+            n_nodes, turn = len(crown), max(OPEN_NODES, len(roots))
+            crown = _cut_level(source, crown, large[:turn])
+            children = n_nodes + np.flatnonzero(crown["weight"][n_nodes:] > SUBTREE_DRAWS)
+            large = np.concatenate([large[turn:], children])
         _number(crown[n_before:], self._reserve(1))
 
         mine = np.concatenate([roots, np.arange(n_before, len(crown))])
-        leaves = np.setdiff1d(mine[crown["left"][mine] < 0], large)
-        yield self._finish(source, crown, leaves)
-        for batch_source, batch in _spill(source, crown, large):
+        yield self._finish(source, crown, np.setdiff1d(mine[crown["left"][mine] < 0], large))
+        for batch_source, batch in _spill(source, crown, large) if len(large) else ():
             yield from self.grow(batch_source, crown, batch)
 
     def _finish(self, source: _Source, crown: np.ndarray, leaves: np.ndarray) -> DataFrame:
@@ -185,9 +176,9 @@ class _Grower:
         shared = source.frame.sparkSession.sparkContext.broadcast((crown, bundles))
 
         def finish(parcels: Iterator[dict]) -> Iterator[dict]:
-            for (bundle, cohort), group in groupby(parcels, lambda p: (p["bundle"], p["cohort"])):
+            for (bundle, cohort), group in groupby(parcels, itemgetter("bundle", "cohort")):
                 nodes = shared.value[0]
-                for riding, same in groupby(group, lambda parcel: parcel["riding"]):
+                for riding, same in groupby(group, itemgetter("riding")):
                     chunks = _chunks(np.frombuffer(parcel["rows"], row_type) for parcel in same)
                     if not riding:
                         drawn = join_records(list(chunks))
@@ -198,13 +189,7 @@ class _Grower:
                         _number(nodes[n_crown:], first_range + bundle)
                     yield from describe(nodes, chunks)
 
-        n_tasks = count_tasks(source.frame.sparkSession, bundles.count, BUNDLES_PER_TASK)
-        parcels = (
-            _deal(source, shared)
-            .repartitionById(n_tasks, (F.col("bundle") % n_tasks).cast("int"))
-            .sortWithinPartitions("bundle", "riding", "part")
-        )
-        return map_records(parcels, finish, self._report.schema)
+        return map_records(_deal(source, shared, bundles.count), finish, self._report.schema)
 
 
 @dataclass(frozen=True)
@@ -236,18 +221,15 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
     spark, unpack, encodings = source.frame.sparkSession, source.unpack, source.encodings
     shared = spark.sparkContext.broadcast((crown, np.isin(np.arange(len(crown)), open_nodes)))
 
-    def tally(blocks: Iterator[dict]) -> Iterator[dict]:
+    def tally(block: dict) -> Iterator[tuple]:
         nodes, is_open = shared.value
-        for block in blocks:
-            for rows in _chunks(unpack(block, False)):
-                at = trees.descend(nodes, rows["node"], rows["codes"])
-                seen, sums = trees.histograms(rows, at, is_open, encodings[block["cohort"]])
-                packed = [histogram.tobytes() for histogram in sums]
-                yield {"node": seen, "part": [block["part"]] * len(seen), "sums": packed}
+        for rows in _chunks(unpack(block, False)):
+            at = trees.descend(nodes, rows["node"], rows["codes"])
+            yield from zip(*trees.histograms(rows, at, is_open, encodings[block["cohort"]]))
 
     def decide(parts: Iterator[dict]) -> Iterator[dict]:
         nodes = shared.value[0]
-        merged = {node: add_in_order(own) for node, own in groupby(parts, lambda p: p["node"])}
+        merged = {node: add_in_order(own) for node, own in groupby(parts, itemgetter("key"))}
         for cohort, encoding in encodings.items():
             if places := [node for node in merged if nodes["cohort"][node] == cohort]:
                 sums = np.array([merged[node].reshape(2, -1) for node in places])
@@ -256,16 +238,16 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
                 cuts = trees.cuts_from_histograms(level, sums, encoding)
                 yield {"places": [places], "level": [level.tobytes()], "cuts": [cuts.tobytes()]}
 
-    histograms = map_records(source.frame, tally, "node int, part int, sums binary")
     by_node = (
-        condense(histograms, "node", source.n_parts)
-        .repartitionById(count_tasks(spark, len(open_nodes), 512), "node")
-        .sortWithinPartitions("node")
+        sum_vectors(source.frame, source.n_tasks, tally, "int")
+        .repartitionById(_count_tasks(spark, len(open_nodes), NODES_PER_TASK), "key")
+        .sortWithinPartitions("key")
     )
+    decisions = map_records(by_node, decide, "places array<int>, level binary, cuts binary")
     crown, cuts = crown.copy(), trees.no_cuts(len(crown))
-    for part in map_records(by_node, decide, "places array<int>, level binary, cuts binary").collect():
-        crown[part.places] = np.frombuffer(part.level, trees.NODE)
-        cuts[part.places] = np.frombuffer(part.cuts, trees.CUT)
+    for decided in decisions.collect():
+        crown[decided.places] = np.frombuffer(decided.level, trees.NODE)
+        cuts[decided.places] = np.frombuffer(decided.cuts, trees.CUT)
     # Histograms cannot tell equal prices from equal means; a bundle looks at the rows.
     cuts["gain"][cuts["gain"] == 0] = -1
     level = crown.take(open_nodes)
@@ -274,82 +256,67 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
     return join_records([crown, children])
 
 
-def _deal(source: _Source, shared) -> DataFrame:
-    """Send every row down the crown and wrap those of one bundle into a parcel."""
-    unpack = source.unpack
+def _deal(source: _Source, shared: Broadcast, n_bundles: int) -> DataFrame:
+    """Send rows down the crown and shuffle them to their bundles as parcels, drawn rows first."""
+    unpack, label_type = source.unpack, np.min_scalar_type(-2 * n_bundles - 2)
 
     def deal(blocks: Iterator[dict]) -> Iterator[dict]:
         crown, bundles = shared.value
         for block in blocks:
+            destination = bundles.first + block["part"] % bundles.ways
             for rows in _chunks(unpack(block, True)):
-                rows = _route(crown, rows)
-                bundle = (bundles.first + block["part"] % bundles.ways)[rows["node"]]
-                labels = 2 * bundle + (rows["draws"] == 0)
-                order = np.argsort(labels.astype(np.min_scalar_type(-2 * bundles.count - 2)), stable=True)
-                order = order[np.count_nonzero(bundle < 0) :]
+                rows = walks.route(crown, rows)
+                labels = (2 * destination[rows["node"]] + (rows["draws"] == 0)).astype(label_type)
+                order = np.argsort(labels, stable=True)[np.count_nonzero(labels < 0) :]
                 starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
-                labels = labels[order[starts]]
+                bundle, riding = np.divmod(labels[order[starts]], 2)
                 yield {
-                    "bundle": labels // 2,
-                    "cohort": [block["cohort"]] * len(labels),
-                    "riding": labels % 2 == 1,
-                    "part": [block["part"]] * len(labels),
+                    "bundle": bundle,
+                    "cohort": [block["cohort"]] * len(bundle),
+                    "riding": riding == 1,
+                    "part": [block["part"]] * len(bundle),
                     "rows": [parcel.tobytes() for parcel in np.split(rows.take(order), starts)[1:]],
                 }
 
-    return map_records(source.frame, deal, _PARCELS)
-
-
-def _route(crown: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Move rows to the crown's leaves. A row whose walks part ways is copied once per leaf."""
-    if "walks" not in rows.dtype.names:
-        rows["node"] = trees.descend(crown, rows["node"], rows["codes"])
-        return rows
-    ends, copies = walk_ends(crown, rows), []
-    while len(rows):
-        rows["node"] = ends.max(axis=0)
-        together = ends == rows["node"]
-        remaining, rows["walks"] = rows["walks"].copy(), _WALK_BITS @ together
-        copies.append(rows)
-        apart = np.flatnonzero(remaining != rows["walks"])
-        rows, ends = rows.take(apart), np.where(together[:, apart], -1, ends[:, apart])
-        rows["walks"] ^= remaining[apart]
-    return join_records(copies)
+    n_tasks = _count_tasks(source.frame.sparkSession, n_bundles, BUNDLES_PER_TASK)
+    return (
+        map_records(source.frame, deal, f"bundle int, {_PARCEL}")
+        .repartitionById(n_tasks, "bundle")
+        .sortWithinPartitions("bundle", "riding", "part")
+    )
 
 
 def _spill(source: _Source, crown: np.ndarray, large: np.ndarray):
     """Write the rows of nodes that are still too large, and yield them as batches of new roots."""
-    if not len(large):
-        return
-    spark, row_type = source.frame.sparkSession, source.row_type
+    spark, row_type, per_batch = source.frame.sparkSession, source.row_type, OPEN_NODES
     bundles = _Bundles.of(crown, large)
     shared = spark.sparkContext.broadcast((crown, bundles))
-    per_batch = ROOTS_PER_BATCH
 
     def repack(parcels: Iterator[dict]) -> Iterator[dict]:
-        for (bundle, riding), group in groupby(parcels, lambda p: (p["bundle"], p["riding"])):
+        for key, group in groupby(parcels, itemgetter("bundle", "cohort", "riding")):
             for rows in _chunks(np.frombuffer(parcel["rows"], row_type) for parcel in group):
-                node = rows["node"][0]
-                yield {
-                    "batch": [np.searchsorted(large, node) // per_batch],
-                    "cohort": [shared.value[0]["cohort"][node]],
-                    "riding": [riding],
-                    "part": [bundle - shared.value[1].first[node]],
-                    "rows": [rows.tobytes()],
-                }
+                batch = np.searchsorted(large, rows["node"][0]) // per_batch
+                record = zip(("part", "cohort", "riding", "batch"), (*key, batch))
+                yield {name: [value] for name, value in record} | {"rows": [rows.tobytes()]}
 
     def unpack(block: dict, with_riders: bool) -> list[np.ndarray]:
-        return [np.frombuffer(block["rows"], row_type)] if with_riders or not block["riding"] else []
+        wanted = with_riders or not block["riding"]
+        return [np.frombuffer(block["rows"], row_type)] if wanted else []
 
-    n_tasks = count_tasks(spark, bundles.count, BUNDLES_PER_TASK)
-    parcels = _deal(source, shared).repartition(n_tasks, "bundle")
-    schema, path = "batch int, cohort int, riding boolean, part int, rows binary", scratch_path(spark, "large-nodes")
-    blocks = map_records(parcels.sortWithinPartitions("bundle", "riding", "part"), repack, schema)
+    path = scratch_path(spark, "large-nodes")
+    blocks = map_records(_deal(source, shared, bundles.count), repack, f"batch int, {_PARCEL}")
+    # A record is megabytes long, and the reader loads a file's records all at once.
     blocks.write.option("maxRecordsPerFile", 32).parquet(path, partitionBy="batch")
     for batch, start in enumerate(range(0, len(large), per_batch)):
-        frame = spark.read.parquet(f"{path}/batch={batch}")
-        roots = large[start : start + per_batch]
-        yield _Source(frame, unpack, int(bundles.ways[roots].max()), source.encodings, row_type), roots
+        frame = spark.read.schema(_PARCEL).parquet(f"{path}/batch={batch}")
+        own = replace(source, frame=frame, unpack=unpack, n_tasks=frame.rdd.getNumPartitions())
+        yield own, large[start : start + per_batch]
+
+
+def _count_tasks(spark: SparkSession, n_units: int, units_per_task: int) -> int:
+    """Whole waves of tasks over the cluster's cores, and more waves when there is much to do."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(n_units, cores * math.ceil(n_units / units_per_task / cores), MAX_TASKS))
 
 
 def _number(nodes: np.ndarray, node_range: int) -> None:

@@ -10,7 +10,8 @@ import pyarrow as pa
 from nightrate.domain import FEATURES
 from nightrate.models import trees
 from nightrate.models.blocks import FIT, TEST
-from nightrate.models.forest import Report, walk_ends
+from nightrate.models.forest import Report
+from nightrate.models.walks import walk_ends
 
 # Verdicts are added up as whole nano-euros, so that an ensemble's mean is free of row order.
 NANO = 1e9
@@ -62,10 +63,11 @@ def node_errors() -> Report:
             "tree": nodes["tree"][seen],
             "node_no": nodes["node_no"][seen],
             "parent_no": pa.array(nodes["node_no"][parent], mask=parent < 0),
+            "mean_price": means[seen],
             **dict(zip(measures, sums[:, seen])),
         }
 
-    schema = "tree int, node_no long, parent_no long, " + ", ".join(f"{m} double" for m in measures)
+    schema = f"tree int, node_no long, parent_no long, {_doubles('mean_price', *measures)}"
     return Report(schema, describe, (TEST,))
 
 
@@ -94,7 +96,11 @@ def audit() -> Report:
                 yield _gains(nodes, ends[0], rows["draws"])
 
     schema = "tree int, listing_id long, price_eur double, is_test boolean, out boolean, "
-    return Report(schema + ", ".join(f"{c} double" for c in ("verdict", *FEATURES)), describe, (FIT, TEST))
+    return Report(schema + _doubles("verdict", *FEATURES), describe, (FIT, TEST))
+
+
+def _doubles(*names: str) -> str:
+    return ", ".join(f"{name} double" for name in names)
 
 
 def _gains(nodes: np.ndarray, leaves: np.ndarray, draws: np.ndarray) -> dict:
@@ -107,5 +113,6 @@ def _gains(nodes: np.ndarray, leaves: np.ndarray, draws: np.ndarray) -> dict:
     seen, among = np.unique(cuts["tree"], return_inverse=True)
     gains = np.zeros((len(FEATURES), len(seen)))
     np.add.at(gains, (cuts["feature"], among), cuts["gain"] * passed[passed > 0] / cuts["weight"])
-    blank = dict.fromkeys(["listing_id", "price_eur", "is_test", "out", "verdict"], [None] * len(seen))
+    of_listings = ["listing_id", "price_eur", "is_test", "out", "verdict"]
+    blank = dict.fromkeys(of_listings, [None] * len(seen))
     return {"tree": seen, **blank, **dict(zip(FEATURES, np.rint(gains / trees.MICRO**2 * 1000)))}

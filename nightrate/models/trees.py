@@ -102,7 +102,8 @@ def cuts_from_histograms(nodes: np.ndarray, sums: np.ndarray, encoding: Encoding
     left = sums.copy()
     for bins in np.split(left, encoding.first_slot[1:], axis=2)[:N_NUMERIC]:
         np.cumsum(bins, axis=2, out=bins)
-    return _choose(nodes, _draw_columns(nodes, varies), node, slot, *left[node, :, slot].T, encoding)
+    weight, total = left[node, :, slot].T
+    return _choose(nodes, _draw_columns(nodes, varies), node, slot, weight, total, encoding)
 
 
 def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarray:
@@ -212,7 +213,8 @@ def _choose(nodes, drawn, node, slot, weight, total, encoding: Encoding) -> np.n
     feature = encoding.slot_feature[slot[top]]
     code, is_numeric = slot[top] - encoding.first_slot[feature], feature < N_NUMERIC
     half_gap = (slot.take(top + 1, mode="clip") - slot[top]) // 2
-    found = gain[top], weight[top], total[top], feature, code * ~is_numeric, code + half_gap * is_numeric
+    low, high = np.where(is_numeric, 0, code), np.where(is_numeric, code + half_gap, code)
+    found = gain[top], weight[top], total[top], feature, low, high
     cuts = no_cuts(len(nodes))
     for name, values in zip(CUT.names, found):
         cuts[name][node[top]] = values

@@ -45,7 +45,10 @@ def draw_counts(
         middle = (first + end) // 2
         share = rows_in(first, middle) / max(rows_in(first, end), 1)
         lower = generator(first, end).binomial(quotas, share)
-        quotas, first, end = (lower, first, middle) if block < middle else (quotas - lower, middle, end)
+        if block < middle:
+            quotas, end = lower, middle
+        else:
+            quotas, first = quotas - lower, middle
     size, random = rows_in(first, end), generator(first, end)
     for quota in quotas:
         yield np.bincount(random.integers(max(size, 1), size=quota), minlength=size)

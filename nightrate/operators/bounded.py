@@ -35,4 +35,5 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructT
 
 def localize(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """Compute a small result now and keep it, in order, so that using it again costs no job."""
-    return local_table(rows.sparkSession, collect_bounded(rows, limit, "a result table"), rows.schema)
+    found = collect_bounded(rows, limit, "a result table")
+    return local_table(rows.sparkSession, found, rows.schema)

@@ -47,9 +47,3 @@ def lookup(
 def stack(tables: list[DataFrame]) -> DataFrame:
     """The rows of all tables, with nulls where a table lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Several one-row tables as one wide row."""
-    stacked = stack(list(single_rows))
-    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))

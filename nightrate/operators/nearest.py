@@ -8,14 +8,15 @@ distance rounded to a millimetre, then by id, and sites without coordinates come
    so a point that holds a third of the table costs no more than any other.
 2. Points and sites are cut into *zones* of equal size along a Z-order curve, so dense areas get
    small zones. Each zone answers its own points and sorts its sites into small *tiles*.
-3. A point's k-th distance so far is its *reach*. It descends a tree of bounding boxes, one join
-   per level, to the tiles of other zones within that reach. Most points have none.
+3. A point's k-th distance so far is its *reach*. The few points whose reach leaves their zone
+   descend a tree of bounding boxes, one join per level, to the tiles that they must also visit.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,12 @@ def _answer_schema(sites: DataFrame) -> T.StructType:
     """A point with its neighbours, whose first two fields are the order that they sort in."""
     facts = [*sites.schema["site"].dataType]
     entry = T.StructType([T.StructField("mm", T.DoubleType()), *facts]).add("km", "double")
-    return sites.select(_POINT).schema.toNullable().add("neighbours", T.ArrayType(entry.toNullable()))
+    point = sites.select(_POINT).schema.toNullable()
+    return point.add("neighbours", T.ArrayType(entry.toNullable()))
 
 
-def _first_k(lists: Column, k: int) -> Column:
-    return F.slice(F.sort_array(F.flatten(lists)), 1, k).alias("neighbours")
+def _merged_lists(k: int) -> Column:
+    return F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours")
 
 
 def _can_scan(points: pa.Table) -> bool:
@@ -107,53 +109,69 @@ def _scan(points: pa.Table, sites: DataFrame, k: int) -> DataFrame:
         return table.filter(pc.equal(table["pool"], pool))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = {}
+        pools = {}
         for batch in map(pa.table, batches):
             for pool in batch["pool"].unique().to_pylist():
-                seen = pa.concat_tables([of_pool(batch, pool), kept.get(pool, batch[:0])])
-                kept[pool] = proximity.contenders(of_pool(shared.value, pool), seen, k)
-        for pool, seen in kept.items():
-            answers = proximity.answer(of_pool(shared.value, pool), seen, k)
+                if pool not in pools:
+                    pools[pool] = proximity.Contenders(of_pool(shared.value, pool), k)
+                pools[pool].offer(of_pool(batch, pool))
+        for contenders in pools.values():
+            answers = proximity.answer(contenders.points, contenders.sites(), k)
             yield from answers.select(schema.names).cast(arrow_schema).to_batches()
 
     asked = sites.where(F.col("pool").isin(points["pool"].unique().to_pylist()))
-    merged = _first_k(F.collect_list("neighbours"), k)
     return (
         asked.mapInArrow(scan, schema)
         .withColumn("share", F.expr("spark_partition_id() div 1024"))
         .groupBy(*_POINT, "share")
-        .agg(merged)
+        .agg(_merged_lists(k))
         .groupBy(*_POINT)
-        .agg(merged)
+        .agg(_merged_lists(k))
     )
 
 
 def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
     """Each point's neighbours, and the number of points."""
     schema = _answer_schema(sites)
-    searched = settle(_answer_inside(_into_zones(points, sites, k), schema, k))
-    is_open = "reach IS NOT NULL" if exact else f"size(neighbours) < {k}"
+    inside = _answer_inside(_into_zones(points, sites, k), schema, k)
+    unsure = ~_reach_stays_in_zone() if exact else F.size("neighbours") < k
+    searched = settle(inside.withColumn("is_open", F.expr("n_zones > 1") & unsure))
     n_points, n_open, n_tiles, last_zone = searched.selectExpr(
-        "count(reach)", f"count_if({is_open} AND n_zones > 1)", "count(tile)", "max(zone)"
+        "count(reach)", "count_if(is_open)", "count(tile)", "max(zone)"
     ).first()
-    answers = searched.where("reach IS NOT NULL")
+    answers = searched.where("reach IS NOT NULL").select(schema.names)
     if not n_open:
-        return answers.select(schema.names), n_points
+        return answers, n_points
 
     tiles = searched.where("tile IS NOT NULL")
-    visits = _descend(answers.where(f"{is_open} AND n_zones > 1"), tiles, k, n_tiles, last_zone)
-    beyond = _visit(visits, tiles, schema, k).groupBy(*_POINT).agg(
-        F.collect_list("neighbours").alias("beyond")
+    visits = _descend(searched.where("is_open"), tiles, k, n_tiles, last_zone)
+    revised = (
+        stack([searched.where("is_open").select(schema.names), _visit(visits, tiles, schema, k)])
+        .groupBy(*_POINT)
+        .agg(_merged_lists(k))
+    )
+    final = searched.where("NOT is_open AND reach IS NOT NULL").select(schema.names)
+    return stack([final, revised]), n_points
+
+
+def _reach_stays_in_zone() -> Column:
+    """The curve enters a box at its south-west corner and leaves it at the north-east one."""
+    lat, lon = geo.degrees_of(*map(F.col, AXES))
+    north = F.degrees(2 * F.asin(F.least(F.col("reach") / 2, F.lit(1.0))))
+    east = north / F.cos(F.radians(F.abs(lat) + north))
+    return (
+        (F.abs(lat) + north < 89)
+        & (F.abs(lon) + east < 180)
+        & (geo.z_order(lat - north, lon - east) > F.col("curve_low"))
+        & (geo.z_order(lat + north, lon + east) < F.col("curve_high"))
     )
-    both = _first_k(F.array_append("beyond", F.col("neighbours")), k)
-    found = answers.select(schema.names).join(beyond, _POINT, "left")
-    return found.select(*_POINT, F.coalesce(both, "neighbours").alias("neighbours")), n_points
 
 
 def _into_zones(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     by_id = Window.partitionBy(*AXES, "pool").orderBy("site.listing_id")
     sites = sites.withColumn("turn", F.row_number().over(by_id)).where(f"turn <= {k}").drop("turn")
-    curve = geo.z_order(F.col("latitude"), F.col("longitude"))
+    place = geo.z_order(*geo.degrees_of(*map(F.col, AXES)))
+    curve = F.when(F.col("z") == _NOWHERE, 2**62).otherwise(place)
     both = stack([sites, points]).withColumn("curve", curve)
     return (
         ranked(both, ["pool"], ["curve", *AXES, "site.listing_id"])
@@ -167,8 +185,9 @@ def _into_zones(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
 def _answer_inside(zoned: DataFrame, answer: T.StructType, k: int) -> DataFrame:
     """Per zone: a row for each point with its ``reach``, and a row for each ``tile``."""
     site_columns = ["latitude", "longitude", *AXES, "site"]
-    numbers = ", ".join(f"{name} double" for name in (*AXES, "reach", *_BOUNDS))
-    more = T.StructType.fromDDL(f"zone long, n_zones long, tile long, n_sites long, {numbers}")
+    counts = ["zone", "n_zones", "curve_low", "curve_high", "tile", "n_sites"]
+    more = [T.StructField(name, T.LongType()) for name in counts]
+    more += [T.StructField(name, T.DoubleType()) for name in (*AXES, "reach", *_BOUNDS)]
     packed = T.ArrayType(zoned.select(site_columns).schema.toNullable())
     schema = T.StructType([*answer, *more]).add("sites", packed)
     arrow_schema, tile_sites = to_arrow_schema(schema), TILE_SITES
@@ -176,12 +195,15 @@ def _answer_inside(zoned: DataFrame, answer: T.StructType, k: int) -> DataFrame:
     def search(zone: pa.Table) -> pa.Table:
         is_site = zone["site"].is_valid()
         points, sites = zone.filter(pc.invert(is_site)), zone.filter(is_site).select(site_columns)
+        for name, end in {"curve_low": pc.min, "curve_high": pc.max}.items():
+            points = points.append_column(name, pa.repeat(end(zone["curve"]), len(points)))
         parts = [proximity.answer(points, sites, k)]
         if len(sites):
-            curve = zone["curve"].filter(is_site).fill_null(2**62).to_numpy()
+            curve = zone["curve"].filter(is_site).to_numpy()
             members = proximity.grid_cells(curve, np.arange(len(curve)), tile_sites)
             parts.append(_tile_rows(zone.select(["pool", "zone"]), sites, members))
-        padded = pa.concat_tables([arrow_schema.empty_table(), *parts], promote_options="permissive")
+        parts.append(arrow_schema.empty_table())
+        padded = pa.concat_tables(parts, promote_options="permissive")
         return padded.select(schema.names).cast(arrow_schema)
 
     return zoned.groupBy("zone", "pool").applyInArrow(search, schema)
@@ -203,14 +225,15 @@ def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa
     )
 
 
-def _descend(points: DataFrame, tiles: DataFrame, k: int, n_tiles: int, last_zone: int) -> DataFrame:
+def _descend(points: DataFrame, tiles: DataFrame, k: int, n_tiles: int, last_zone: int):
     """Pair each point with the other zones' tiles in its reach: groups of zones, zones, tiles."""
+    tiles = settle(tiles.select("pool", "zone", "tile", "n_sites", *_BOUNDS))
+    extent = [F.expr(f"{'min' if 'low' in name else 'max'}({name}) AS {name}") for name in _BOUNDS]
     n_levels = math.ceil(math.log(last_zone + 1.5, FAN_OUT))
     levels = [f"zone div {FAN_OUT**level}" for level in range(n_levels, -1, -1)] + ["tile"]
-    extent = [(F.min if "low" in name else F.max)(name).alias(name) for name in _BOUNDS]
     carried = [*_POINT, *AXES, "reach", "home"]
     frontier = points.selectExpr(*carried[:-1], "zone AS home", "0L AS box")
-    for parent, box in zip(levels, levels[1:]):
+    for parent, box in pairwise(levels):
         boxes = tiles.groupBy("pool", F.expr(parent).alias("parent"), F.expr(box).alias("box"))
         boxes = boxes.agg(F.sum("n_sites").alias("n_sites"), *extent)
         frontier = frontier.where("box <> home") if box == "tile" else frontier
@@ -227,15 +250,17 @@ def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
 
     nearest = length("greatest({0}_low - {0}, {0} - {0}_high, 0D)")
     farthest = length("greatest({0} - {0}_low, {0}_high - {0})")
-    vouched = f"min(IF(n_sites >= {k}, {farthest}, NULL)) OVER (PARTITION BY latitude, longitude, pool)"
+    per_point = Window.partitionBy("latitude", "longitude", "pool")
+    vouched = F.expr(f"min(IF(n_sites >= {k}, {farthest}, NULL))").over(per_point)
     in_reach = f"{nearest} <= reach + {TIE}D"
-    return pairs.where(in_reach).withColumn("reach", F.expr(f"least(reach, {vouched})")).where(in_reach)
+    return pairs.where(in_reach).withColumn("reach", F.least("reach", vouched)).where(in_reach)
 
 
 def _visit(visits: DataFrame, tiles: DataFrame, schema: T.StructType, k: int) -> DataFrame:
     """Answer each visit from its tile. Visitors travel by home zone, which bounds each party."""
     keys, arrow_schema = ["pool", "zone", "tile"], to_arrow_schema(schema)
-    parties = visits.groupBy(*keys, "home").agg(F.collect_list(F.struct(*_POINT, *AXES)).alias("points"))
+    visitors = F.collect_list(F.struct(*_POINT, *AXES)).alias("points")
+    parties = visits.groupBy(*keys, "home").agg(visitors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -91,7 +91,7 @@ def shuffled(rows: DataFrame, ticket: Column, n_rows: int, keys: Sequence[str] =
     """
     digits = max(2, math.ceil(math.log(max(n_rows, 1) / WINDOW_ROWS, 16)))
     bucket = [*keys, "_bucket"]
-    rows = rows.withColumn("_ticket", ticket).withColumn("_bucket", F.left("_ticket", F.lit(digits)))
+    rows = rows.withColumns({"_ticket": ticket, "_bucket": F.left(ticket, F.lit(digits))})
     earlier = Window.partitionBy(*keys).orderBy("_bucket")
     offsets = (
         rows.groupBy(*bucket)

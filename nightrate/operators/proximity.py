@@ -14,7 +14,10 @@ from nightrate.domain import EARTH_RADIUS_KM
 AXES = ("x", "y", "z")
 # Chords that differ by less than this may round to the same millimetre.
 TIE = 2e-6 / EARTH_RADIUS_KM
+# More than a chord can be off when it comes from a matrix product of far-apart points.
+_ROUNDING = 1e-7
 _PATCH_SITES = 256
+_OFFER_SITES = 1_000
 
 
 def coordinates(table: pa.Table, names: tuple[str, ...] = AXES) -> np.ndarray:
@@ -30,13 +33,32 @@ def grid_cells(curve: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarra
     return [cell for side in (0, 1) for cell in grid_cells(curve, rows[upper == side], size)]
 
 
-def contenders(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
-    """The sites that may be among the k nearest of some point."""
-    at = coordinates(sites)
-    order = np.lexsort((_ids(sites), *at.T))
-    crowded_out = np.flatnonzero((at[order[k:]] == at[order[:-k]]).all(axis=1)) + k
-    order = np.delete(order, crowded_out)
-    return sites.take(order[_in_reach(coordinates(points), at[order], k)[0].any(axis=0)])
+class Contenders:
+    """Of all sites offered so far, those that may be among the k nearest of some point."""
+
+    def __init__(self, points: pa.Table, k: int):
+        self.points, self._at, self._k = points, coordinates(points), k
+        self._reach, self._kept, self._n_new = np.full(len(points), np.inf), [], 0
+
+    def offer(self, sites: pa.Table) -> None:
+        for start in range(0, len(sites), _OFFER_SITES):
+            part = sites.slice(start, _OFFER_SITES)
+            own, partial = _squared_chords(self._at, coordinates(part))
+            self._kept.append(part.filter((partial <= (self._reach**2 - own)[:, None]).any(axis=0)))
+            self._n_new += len(self._kept[-1])
+            if self._n_new >= len(self._kept[0]) or len(self._kept) > _OFFER_SITES:
+                self._kept, self._n_new = [self.sites()], 0
+
+    def sites(self) -> pa.Table:
+        sites, k = pa.concat_tables(self._kept), self._k
+        at = coordinates(sites)
+        order = np.lexsort((_ids(sites), *at.T))
+        order = np.delete(order, np.flatnonzero((at[order[k:]] == at[order[:-k]]).all(axis=1)) + k)
+        needed = np.zeros(len(order), bool)
+        for group, near, inside, reach in _shortlists(self._at, at[order], k):
+            self._reach[group] = reach + _ROUNDING
+            needed[near] |= inside.any(axis=0)
+        return sites.take(order[needed])
 
 
 def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
@@ -45,12 +67,8 @@ def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
     degrees = [coordinates(table, ("latitude", "longitude")) for table in (points, sites)]
     shape = len(points), min(k, len(sites))
     chosen, km, reach = np.empty(shape, int), np.empty(shape), np.full(len(points), np.inf)
-    for group, near in _patches(asking, at, np.arange(len(asking)), np.arange(len(at)), k):
-        if len(near) < len(at):
-            radius = _in_reach(asking[group], at[near], k)[1][:, None]
-            low, high = (asking[group] - radius).min(axis=0), (asking[group] + radius).max(axis=0)
-            near = np.flatnonzero(((low <= at) & (at <= high)).all(axis=1))
-        inside, reach[group] = _in_reach(asking[group], at[near], k)
+    for group, near, inside, chord in _shortlists(asking, at, k):
+        reach[group] = chord
         point, site = np.nonzero(inside)
         distance = _haversine_km(degrees[0][group[point]], degrees[1][near[site]])
         order = np.lexsort((ids[near[site]], _millimetres(distance), point))
@@ -66,6 +84,17 @@ def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
     return points.append_column("neighbours", lists).append_column("reach", pa.array(reach))
 
 
+def _shortlists(asking: np.ndarray, at: np.ndarray, k: int):
+    """Per group of points: the sites near it, which are in reach of each point, and that reach."""
+    by_axis = at.T.copy()
+    for group, near in _patches(asking, at, np.arange(len(asking)), np.arange(len(at)), k):
+        if len(near) < len(at):
+            radius = _in_reach(asking[group], at[near], k)[1][:, None]
+            low, high = (asking[group] - radius).min(axis=0), (asking[group] + radius).max(axis=0)
+            near = np.flatnonzero(((low[:, None] <= by_axis) & (by_axis <= high[:, None])).all(0))
+        yield group, near, *_in_reach(asking[group], at[near], k)
+
+
 def _patches(asking: np.ndarray, at: np.ndarray, points: np.ndarray, sites: np.ndarray, k: int):
     """Groups of points with enough sites nearby to narrow down where they need to look."""
     if len(points) and len(sites) > max(_PATCH_SITES, 2 * k):
@@ -82,16 +111,21 @@ def _in_reach(points: np.ndarray, sites: np.ndarray, k: int) -> tuple[np.ndarray
     """Which sites are no farther than each point's k-th, ties included, and that chord."""
     if len(sites) < k:
         return np.ones((len(points), len(sites)), bool), np.full(len(points), np.inf)
-    # Measuring from a nearby origin keeps the matrix product's rounding far below the tolerance.
-    points, sites = points - points[0], sites - points[0]
-    own = np.square(points).sum(axis=1)
-    partial = points @ (-2 * sites.T)
-    partial += np.square(sites).sum(axis=1)
+    own, partial = _squared_chords(points, sites)
     squared = np.abs(np.partition(partial, k - 1)[:, k - 1] + own)
     reach = np.sqrt(squared + 1e-13 * (squared + own)) + TIE
     return partial <= (np.square(reach) - own)[:, None], reach
 
 
+def _squared_chords(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two terms that add up to the squared chords: one per point, and one per point and site."""
+    # Measuring from a nearby origin keeps the rounding of the matrix product small.
+    points, sites = points - points[0], sites - points[0]
+    partial = points @ (-2 * sites.T)
+    partial += np.square(sites).sum(axis=1)
+    return np.square(points).sum(axis=1), partial
+
+
 def _ids(sites: pa.Table) -> np.ndarray:
     return sites["site"].combine_chunks().field("listing_id").to_numpy()
 

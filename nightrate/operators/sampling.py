@@ -7,16 +7,17 @@ change nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.domain import SEED, SLICES, SLICINGS, TEST_SIZE
 from nightrate.operators.ordering import lottery_ticket, shuffled
 
+_TICKET_DIGITS = 32
 _DIGITS_PER_PASS = 3
 MAX_BOUNDARY_ROWS = 50_000
 
@@ -51,40 +52,49 @@ def share_of(n_rows: int, share: float) -> int:
 
 
 def hold_out(listings: DataFrame, share: float = TEST_SIZE, seed: int = SEED) -> Holdout:
-    """Mark exactly the first ``share`` of the listings, in shuffled order, as test rows.
-
-    Nothing is sorted or shuffled. Histograms of ever longer ticket prefixes close in on the
-    last test row, and membership is then a comparison with that row's ticket.
-    """
+    """Mark exactly the first ``share`` of the listings, in shuffled order, as test rows."""
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, got {share}")
-    ticket = lottery_ticket(seed)
+    is_test, n_rows = _drawn_first(listings, lottery_ticket(seed), lambda n: share_of(n, share))
+    n_test = share_of(n_rows, share)
+    return Holdout(listings.withColumn("is_test", is_test), n_rows - n_test, n_test, seed)
+
+
+def sample(listings: DataFrame, size: int, *salts: int | str) -> DataFrame:
+    """``size`` listings without replacement, or all if there are fewer."""
+    drawn, _ = _drawn_first(listings, lottery_ticket(*salts), lambda n: min(n, size))
+    return listings.where(drawn)
+
+
+def _drawn_first(listings: DataFrame, ticket: Column, how_many: Callable[[int], int]):
+    """A test for being among the first ``how_many(n)`` of the n listings by ticket, and that n.
+
+    No listing is sorted or shuffled. Histograms of ever longer ticket prefixes close in on the
+    last one drawn, and the test is a comparison with its ticket.
+    """
     near = listings.select(ticket.alias("ticket"), "listing_id")
-    digits, n_rows, wanted = 0, None, 0
+
+    def histogram(known: str) -> list[Row]:
+        prefix = F.expr(f"left(ticket, {len(known) + _DIGITS_PER_PASS})")
+        return sorted(near.where(f"ticket LIKE '{known}%'").groupBy(prefix).count().collect())
+
+    buckets = histogram("")
+    n_rows = sum(size for _, size in buckets)
+    if (wanted := how_many(n_rows)) in (0, n_rows):
+        return F.lit(wanted > 0), n_rows
     while True:
-        digits += _DIGITS_PER_PASS
-        buckets = sorted(near.groupBy(F.left("ticket", F.lit(digits))).count().collect())
-        if n_rows is None:
-            n_rows = sum(size for _, size in buckets)
-            wanted = share_of(n_rows, share)
-        if not buckets:
-            return Holdout(listings.withColumn("is_test", F.lit(False)), 0, 0, seed)
         for prefix, size in buckets:
             if wanted <= size:
                 break
             wanted -= size
-        near = near.where(F.col("ticket").startswith(prefix))
         if size <= MAX_BOUNDARY_ROWS:
             break
-        if digits > len(prefix):
+        if len(prefix) == _TICKET_DIGITS:
             raise ValueError(f"one listing_id occurs {size:,} times; ids must be unique")
-    last = sorted(near.collect())[wanted - 1]
-    is_test = F.struct(ticket.alias("ticket"), "listing_id") <= F.struct(
-        F.lit(last.ticket).alias("ticket"),
-        F.lit(last.listing_id).cast("bigint").alias("listing_id"),
-    )
-    n_test = share_of(n_rows, share)
-    return Holdout(listings.withColumn("is_test", is_test), n_rows - n_test, n_test, seed)
+        buckets = histogram(prefix)
+    last = sorted(near.where(f"ticket LIKE '{prefix}%'").collect())[wanted - 1]
+    boundary = F.expr(f"struct('{last.ticket}' AS ticket, {last.listing_id}L AS listing_id)")
+    return F.struct(ticket.alias("ticket"), "listing_id") <= boundary, n_rows
 
 
 def part_sizes(n_rows: int, parts: int) -> list[int]:
@@ -119,12 +129,6 @@ def sliced(split: Holdout, slicings: int = SLICINGS) -> DataFrame:
     )
 
 
-def sample(rows: DataFrame, size: int, *salts: int | str) -> DataFrame:
-    """``size`` listings without replacement, or all if there are fewer."""
-    ticketed = rows.withColumn("_ticket", lottery_ticket(*salts))
-    return ticketed.orderBy("_ticket", "listing_id").limit(size).drop("_ticket")
-
-
 def donations(split: Holdout, features: Sequence[str]) -> DataFrame:
     """One independent permutation of the training rows per feature.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,18 +48,31 @@ def add_in_order(parts: Iterable[dict]) -> np.ndarray:
     return sum(np.frombuffer(part["sums"]) for part in sorted(parts, key=lambda p: p["part"]))
 
 
-def condense(vectors: DataFrame, key: str, n_parts: int) -> DataFrame:
-    """Add up each key's ``sums`` in a tree of shuffles until at most ``FAN_IN`` parts are left.
+def sum_vectors(
+    frame: DataFrame, n_tasks: int, work: Callable[[dict], Iterable[tuple]], key_type: str
+) -> DataFrame:
+    """Add up, per key, the vectors that ``work(record)`` yields as (key, vector).
 
-    ``vectors`` has ``key``, ``part`` (below ``n_parts``) and ``sums``, packed doubles.
+    Each of the frame's ``n_tasks`` partitions adds its own; a tree of shuffles then merges them
+    until every ``key`` has at most ``FAN_IN`` rows of ``part`` and ``sums``.
     """
+    schema = f"key {key_type}, part int, sums binary"
+
+    def add_own(own: Iterator[dict]) -> Iterator[dict]:
+        totals = {}
+        for record in own:
+            for key, vector in work(record):
+                totals[key] = totals.get(key, 0.0) + np.asarray(vector, float)
+        parts = [TaskContext.get().partitionId()] * len(totals)
+        yield {"key": list(totals), "part": parts, "sums": [v.tobytes() for v in totals.values()]}
 
     def merge(group: pa.Table) -> pa.Table:
-        merged = group.slice(0, 1).select([key, "merged"]).rename_columns([key, "part"])
-        return merged.append_column("sums", pa.array([add_in_order(group.to_pylist()).tobytes()]))
+        head = group.slice(0, 1).select(["key", "merged"]).rename_columns(["key", "part"])
+        return head.append_column("sums", pa.array([add_in_order(group.to_pylist()).tobytes()]))
 
-    while n_parts > FAN_IN:
+    vectors = map_records(frame, add_own, schema)
+    while n_tasks > FAN_IN:
         merged = vectors.withColumn("merged", F.expr(f"int(part div {FAN_IN})"))
-        vectors = merged.groupBy(key, "merged").applyInArrow(merge, vectors.schema)
-        n_parts = math.ceil(n_parts / FAN_IN)
+        vectors = merged.groupBy("key", "merged").applyInArrow(merge, schema)
+        n_tasks = math.ceil(n_tasks / FAN_IN)
     return vectors

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from nightrate.domain import BAGGED_TREES, FOREST_TREES
 from nightrate.functions.numbers import round_nearest, round_significant
 from nightrate.functions.strict_json import is_json_object, variant_number, variant_text
-from nightrate.operators.joins import stack
-from nightrate.operators.lineage import with_computed
+from nightrate.operators.joins import lookup, stack
+from nightrate.operators.lineage import settle_sized, with_computed
 from nightrate.sources.tables import load
 
 MANIFEST = "manifest.json"
@@ -71,7 +71,8 @@ class Archive:
 
         def stated(name: str, kind: str) -> Column:
             value = F.col(f"fields.{name}")
-            return (variant_text(value) if kind == "string" else variant_number(value, kind)).alias(name)
+            typed = variant_text(value) if kind == "string" else variant_number(value, kind)
+            return typed.alias(name)
 
         found = with_computed(self._named(MANIFEST), fields=fields).select(
             "run_id",
@@ -93,7 +94,7 @@ class Archive:
 
     def outputs(self) -> DataFrame:
         """Per trusted run and result file: is it present, recorded and unchanged?"""
-        trusted = self.manifests().where("status = 'ok'")
+        trusted, n_trusted = settle_sized(self.manifests().where("status = 'ok'"))
         recorded = trusted.selectExpr(
             "run_id", "explode(outputs) AS (file_name, recorded_sha256)", "true AS listed"
         )
@@ -102,12 +103,12 @@ class Archive:
             "file_name",
             "sha2(content, 256) AS actual_sha256",
             "endswith(file_name, '.csv') AS listed",
-        ).join(trusted.select("run_id"), "run_id")
+        )
         status = """CASE WHEN actual_sha256 IS NULL THEN 'missing'
             WHEN recorded_sha256 IS NULL THEN 'unrecorded'
             WHEN recorded_sha256 <> actual_sha256 THEN 'changed' ELSE 'ok' END"""
         return (
-            stack([recorded, present])
+            stack([recorded, lookup(present, trusted.select("run_id"), ["run_id"], n_trusted)])
             .groupBy("run_id", "file_name")
             .agg(*(F.max(c).alias(c) for c in ("recorded_sha256", "actual_sha256", "listed")))
             .where("listed")
@@ -156,7 +157,7 @@ def summary_report(archive: Archive) -> DataFrame:
 
     figures = shown("mae_train", 2), shown("mae_test", 2), shown("r2_test", 3)
     line = F.format_string("%5d | %-36s | %9s | %9s | %7s | %s", "stage", "name", *figures, "note")
-    by_stage = "sort_array(transform(records, (record, i) -> struct(record.stage, i, record))).record"
+    by_stage = "sort_array(transform(records, (r, i) -> struct(r.stage, i, r AS record))).record"
     return (
         archive.records("summary.csv")
         .withColumn("baseline_mae", F.expr("get(filter(records, r -> r.stage = 0), 0).mae_test"))
@@ -170,7 +171,7 @@ def summary_report(archive: Archive) -> DataFrame:
 
 def headline_errors(archive: Archive) -> DataFrame:
     """Each headline model's test error, but only where exactly one summary record matches."""
-    wanted = ", ".join(f"'{model}', {stage}, '{piece}'" for model, (stage, piece) in HEADLINES.items())
+    wanted = ", ".join(f"'{model}', {at}, '{piece}'" for model, (at, piece) in HEADLINES.items())
     matches = "filter(records, r -> r.stage = stage AND contains(coalesce(r.name, ''), piece))"
     return (
         archive.records("summary.csv")
@@ -208,7 +209,8 @@ def pruning_choice(archive: Archive) -> DataFrame:
 def boosting_milestones(archive: Archive) -> DataFrame:
     """Per loss: the errors at rounds 1, 10, 100, the best and the last, and whether it overfits."""
     curves = ", ".join(
-        f"'{loss}', records.val_mae_{loss}, records.test_mae_{loss}, {_first_minimum(f'val_mae_{loss}')}"
+        f"'{loss}', records.val_mae_{loss}, records.test_mae_{loss}, "
+        + _first_minimum(f"val_mae_{loss}")
         for loss in LOSSES
     )
     return (
@@ -231,7 +233,8 @@ def boosting_milestones(archive: Archive) -> DataFrame:
 def thinned_curves(archive: Archive) -> DataFrame:
     """The boosting curves at log-spaced rounds. Only the picked lines are parsed."""
     last = CURVE_POINTS - 1
-    picks = f"array_distinct(transform(sequence(0, {last}), i -> int(rint(pow(size(lines), i / {last})))))"
+    pick = f"int(rint(pow(size(lines), i / {last})))"
+    picks = f"array_distinct(transform(sequence(0, {last}), i -> {pick}))"
     figures = [f"record.{side}_mae_{loss}" for loss in LOSSES for side in ("val", "test")]
     return (
         archive.lines("boosting.csv")
@@ -249,7 +252,7 @@ def importance_ranking(archive: Archive) -> DataFrame:
 
     return (
         archive.records("importance.csv")
-        .selectExpr("run_id", f"{by('mae_increase')} AS damage", f"{by('split_gain_share')} AS gain")
+        .withColumns({"damage": F.expr(by("mae_increase")), "gain": F.expr(by("split_gain_share"))})
         .selectExpr(
             "run_id",
             "damage.column AS by_increase",

@@ -39,7 +39,8 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's numeric features, with gaps filled by the training rows' medians."""
     split, encoding = _split_and_encoding(spark, data_dir)
     n_imputed = " + ".join(f"int({name} IS NULL)" for name in NUMERIC_FEATURES)
-    counted = split.rows.selectExpr("listing_id", "is_test", *NUMERIC_FEATURES, f"{n_imputed} AS n_imputed")
+    rows = split.rows.select("listing_id", "is_test", *NUMERIC_FEATURES)
+    counted = rows.withColumn("n_imputed", F.expr(n_imputed))
     return counted.fillna(encoding.medians)
 
 
@@ -57,7 +58,8 @@ def design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing as 32-bit floats: the imputed features, then the one-hot categories."""
     split, encoding = _split_and_encoding(spark, data_dir)
-    return split.rows.select("listing_id", "is_test", encoding.design().alias("design"), "price_eur")
+    design = encoding.design().alias("design")
+    return split.rows.select("listing_id", "is_test", design, "price_eur")
 
 
 def best_cut_per_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from nightrate.domain import N_VOTERS
 from nightrate.functions import geo, text
 from nightrate.operators.joins import lookup
-from nightrate.operators.lineage import with_computed
+from nightrate.operators.lineage import settle, with_computed
 from nightrate.operators.nearest import with_nearest, with_nearest_others
 from nightrate.sources.tables import load
 
 # Names are indexed by their pieces of up to this many characters.
-PIECE_LENGTH = 4
+PIECE_LENGTH = 8
+# Any listing may vote on any position.
+_ONE_POOL = "'' AS pool"
 
 
 def with_matches(rows: DataFrame, places: DataFrame, place_id: Column, typed: Column) -> DataFrame:
@@ -32,10 +34,13 @@ def with_matches(rows: DataFrame, places: DataFrame, place_id: Column, typed: Co
         .groupBy("clue")
         .agg(F.sort_array(F.collect_set(F.struct("place_id", "name", "folded"))).alias("matches"))
     )
+    # A stream would otherwise build the index anew for every batch.
+    index = settle(index) if rows.isStreaming else index
     index_size = places.selectExpr(f"sum(octet_length(name) * {PIECE_LENGTH} + 1)").first()[0]
     clue = f"coalesce('id ' || wanted_id, 'name ' || nullif(left(needle, {PIECE_LENGTH}), ''))"
     asked = rows.withColumns({"wanted_id": place_id, "needle": text.fold(typed)})
-    confirmed = "filter(matches, hit -> wanted_id IS NOT NULL OR contains(hit.folded, needle))"
+    compared = "filter(matches, hit -> contains(hit.folded, needle))"
+    confirmed = f"IF(length(needle) > {PIECE_LENGTH}, {compared}, matches)"
     return (
         lookup(asked.withColumn("clue", F.expr(clue)), index, ["clue"], index_size or 0, "left")
         .withColumn("matches", F.expr(f"coalesce({confirmed}, array())"))
@@ -59,27 +64,23 @@ def resolve(requests: DataFrame, places: DataFrame) -> DataFrame:
 
     Digits are an id and are never searched as a name; other text takes its first match.
     """
-    typed = F.col("trimmed")
-    method = (
-        F.when(typed.isNull() | (typed == ""), "blank")
-        .when(text.is_digits(typed), "id")
-        .otherwise("name")
-    )
-    asked = requests.withColumn("trimmed", text.trim(F.col("place"))).withColumn("method", method)
-    name = F.when(F.col("method") == "name", typed)
-    first = F.get("matches", 0)
-    return (
-        with_matches(asked, places, text.whole_number(typed), name)
-        .withColumns(
-            {"place_id": first["place_id"], "name": first["name"], "n_matches": F.size("matches")}
-        )
-        .drop("trimmed", "matches")
+    typed = F.col("place")
+    digits = text.digits(typed)
+    method = F.when(text.is_blank(typed), "blank").when(digits != "", "id").otherwise("name")
+    place_id = F.when(F.expr("method = 'id'"), digits.try_cast("bigint"))
+    name = F.when(F.expr("method = 'name'"), text.trim(typed))
+    return with_matches(requests.withColumn("method", method), places, place_id, name).selectExpr(
+        *requests.columns,
+        "method",
+        "get(matches, 0).place_id AS place_id",
+        "get(matches, 0).name AS name",
+        "size(matches) AS n_matches",
     )
 
 
 def label(places: DataFrame, listings: DataFrame) -> DataFrame:
     """Give each place the area that its nearest listings vote for, in the model's vocabulary."""
-    spots = places.selectExpr("place_id", "name", "lat AS latitude", "lon AS longitude", "'' AS pool")
+    spots = places.selectExpr("place_id", "name", "lat AS latitude", "lon AS longitude", _ONE_POOL)
     voted = _with_vote(with_nearest(spots, _voters(listings), N_VOTERS, few_points=True))
     return voted.select(
         "place_id",
@@ -94,9 +95,9 @@ def label(places: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def area_votes(dump: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each located dump row's stated area beside the one that the other listings nearby vote for."""
+    """Each located dump row's stated area, beside the one that other listings nearby vote for."""
     positions = dump.dropna(subset=["latitude", "longitude"]).selectExpr(
-        "id AS listing_id", "neighbourhood_cleansed AS stated", "latitude", "longitude", "'' AS pool"
+        "id AS listing_id", "neighbourhood_cleansed AS stated", "latitude", "longitude", _ONE_POOL
     )
     return _with_vote(with_nearest_others(positions, _voters(listings), N_VOTERS)).selectExpr(
         "listing_id", "stated", "voted", "votes", "coalesce(stated = voted, false) AS agrees"
@@ -104,7 +105,7 @@ def area_votes(dump: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _voters(listings: DataFrame) -> DataFrame:
-    return listings.selectExpr("'' AS pool", "listing_id", "latitude", "longitude", "neighbourhood")
+    return listings.selectExpr(_ONE_POOL, "listing_id", "latitude", "longitude", "neighbourhood")
 
 
 def _with_vote(rows: DataFrame) -> DataFrame:
@@ -114,9 +115,8 @@ def _with_vote(rows: DataFrame) -> DataFrame:
         " area -> struct(size(array_remove(ballots, area)) AS against, area)))"
     )
     ballots = with_computed(rows, ballots=F.array_compact("neighbours.neighbourhood"))
-    return with_computed(ballots, winner=winner).withColumns(
-        {"voted": F.col("winner.area"), "votes": F.expr("coalesce(size(ballots) - winner.against, 0)")}
-    )
+    votes = "coalesce(size(ballots) - winner.against, 0) AS votes"
+    return with_computed(ballots, winner=winner).selectExpr("*", "winner.area AS voted", votes)
 
 
 def place_area_labels(spark: SparkSession, data_dir: str) -> DataFrame:

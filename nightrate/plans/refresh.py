@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightrate.operators.lineage import settle
 from nightrate.operators.quantiles import group_quantiles
 from nightrate.plans.cleaning import screen, snapshot_columns
+from nightrate.plans.snapshot import one_row_each
 from nightrate.sources import schemas, versions
 from nightrate.sources.tables import load, read_table, spread
 
@@ -35,9 +36,8 @@ def merge(snapshot: DataFrame, dump: DataFrame) -> DataFrame:
 
     A freshly built snapshot may repeat an id; the result never does.
     """
-    known = snapshot.groupBy("listing_id").agg(F.max(F.struct(*_VALUES)).alias("row"))
     return (
-        _pair(known.select("listing_id", "row.*"), latest(scrapes(dump)))
+        _pair(one_row_each(snapshot), latest(scrapes(dump)))
         .where("new IS NULL OR new.kept")
         .selectExpr(
             "listing_id",

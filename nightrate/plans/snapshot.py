@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.domain import CATEGORY_FEATURES, FEATURES, SEED, TEST_SIZE
-from nightrate.models.encoding import MAX_CATEGORIES
 from nightrate.operators.bounded import local_table
+from nightrate.operators.lineage import settle
 from nightrate.operators.ordering import running_totals
 from nightrate.operators.quantiles import quantile
 from nightrate.operators.sampling import feature_values, share_of
 from nightrate.sources import schemas
-from nightrate.sources.tables import conform, load
+from nightrate.sources.tables import conform, load, read_table
+
+log = logging.getLogger(__name__)
 
+MAX_LISTED_CATEGORIES = 1_000_000
 _LIMB_DIGITS = 13
 
 
+def one_row_each(listings: DataFrame) -> DataFrame:
+    """One row per listing id; of rows that share an id, the one with the greatest values."""
+    values = F.max(F.struct(*listings.drop("listing_id").columns)).alias("values")
+    return listings.groupBy("listing_id").agg(values).select("listing_id", "values.*")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot to learn from. Repeats of an id would straddle the split, so they count once."""
+    listings = read_table(spark, path, schemas.SNAPSHOT)
+    n_repeats = listings.selectExpr("count(*) - count(DISTINCT listing_id)").first()[0]
+    if not n_repeats:
+        return listings
+    log.warning("%s repeats listing ids in %d rows; each listing is used once", path, n_repeats)
+    return settle(one_row_each(listings))
+
+
 def profile(listings: DataFrame) -> DataFrame:
     """Per feature and for the price: gaps, distinct values, range, median and categories."""
     names = [*FEATURES, "price_eur"]
@@ -28,7 +49,7 @@ def profile(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.lit(1).alias("kinds"))
     )
     listed = F.expr(
-        f"IF(text IS NULL OR kinds_total <= {100 * MAX_CATEGORIES}, text,"
+        f"IF(text IS NULL OR kinds_total <= {MAX_LISTED_CATEGORIES}, text,"
         " raise_error(column_name || ' has too many categories to list'))"
     )
     found = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,10 @@ class StudyData:
         error = mae(F.col("price_eur"), F.lit(self.encoding.mean_price))
         return self.split.test.agg(error).first()[0]
 
+    @property
+    def baseline_column(self) -> Column:
+        return F.lit(self.baseline_mae).alias("baseline_mae")
+
     @property
     def fold_rows(self) -> DataFrame:
         """The training rows once per fold: cohort k tests on fold k and fits on the others."""
@@ -83,7 +87,7 @@ class StudyData:
             .withColumn("fold", splits.fold(self.split))
             .withColumn("cohort", F.explode(F.sequence(F.lit(1), F.lit(domain.CV_FOLDS))))
             .withColumn("role", F.when(fold == cohort, TEST).otherwise(FIT))
-            .withColumn("position", F.when(fold > cohort, position - sizes[cohort]).otherwise(position))
+            .withColumn("position", position - F.when(fold > cohort, sizes[cohort]).otherwise(0))
         )
 
     @computed_once

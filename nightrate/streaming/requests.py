@@ -43,7 +43,8 @@ def count_outcomes(
     """Keep ``table`` current with the distinct requests and places per hour and status."""
     counts = (
         with_status(typed, places)
-        .select("request_id", utc_hour(F.col("requested_at")).alias("hour_start"), "status", "place_id")
+        .withColumn("hour_start", utc_hour(F.col("requested_at")))
+        .select("request_id", "hour_start", "status", "place_id")
         .dropDuplicates(["request_id"])
         .groupBy("hour_start", "status")
         # Streams cannot count distinct values, but the catalog bounds this set.

@@ -18,7 +18,7 @@ from nightrate.streaming.feeds import keep_published
 BATCHES_PER_FOLD = 32
 
 _FOLDED = "/_FOLDED"
-_STORED = T.StructType(list(schemas.SNAPSHOT)).add("last_scraped", "timestamp").add("kept", "boolean")
+_STORED = T.StructType([*schemas.SNAPSHOT]).add("last_scraped", "timestamp").add("kept", "boolean")
 
 
 def count_verdicts(dump: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:

@@ -15,7 +15,9 @@ def distance_km(lat, lon, other_lat, other_lon):
     """Works on numbers and on arrays."""
     up, across = np.radians(other_lat - lat), np.radians(other_lon - lon)
     narrowing = np.cos(np.radians(lat)) * np.cos(np.radians(other_lat))
-    return 12742.0176 * np.arcsin(np.sqrt(np.sin(up / 2) ** 2 + narrowing * np.sin(across / 2) ** 2))
+    return 12742.0176 * np.arcsin(
+        np.sqrt(np.sin(up / 2) ** 2 + narrowing * np.sin(across / 2) ** 2)
+    )
 
 
 def km_to_centre(lat: float, lon: float) -> float:
@@ -28,7 +30,9 @@ class Pool:
     def __init__(self, rows):
         self.rows = list(rows)
         self.ids = np.array([row["listing_id"] for row in self.rows], dtype=np.int64)
-        self.at = [np.array([row[c] for row in self.rows], float) for c in ("latitude", "longitude")]
+        self.at = [
+            np.array([row[c] for row in self.rows], float) for c in ("latitude", "longitude")
+        ]
 
     def nearest(self, lat, lon, k, without=None) -> list[tuple[dict, float | None]]:
         km = distance_km(lat, lon, *self.at)
@@ -71,7 +75,10 @@ def label_places(places, listings) -> list[dict]:
 
 
 def folded(text: str) -> str:
-    kept = [letter for letter in unicodedata.normalize("NFKD", text) if unicodedata.combining(letter) == 0]
+    kept = [
+        letter
+        for letter in unicodedata.normalize("NFKD", text) if unicodedata.combining(letter) == 0
+    ]
     return "".join(kept).casefold()
 
 
@@ -87,7 +94,9 @@ class Catalog:
     def candidates(self, typed: str | None) -> tuple[str, list[dict]]:
         typed = (typed or "").strip()
         if re.fullmatch("[0-9]+", typed):
-            return "id", [p for p in self.places if str(p["place_id"]) == (typed.lstrip("0") or "0")]
+            return (
+                "id", [p for p in self.places if str(p["place_id"]) == (typed.lstrip("0") or "0")]
+            )
         return ("name" if typed else "blank"), self.search(typed)
 
 
@@ -123,14 +132,18 @@ class SavedModels:
 
     def verdicts(self, name: str, rows: list[dict]) -> np.ndarray:
         """Trees by rows."""
-        labels = {node["cut_column"] for tree in self.trees[name].values() for node in tree.values()}
+        labels = {
+            node["cut_column"] for tree in self.trees[name].values() for node in tree.values()
+        }
         medians, found = self.models[name]["medians"], []
         for row in rows:
             values = {label: design_value(row, label, medians) for label in labels - {""}}
             for tree in self.trees[name].values():
                 node = tree[0]
                 while node["left_no"] != -1:
-                    side = "left_no" if values[node["cut_column"]] <= node["threshold"] else "right_no"
+                    side = (
+                        "left_no" if values[node["cut_column"]] <= node["threshold"] else "right_no"
+                    )
                     node = tree[node[side]]
                 found.append(node["leaf_value"])
         return np.reshape(found, (len(rows), -1)).T
@@ -174,13 +187,17 @@ class ExactTree:
 
     def __init__(self, train: list[dict], depth: int = 3):
         self.labels, self.medians = design(train)
-        values = [[design_value(row, label, self.medians) for label in self.labels] for row in train]
+        values = [
+            [design_value(row, label, self.medians) for label in self.labels] for row in train
+        ]
         self.nodes = []
         self._grow(np.array(values), np.array([row["price_eur"] for row in train]), 0, depth)
 
     def _grow(self, values: np.ndarray, prices: np.ndarray, depth: int, limit: int) -> int:
         node = dict.fromkeys(["cut_column", "threshold", "left_no", "right_no"])
-        node |= dict(node_no=len(self.nodes), depth=depth, n_rows=len(prices), mean_price=prices.mean())
+        node |= dict(
+            node_no=len(self.nodes), depth=depth, n_rows=len(prices), mean_price=prices.mean()
+        )
         self.nodes.append(node)
         cuts = []
         for position, column in enumerate(values.T if depth < limit and np.ptp(prices) else []):
@@ -206,7 +223,9 @@ class ExactTree:
         return path
 
     def misses(self, rows: list[dict], depth: int) -> np.ndarray:
-        return np.array([r["price_eur"] - self.path(r)[: depth + 1][-1]["mean_price"] for r in rows])
+        return np.array(
+            [r["price_eur"] - self.path(r)[: depth + 1][-1]["mean_price"] for r in rows]
+        )
 
 
 class WeakestLink:

@@ -28,7 +28,7 @@ def data_dir():
 
 @pytest.fixture
 def tight_limits(monkeypatch):
-    """Shrinks every size limit, so that small tables take the paths that are meant for huge ones."""
+    """Shrinks the size limits, so that small tables take the paths meant for huge ones."""
     for module, name, value in [
         (bounded, "MAX_BROADCAST_ROWS", 0),
         (joins, "ROWS_PER_SALT", 20),
@@ -46,11 +46,11 @@ def tight_limits(monkeypatch):
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    """Makes a few hundred rows too many for one task, and a few dozen nodes too many for a crown."""
+    """Makes a few hundred rows too many for one task, and a dozen nodes too many for a crown."""
     monkeypatch.setattr(forest, "SUBTREE_DRAWS", 70)
     monkeypatch.setattr(forest, "BUNDLE_DRAWS", 100)
     monkeypatch.setattr(forest, "CROWN_NODES", 10)
-    monkeypatch.setattr(forest, "ROOTS_PER_BATCH", 3)
+    monkeypatch.setattr(forest, "OPEN_NODES", 3)
     monkeypatch.setattr(vectors, "FAN_IN", 3)
 
 

@@ -54,7 +54,9 @@ def listings(count: int, seed: int = 0) -> list[dict]:
                 "longitude": lon,
                 "km_to_center": km,
                 "room_type": room_type,
-                "neighbourhood": draw.choice([None, "Città d'Alto", "a=b"] + ["Nord" if lat > 41.9 else "Sud"] * 7),
+                "neighbourhood": draw.choice(
+                    [None, "Città d'Alto", "a=b"] + ["Nord" if lat > 41.9 else "Sud"] * 7
+                ),
                 "price_eur": round(max(price, 20.0), 2),
             }
         )

@@ -48,7 +48,9 @@ def split_listings(data_dir: str) -> tuple[list[dict], list[dict]]:
 
 def assert_same(actual, expected) -> None:
     """The same rows in any order; floats may differ in their last digits."""
-    actual, expected = (records(r) if isinstance(r, DataFrame) else list(r) for r in (actual, expected))
+    actual, expected = (
+        records(r) if isinstance(r, DataFrame) else list(r) for r in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert _close(got, wanted), f"\n     got {got}\nexpected {wanted}"

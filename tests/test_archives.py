@@ -23,7 +23,9 @@ def tampered_dir(tmp_path_factory):
     """Runs whose manifests and files are deliberately damaged; all of it is made up."""
     curve = "trees,test_mae\n1,50.5\n"
     settings = dict(snapshot_sha256="ab", random_state=2**60 + 1, test_size=0.2)
-    good = settings | dict(bagged_trees=200, forest_trees=300, outputs={"bagging.csv": sha256(curve)})
+    good = settings | dict(
+        bagged_trees=200, forest_trees=300, outputs={"bagging.csv": sha256(curve)}
+    )
     edits = [
         {"bagged_trees": 200.0, "extra": [{}]},
         {"random_state": 2**60, "snapshot_sha256": "AB"},
@@ -36,15 +38,23 @@ def tampered_dir(tmp_path_factory):
     ]
     text = json.dumps(good)
     manifests = [json.dumps(good | edit, sort_keys=True) for edit in edits]
-    manifests += [f" \n{text}\n", text[:-1], text + "}", f"[{text}]", text.replace('"', "'"), "", "{}"]
-    manifests += [text.replace("200", "2e2"), '{"test_size": 1, ' + text[1:], '{"x": NaN, ' + text[1:]]
+    manifests += [
+        f" \n{text}\n", text[:-1], text + "}", f"[{text}]", text.replace('"', "'"), "", "{}"
+    ]
+    manifests += [
+        text.replace("200", "2e2"), '{"test_size": 1, ' + text[1:], '{"x": NaN, ' + text[1:]
+    ]
     files = [
         dict(run_id=run_id, file_name=name, content=content)
         for run_id, manifest in enumerate(manifests)
-        for name, content in {"manifest.json": manifest, "bagging.csv": curve, "notes.txt": ""}.items()
+        for name, content in {
+            "manifest.json": manifest, "bagging.csv": curve, "notes.txt": ""
+        }.items()
     ]
     runs = [settings | {"run_id": run_id} for run_id in range(len(manifests) + 1)]
-    return factories.write_tables(tmp_path_factory.mktemp("runs"), study_runs=runs, study_files=files)
+    return factories.write_tables(
+        tmp_path_factory.mktemp("runs"), study_runs=runs, study_files=files
+    )
 
 
 @cache
@@ -72,7 +82,9 @@ def file_checks(manifest: dict, files: dict[str, str]):
     for name in listed.keys() | {name for name in files if name.endswith(".csv")}:
         recorded = listed[name] if isinstance(listed.get(name), str) else None
         actual = sha256(files[name]) if name in files else None
-        faults = {"missing": actual is None, "unrecorded": recorded is None, "changed": actual != recorded}
+        faults = {
+            "missing": actual is None, "unrecorded": recorded is None, "changed": actual != recorded
+        }
         status = next((fault for fault, found in faults.items() if found), "ok")
         yield dict(file_name=name, recorded_sha256=recorded, actual_sha256=actual, status=status)
 
@@ -104,7 +116,9 @@ def test_summary_report(spark, data_dir):
     for run_id, rows in verified(data_dir, "summary.csv").items():
         baseline = next((row["mae_test"] for row in rows if row["stage"] == 0), None)
         for line_no, row in enumerate(sorted(rows, key=lambda row: row["stage"]), start=1):
-            removed = 1 - row["mae_test"] / baseline if baseline and row["mae_test"] is not None else None
+            removed = (
+                1 - row["mae_test"] / baseline if baseline and row["mae_test"] is not None else None
+            )
             figures = [
                 "-" if row[name] is None else f"{row[name]:.{digits}f}"
                 for name, digits in {"mae_train": 2, "mae_test": 2, "r2_test": 3}.items()
@@ -119,13 +133,17 @@ def test_summary_report(spark, data_dir):
 
 
 def test_metric_lookup(spark, data_dir):
-    stages, expected = {"bagging": 3, "forest": 4, "boosting_squared": 7, "boosting_absolute": 7}, []
+    stages = {"bagging": 3, "forest": 4, "boosting_squared": 7, "boosting_absolute": 7}
+    expected = []
     for run_id, rows in verified(data_dir, "summary.csv").items():
         for model, stage in stages.items():
-            found = [r for r in rows if r["stage"] == stage and model.partition("_")[2] in r["name"]]
+            found = [
+                r for r in rows if r["stage"] == stage and model.partition("_")[2] in r["name"]
+            ]
             status = {0: "none", 1: "ok"}.get(len(found), "ambiguous")
             error = found[0]["mae_test"] if status == "ok" else None
-            expected.append(dict(run_id=run_id, model=model, n_matches=len(found), status=status, mae_test=error))
+            outcome = dict(n_matches=len(found), status=status, mae_test=error)
+            expected.append(outcome | dict(run_id=run_id, model=model))
     assert_same(archived_runs.run_metric_lookup(spark, data_dir), expected)
 
 
@@ -133,7 +151,9 @@ def test_pruning_choice(spark, data_dir):
     expected = []
     for run_id, rows in verified(data_dir, "pruning.csv").items():
         curve = [
-            {name: round(value, 2) for name, value in row.items()} | {"alpha": float(f"{row['alpha']:.3e}")}
+            {
+                name: round(value, 2) for name, value in row.items()
+            } | {"alpha": float(f"{row['alpha']:.3e}")}
             for row in rows
         ]
         best = int(np.argmin([row["cv_mae"] for row in rows]))
@@ -158,7 +178,9 @@ def test_curve_thinning(spark, data_dir):
     expected = [
         rows[pick - 1] | {"run_id": run_id, "point_no": point_no}
         for run_id, rows in verified(data_dir, "boosting.csv").items()
-        for point_no, pick in enumerate(sorted({round(len(rows) ** (i / 79)) for i in range(80)}), 1)
+        for point_no, pick in enumerate(
+            sorted({round(len(rows) ** (i / 79)) for i in range(80)}), 1
+        )
     ]
     assert_same(archived_runs.run_curve_thinning(spark, data_dir), expected)
 
@@ -189,10 +211,14 @@ def random_tree(tree_no: int, prices: list[float]) -> list[dict]:
 
     def grow(part: list[float]) -> int:
         node = dict(run_id=1, recipe="tree", tree_no=tree_no, node_no=3 * len(nodes), cut_column="")
-        node |= dict(n_rows=len(part), mean_price=np.mean(part), impurity=np.var(part), threshold=0.0)
+        node |= dict(
+            n_rows=len(part), mean_price=np.mean(part), impurity=np.var(part), threshold=0.0
+        )
         nodes.append(node)
         at = round(len(part) * draw.uniform(0.4, 0.6))
-        node["left_no"], node["right_no"] = (grow(part[:at]), grow(part[at:])) if part[1:] else (-1, -1)
+        node["left_no"], node["right_no"] = (
+            (grow(part[:at]), grow(part[at:])) if part[1:] else (-1, -1)
+        )
         return node["node_no"]
 
     grow(prices)
@@ -210,7 +236,9 @@ def assert_pruned_like_the_weakest_link(spark, nodes: list[dict]) -> None:
             n_steps = 20 if max(weaker) > min(weaker) * (1 + 1e-6) else 1
             for step, alpha in enumerate(np.geomspace(min(weaker), max(weaker), n_steps), start=1):
                 leaves = tree.leaves_at(alpha)
-                figures = dict(alpha=alpha, leaves=len(leaves), train_mse=sum(map(tree.risk, leaves)))
+                figures = dict(
+                    alpha=alpha, leaves=len(leaves), train_mse=sum(map(tree.risk, leaves))
+                )
                 subtrees.append(name | figures | {"step": step})
     paths = archived_trees.pruning_paths(factories.frame(spark, "study_nodes", nodes))
     assert_same(paths.cuts.select(*archived_trees.TREE, "node_no", "alpha"), path)

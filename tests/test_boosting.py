@@ -5,7 +5,8 @@ import pytest
 
 from nightrate.models import boosting
 from nightrate.models.blocks import TEST
-from nightrate.models.boosting import Booster, Loss, boost, last_useful_round
+from nightrate.models.boosting import Booster, boost
+from nightrate.models.losses import Loss, last_useful_round
 from nightrate.models.price_model import PriceModel
 from nightrate.operators.sampling import hold_out
 from nightrate.plans import prices, quotes
@@ -31,9 +32,12 @@ def test_leaf_values_and_curves_come_from_all_rows(spark, small_blocks):
     data = StudyData(frame(spark, "listings", factories.listings(900)))
     boosters = [Booster("squared", Loss.named("squared"), 130), Booster("high", Loss(0.9), 25)]
     boost(data.blocks, boosters)
-    train, test = (side.toArrow().combine_chunks().to_batches()[0] for side in (data.split.train, data.split.test))
+    train, test = (
+        side.toArrow().combine_chunks().to_batches()[0]
+        for side in (data.split.train, data.split.test)
+    )
     model, high = (booster.ensemble(data.encoding, len(train)) for booster in boosters)
-    assert data.blocks.n_parts > boosting.NOMINATING_BLOCKS
+    assert data.blocks.frame.count() > boosting.NOMINATING_BLOCKS
     assert (len(model.trees), len(high.trees)) == (130, 25)
     assert max(map(len, model.trees)) == 2 * boosting.MAX_LEAVES - 1
     assert model.base_price == pytest.approx(np.mean(train["price_eur"]))
@@ -44,7 +48,9 @@ def test_leaf_values_and_curves_come_from_all_rows(spark, small_blocks):
             residuals = (train["price_eur"].to_numpy() - before)[step == value]
             assert value == pytest.approx(0.1 * residuals.sum() / (len(residuals) + 1), abs=1e-9)
 
-    misses, high_misses = (test["price_eur"].to_numpy() - list(m.staged(test))[1:] for m in (model, high))
+    misses, high_misses = (
+        test["price_eur"].to_numpy() - list(m.staged(test))[1:] for m in (model, high)
+    )
     assert boosters[0].curves[TEST] == pytest.approx(np.abs(misses).mean(axis=1))
     pinball = np.maximum(0.9 * high_misses, -0.1 * high_misses).mean(axis=1)
     assert boosters[1].curves[TEST] == pytest.approx(2 * pinball)
@@ -61,7 +67,9 @@ def test_the_served_recipe_on_held_out_listings(spark):
 
 
 def test_equal_prices_give_that_price(spark):
-    listings = frame(spark, "listings", [row | {"price_eur": 64.0} for row in factories.listings(3)])
+    listings = frame(
+        spark, "listings", [row | {"price_eur": 64.0} for row in factories.listings(3)]
+    )
     quoted = records(PriceModel.fit(listings).quote(listings))
     assert {tuple(map(row.get, quotes.QUOTE)) for row in quoted} == {(64, 64, 64)}
 
@@ -74,7 +82,9 @@ def test_a_saved_model_answers_like_one_trained_on_the_spot(spark, tmp_path, cap
         request(4, room_type="shared"),
         request(5, guests="0"),
     ]
-    tables = dict(price_requests=typed * 2, listings=factories.listings(300), places=factories.PLACES)
+    tables = dict(
+        price_requests=typed * 2, listings=factories.listings(300), places=factories.PLACES
+    )
     folder, model_path = factories.write_tables(tmp_path, **tables), f"{tmp_path}/model"
     paths = [f"{folder}/{name}.parquet" for name in tables]
     caplog.set_level(logging.INFO, "nightrate")
@@ -86,7 +96,11 @@ def test_a_saved_model_answers_like_one_trained_on_the_spot(spark, tmp_path, cap
     assert_same(quotes.quote_requests(spark, *paths, model_path), answers.values())
     assert "loading" in caplog.text
 
-    assert [answers[1][name] for name in quotes.QUOTE] == [answers[2][name] for name in quotes.QUOTE]
+    assert [
+        answers[1][name] for name in quotes.QUOTE
+    ] == [answers[2][name] for name in quotes.QUOTE]
     assert answers[3]["price_eur"] > answers[1]["high_eur"]
     assert [len(answers[i]["neighbours"]) for i in (1, 4)] == [5, 0]
-    assert [answers[5][name] for name in ("status", "price_eur", "neighbours")] == ["bad_guests", None, None]
+    assert [
+        answers[5][name] for name in ("status", "price_eur", "neighbours")
+    ] == ["bad_guests", None, None]

@@ -10,6 +10,7 @@ from nightrate.plans import splits
 from nightrate.plans.study import pruning, random_forest
 from nightrate.plans.study.bagging import Bagging
 from nightrate.plans.study.data import Settings, StudyData
+from nightrate.plans.study.diversity import Diversity
 from nightrate.plans.study.random_forest import RandomForest
 from tests import brute_force, factories
 from tests.helpers import assert_same, by, records
@@ -25,7 +26,9 @@ def data(spark):
 
 
 def verdicts(data: StudyData, specs) -> list[dict]:
-    return records(forest.grow(data.blocks, specs, data.settings.seed, forest_reports.verdicts(FIT, TEST)))
+    return records(
+        forest.grow(data.blocks, specs, data.settings.seed, forest_reports.verdicts(FIT, TEST))
+    )
 
 
 def as_matrices(rows: list[dict], *names: str) -> list[np.ndarray]:
@@ -36,12 +39,11 @@ def as_matrices(rows: list[dict], *names: str) -> list[np.ndarray]:
 
 @pytest.fixture(scope="module")
 def full_tree(data) -> dict[int, dict]:
-    parts = forest.grow(data.blocks, [forest.TreeSpec()], data.settings.seed, forest_reports.node_errors())
-    nodes = by("node_no", parts.groupBy("node_no", "parent_no").sum(*parts.columns[3:]).toDF(*parts.columns[1:]))
+    nodes = by("node_no", pruning.node_table(data.blocks, [forest.TreeSpec()], data.settings.seed))
     for no, node in nodes.items():
         children = sorted(child for child in nodes if nodes[child]["parent_no"] == no)
         node["left_no"], node["right_no"] = children or (-1, -1)
-        node["impurity"] = node["train_squared"] / node["n_rows"]
+        node["impurity"] = node["sse"] / node["n_rows"]
     return nodes
 
 
@@ -68,9 +70,15 @@ def test_the_pruning_curve_follows_the_weakest_link(data, full_tree):
     assert [p for p in curve if p["is_chosen"]] == [min(curve, key=lambda p: p["cv_mae"])]
     assert curve[0]["train_mae"] < 1 < curve[0]["cv_mae"] < data.baseline_mae
 
+    rows = records(pruning.predict_pruned(data, curve[14]["alpha"]))
+    misses = [abs(row["actual_eur"] - row["predicted_eur"]) for row in rows if row["is_test"]]
+    assert len({row["predicted_eur"] for row in rows}) == curve[14]["leaves"]
+    assert np.mean(misses) == pytest.approx(curve[14]["test_mae"])
+
 
 def test_a_full_tree_predicts_its_leaves_means(spark, data_dir):
-    rows, leaves = by("listing_id", pruning.full_tree_predictions(spark, data_dir)), defaultdict(list)
+    rows = by("listing_id", pruning.full_tree_predictions(spark, data_dir))
+    leaves = defaultdict(list)
     for row in rows.values():
         leaves[row["leaf_id"]] += [] if row["is_test"] else [row["actual_eur"]]
     for row in rows.values():
@@ -102,7 +110,9 @@ def test_neither_row_order_nor_test_prices_affect_the_trees(spark, data):
     rows = records(data.split.rows)[::-1]
     altered = [row | {"price_eur": 999.0} if row["is_test"] else row for row in rows]
     specs = forest.bagged(3, m=4)
-    before, after = (as_matrices(verdicts(d, specs), "verdict") for d in (data, study_data(spark, altered)))
+    before, after = (
+        as_matrices(verdicts(d, specs), "verdict") for d in (data, study_data(spark, altered))
+    )
     assert np.array_equal(before, after)
 
 
@@ -124,6 +134,15 @@ def test_the_bagging_curve_averages_the_first_trees(data):
     assert bagging.errors.mae_test == pytest.approx(expected[-1]["test_mae"])
 
 
+def test_a_forest_opens_with_more_features_than_bagging(data):
+    counts = records(Diversity(data).first_cut_counts())
+    bagged, drawn = (
+        [r["n_trees"] for r in counts if r["recipe"] == c] for c in ("bagging", "forest")
+    )
+    assert (sum(bagged), sum(drawn)) == (12, 30) and len(bagged) < len(drawn)
+    assert counts[0]["feature"] == "accommodates"
+
+
 def test_out_of_bag_estimates_and_importance(data):
     audited = RandomForest(data, audited=True)
     rows = records(audited.verdicts(FIT, TEST))
@@ -131,7 +150,9 @@ def test_out_of_bag_estimates_and_importance(data):
     out_of_bag = np.ma.masked_where(is_test | (draws > 0), said).mean(axis=0)
     assert audited.errors == RandomForest(data).errors
     assert audited.errors.oob_mae == pytest.approx(np.abs(out_of_bag - asked[0]).mean())
-    assert audited.errors.mae_test == pytest.approx(np.abs((said - asked).mean(axis=0))[is_test[0]].mean())
+    assert audited.errors.mae_test == pytest.approx(
+        np.abs((said - asked).mean(axis=0))[is_test[0]].mean()
+    )
     assert 0.33 < audited.errors.out_share < 0.41
 
     ranking = by("feature", audited.importance)
@@ -148,16 +169,22 @@ def test_out_of_bag_lists_name_the_trees_that_missed_a_listing(spark, tmp_path):
     rows = by("listing_id", random_forest.forest_oob_predictions(spark, folder))
     assert rows.keys() == drawn.keys()
     for listing_id, row in rows.items():
-        assert row["out_trees"] == [no for no, n in enumerate(drawn[listing_id]["draws"], 1) if not n]
+        assert row["out_trees"] == [
+            no for no, n in enumerate(drawn[listing_id]["draws"], 1) if not n
+        ]
         assert row["oob_eur"] == pytest.approx(np.mean(row["out_verdicts"]))
 
 
 @pytest.mark.parametrize("rho", [0.0, 0.4])
 def test_a_known_correlation_is_recovered(spark, rho):
     draw = np.random.default_rng(5)
-    values = draw.normal(0, (9 * rho) ** 0.5, (5, 1, 300)) + draw.normal(0, (9 - 9 * rho) ** 0.5, (5, 6, 300))
+    values = draw.normal(0, (9 * rho) ** 0.5, (5, 1, 300)) + draw.normal(
+        0, (9 - 9 * rho) ** 0.5, (5, 6, 300)
+    )
     rows = [("forest", 1, part, row, value) for (part, _, row), value in np.ndenumerate(values)]
-    table = local_table(spark, rows, "recipe string, slicing int, slice_no int, listing_id long, verdict double")
+    table = local_table(
+        spark, rows, "recipe string, slicing int, slice_no int, listing_id long, verdict double"
+    )
     found = variance.correlation(variance.variance_components(table), 300).first()
     assert found.rho == pytest.approx(rho, abs=0.04) and found.rho >= 0
     assert found.sigma2 == pytest.approx(9, rel=0.1) and found.rho_sd == 0

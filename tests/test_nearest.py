@@ -12,9 +12,11 @@ _SITES = "pool string, listing_id long, latitude double, longitude double"
 
 
 def awkward_sites() -> list[tuple]:
-    """A town, a third of all sites on one point, both poles, the date line and missing positions."""
+    """A town, a third of all sites on one point, both poles, the date line and no position."""
     draw = random.Random(4)
-    spots = [(round(draw.gauss(41.9, 0.01), 3), round(draw.gauss(12.5, 0.01), 3)) for _ in range(330)]
+    spots = [
+        (round(draw.gauss(41.9, 0.01), 3), round(draw.gauss(12.5, 0.01), 3)) for _ in range(330)
+    ]
     spots += [(41.9, 12.5)] * 200 + [(None, 12.5), (41.9, None), (None, None)] * 4
     spots += [(draw.uniform(-1, 1), draw.choice([-179.99, 179.99])) for _ in range(30)]
     spots += [(draw.choice([-89.99, 89.99]), draw.uniform(-180, 180)) for _ in range(30)]
@@ -30,9 +32,13 @@ def test_every_way_of_searching_equals_measuring_everything(spark, request, way)
     sites = awkward_sites()
     strays = [("town", 0.0, 0.0), ("town", -41.9, -167.5), ("few", 5.0, 5.0), ("none", 1.0, 1.0)]
     strays += [("town", 12.5 + i / 1000, 41.9) for i in range(130)]
-    asking = [(pool, i, *at) for i, (pool, *at) in enumerate([(s[0], *s[2:]) for s in sites] + strays)]
+    asking = [
+        (pool, i, *at) for i, (pool, *at) in enumerate([(s[0], *s[2:]) for s in sites] + strays)
+    ]
     site_table = local_table(spark, sites, _SITES)
-    found = nearest.with_nearest(local_table(spark, asking, _SITES), site_table, 7, few_points=way != "one zone")
+    found = nearest.with_nearest(
+        local_table(spark, asking, _SITES), site_table, 7, few_points=way != "one zone"
+    )
 
     known, answers = records(site_table), records(found)
     assert len(answers) == len(asking)
@@ -40,7 +46,9 @@ def test_every_way_of_searching_equals_measuring_everything(spark, request, way)
         pool = brute_force.Pool(site for site in known if site["pool"] == row["pool"])
         askable = None not in (row["pool"], row["latitude"], row["longitude"])
         expected = pool.nearest(row["latitude"], row["longitude"], 7) if askable else []
-        assert [n["listing_id"] for n in row["neighbours"]] == [s["listing_id"] for s, _ in expected]
+        assert [
+            n["listing_id"] for n in row["neighbours"]
+        ] == [s["listing_id"] for s, _ in expected]
         assert [n["km"] for n in row["neighbours"]] == pytest.approx([km for _, km in expected])
 
 
@@ -106,5 +114,7 @@ def test_area_votes_of_the_dump(spark, data_dir):
             voters = everyone.nearest(row["latitude"], row["longitude"], 25, without=row["id"])
             (voted, votes), stated = brute_force.vote(voters), row["neighbourhood_cleansed"]
             agrees = voted is not None and voted == stated
-            expected.append(dict(listing_id=row["id"], stated=stated, voted=voted, votes=votes, agrees=agrees))
+            expected.append(
+                dict(listing_id=row["id"], stated=stated, voted=voted, votes=votes, agrees=agrees)
+            )
     assert_same(places.dump_area_votes(spark, data_dir), expected)

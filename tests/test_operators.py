@@ -28,12 +28,16 @@ def any_limits(request):
 def test_running_totals_cross_range_boundaries(spark, any_limits):
     sizes = {"hot": 400, "one": 1, None: 35}
     rows = [(key, value, value % 7) for key, size in sizes.items() for value in range(size)]
-    totals = running_totals(local_table(spark, rows, "k string, v int, m int"), ["k"], ["v"], ["m"], "v")
+    totals = running_totals(
+        local_table(spark, rows, "k string, v int, m int"), ["k"], ["v"], ["m"], "v"
+    )
     expected = []
     for key, size in sizes.items():
         sums = list(accumulate(value % 7 for value in range(size)))
         for v, after in enumerate([*range(1, size), None]):
-            expected.append(dict(k=key, v=v, m=v % 7, m_upto=sums[v], m_total=sums[-1], v_next=after))
+            expected.append(
+                dict(k=key, v=v, m=v % 7, m_upto=sums[v], m_total=sums[-1], v_next=after)
+            )
     assert_same(totals, expected)
 
 

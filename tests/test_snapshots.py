@@ -59,7 +59,9 @@ def test_an_empty_dump_gives_five_zeros(spark, tmp_path):
 
 def test_csv_fields_survive_quotes_and_line_breaks(spark, tmp_path):
     # Deliberately awkward text, made up for this test.
-    texts = ['a "b", c', "two\nlines", "back\\", '\\"', "  padded\t", "NaN", "é😀", "a\r\nb", "#x", '""']
+    texts = [
+        'a "b", c', "two\nlines", "back\\", '\\"', "  padded\t", "NaN", "é😀", "a\r\nb", "#x", '""'
+    ]
     rows = [scrape(2**62 + i, amenities=t, description=t * 9000) for i, t in enumerate(texts)]
     path = write_csv(tmp_path / "dump.csv.gz", rows, ["description", *reversed(schemas.DUMP.names)])
     expected = [{name: row.get(name) for name in schemas.DUMP.names} for row in rows]
@@ -108,7 +110,8 @@ def test_merging_inserts_replaces_removes_and_survives_a_stop(spark, tmp_path):
     assert_same(read_table(spark, target, schemas.SNAPSHOT), old)
 
     merged = refresh.merge_dump(spark, path, target)
-    assert {i: (row["origin"], row["price_eur"]) for i, row in by("listing_id", merged).items()} == {
+    rows = by("listing_id", merged)
+    assert {i: (row["origin"], row["price_eur"]) for i, row in rows.items()} == {
         1: ("carried", 100),
         2: ("updated", 50),
         4: ("inserted", 70),
@@ -118,13 +121,22 @@ def test_merging_inserts_replaces_removes_and_survives_a_stop(spark, tmp_path):
     assert_same(refresh.merge_dump(spark, path, target).drop("origin"), merged.drop("origin"))
 
 
+def test_jobs_that_learn_use_each_listing_once(spark, tmp_path, caplog):
+    rows = [listing(1, price_eur=50.0), listing(1, price_eur=60.0), listing(2)]
+    folder = factories.write_tables(tmp_path, listings=rows)
+    assert_same(snapshot.read_snapshot(spark, f"{folder}/listings.parquet"), rows[1:])
+    assert "repeats listing ids" in caplog.text
+
+
 def test_the_digest_sees_every_edit_but_not_the_order(spark):
     def digest(rows):
         return snapshot.provenance(frame(spark, "listings", rows))["digest"]
 
     first, other = listing(1, beds=None, room_type=None), listing(2)
     edits = [{"beds": 0.0}, {"room_type": ""}, {"price_eur": first["price_eur"] + 0.01}]
-    variants = [[first | edit, other] for edit in [{}, *edits]] + [[other], [first] * 3 + [other], []]
+    variants = [
+        [first | edit, other] for edit in [{}, *edits]
+    ] + [[other], [first] * 3 + [other], []]
     digests = [digest(rows) for rows in variants]
     assert len(set(digests)) == len(variants) and len(digests[0]) == 64
     assert digest([other, first]) == digests[0]

@@ -67,7 +67,10 @@ def test_design_matrix(spark, data_dir, train):
     labels, medians = brute_force.design(train)
     expected = [
         {name: row[name] for name in ("listing_id", "is_test", "price_eur")}
-        | {"design": np.float32([brute_force.design_value(row, c, medians) for c in labels]).tolist()}
+        | {
+            "design": np.float32([brute_force.design_value(row, c, medians)
+            for c in labels]).tolist()
+        }
         for side in split_listings(data_dir)
         for row in side
     ]
@@ -81,9 +84,13 @@ def assert_cuts_nearly_best(spark, folder: str) -> None:
     prices, medians = np.array([row["price_eur"] for row in train]), brute_force.design(train)[1]
     assert found.keys() == exact.keys() & set(NUMERIC_FEATURES)
     for name, cut in found.items():
-        left = np.array([brute_force.design_value(row, name, medians) for row in train]) <= cut["threshold"]
+        left = np.array(
+            [brute_force.design_value(row, name, medians) for row in train]
+        ) <= cut["threshold"]
         assert (cut["n_train"], cut["n_left"]) == (len(train), left.sum())
-        assert [cut["mean_left"], cut["mean_right"]] == pytest.approx([prices[left].mean(), prices[~left].mean()])
+        assert [cut["mean_left"], cut["mean_right"]] == pytest.approx(
+            [prices[left].mean(), prices[~left].mean()]
+        )
         assert -1e-9 <= (exact[name]["gain"] - cut["gain"]) / (prices.var() * len(prices)) <= 0.005
 
 

@@ -69,7 +69,8 @@ def test_daily_counts_take_late_rows_and_no_batch_twice(spark, tmp_path, monkeyp
     crash_after_publishing(writer, monkeypatch)
     feed.deliver([scrape(1), scrape(3, price="$1"), scrape(4, last_scraped=None)])
     drain(writer)
-    assert sorted(map(tuple, spark.read.parquet(versions.current(spark, feed.table)).collect())) == [
+    counts = spark.read.parquet(versions.current(spark, feed.table))
+    assert sorted(map(tuple, counts.collect())) == [
         ("2026-03-01", 3, 0, 0, 1, 2),
         ("2026-04-01", 1, 1, 0, 0, 0),
         ("unknown", 1, 0, 0, 0, 1),
@@ -84,7 +85,9 @@ DELIVERIES = [
 
 def test_each_request_is_answered_once(spark, data_dir, tmp_path):
     feed, model = Feed(spark, tmp_path, "price_requests"), quotes.saved_price_model(spark, data_dir)
-    market = frame(spark, "places", factories.PLACES), frame(spark, "listings", factories.listings(60))
+    market = (
+        frame(spark, "places", factories.PLACES), frame(spark, "listings", factories.listings(60))
+    )
     writer = requests.quote_arrivals(feed.stream, *market, model, feed.table, feed.checkpoint)
     for rows in DELIVERIES:
         feed.deliver(rows)
@@ -95,7 +98,8 @@ def test_each_request_is_answered_once(spark, data_dir, tmp_path):
 
 
 def test_hourly_outcomes_count_distinct_requests(spark, tmp_path):
-    feed, catalog = Feed(spark, tmp_path, "price_requests"), frame(spark, "places", factories.PLACES)
+    feed = Feed(spark, tmp_path, "price_requests")
+    catalog = frame(spark, "places", factories.PLACES)
     writer = requests.count_outcomes(feed.stream, catalog, feed.table, feed.checkpoint)
     for rows in DELIVERIES:
         feed.deliver(rows)
