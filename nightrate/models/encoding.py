@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -99,14 +99,17 @@ class Encoding:
     def slot_feature(self) -> np.ndarray:
         return np.repeat(np.arange(len(FEATURES)), self.widths)
 
+    @cached_property
+    def category_columns(self) -> list[slice]:
+        """Each category feature's stretch of the design columns."""
+        ends = accumulate(self.widths[N_NUMERIC:] - 1, initial=N_NUMERIC)
+        return [slice(start, end) for start, end in pairwise(ends)]
+
     @cached_property
     def slot_column(self) -> np.ndarray:
         """Each slot's design column; one past the last for the slots of unknown categories."""
-        columns = list(self.slot_feature[: self.first_slot[N_NUMERIC]])
-        for name in CATEGORY_FEATURES:
-            columns += [i for i, column in enumerate(self.columns) if column.feature == name]
-            columns.append(len(self.columns))
-        return np.array(columns)
+        categories = [np.r_[columns, len(self.columns)] for columns in self.category_columns]
+        return np.concatenate([self.slot_feature[: self.first_slot[N_NUMERIC]], *categories])
 
     def codes(self, rows: pa.Table, prefix: str = "") -> np.ndarray:
         """The rows' bin and category numbers, one column per feature."""

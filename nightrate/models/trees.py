@@ -33,6 +33,7 @@ NODE = np.dtype(
 # Rows searched at a time; their working arrays then stay in the processor's cache.
 _SLICE_ROWS = 6_000
 _ROW_BITS = 24
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -54,14 +55,18 @@ def mean_prices(nodes: np.ndarray) -> np.ndarray:
 
 def descend(nodes: np.ndarray, start: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``codes`` reaches from its ``start`` node."""
-    left, feature, low = (nodes[name].copy() for name in ("left", "feature", "low"))
-    span, flat = nodes["high"] - low, codes.ravel()
-    end, row = start.astype(np.intp), np.arange(len(start))
-    at = end
-    while len(moving := np.flatnonzero(left[at] >= 0)):
-        row, at = row[moving], at[moving]
-        code = flat[row * codes.shape[1] + feature[at]]
-        at = end[row] = (left[at] + (code - low[at] > span[at])).astype(np.intp)
+    # Leaves lead to themselves, so rows that have arrived need only be set aside now and then.
+    is_cut, feature, low = nodes["left"] >= 0, nodes["feature"].copy(), nodes["low"].copy()
+    left = np.where(is_cut, nodes["left"], np.arange(len(nodes)))
+    span = np.where(is_cut, nodes["high"] - low, np.iinfo(low.dtype).max)
+    flat, end = codes.ravel(), start.astype(np.intp)
+    row, n_steps = np.flatnonzero(is_cut[end]), 1
+    while len(row):
+        at, offset = end[row], row * codes.shape[1]
+        for _ in range(n_steps):
+            at = left[at] + (flat[offset + feature[at]] - low[at] > span[at])
+        end[row] = at
+        row, n_steps = row[np.flatnonzero(is_cut[at])], 4
     return end
 
 
@@ -110,25 +115,28 @@ def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarra
     """Grow the leaves that ``rows`` stand on, level by level, until nothing can be cut."""
     places, at = np.unique(rows["node"], return_inverse=True)
     roots, levels, n_nodes = places, [nodes.take(places)], len(nodes)
-    codes, (weight, total) = np.ascontiguousarray(rows["codes"]), price_sums(rows)
+    slots = rows["codes"] + encoding.first_slot[:-1].astype("u2")
+    # Weight and total ride in one complex number, so each gather and running sum serves both.
+    sums = np.column_stack(price_sums(rows)).view(complex).ravel()
     while len(level := levels[-1]):
-        mixed = np.zeros(len(level), bool)
-        mixed[at.compress(total != weight * (level["total"] / level["weight"])[at])] = True
-        kept = np.flatnonzero(mixed[at])
-        kept = np.sort(at[kept] << _ROW_BITS | kept) & (1 << _ROW_BITS) - 1
-        at, codes, weight, total = at[kept], codes.take(kept, axis=0), weight[kept], total[kept]
+        strays = sums.imag != sums.real * (level["total"] / level["weight"])[at]
+        kept = np.flatnonzero(np.bincount(at, strays)[at] > 0)
+        kept = np.sort(at[kept] << _ROW_BITS | kept)
+        at, kept = kept >> _ROW_BITS, kept & _ROW_MASK
+        slots, sums = slots.take(kept, axis=0), sums[kept]
 
         cuts = no_cuts(len(level))
-        for start, end in pairwise([*np.unique(np.searchsorted(at, at[::_SLICE_ROWS])), len(at)]):
-            own = [values[start:end] for values in (at, codes, weight, total)]
+        for start, end in pairwise(sorted({*np.searchsorted(at, at[::_SLICE_ROWS]), len(at)})):
+            own = [values[start:end] for values in (at, slots, sums)]
             cuts.put(*_cuts_from_rows(level, *own, encoding))
         levels.append(split(level, places, cuts, n_nodes))
 
-        code = codes.ravel()[np.arange(len(at)) * codes.shape[1] + level["feature"][at]]
-        goes_right = (code < level["low"][at]) | (code > level["high"][at])
-        at = level["left"][at].astype(np.intp) - n_nodes + goes_right
-        if not (cut := at - goes_right >= 0).all():
-            at, codes, weight, total = at[cut], codes[cut], weight[cut], total[cut]
+        first = encoding.first_slot[level["feature"]]
+        slot = slots.ravel()[np.arange(0, slots.size, slots.shape[1]) + level["feature"].copy()[at]]
+        goes_right = (slot < (first + level["low"])[at]) | (slot > (first + level["high"])[at])
+        at = np.where(level["left"] < 0, -2, level["left"] - np.intp(n_nodes))[at] + goes_right
+        if not (cut := at >= 0).all():
+            at, slots, sums = at[cut], slots[cut], sums[cut]
         places = n_nodes + np.arange(len(levels[-1]))
         n_nodes += len(places)
     grown = join_records([nodes, *levels[1:]])
@@ -136,41 +144,52 @@ def finish(nodes: np.ndarray, rows: np.ndarray, encoding: Encoding) -> np.ndarra
     return grown
 
 
-def _cuts_from_rows(level, at, codes, weight, total, encoding: Encoding):
+def _cuts_from_rows(level, at, slots, sums, encoding: Encoding):
     """The nodes that rows stand ``at``, in sorted order, and the cuts chosen for them."""
-    starts, among = _runs(at)
-    nodes, first_slot = level.take(at[starts]), encoding.first_slot
-    differs = codes != codes.take(starts[among], axis=0)
-    wanted = np.bitwise_or.reduceat(differs.view("u8"), starts).view(bool)
-
-    varies = np.zeros((len(nodes), len(encoding.columns) + 1), bool)
-    varies[:, :N_NUMERIC] = wanted[:, :N_NUMERIC]
-    category = encoding.slot_column[codes[:, N_NUMERIC:].T + first_slot[N_NUMERIC:-1, None]]
-    category += among * varies.shape[1]
-    varies.put(category, wanted[:, N_NUMERIC:].T.take(among, axis=1))
-    drawn = _draw_columns(nodes, varies)
-    wanted[:, :N_NUMERIC] = drawn[:, :N_NUMERIC]
-    wanted = wanted.take(among, axis=0)
-    wanted[:, N_NUMERIC:] = drawn.take(category).T
-
-    entry, slot_bits = np.flatnonzero(wanted), int(first_slot[-1]).bit_length()
-    row = entry // codes.shape[1]
-    cell = (among << slot_bits)[row] | (codes + first_slot[:-1].astype("u2")).take(entry)
-    if len(nodes) << slot_bits <= 4 * len(cell):
-        sums = [np.bincount(cell, values[row]) for values in (weight, total)]
-        cell = np.flatnonzero(sums[0] > 0)
-        upto = [values[cell].cumsum() for values in sums]
+    starts, sizes = _runs(at)
+    nodes, slot_bits = level.take(at[starts]), int(encoding.first_slot[-1]).bit_length()
+    drawn = _draw_columns(nodes, _varying_columns(slots, starts, sizes, encoding))
+
+    # One entry per row of a node and feature that the node has drawn.
+    wanted = [drawn[:, columns].any(axis=1) for columns in encoding.category_columns]
+    node, feature = np.nonzero(np.column_stack([drawn[:, :N_NUMERIC], *wanted]))
+    lengths = sizes[node]
+    row = (starts[node] + lengths - lengths.cumsum()).repeat(lengths)
+    row += np.arange(len(row))
+    cell = (node << slot_bits).repeat(lengths)
+    cell |= slots.ravel()[row * slots.shape[1] + feature.repeat(lengths)]
+
+    # Large nodes are counted into histograms; for small ones sorting is cheaper.
+    if len(nodes) << slot_bits <= 3 * len(cell):
+        counted = np.zeros(len(nodes) << slot_bits, complex)
+        np.add.at(counted, cell, sums[row])
+        cell = np.flatnonzero(counted.real > 0)
+        upto = counted[cell].cumsum()
     else:
         both = cell << _ROW_BITS | row
         both.sort()
-        cell, row = both >> _ROW_BITS, both & (1 << _ROW_BITS) - 1
+        cell = both >> _ROW_BITS
         ends = np.flatnonzero(np.append(cell[1:] != cell[:-1], True)[: len(cell)])
-        cell, upto = cell[ends], [values[row].cumsum()[ends] for values in (weight, total)]
+        cell, upto = cell[ends], sums[both & _ROW_MASK].cumsum()[ends]
 
     node, slot = cell >> slot_bits, cell & (1 << slot_bits) - 1
-    firsts, run = _runs(cell - slot + encoding.slot_column[slot])
-    left = [values - np.append(0, values[firsts[1:] - 1])[run] for values in upto]
-    return at[starts], _choose(nodes, drawn, node, slot, *left, encoding)
+    firsts, n_cells = _runs(cell - slot + encoding.slot_column[slot])
+    upto -= np.append(0, upto[firsts[1:] - 1])[: len(firsts)].repeat(n_cells)
+    return at[starts], _choose(nodes, drawn, node, slot, upto.real, upto.imag, encoding)
+
+
+def _varying_columns(slots, starts, sizes, encoding: Encoding) -> np.ndarray:
+    """Per node, given where its rows start, the design columns in which they differ."""
+    differs = slots != slots.take(starts, axis=0).repeat(sizes, axis=0)
+    features = np.bitwise_or.reduceat(differs.view("u8"), starts).view(bool)
+    varies = np.zeros((len(starts), len(encoding.columns) + 1), bool)
+    varies[:, :N_NUMERIC] = features[:, :N_NUMERIC]
+    line = np.arange(0, varies.size, varies.shape[1]).repeat(sizes)
+    for feature in range(N_NUMERIC, slots.shape[1]):
+        present = line + encoding.slot_column[slots[:, feature].astype(np.intp)]
+        varies.ravel()[present] = True
+        varies.ravel()[present[starts]] = features[:, feature]
+    return varies
 
 
 def _turns(keys: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -228,7 +247,8 @@ def no_cuts(n_nodes: int) -> np.ndarray:
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and the run that each value lies in."""
-    opens = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=opens[1:])
-    return np.flatnonzero(opens), opens.astype(np.intp).cumsum() - 1
+    """The start and the length of each run of equal values."""
+    borders = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=borders[1:-1])
+    borders = np.flatnonzero(borders)
+    return borders[:-1], np.diff(borders)

@@ -33,15 +33,15 @@ def lookup(
     hot = F.broadcast(
         rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1")
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64("_ticket"), salts))
-    copied = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    # Null keys match nothing, so their rows may be spread freely.
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = f"IF({has_null}, _ticket, pmod(xxhash64(_ticket), coalesce(_salts, 1)))"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    salted, copied = (
+        side.join(hot, keys, "left").withColumn("_salt", F.expr(value)).drop("_salts", "_ticket")
+        for side, value in ((rows, salt), (table, every_salt))
     )
-    joined = salted.drop("_salts", "_ticket").join(
-        copied.drop("_salts").hint("merge"), [*keys, "_salt"], how
-    )
-    return joined.drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def stack(tables: list[DataFrame]) -> DataFrame:

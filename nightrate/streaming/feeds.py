@@ -22,7 +22,7 @@ def read_feed(
 
 
 def keep_published(counts: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Publish a running aggregate after each batch. A replayed batch publishes the same rows."""
+    """Publish a small running aggregate, as one file, after each batch. A replay is harmless."""
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +18,16 @@ from nightrate.plans.requests import Describer, accepted, refused, validate, wit
 from nightrate.streaming.feeds import keep_published
 
 
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request once. Copies are thinned first, as the stateful step does not pre-aggregate."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
+
+
 def quote_arrivals(
     typed: DataFrame,
     places: DataFrame,
@@ -31,7 +45,7 @@ def quote_arrivals(
     return (
         stack([quotes, refused(validated)])
         .select("request_id", "requested_at", "status", "place_id", *QUOTE)
-        .dropDuplicates(["request_id"])
+        .transform(_first_deliveries)
         .writeStream.format("parquet")
         .options(path=table, checkpointLocation=checkpoint)
     )
@@ -45,7 +59,7 @@ def count_outcomes(
         with_status(typed, places)
         .withColumn("hour_start", utc_hour(F.col("requested_at")))
         .select("request_id", "hour_start", "status", "place_id")
-        .dropDuplicates(["request_id"])
+        .transform(_first_deliveries)
         .groupBy("hour_start", "status")
         # Streams cannot count distinct values, but the catalog bounds this set.
         .agg(

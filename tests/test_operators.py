@@ -60,7 +60,7 @@ def test_quantiles_are_exact(spark, any_limits):
 
 
 def test_lookup_keeps_every_copy_of_a_hot_key(spark, any_limits):
-    rows = local_table(spark, [(1,)] * 300 + [(2,), (3,), (None,)], "k int")
+    rows = local_table(spark, [(1,), (None,)] * 300 + [(2,), (3,)], "k int")
     table = local_table(spark, [(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k int, v string")
     assert_same(lookup(rows, table, ["k"], 4, "left"), rows.join(table, "k", "left"))
 
