@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from nightrate.domain import SEED
 from nightrate.operators.lineage import settle
 from nightrate.plans import cleaning, quotes, refresh, requests, scenes
 from nightrate.plans.study.data import Settings
@@ -42,7 +43,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """fit the price model and save it"""
-    quotes.train_price_model(spark, args.snapshot, args.model)
+    quotes.train_price_model(spark, args.snapshot, args.model, args.seed)
 
 
 def _quote(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format", choices=["parquet", "csv"], default="parquet"
     )
     command(_merge, "dump", "snapshot")
-    command(_train, "snapshot", "model")
+    command(_train, "snapshot", "model").add_argument("--seed", type=int, default=SEED)
     command(_quote, "requests", "snapshot", "places", "output").add_argument(
         "--model", metavar="PATH", help="a saved model; without one, a model is trained first"
     )

@@ -23,6 +23,7 @@ FIT, TEST, VALIDATION = 0, 1, 2
 DONOR_PREFIX = "donor_"
 
 MAX_BLOCKS_PER_TASK = 32
+AMPLE_TASKS = 16_384
 MAX_TASKS = 200_000
 
 
@@ -76,9 +77,7 @@ def pack(rows: DataFrame, encodings: dict[int, Encoding], n_scored: int) -> Bloc
     part = F.when(F.col("role") == FIT, (F.col("position") - 1) % of_cohort(fitting)).otherwise(
         F.pmod(F.xxhash64("listing_id"), of_cohort(parts))
     )
-    # Tasks add up their blocks' sums, so the grouping must not depend on the cluster's size.
-    per_task = min(math.ceil(math.sqrt(sum(parts) / 8)), MAX_BLOCKS_PER_TASK)
-    n_tasks = min(sum(parts), 8 * math.ceil(sum(parts) / per_task / 8), MAX_TASKS)
+    n_tasks = _count_tasks(sum(parts))
     ship_package(rows.sparkSession)
     frame = (
         rows.where(F.col("cohort").isin(list(encodings)))
@@ -91,6 +90,16 @@ def pack(rows: DataFrame, encodings: dict[int, Encoding], n_scored: int) -> Bloc
     return Blocks(settle(frame), encodings, row_type, n_tasks)
 
 
+def _count_tasks(n_blocks: int) -> int:
+    """Tasks add up their blocks' sums, so their number must not depend on the cluster's size.
+
+    A task takes a few blocks, and more only once there are tasks enough for any cluster.
+    """
+    few = min(math.ceil(math.sqrt(n_blocks / 8)), 4)
+    per_task = min(max(few, n_blocks // AMPLE_TASKS), MAX_BLOCKS_PER_TASK)
+    return min(n_blocks, 8 * math.ceil(n_blocks / per_task / 8), MAX_TASKS)
+
+
 def _row_type(encodings: dict[int, Encoding], has_donors: bool) -> np.dtype:
     """``node``, ``draws`` and ``walks`` stay zero until a row is sent down a tree."""
     code = np.min_scalar_type(max(encoding.widths.max() for encoding in encodings.values()) - 1)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -50,7 +51,31 @@ class Ensemble:
 
     def verdicts(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each row reaches."""
+        return self._apply(self.trees, rows)
 
+    def staged(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """A boosted model's prediction after round 0, round 1 and so on."""
+        sums = accumulate(self.verdicts(rows), initial=np.zeros(len(rows)))
+        return (self.base_price + total for total in sums)
+
+    def predict(self, rows: pa.RecordBatch) -> np.ndarray:
+        total = sum(self._apply(self._merged_trees, rows), np.zeros(len(rows)))
+        return self.base_price + total if self.recipe == "boosting" else total / len(self.trees)
+
+    @cached_property
+    def _merged_trees(self) -> list[dict[int, Node]]:
+        """Boosting often repeats a tree's cuts; such trees are added up and walked once."""
+        sums = defaultdict(float)
+        for tree in self.trees:
+            nodes = sorted(tree.items())
+            cuts = tuple((node_no, node[:-1]) for node_no, node in nodes)
+            sums[cuts] += np.array([node.leaf_value for _, node in nodes])
+        return [
+            {node_no: Node(*cut, value) for (node_no, cut), value in zip(cuts, values)}
+            for cuts, values in sums.items()
+        ]
+
+    def _apply(self, trees: list[dict[int, Node]], rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         @cache
         def values_of(label: str) -> np.ndarray:
             feature, is_category, category = label.partition("=")
@@ -59,17 +84,7 @@ class Ensemble:
                 return matches.cast(pa.float64()).to_numpy()
             return rows[feature].fill_null(self.medians[feature]).to_numpy()
 
-        for tree in self.trees:
-            yield np.broadcast_to(_walk(tree, values_of), len(rows))
-
-    def staged(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """A boosted model's prediction after round 0, round 1 and so on."""
-        sums = accumulate(self.verdicts(rows), initial=np.zeros(len(rows)))
-        return (self.base_price + total for total in sums)
-
-    def predict(self, rows: pa.RecordBatch) -> np.ndarray:
-        total = sum(self.verdicts(rows), np.zeros(len(rows)))
-        return self.base_price + total if self.recipe == "boosting" else total / len(self.trees)
+        return (np.broadcast_to(_walk(tree, values_of), len(rows)) for tree in trees)
 
 
 def _walk(tree: dict[int, Node], values_of: Callable[[str], np.ndarray]) -> np.ndarray:

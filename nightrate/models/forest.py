@@ -50,7 +50,10 @@ _NODE_BITS = 24
 
 
 class TreeSpec(NamedTuple):
-    """One tree to grow: on which rows, and with how many candidate columns per cut."""
+    """One tree to grow on a cohort's numbered bootstrap sample, with m columns drawn per cut.
+
+    None stands for all rows, each once, and for all columns.
+    """
 
     cohort: int = 0
     sample: int | None = None
@@ -165,8 +168,9 @@ class _Grower:
 
         mine = np.concatenate([roots, np.arange(n_before, len(crown))])
         yield self._finish(source, crown, np.setdiff1d(mine[crown["left"][mine] < 0], large))
-        for batch_source, batch in _spill(source, crown, large) if len(large) else ():
-            yield from self.grow(batch_source, crown, batch)
+        if len(large):
+            for batch_source, batch in _spill(source, crown, large):
+                yield from self.grow(batch_source, crown, batch)
 
     def _finish(self, source: _Source, crown: np.ndarray, leaves: np.ndarray) -> DataFrame:
         """Shuffle the rows of ``leaves`` to their bundles, finish the subtrees and report."""
