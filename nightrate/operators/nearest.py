@@ -49,7 +49,7 @@ _NOWHERE = 9.0
 def with_nearest(
     rows: DataFrame, sites: DataFrame, k: int, *, few_points: bool = False, exact: bool = True
 ) -> DataFrame:
-    """Add ``neighbours``: up to ``k`` sites, nearest first, each with its distance ``km``.
+    """Add ``neighbours``: up to ``k`` sites, nearest first, with their ``km`` and whole ``mm``.
 
     ``few_points`` says that the rows probably stand on few distinct points, such as catalog
     places; if a check bears that out, the sites are scanned once and never shuffled. Unless

@@ -24,18 +24,12 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: Column | str) -> Da
 
 def quantile(level: float) -> Column:
     """Aggregate ranked values to the quantile at position ``level * (n - 1)``, interpolated."""
-
-    def position(n: Column) -> Column:
-        return level * (n - 1)
-
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("n_upto") > index, F.col("value")))
-
-    below = value_at(F.floor(position(F.col("n_total"))))
-    above = value_at(F.ceil(position(F.col("n_total"))))
+    position = f"{level}D * (n_total - 1)"
+    below = f"min(IF(n_upto > floor({position}), value, NULL))"
+    above = f"min(IF(n_upto > ceil({position}), value, NULL))"
     if level == 0.5:
-        return (below + above) / 2
-    return below + (above - below) * (position(F.max("n_total")) % 1)
+        return F.expr(f"({below} + {above}) / 2")
+    return F.expr(f"{below} + ({above} - {below}) * (max({position}) % 1)")
 
 
 def group_quantiles(

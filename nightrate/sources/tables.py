@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from nightrate.sources import schemas, versions
 from nightrate.sources.files import Files
+from nightrate.sources.schemas import DOUBLE, INT, TEXT
 
 # RFC 4180: inner quotes are doubled, a backslash is ordinary and padding belongs to the value.
 CSV_DIALECT = {
@@ -44,15 +45,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     header = spark.read.csv(path, **options).columns
     _require(schema.names, header, path)
-    layout = [schema[c] if c in schema.names else T.StructField(c, schemas.TEXT) for c in header]
-    return spark.read.csv(path, T.StructType(layout), **options).selectExpr(
-        *(
-            f"nanvl({field.name}, NULL) AS {field.name}"
-            if field.dataType == schemas.DOUBLE
-            else field.name
-            for field in schema
-        )
-    )
+    # Exports often write a count with gaps as '4.0', so counts are first read as doubles.
+    kinds = {f.name: DOUBLE if f.dataType == INT else f.dataType for f in schema}
+    layout = T.StructType([T.StructField(name, kinds.get(name, TEXT)) for name in header])
+    return spark.read.csv(path, layout, **options).selectExpr(*map(_csv_value, schema))
+
+
+def _csv_value(field: T.StructField) -> str:
+    number = f"nanvl({field.name}, NULL)"
+    whole = f"IF({number} % 1 <> 0, raise_error('{field.name} is not whole'), int({number}))"
+    value = {DOUBLE: number, INT: whole}.get(field.dataType, field.name)
+    return f"{value} AS {field.name}"
 
 
 def conform(rows: DataFrame, schema: T.StructType, source: str = "the table") -> DataFrame:

@@ -36,8 +36,8 @@ def upsert_scrapes(dump: DataFrame, table: str, checkpoint: str) -> DataStreamWr
     repeated and replayed rows are all harmless.
     """
 
-    def store(batch: DataFrame, _: int) -> None:
-        spark, changes = batch.sparkSession, scrapes(batch)
+    def store(changes: DataFrame, _: int) -> None:
+        spark = changes.sparkSession
         folders = _live_versions(spark, table)
         if len(folders) < BATCHES_PER_FOLD:
             versions.publish(latest(changes), table)
@@ -45,7 +45,7 @@ def upsert_scrapes(dump: DataFrame, table: str, checkpoint: str) -> DataStreamWr
             folder = versions.publish(latest(changes.unionByName(_read(spark, folders))), table)
             Files(spark).write_bytes(folder + _FOLDED, b"")
 
-    return dump.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return scrapes(dump).writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
 
 def live_snapshot(spark: SparkSession, table: str) -> DataFrame:

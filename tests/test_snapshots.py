@@ -8,7 +8,7 @@ import pytest
 
 from nightrate.plans import cleaning, refresh, snapshot
 from nightrate.sources import schemas, versions
-from nightrate.sources.tables import read_table
+from nightrate.sources.tables import CSV_DIALECT, read_table
 from tests import factories
 from tests.factories import NOON, frame, listing, scrape
 from tests.helpers import assert_same, by, records
@@ -68,6 +68,25 @@ def test_csv_fields_survive_quotes_and_line_breaks(spark, tmp_path):
     assert_same(read_table(spark, path, schemas.DUMP), expected)
 
 
+def test_what_spark_writes_as_csv_comes_back_unchanged(spark, tmp_path):
+    # Deliberately awkward text, made up for this test.
+    texts = ["lone\rreturn", "a\r\nb", "end\r", "\\", '\\"', ' "x" ', "#", "\u2028", ",", " "]
+    rows = frame(spark, "listings", [listing(i, neighbourhood=t) for i, t in enumerate(texts)])
+    versions.publish(rows, str(tmp_path), "csv", compression="gzip", **CSV_DIALECT)
+    assert_same(read_table(spark, str(tmp_path), schemas.SNAPSHOT), rows)
+
+
+def test_csv_counts_may_have_a_point_but_no_fraction(spark, tmp_path):
+    def guests(*texts: str) -> list:
+        rows = [scrape(1, accommodates=text) for text in texts]
+        path = write_csv(tmp_path / f"{len(texts)}.csv.gz", rows, schemas.DUMP.names)
+        return [row["accommodates"] for row in records(read_table(spark, path, schemas.DUMP))]
+
+    assert guests("4.0", "3", "", "NaN") == [4, 3, None, None]
+    with pytest.raises(Exception, match="accommodates is not whole"):
+        guests("2.5")
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     columns = [name for name in schemas.DUMP.names if name != "beds"]
     with pytest.raises(ValueError, match="lacks the column.* beds"):
