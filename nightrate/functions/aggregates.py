@@ -20,12 +20,16 @@ def mae(actual: Column, predicted: Column) -> Column:
     return exact_mean(F.abs(actual - predicted))
 
 
+def squared_deviation(value: Column) -> Column:
+    """The sum of squared distances from the mean; null if all values are equal."""
+    total = exact_sum(value)
+    deviation = exact_sum(value * value) - total * total / F.count(value)
+    return F.when(F.min(value) < F.max(value), deviation)
+
+
 def r2(actual: Column, predicted: Column) -> Column:
     """The share of squared deviation that the prediction explains; null for constant prices."""
-    total = exact_sum(actual)
-    deviation = exact_sum(actual * actual) - total * total / F.count(actual)
-    unexplained = F.try_divide(exact_sum(F.pow(actual - predicted, 2)), deviation)
-    return F.when(F.min(actual) < F.max(actual), 1 - unexplained)
+    return 1 - F.try_divide(exact_sum(F.pow(actual - predicted, 2)), squared_deviation(actual))
 
 
 def split_errors(predicted: Column) -> list[Column]:

@@ -144,6 +144,7 @@ def fit_encodings(train: DataFrame, max_rows: int | None = None) -> dict[int, En
         f"n_upto * {MAX_BINS} div n_total > (n_upto - n) * {MAX_BINS} div n_total"
         f" OR kinds_total <= IF(text IS NULL, {MAX_BINS}, {MAX_CATEGORIES})"
     )
+    # One row per cohort and feature, with a bounded number of marks.
     summaries = (
         running_totals(
             counts, ["cohort", "feature"], ["value", "text"], ["n", "kinds"], group_bound=max_rows

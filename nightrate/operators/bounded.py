@@ -1,4 +1,4 @@
-"""Size checks. Every collect and broadcast of something that could grow goes through here."""
+"""Collecting and broadcasting behind a size check, for tables whose size the data decides."""
 
 from __future__ import annotations
 

@@ -14,6 +14,8 @@ from nightrate.operators.lineage import settle, settle_sized
 # The rows that one window partition is meant to sort.
 WINDOW_ROWS = 500_000
 MAX_RANGES = 100_000
+# Ranking sorts whole rows, not counts, so it turns to all cores much sooner.
+RANKED_ROWS = 20_000
 
 
 def running_totals(
@@ -38,9 +40,12 @@ def running_totals(
         rows, n_rows = settle_sized(rows)
     if n_rows <= WINDOW_ROWS:
         return rows.withColumns(_windows(keys, order, measures, peek))
+    return _by_ranges(rows, n_rows, keys, order, measures, peek)
 
+
+def _by_ranges(rows: DataFrame, n_rows: int, keys, order, measures, peek) -> DataFrame:
     n_ranges = min(math.ceil(n_rows / WINDOW_ROWS), MAX_RANGES)
-    n_ranges = max(n_ranges, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_ranges = max(n_ranges, rows.sparkSession.sparkContext.defaultParallelism)
     ranged = settle(
         rows.repartitionByRange(n_ranges, *keys, *order).withColumn(
             "_stretch", F.struct(F.spark_partition_id().alias("_range"), *keys)
@@ -74,7 +79,11 @@ def _windows(keys, order, measures, peek) -> dict[str, Column]:
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's size ``n_rows``."""
-    totals = running_totals(rows.withColumn("one", F.lit(1)), keys, order, ["one"])
+    rows, n_rows = settle_sized(rows.withColumn("one", F.lit(1)))
+    if n_rows <= RANKED_ROWS:
+        totals = rows.withColumns(_windows(keys, order, ["one"], None))
+    else:
+        totals = _by_ranges(rows, n_rows, keys, order, ["one"], None)
     return totals.drop("one").withColumnsRenamed({"one_upto": "position", "one_total": "n_rows"})
 
 

@@ -70,6 +70,7 @@ def profile(listings: DataFrame) -> DataFrame:
         [(name, place, n_rows, name in CATEGORY_FEATURES) for place, name in enumerate(names, 1)],
         "column_name string, position int, n_rows bigint, is_category boolean",
     )
+    # Both sides have one row per column; a column that is all null is missing from ``found``.
     return columns.join(F.broadcast(found), "column_name", "left").selectExpr(
         "column_name",
         "position",

@@ -54,6 +54,7 @@ def shuffle_features(split: Holdout, features: tuple[str, ...] = FEATURES) -> Da
 def map_dots(listings: DataFrame, seed: int = SEED) -> DataFrame:
     """A fixed-size sample of the listings, in the compact form that a map needs."""
     type_no = F.array_position(F.lit(list(ROOM_TYPES)), F.col("room_type")) - 1
+    # The window sorts only the sample.
     return sampling.sample(listings, MAP_DOTS, "map", seed).select(
         "listing_id",
         F.row_number().over(Window.orderBy("listing_id")).alias("dot_no"),

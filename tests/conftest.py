@@ -35,6 +35,7 @@ def tight_limits(monkeypatch):
         (bounded, "MAX_BROADCAST_ROWS", 0),
         (joins, "ROWS_PER_SALT", 20),
         (ordering, "WINDOW_ROWS", 30),
+        (ordering, "RANKED_ROWS", 30),
         (sampling, "MAX_BOUNDARY_ROWS", 1),
         (nearest, "ZONE_ROWS", 60),
         (nearest, "TILE_SITES", 8),

@@ -74,6 +74,8 @@ def test_the_pruning_curve_follows_the_weakest_link(data, full_tree):
     misses = [abs(row["actual_eur"] - row["predicted_eur"]) for row in rows if row["is_test"]]
     assert len({row["predicted_eur"] for row in rows}) == curve[14]["leaves"]
     assert np.mean(misses) == pytest.approx(curve[14]["test_mae"])
+    variance_of_prices = np.var([row["actual_eur"] for row in rows if row["is_test"]])
+    assert 1 - np.square(misses).mean() / variance_of_prices == pytest.approx(curve[14]["r2_test"])
 
 
 def test_a_full_tree_predicts_its_leaves_means(spark, data_dir):
