@@ -42,6 +42,8 @@ BUNDLES_PER_TASK = 16
 CROWN_NODES = 32_768
 OPEN_NODES = 4_096
 NODES_PER_TASK = 512
+# Histogram slots that a task holds in one pass; many categories mean fewer nodes per pass.
+OPEN_SLOTS = 8_000_000
 CHUNK_ROWS = 50_000
 
 _PARCEL = "cohort int, riding boolean, part int, rows binary"
@@ -159,8 +161,11 @@ class _Grower:
     def grow(self, source: _Source, crown: np.ndarray, roots: np.ndarray) -> Iterator[DataFrame]:
         """Yield the reports of everything below ``roots``, which are leaves of ``crown``."""
         n_before, large = len(crown), roots
-        while len(large) and len(crown) - n_before < CROWN_NODES:
-            n_nodes, turn = len(crown), max(OPEN_NODES, len(roots))
+        n_slots = max(encoding.first_slot[-1] for encoding in source.encodings.values())
+        turn = min(OPEN_NODES, OPEN_SLOTS // n_slots)
+        # The roots are cut whatever the budget, so that every call makes progress.
+        while len(large) and (large[0] < n_before or len(crown) - n_before < CROWN_NODES):
+            n_nodes = len(crown)
             crown = _cut_level(source, crown, large[:turn])
             children = n_nodes + np.flatnonzero(crown["weight"][n_nodes:] > SUBTREE_DRAWS)
             large = np.concatenate([large[turn:], children])

@@ -22,8 +22,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Ask for a broadcast only if ``n_rows``, a bound on the table's size, is small."""
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+    """Broadcast if ``n_rows``, a bound on the table's size, is small, and forbid it otherwise.
+
+    Spark's own estimate overlooks the rows that generators and Python steps add.
+    """
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str):

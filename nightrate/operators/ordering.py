@@ -61,7 +61,7 @@ def _by_ranges(rows: DataFrame, n_rows: int, keys, order, measures, peek) -> Dat
     if peek:
         combined[f"{peek}_next"] = F.coalesce(inside[f"{peek}_next"], f"{peek}_next")
     return (
-        ranged.join(others.select("_stretch", *outside), "_stretch")
+        ranged.join(others.select("_stretch", *outside).hint("shuffle_hash"), "_stretch")
         .withColumns(combined)
         .drop("_stretch")
     )
@@ -92,11 +92,13 @@ def lottery_ticket(*salts: Column | int | str) -> Column:
     return F.md5(F.concat_ws(":", F.col("listing_id"), *(F.lit(salt) for salt in salts)))
 
 
-def shuffled(rows: DataFrame, ticket: Column, n_rows: int, keys: Sequence[str] = ()) -> DataFrame:
+def shuffled(
+    rows: DataFrame, ticket: Column, n_rows: int, keys: Sequence[str] = (), n_groups: int = 1
+) -> DataFrame:
     """Add ``position``, from 1, in the order of a lottery ticket and then ``listing_id``.
 
-    Tickets are uniform, so their first digits cut the ``n_rows`` rows into even, ordered
-    buckets with no sampling. ``keys`` name a few groups that are numbered separately.
+    Tickets are uniform, so their first digits cut the rows into even, ordered buckets with no
+    sampling. ``keys`` name ``n_groups`` groups of ``n_rows`` each, which are numbered separately.
     """
     digits = max(2, math.ceil(math.log(max(n_rows, 1) / WINDOW_ROWS, 16)))
     bucket = [*keys, "_bucket"]
@@ -109,7 +111,7 @@ def shuffled(rows: DataFrame, ticket: Column, n_rows: int, keys: Sequence[str] =
     )
     inside = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket", "listing_id"))
     return (
-        rows.join(broadcast_if_small(offsets, n_rows), bucket)
+        rows.join(broadcast_if_small(offsets, n_groups * 16**digits), bucket)
         .withColumn("position", F.col("position") + inside)
         .drop("_ticket", "_bucket")
     )

@@ -120,7 +120,7 @@ def sliced(split: Holdout, slicings: int = SLICINGS) -> DataFrame:
     copies = split.train.withColumn("slicing", F.explode(F.sequence(F.lit(1), F.lit(slicings))))
     ticket = lottery_ticket(F.col("slicing").cast("bigint") + (split.seed - 1))
     part = part_of(F.col("position"), split.n_train, SLICES)
-    return shuffled(copies, ticket, split.n_train * slicings, ["slicing"]).withColumns(
+    return shuffled(copies, ticket, split.n_train, ["slicing"], slicings).withColumns(
         {
             "slice_no": part["number"],
             "slice_rows": part["size"],
@@ -137,7 +137,7 @@ def donations(split: Holdout, features: Sequence[str]) -> DataFrame:
     """
     values = feature_values(split.train, features, "listing_id")
     ticket = lottery_ticket(F.col("feature"), split.seed)
-    permuted = shuffled(values, ticket, split.n_train * len(features), ["feature"])
+    permuted = shuffled(values, ticket, split.n_train, ["feature"], len(features))
     return permuted.withColumnRenamed("listing_id", "donor_id")
 
 

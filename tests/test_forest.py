@@ -5,6 +5,8 @@ import pytest
 
 from nightrate.models import forest, forest_reports, variance
 from nightrate.models.blocks import FIT, TEST
+from nightrate.models.boosting import Booster, boost
+from nightrate.models.losses import Loss
 from nightrate.operators.bounded import local_table
 from nightrate.plans import splits
 from nightrate.plans.study import pruning, random_forest
@@ -108,6 +110,23 @@ def test_trees_do_not_depend_on_how_the_work_is_divided(spark, request):
     assert tight[2] == pytest.approx(roomy[2], abs=1e-6)
 
 
+def test_more_categories_than_fit_in_a_byte(spark):
+    alike = factories.listing(0)
+    areas = [f"area {i % 300:03d}" for i in range(1800)]
+    rows = [
+        alike | dict(listing_id=i, neighbourhood=area, price_eur=50.0 + 9 * (area > "area 296"))
+        for i, area in enumerate(areas)
+    ]
+    data = study_data(spark, rows)
+    said, asked = as_matrices(verdicts(data, [forest.TreeSpec(m=100)]), "verdict", "price_eur")
+    assert np.array_equal(said, asked)
+
+    booster = Booster("quick", Loss.named("squared"), 10, learning_rate=0.9, max_leaves=3)
+    boost(data.blocks, [booster])
+    assert max(map(len, booster.ensemble(data.encoding, 0).trees)) == 5
+    assert booster.curves[TEST][-1] < 0.1 * data.baseline_mae
+
+
 def test_neither_row_order_nor_test_prices_affect_the_trees(spark, data):
     rows = records(data.split.rows)[::-1]
     altered = [row | {"price_eur": 999.0} if row["is_test"] else row for row in rows]
