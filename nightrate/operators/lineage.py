@@ -1,11 +1,20 @@
-"""Computing something once: per table through reliable checkpoints, and per row."""
+"""Computing something once: per table in the shared folder, and per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.session import shared_folder
+from nightrate.session import scratch_path, shared_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -20,6 +29,42 @@ def settle_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return settled, settled.count()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``settle``, but as a compressed table of which later steps read only what they need.
+
+    Spark releases the shuffle files behind the rows as soon as the table is written, so a chain
+    of stored steps needs the disk of its largest shuffle, not of all of them.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = store(rows)
+    return stored, stored.count()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on from the first of any concurrent writers to the last."""
+    with _writers_lock:
+        ours = _writers[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES, None) is None
+        if ours:
+            _writers[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= ours
+            if not _writers[spark]:
+                del _writers[spark]
+                if ours:
+                    spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but Catalyst cannot copy the expressions into later filters."""
     kept = [name for name in rows.columns if name not in columns]
