@@ -1,16 +1,15 @@
 """Gradient boosting with squared, absolute and quantile loss, in a few dozen passes.
 
-One Spark job per cut would take tens of thousands of jobs for 3,000 trees. So trees are added in
-*batches* of two jobs each:
+One Spark job per level of every tree would take over ten thousand jobs for 3,000 trees. So trees
+are added in *batches*, and every job of a batch adds up sums over all training rows:
 
-1. Blocks take turns to *nominate* tree shapes, grown leaf by leaf on their own residuals.
-2. All rows are *tallied* against all nominees: each leaf's summed gradient, and the summed
-   curvature of every pair of leaves.
+1. Candidate shapes grow side by side from merged gradient histograms, one job per level.
+2. The rows are *tallied* against the leaves of all candidates, singly and in pairs.
 
-Those sums are all that boosting needs while it stays among the nominees. Round after round, the
-tree with the greatest gain over the whole table is added at the learning rate, and the pair sums
-update the gradients of all other leaves. For squared loss that arithmetic is exact; for the
-other losses it is reweighted least squares, with the weights renewed for each batch.
+Those sums are all that boosting needs while it stays among the candidates. A batch opens with the
+tree that plain boosting would add, whose leaves take the mean or quantile of their residuals. Then,
+round after round, the pair sums update the gradients of all other leaves, and the candidate with
+the greatest gain follows. That update is exact for squared loss and linearised for the others.
 """
 
 from __future__ import annotations
@@ -23,31 +22,38 @@ from typing import NamedTuple
 import numpy as np
 
 from nightrate.models.blocks import FIT, VALIDATION, Blocks
+from nightrate.models.candidates import Candidates
 from nightrate.models.encoding import Encoding
 from nightrate.models.ensemble import Ensemble
-from nightrate.models.losses import PATIENCE, Loss, last_useful_round
-from nightrate.models.shapes import RIDGE, as_tree, leaf_masks, nominate
-from nightrate.operators.bootstrap import count_blocks
+from nightrate.models.losses import PATIENCE, Loss, last_useful_round, summable
+from nightrate.models.shapes import ROOT, Path, as_tree, histograms, leaf_masks, leaf_numbers
+from nightrate.models.tallies import Tally, block_sums
 from nightrate.operators.lineage import settle
-from nightrate.operators.vectors import add_in_order, map_records, sum_vectors
+from nightrate.operators.vectors import gather_sums, map_records
 
 LEARNING_RATE = 0.1
 MAX_LEAVES = 8
 
-NOMINEES = 32
-NOMINATING_BLOCKS = 8
+MAX_CANDIDATES = 32
 # Batches start short, while residuals change fast, and grow with the rounds done.
-MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS = 10, 250
-BATCHES_PER_CHECKPOINT = 5
+MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS = 4, 250
+BATCHES_PER_CHECKPOINT = 6
 
 
 class Batch(NamedTuple):
-    """Nominated shapes and, per round, which of them was added with which leaf values."""
+    """Shapes and, per round, which of them was added with which leaf values."""
 
     shapes: np.ndarray
     chosen: np.ndarray
     values: np.ndarray
 
+    @property
+    def totals(self) -> np.ndarray:
+        """Per shape, the summed value of each leaf."""
+        totals = np.zeros((len(self.shapes), self.values.shape[1]))
+        np.add.at(totals, self.chosen, self.values)
+        return totals
+
     def staged(self) -> np.ndarray:
         """After each round, the summed value of every leaf of every shape."""
         steps = np.zeros((len(self.chosen), len(self.shapes), self.values.shape[1]))
@@ -57,7 +63,11 @@ class Batch(NamedTuple):
 
 @dataclass
 class Booster:
-    """A model being boosted. ``curves`` holds each watched role's mean error per round."""
+    """A model being boosted. ``curves`` holds each watched role's mean error per round.
+
+    Each level of the trees costs a job per batch, so ``max_depth`` defaults to the least depth
+    that has room for ``max_leaves``. With ``batch_rounds=1`` this is plain boosting.
+    """
 
     name: str
     loss: Loss
@@ -65,6 +75,8 @@ class Booster:
     stop_early: bool = False
     learning_rate: float = LEARNING_RATE
     max_leaves: int = MAX_LEAVES
+    max_depth: int | None = None
+    batch_rounds: int = MAX_BATCH_ROUNDS
     batches: list[Batch] = field(default_factory=list)
     curves: dict[int, list[float]] = field(default_factory=lambda: defaultdict(list))
 
@@ -81,18 +93,23 @@ class Booster:
         stalled = self.stop_early and len(self.curves[VALIDATION]) - self.kept_rounds >= PATIENCE
         return self.n_rounds < self.max_rounds and not stalled
 
-    def elect(self, shapes: np.ndarray, sums: np.ndarray) -> None:
-        """Boost among nominees, given each leaf's gradient and each pair's shared curvature."""
-        n_rounds = np.clip(self.n_rounds // 3, MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS)
-        sums = sums.reshape(-1, len(shapes), self.max_leaves)
-        gradient, overlap = sums[0].copy(), sums[1:].reshape(*sums[0].shape, -1)
-        curvature = np.concatenate(overlap).diagonal().reshape(gradient.shape)
+    @property
+    def next_rounds(self) -> int:
+        usual = max(self.n_rounds // 2, MIN_BATCH_ROUNDS)
+        return min(usual, self.batch_rounds, self.max_rounds - self.n_rounds)
+
+    def candidates(self, encoding: Encoding) -> Candidates:
+        depth = self.max_depth or (self.max_leaves - 1).bit_length()
+        count = min(2 * self.next_rounds - 1, MAX_CANDIDATES)
+        rate = self.learning_rate * min(self.next_rounds / count, 1)
+        return Candidates(encoding, count, self.max_leaves, depth, rate)
+
+    def elect(self, shapes: np.ndarray, tally: Tally) -> None:
+        """Add the next batch of rounds from among the candidates."""
         chosen, values = [], []
-        for _ in range(min(n_rounds, self.max_rounds - self.n_rounds)):
-            step = gradient / (curvature + RIDGE)
-            chosen.append((step * gradient).sum(axis=1).argmax())
-            values.append(self.learning_rate * step[chosen[-1]])
-            gradient -= (values[-1] @ overlap[chosen[-1]]).reshape(gradient.shape)
+        for _ in range(self.next_rounds):
+            chosen.append(tally.most_gainful() if chosen else 0)
+            values.append(tally.add(chosen[-1], self.learning_rate))
         used, chosen = np.unique(chosen, return_inverse=True)
         self.batches.append(Batch(shapes[used], chosen, np.array(values)))
 
@@ -112,16 +129,30 @@ def boost(blocks: Blocks, boosters: Sequence[Booster]) -> None:
     """Fit the boosters side by side on cohort 0, sharing every pass over the blocks."""
     passes, active = _Passes(blocks, boosters), range(len(boosters))
     while True:
-        nominees, errors = passes.nominate(active)
+        roots, errors = passes.open_batch(active)
         for (index, role), curve in errors.items():
             boosters[index].curves[role].extend(curve)
         if not (active := [index for index in active if boosters[index].wants_more]):
             return
-        for index, sums in passes.tally({index: nominees[index] for index in active}).items():
-            boosters[index].elect(nominees[index], sums)
+        growing = {index: boosters[index].candidates(blocks.encodings[0]) for index in active}
+        for index in active:
+            growing[index].absorb([ROOT], roots[index].histogram)
+        while wanted := {index: paths for index in active if (paths := growing[index].wanted())}:
+            for index, sums in passes.count(wanted).items():
+                growing[index].absorb(wanted[index], sums)
+        shapes = {index: growing[index].shapes() for index in active}
+        for index, tally in passes.tally(shapes, roots).items():
+            boosters[index].elect(shapes[index], tally)
         passes.end_batch()
 
 
+class _Root(NamedTuple):
+    """All training rows: their mean absolute residual and their histogram."""
+
+    mean_size: float
+    histogram: np.ndarray
+
+
 class _Residuals:
     """Gives a task a block's residuals: those stored with it, less the batches since then."""
 
@@ -129,22 +160,32 @@ class _Residuals:
         self._row_type = blocks.row_type
         self._starts = np.array([booster.loss.start(blocks.encodings[0]) for booster in boosters])
         self._replays = [
-            [(batch.shapes, batch.staged()[-1]) for batch in booster.batches[n_stored:]]
+            [(batch.shapes, batch.totals) for batch in booster.batches[n_stored:]]
             for booster in boosters
         ]
 
     def read(self, block: dict, wanted: Iterable[int]):
         """The rows' roles and codes, and residuals that are current for the wanted boosters."""
-        rows = np.frombuffer(block["rows"], self._row_type)
-        codes = np.ascontiguousarray(rows["codes"].T)
         if "residuals" in block:
-            residuals = np.frombuffer(block["residuals"]).reshape(-1, len(rows)).copy()
+            roles = np.frombuffer(block["roles"], "u1")
+            codes = np.frombuffer(block["codes"], self._row_type["codes"].base)
+            codes = codes.reshape(-1, len(roles))
+            residuals = np.frombuffer(block["residuals"]).reshape(-1, len(roles)).copy()
         else:
+            rows = np.frombuffer(block["rows"], self._row_type)
+            roles, codes = rows["role"].astype("u1"), np.ascontiguousarray(rows["codes"].T)
             residuals = rows["price_eur"] - self._starts[:, None]
         for index in wanted:
-            for shapes, values in self._replays[index]:
-                residuals[index] -= np.einsum("l,lr->r", values, leaf_masks(shapes, codes))
-        return rows["role"], codes, residuals
+            for shapes, totals in self._replays[index]:
+                for leaves, values in zip(leaf_numbers(shapes, codes), totals):
+                    residuals[index] -= values.take(leaves)
+        return roles, codes, residuals
+
+    def training(self, block: dict, wanted: Iterable[int]) -> Iterator[tuple]:
+        """Per wanted booster: its index and the codes and residuals of the training rows."""
+        roles, codes, residuals = self.read(block, wanted)
+        if n_fit := np.count_nonzero(roles == FIT):
+            yield from ((index, codes[:, :n_fit], residuals[index][:n_fit]) for index in wanted)
 
 
 class _Passes:
@@ -152,82 +193,85 @@ class _Passes:
 
     def __init__(self, blocks: Blocks, boosters: Sequence[Booster]):
         self._blocks, self._boosters, self._frame = blocks, boosters, blocks.frame
+        self._losses = [booster.loss for booster in boosters]
+        self._slots = blocks.encodings[0].first_slot
         self._n_batches = self._n_stored = 0
 
     def _residuals(self) -> _Residuals:
         return _Residuals(self._blocks, self._boosters, self._n_stored)
 
     def _gather(self, work) -> dict[tuple[int, ...], np.ndarray]:
-        """Run ``work(block)`` everywhere and add up the vectors that it yields per key."""
-        parts = defaultdict(list)
-        for row in sum_vectors(self._frame, self._blocks.n_tasks, work, "array<int>").collect():
-            parts[tuple(row.key)].append(row)
-        return {key: add_in_order(parts[key]) for key in sorted(parts)}
-
-    def nominate(self, active: Sequence[int]):
-        """New shapes per booster, and the watched errors during its last batch."""
-        current, encoding = self._residuals(), self._blocks.encodings[0]
-        n_blocks = min(count_blocks(encoding.n_rows), encoding.n_rows)
-        n_seats = min(NOMINATING_BLOCKS, n_blocks)
-        seats = [(self._n_batches * n_seats + seat) % n_blocks for seat in range(n_seats)]
-        plans = [(b.loss, b.max_leaves, b.batches[-1:], b.wants_more) for b in self._boosters]
+        return gather_sums(self._frame, self._blocks.n_tasks, work)
+
+    def open_batch(self, active: Sequence[int]):
+        """Each booster's root, and the watched errors during its last batch."""
+        current, slots = self._residuals(), self._slots
+        plans = [(booster.loss, booster.batches[-1:]) for booster in self._boosters]
 
         def work(block: dict) -> Iterator[tuple]:
             roles, all_codes, residuals = current.read(block, active)
             for role in np.unique(roles).tolist():
                 codes = all_codes.compress(roles == role, axis=1)
                 for index in active:
-                    loss, n_leaves, last_batch, wants_more = plans[index]
-                    residual = residuals[index][roles == role]
-                    if role != FIT and last_batch:
+                    (loss, last_batch), residual = plans[index], residuals[index][roles == role]
+                    if role == FIT:
+                        root = histograms([ROOT], codes, loss.gradient(residual), slots)
+                        sizes = len(residual), summable(np.abs(residual), bits=10).sum()
+                        yield (index, role), np.append(sizes, root)
+                    elif last_batch:
                         yield (index, role), _staged_errors(*last_batch, loss, codes, residual)
-                    elif role == FIT and wants_more and block["part"] in seats:
-                        wanted = NOMINEES // n_seats, n_leaves
-                        shapes = nominate(codes, *loss.slopes(residual), encoding, *wanted)
-                        yield (index, role, block["part"]), shapes
 
-        nominees, errors = defaultdict(list), {}
-        for (index, role, *_), vector in self._gather(work).items():
+        roots, errors = {}, {}
+        for (index, role), sums in self._gather(work).items():
             if role == FIT:
-                nominees[index].extend(vector.reshape(NOMINEES // n_seats, -1, 4))
+                roots[index] = _Root(sums[1] / sums[0] + 1e-9, sums[2:])
             else:
-                errors[index, role] = (vector[1:] / vector[0]).tolist()
-        return {index: np.array(shapes, int) for index, shapes in nominees.items()}, errors
+                errors[index, role] = (sums[1:] / sums[0]).tolist()
+        return roots, errors
 
-    def tally(self, nominees: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        """Per booster, over all training rows: the leaves' gradients, then the pair curvatures."""
-        current, losses = self._residuals(), [booster.loss for booster in self._boosters]
+    def count(self, wanted: dict[int, list[Path]]) -> dict[int, np.ndarray]:
+        """Per booster, over all training rows: the histograms of the wanted nodes."""
+        current, losses, slots = self._residuals(), self._losses, self._slots
 
         def work(block: dict) -> Iterator[tuple]:
-            roles, codes, residuals = current.read(block, nominees)
-            if n_fit := np.count_nonzero(roles == FIT):
-                for index, shapes in nominees.items():
-                    curvature, gradient = losses[index].slopes(residuals[index][:n_fit])
-                    root = np.sqrt(curvature)
-                    scaled = leaf_masks(shapes, codes[:, :n_fit]) * root
-                    yield (index,), np.vstack([scaled @ (gradient / root), scaled @ scaled.T])
+            for index, codes, residual in current.training(block, wanted):
+                gradient = losses[index].gradient(residual)
+                yield (index,), histograms(wanted[index], codes, gradient, slots)
 
         return {index: sums for (index,), sums in self._gather(work).items()}
 
+    def tally(self, shapes: dict[int, np.ndarray], roots: dict[int, _Root]) -> dict[int, Tally]:
+        """Per booster, over all training rows: the sums for the leaves of its candidates."""
+        current, losses = self._residuals(), self._losses
+        units = {index: roots[index].mean_size for index in shapes}
+
+        def work(block: dict) -> Iterator[tuple]:
+            for index, *rows in current.training(block, shapes):
+                yield (index,), block_sums(losses[index], shapes[index], *rows, units[index])
+
+        merged = self._gather(work).items()
+        return {at: Tally(losses[at], shapes[at], sums, units[at]) for (at,), sums in merged}
+
     def end_batch(self) -> None:
-        """Store the residuals once the replay has grown long."""
+        """Store the residuals, with only what the passes read, once the replay has grown long."""
         self._n_batches += 1
         if self._n_batches - self._n_stored < BATCHES_PER_CHECKPOINT:
             return
         current, everyone = self._residuals(), range(len(self._boosters))
+        names = "roles", "codes", "residuals"
 
         def update(blocks: Iterator[dict]) -> Iterator[dict]:
             for block in blocks:
-                residuals = current.read(block, everyone)[2].tobytes()
-                yield {"part": [block["part"]], "rows": [block["rows"]], "residuals": [residuals]}
+                arrays = current.read(block, everyone)
+                yield {name: [array.tobytes()] for name, array in zip(names, arrays)}
 
-        updated = map_records(self._frame, update, "part int, rows binary, residuals binary")
+        updated = map_records(self._frame, update, ", ".join(f"{name} binary" for name in names))
         self._frame, self._n_stored = settle(updated), self._n_batches
 
 
 def _staged_errors(batch: Batch, loss: Loss, codes: np.ndarray, residual: np.ndarray):
     """The row count, then the summed error after each round of a batch that has been applied."""
-    staged = batch.staged()
-    residuals = (staged[-1] - staged) @ leaf_masks(batch.shapes, codes).astype(float)
+    staged, numbers = batch.staged(), leaf_numbers(batch.shapes, codes)
+    residuals = (staged[-1] - staged) @ leaf_masks(numbers, batch.values.shape[1])
     residuals += residual
     return np.append(len(residual), loss.watched_error(residuals))

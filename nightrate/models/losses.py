@@ -10,8 +10,11 @@ import numpy as np
 from nightrate.models.encoding import Encoding
 
 PATIENCE = 20
-# Residuals below this share of the mean absolute residual are weighted as if they were that large.
-RESIDUAL_FLOOR = 0.6
+
+
+def summable(values: np.ndarray, bits: int = 30) -> np.ndarray:
+    """Round to binary fractions, whose sums do not depend on how the rows are divided."""
+    return np.rint(values * 2**bits) / 2**bits
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,11 @@ class Loss:
             return encoding.mean_price
         return float(np.interp(self.level, *zip(*encoding.price_quantiles.items())))
 
-    def slopes(self, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's curvature, 1 on average, and its negative gradient on the same scale.
-
-        A pinball loss has no curvature of its own; it gets that of reweighted least squares.
-        """
+    def gradient(self, residual: np.ndarray) -> np.ndarray:
+        """Each row's negative gradient, to which the trees are fitted."""
         if self.level is None:
-            return np.ones(len(residual)), residual.copy()
-        slope, size = self.level - (residual < 0), np.abs(residual)
-        curvature = np.abs(slope) / np.maximum(size, RESIDUAL_FLOOR * size.mean() + 1e-9)
-        return curvature / curvature.mean(), slope * (size > 0) / curvature.mean()
+            return summable(residual)
+        return summable((self.level - (residual < 0)) * (residual != 0))
 
     def watched_error(self, residuals: np.ndarray) -> np.ndarray:
         """Summed over the last axis: the absolute error, tilted for a quantile off the median."""

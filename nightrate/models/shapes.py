@@ -1,4 +1,4 @@
-"""The array steps of boosting on one block: grow small tree shapes, and place rows in them.
+"""The array steps of boosting on one block: place rows in tree shapes and count them per node.
 
 A *shape* is a tree without values: a list of cuts (leaf, feature, low, high). Cut j moves the rows
 of ``leaf`` whose code lies in ``low..high`` to the new leaf j + 1; unused cuts have a leaf of -1.
@@ -7,6 +7,8 @@ of ``leaf`` whose code lies in ``low..high`` to the new leaf j + 1; unused cuts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from nightrate.domain import FEATURES
@@ -15,75 +17,46 @@ from nightrate.models.ensemble import Node
 
 # Added to each leaf's curvature; it keeps leaves of very few rows modest.
 RIDGE = 1.0
-# This much of a shape's fit is taken off before the next is grown, so that they differ.
-_NOMINATION_STEP = 0.5
 
+# A cut is (feature, low, high). A node is named by the cuts above it, and whether each moved it.
+Cut = tuple[int, int, int]
+Path = tuple[tuple[Cut, bool], ...]
+ROOT: Path = ()
 
-def leaf_masks(shapes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For every leaf of every shape, which rows lie in it."""
-    masks = np.zeros((len(shapes), shapes.shape[1] + 1, codes.shape[1]), bool)
-    masks[:, 0] = True
-    for leaves, shape in zip(masks, shapes.tolist()):
-        for new, (leaf, feature, low, high) in enumerate(shape, start=1):
-            if leaf >= 0:
-                moves = codes[feature] == low if low else codes[feature] <= high
-                leaves[leaf] ^= np.logical_and(leaves[leaf], moves, out=leaves[new])
-    return masks.reshape(-1, codes.shape[1])
 
+def _moves(codes: np.ndarray, feature: int, low: int, high: int) -> np.ndarray:
+    return codes[feature] == low if low else codes[feature] <= high
+
+
+def leaf_numbers(shapes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For every shape, the leaf that each row lies in."""
+    numbers = np.zeros((len(shapes), codes.shape[1]), np.min_scalar_type(shapes.shape[1]))
+    for at, shape in zip(numbers, shapes.tolist()):
+        for new, (leaf, *cut) in enumerate(shape, start=1):
+            if leaf >= 0:
+                at += (_moves(codes, *cut) & (at == leaf)).view("u1") * at.dtype.type(new - leaf)
+    return numbers
 
-def nominate(codes, curvature, gradient, encoding: Encoding, count: int, n_leaves: int) -> list:
-    """Grow ``count`` shapes in turn, each on what the earlier ones leave of the gradient."""
-    slots, shapes = np.ascontiguousarray(codes.T) + encoding.first_slot[:-1], []
-    for _ in range(count):
-        shape, leaves = _grow(slots, curvature, gradient, encoding, n_leaves)
-        shapes.append(shape)
-        for rows in leaves:
-            value = gradient[rows].sum() / (curvature[rows].sum() + RIDGE)
-            gradient[rows] -= _NOMINATION_STEP * value * curvature[rows]
-    return shapes
 
+def leaf_masks(numbers: np.ndarray, n_leaves: int) -> np.ndarray:
+    """For every leaf of every shape, one for the rows that lie in it and zero for the others."""
+    leaves = np.arange(n_leaves, dtype=numbers.dtype)
+    return (numbers[:, None] == leaves[:, None]).reshape(-1, numbers.shape[1]).astype(float)
 
-def _grow(slots, curvature, gradient, encoding: Encoding, n_leaves: int):
-    """Cut the most promising leaf until there are enough; gives the shape and its leaves' rows."""
 
-    def histogram(rows: np.ndarray) -> np.ndarray:
+def histograms(paths: Sequence[Path], codes, gradient: np.ndarray, first_slot: np.ndarray):
+    """``sums[node, row count or gradient, slot]`` of the rows that reach each node."""
+    slots = np.ascontiguousarray(codes.T) + first_slot[:-1]
+    sums = np.empty((len(paths), 2, first_slot[-1]))
+    for node, path in zip(sums, paths):
+        inside = np.ones(len(gradient), bool)
+        for cut, moved in path:
+            inside &= _moves(codes, *cut) == moved
+        rows = np.flatnonzero(inside)
         cells = slots.take(rows, axis=0).ravel()
-        measures = (measure[rows].repeat(len(FEATURES)) for measure in (curvature, gradient))
-        return np.array([np.bincount(cells, m, encoding.first_slot[-1]) for m in measures])
-
-    shape, leaves = np.full((n_leaves - 1, 4), -1), [np.arange(len(gradient))]
-    sums, gains = [histogram(leaves[0])], np.zeros((n_leaves, encoding.first_slot[-1]))
-    gains[0] = _gains(sums[0], encoding)
-    for new, cut in enumerate(shape, start=1):
-        leaf, slot = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[leaf, slot] <= 0:
-            break
-        feature = encoding.slot_feature[slot]
-        first = encoding.first_slot[feature]
-        low = first if feature < N_NUMERIC else slot
-        cut[:] = leaf, feature, low - first, slot - first
-
-        values = slots[leaves[leaf], feature]
-        moves = (low <= values) & (values <= slot)
-        moved, stayed = leaves[leaf].compress(moves), leaves[leaf].compress(~moves)
-        taken = histogram(moved) if len(moved) < len(stayed) else sums[leaf] - histogram(stayed)
-        leaves[leaf], sums[leaf] = stayed, sums[leaf] - taken
-        leaves.append(moved)
-        sums.append(taken)
-        gains[leaf], gains[new] = _gains(sums[leaf], encoding), _gains(taken, encoding)
-    return shape, leaves
-
-
-def _gains(sums: np.ndarray, encoding: Encoding) -> np.ndarray:
-    """The gain of cutting a leaf at each slot, given its curvature and gradient histograms."""
-    feature = encoding.slot_feature
-    whole = sums[:, : encoding.widths[0]].sum(axis=1, keepdims=True)
-    moved = np.where(feature < N_NUMERIC, sums.cumsum(axis=1) - whole * feature, sums)
-    fits = [side[1] ** 2 / (side[0] + RIDGE) for side in (moved, whole - moved, whole)]
-    gains = (fits[0] + fits[1] - fits[2]) * (np.minimum(moved[0], whole[0] - moved[0]) >= RIDGE)
-    # A feature's last code is its top bin or the unknown category, and neither makes a cut.
-    gains[encoding.first_slot[1:] - 1] = 0
-    return gains
+        node[0] = np.bincount(cells, None, first_slot[-1])
+        node[1] = np.bincount(cells, gradient[rows].repeat(len(FEATURES)), first_slot[-1])
+    return sums
 
 
 def as_tree(shape: np.ndarray, values: np.ndarray, encoding: Encoding) -> dict[int, Node]:

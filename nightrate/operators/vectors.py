@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from nightrate.session import ship_package
 
 FAN_IN = 32
+_GATHERED_PARTS = 8
+
+Add = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Work = Callable[[dict], Iterable[tuple]]
+
+_parse_schema = cache(T.StructType.fromDDL)
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -28,7 +36,7 @@ def map_records(
 ) -> DataFrame:
     """Run ``work`` on each partition's records; it yields batches as dicts of columns."""
     ship_package(frame.sparkSession)
-    spark_schema = T.StructType.fromDDL(schema)
+    spark_schema = _parse_schema(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,18 +51,23 @@ def join_records(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([array.view("u1") for array in arrays]).view(arrays[0].dtype)
 
 
-def add_in_order(parts: Iterable[dict]) -> np.ndarray:
+def add_in_order(parts: Iterable[dict], add: Add = np.add) -> np.ndarray:
     """Add up packed ``sums`` by ascending ``part``, so that the bits never depend on timing."""
-    return sum(np.frombuffer(part["sums"]) for part in sorted(parts, key=lambda p: p["part"]))
+    return reduce(add, (np.frombuffer(p["sums"]) for p in sorted(parts, key=lambda p: p["part"])))
 
 
 def sum_vectors(
-    frame: DataFrame, n_tasks: int, work: Callable[[dict], Iterable[tuple]], key_type: str
+    frame: DataFrame,
+    n_tasks: int,
+    work: Work,
+    key_type: str,
+    add: Add = np.add,
+    max_parts: int = FAN_IN,
 ) -> DataFrame:
     """Add up, per key, the vectors that ``work(record)`` yields as (key, vector).
 
     Each of the frame's ``n_tasks`` partitions adds its own; a tree of shuffles then merges them
-    until every ``key`` has at most ``FAN_IN`` rows of ``part`` and ``sums``.
+    until every ``key`` has at most ``max_parts`` rows of ``part`` and ``sums``.
     """
     schema = f"key {key_type}, part int, sums binary"
 
@@ -62,17 +75,28 @@ def sum_vectors(
         totals = {}
         for record in own:
             for key, vector in work(record):
-                totals[key] = totals.get(key, 0.0) + np.asarray(vector, float)
+                vector = np.asarray(vector, float).ravel()
+                totals[key] = add(totals[key], vector) if key in totals else vector
         parts = [TaskContext.get().partitionId()] * len(totals)
         yield {"key": list(totals), "part": parts, "sums": [v.tobytes() for v in totals.values()]}
 
     def merge(group: pa.Table) -> pa.Table:
         head = group.slice(0, 1).select(["key", "merged"]).rename_columns(["key", "part"])
-        return head.append_column("sums", pa.array([add_in_order(group.to_pylist()).tobytes()]))
+        total = add_in_order(group.to_pylist(), add)
+        return head.append_column("sums", pa.array([total.tobytes()]))
 
     vectors = map_records(frame, add_own, schema)
-    while n_tasks > FAN_IN:
+    while n_tasks > min(max_parts, FAN_IN):
         merged = vectors.withColumn("merged", F.expr(f"int(part div {FAN_IN})"))
         vectors = merged.groupBy("key", "merged").applyInArrow(merge, schema)
         n_tasks = math.ceil(n_tasks / FAN_IN)
     return vectors
+
+
+def gather_sums(frame: DataFrame, n_tasks: int, work: Work) -> dict[tuple[int, ...], np.ndarray]:
+    """The totals of ``sum_vectors`` for a few keys, which are tuples of integers."""
+    vectors = sum_vectors(frame, n_tasks, work, "array<int>", max_parts=_GATHERED_PARTS)
+    parts = defaultdict(list)
+    for part in vectors.toArrow().to_pylist():
+        parts[tuple(part["key"])].append(part)
+    return {key: add_in_order(parts[key]) for key in sorted(parts)}

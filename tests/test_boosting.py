@@ -8,13 +8,17 @@ from nightrate.models.blocks import TEST
 from nightrate.models.boosting import Booster, boost
 from nightrate.models.losses import Loss, last_useful_round
 from nightrate.models.price_model import PriceModel
+from nightrate.models.shapes import leaf_numbers
+from nightrate.operators import bootstrap
 from nightrate.operators.sampling import hold_out
 from nightrate.plans import prices, quotes
-from nightrate.plans.study.data import StudyData
-from tests import factories
+from nightrate.plans.study.data import Settings, StudyData
+from tests import factories, plain_models
 from tests.factories import frame, request
 from tests.helpers import assert_same, by, records
 
+LEVELS = (None, 0.5, 0.9)
+
 
 def test_an_unknown_loss_is_refused():
     with pytest.raises(ValueError, match="unknown loss 'cubic'"):
@@ -37,7 +41,7 @@ def test_leaf_values_and_curves_come_from_all_rows(spark, small_blocks):
         for side in (data.split.train, data.split.test)
     )
     model, high = (booster.ensemble(data.encoding, len(train)) for booster in boosters)
-    assert data.blocks.frame.count() > boosting.NOMINATING_BLOCKS
+    assert data.blocks.frame.count() > 8
     assert (len(model.trees), len(high.trees)) == (130, 25)
     assert max(map(len, model.trees)) == 2 * boosting.MAX_LEAVES - 1
     assert model.base_price == pytest.approx(np.mean(train["price_eur"]))
@@ -57,6 +61,67 @@ def test_leaf_values_and_curves_come_from_all_rows(spark, small_blocks):
     assert boosters[0].curves[TEST][-1] < 0.3 * data.baseline_mae
 
 
+@pytest.fixture(scope="module")
+def data(spark):
+    return StudyData(frame(spark, "listings", factories.listings(1500)))
+
+
+def as_arrays(data: StudyData):
+    """All listings, the training rows first: as a batch, as codes, and their prices."""
+    rows = data.split.rows.toArrow().sort_by("is_test").combine_chunks()
+    return rows.to_batches()[0], data.encoding.codes(rows), rows["price_eur"].to_numpy()
+
+
+def test_the_model_does_not_depend_on_the_size_of_the_blocks(data, monkeypatch):
+    def fitted(own: StudyData):
+        boosters = [Booster("any", Loss(level), 70) for level in LEVELS]
+        boost(own.blocks, boosters)
+        return [booster.ensemble(own.encoding, 0) for booster in boosters]
+
+    from_large_blocks = fitted(data)
+    monkeypatch.setattr(bootstrap, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(boosting, "BATCHES_PER_CHECKPOINT", 2)
+    assert fitted(StudyData(data.listings)) == from_large_blocks
+
+
+@pytest.mark.parametrize("depth", [3, 7])
+def test_the_first_tree_is_the_best_first_tree_of_all_rows(data, depth):
+    boosters = [Booster("any", Loss(level), 10, max_depth=depth) for level in LEVELS]
+    boost(data.blocks, boosters)
+    rows, codes, prices = as_arrays(data)
+    for level, booster in zip(LEVELS, boosters):
+        model = booster.ensemble(data.encoding, 0)
+        residual = prices[: data.split.n_train] - model.base_price
+        gradient = residual if level is None else (level - (residual < 0)) * (residual != 0)
+        leaves = plain_models.best_first_leaves(codes, gradient, data.encoding.widths, 8, depth)
+        ours = leaf_numbers(booster.batches[0].shapes[booster.batches[0].chosen[:1]], codes.T)[0]
+        assert len(set(zip(ours, leaves))) == len(set(ours)) == len(set(leaves)) > 3
+
+
+def test_the_leaves_of_a_quantile_tree_take_the_quantile_of_their_residuals(data):
+    boosters = [Booster("any", Loss(level), 1) for level in (0.1, 0.5, 0.9)]
+    boost(data.blocks, boosters)
+    _, codes, prices = (column[: data.split.n_train] for column in as_arrays(data))
+    for booster in boosters:
+        ((shapes, _, (values,)),), level = booster.batches, booster.loss.level
+        residual, (leaves,) = prices - np.quantile(prices, level), leaf_numbers(shapes, codes.T)
+        for leaf in np.flatnonzero(np.bincount(leaves) >= 50):
+            expected = np.quantile(residual[leaves == leaf], level)
+            assert values[leaf] / 0.1 == pytest.approx(expected, rel=0.05, abs=0.5)
+
+
+def test_every_loss_stays_close_to_plain_boosting(spark):
+    data = StudyData(frame(spark, "listings", factories.listings(10_000)), Settings(test_size=0.5))
+    boosters = [Booster("any", Loss(level), 150) for level in LEVELS]
+    boost(data.blocks, boosters)
+    (rows, codes, prices), n_fit = as_arrays(data), data.split.n_train
+    for level, booster in zip(LEVELS, boosters):
+        plain = plain_models.boosting_curve(codes, prices, n_fit, data.encoding.widths, level, 150)
+        assert min(booster.curves[TEST]) < 1.05 * min(plain)
+        below = prices < booster.ensemble(data.encoding, 0).predict(rows)
+        assert level is None or below[:n_fit].mean() == pytest.approx(level, abs=0.02)
+
+
 def test_the_served_recipe_on_held_out_listings(spark):
     split = hold_out(frame(spark, "listings", factories.listings(2500)))
     report = prices.evaluate_serving(split).first()
