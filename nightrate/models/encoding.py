@@ -125,17 +125,23 @@ class Encoding:
         return np.column_stack(numeric + categories)
 
 
-def fit_encoding(train: DataFrame, max_rows: int | None = None) -> Encoding:
-    return fit_encodings(train.withColumn("cohort", F.lit(0)), max_rows).get(0, _assemble({}))
+def fit_encoding(
+    train: DataFrame, max_rows: int | None = None, features: tuple[str, ...] = FEATURES
+) -> Encoding:
+    encodings = fit_encodings(train.withColumn("cohort", F.lit(0)), max_rows, features)
+    return encodings.get(0, _assemble({}))
 
 
-def fit_encodings(train: DataFrame, max_rows: int | None = None) -> dict[int, Encoding]:
+def fit_encodings(
+    train: DataFrame, max_rows: int | None = None, features: tuple[str, ...] = FEATURES
+) -> dict[int, Encoding]:
     """Learn every ``cohort``'s encoding from one ranking of its distinct values.
 
-    ``max_rows``, a known bound on any cohort's size, saves a count.
+    ``max_rows``, a known bound on any cohort's size, saves a count. Only the ``features`` are
+    read; the others count as always missing.
     """
     counts = (
-        feature_values(train, (*FEATURES, "price_eur"), "cohort")
+        feature_values(train, (*features, "price_eur"), "cohort")
         .where("number IS NOT NULL OR text IS NOT NULL")
         .groupBy("cohort", "feature", F.col("number").alias("value"), "text")
         .agg(F.count("*").alias("n"), F.lit(1).alias("kinds"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightrate.domain import NUMERIC_FEATURES
+from nightrate.domain import FEATURES, NUMERIC_FEATURES
 from nightrate.models import exact_tree
 from nightrate.models.binned_cuts import nearly_best_cuts
 from nightrate.models.encoding import Encoding, fit_encoding
@@ -15,9 +15,11 @@ from nightrate.operators.sampling import Holdout
 from nightrate.plans.splits import standard_split
 
 
-def _split_and_encoding(spark: SparkSession, data_dir: str) -> tuple[Holdout, Encoding]:
+def _split_and_encoding(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = FEATURES
+) -> tuple[Holdout, Encoding]:
     split = standard_split(spark, data_dir)
-    return split, fit_encoding(split.train, split.n_train)
+    return split, fit_encoding(split.train, split.n_train, features)
 
 
 def column_cuts(train: DataFrame, encoding: Encoding) -> DataFrame:
@@ -37,7 +39,7 @@ def column_cuts(train: DataFrame, encoding: Encoding) -> DataFrame:
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's numeric features, with gaps filled by the training rows' medians."""
-    split, encoding = _split_and_encoding(spark, data_dir)
+    split, encoding = _split_and_encoding(spark, data_dir, NUMERIC_FEATURES)
     n_imputed = " + ".join(f"int({name} IS NULL)" for name in NUMERIC_FEATURES)
     rows = split.rows.select("listing_id", "is_test", *NUMERIC_FEATURES)
     counted = rows.withColumn("n_imputed", F.expr(n_imputed))
@@ -70,5 +72,5 @@ def best_cut_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_cut_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best cut of each numeric feature, found without trying every distinct value."""
-    split, encoding = _split_and_encoding(spark, data_dir)
+    split, encoding = _split_and_encoding(spark, data_dir, NUMERIC_FEATURES)
     return nearly_best_cuts(split.train, encoding)

@@ -185,7 +185,8 @@ def design(train: list[dict]) -> tuple[list[str], dict]:
 class ExactTree:
     """Tries every threshold of every column at every node."""
 
-    def __init__(self, train: list[dict], depth: int = 3):
+    def __init__(self, train: list[dict], depth: int = 3, min_leaf: int = 1):
+        self.min_leaf = min_leaf
         self.labels, self.medians = design(train)
         values = [
             [design_value(row, label, self.medians) for label in self.labels] for row in train
@@ -205,7 +206,8 @@ class ExactTree:
             for threshold in (distinct[1:] + distinct[:-1]) / 2:
                 left, right = prices[column <= threshold], prices[column > threshold]
                 gain = len(left) * len(right) / len(prices) * (left.mean() - right.mean()) ** 2
-                cuts.append((position, threshold, gain))
+                if min(len(left), len(right)) >= self.min_leaf:
+                    cuts.append((position, threshold, gain))
         if cuts:
             top = max(gain for *_, gain in cuts)
             position, threshold, _ = min(cut for cut in cuts if cut[2] >= top * (1 - 1e-9))
