@@ -15,12 +15,18 @@ MAX_HOT_KEYS = 100_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], table_size: int, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    table_size: int,
+    how: str = "inner",
+    items_per_row: int = 1,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` that has few entries per key.
 
     A table whose ``table_size`` (rows, or list items for nested rows) is small is broadcast.
-    Otherwise the rows of each hot key are salted, and only that key's entries are copied.
+    Otherwise the rows of each hot key are salted, and only that key's entries are copied. Rows
+    that hold up to ``items_per_row`` list items each make a key hot that much sooner.
     """
     if table_size <= bounded.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
@@ -29,7 +35,7 @@ def lookup(
 
     rows, n_rows = settle_sized(rows.withColumn("_ticket", F.monotonically_increasing_id()))
     # At most MAX_HOT_KEYS keys can exceed this share, which bounds the broadcast.
-    share = max(ROWS_PER_SALT, n_rows // MAX_HOT_KEYS)
+    share = max(ROWS_PER_SALT // items_per_row, n_rows // MAX_HOT_KEYS, 1)
     hot = F.broadcast(
         rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1")
     )

@@ -2,11 +2,11 @@
 
 Both sides have ``pool``, ``latitude`` and ``longitude``, and a row is matched only with sites of
 its own pool. Sites also have a ``listing_id`` and any columns to hand back. They are ordered by
-distance rounded to a millimetre, then by id, and sites without coordinates come last.
+distance rounded to a millimetre, then by id and those columns; sites without coordinates come last.
 
 1. Rows on one point are searched once, and only the first k sites on one point can be chosen,
    so a point that holds a third of the table costs no more than any other.
-2. Points and sites are cut into *zones* of equal size along a Z-order curve, so dense areas get
+2. Points and sites are cut into *zones* of like size along a Z-order curve, so dense areas get
    small zones. Each zone answers its own points and sorts its sites into small *tiles*.
 3. A point's k-th distance so far is its *reach*. The few points whose reach leaves their zone
    descend a tree of bounding boxes, one join per level, to the tiles that they must also visit.
@@ -30,8 +30,8 @@ from nightrate.functions import geo
 from nightrate.operators import proximity
 from nightrate.operators.joins import lookup, stack
 from nightrate.operators.lineage import settle
-from nightrate.operators.ordering import ranked
 from nightrate.operators.proximity import AXES, TIE
+from nightrate.operators.zones import curve_ranges
 from nightrate.session import ship_package
 
 ZONE_ROWS = 8_192
@@ -133,11 +133,11 @@ def _scan(points: pa.Table, sites: DataFrame, k: int) -> DataFrame:
 def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
     """Each point's neighbours, and the number of points."""
     schema = _answer_schema(sites)
-    inside = _answer_inside(_into_zones(points, sites, k), schema, k)
+    inside = _answer_inside(*_into_ranges(points, sites, k), schema, k)
     unsure = ~_reach_stays_in_zone() if exact else F.size("neighbours") < k
     searched = settle(inside.withColumn("is_open", F.expr("n_zones > 1") & unsure))
-    n_points, n_open, n_tiles, last_zone = searched.selectExpr(
-        "count(reach)", "count_if(is_open)", "count(tile)", "max(zone)"
+    n_points, n_open, n_tiles, n_sites, last_zone = searched.selectExpr(
+        "count(reach)", "count_if(is_open)", "count(tile)", "sum(n_sites)", "max(zone)"
     ).first()
     answers = searched.where("reach IS NOT NULL").select(schema.names)
     if not n_open:
@@ -145,11 +145,9 @@ def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
 
     tiles = searched.where("tile IS NOT NULL")
     visits = _descend(searched.where("is_open"), tiles, k, n_tiles, last_zone)
-    revised = (
-        stack([searched.where("is_open").select(schema.names), _visit(visits, tiles, schema, k)])
-        .groupBy(*_POINT)
-        .agg(_merged_lists(k))
-    )
+    visited = _visit(visits, tiles, n_sites, schema, k)
+    revised = stack([searched.where("is_open").select(schema.names), visited])
+    revised = revised.groupBy(*_POINT).agg(_merged_lists(k))
     final = searched.where("NOT is_open AND reach IS NOT NULL").select(schema.names)
     return stack([final, revised]), n_points
 
@@ -167,22 +165,21 @@ def _reach_stays_in_zone() -> Column:
     )
 
 
-def _into_zones(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    by_id = Window.partitionBy(*AXES, "pool").orderBy("site.listing_id")
-    sites = sites.withColumn("turn", F.row_number().over(by_id)).where(f"turn <= {k}").drop("turn")
+def _into_ranges(points: DataFrame, sites: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Points and sites with their ``range`` of the curve, and the number of zones in a range."""
     place = geo.z_order(*geo.degrees_of(*map(F.col, AXES)))
     curve = F.when(F.col("z") == _NOWHERE, 2**62).otherwise(place)
-    both = stack([sites, points]).withColumn("curve", curve)
-    return (
-        ranked(both, ["pool"], ["curve", *AXES, "site.listing_id"])
-        .withColumn("n_zones", F.expr(f"ceil(n_rows / {ZONE_ROWS})"))
-        .withColumn("zone", F.expr("(position - 1) div ceil(n_rows / n_zones)"))
-        .drop("position", "n_rows")
-        .repartition("zone", "pool")
-    )
+    positions = stack([sites, points]).withColumn("curve", curve)
+    # A position usually brings two rows, a point and a site.
+    located, per_range = curve_ranges(positions, ZONE_ROWS // 2)
+    in_turn = Window.partitionBy(*AXES, "pool").orderBy("site")
+    sites = sites.withColumn("turn", F.row_number().over(in_turn)).where(f"turn <= {k}")
+    both = stack([sites.drop("turn"), points]).withColumn("curve", curve)
+    ranged = both.withColumns({"range": located.range, "n_zones": located.n_ranges * per_range})
+    return ranged.repartition("range", "pool"), per_range
 
 
-def _answer_inside(zoned: DataFrame, answer: T.StructType, k: int) -> DataFrame:
+def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: int) -> DataFrame:
     """Per zone: a row for each point with its ``reach``, and a row for each ``tile``."""
     site_columns = ["latitude", "longitude", *AXES, "site"]
     counts = ["zone", "n_zones", "curve_low", "curve_high", "tile", "n_sites"]
@@ -206,7 +203,13 @@ def _answer_inside(zoned: DataFrame, answer: T.StructType, k: int) -> DataFrame:
         padded = pa.concat_tables(parts, promote_options="permissive")
         return padded.select(schema.names).cast(arrow_schema)
 
-    return zoned.groupBy("zone", "pool").applyInArrow(search, schema)
+    def search_range(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("curve", *AXES)])
+        first, size = rows["range"][0].as_py() * per_range, math.ceil(len(rows) / per_range)
+        rows = rows.append_column("zone", pa.array(first + np.arange(len(rows)) // size))
+        return pa.concat_tables(search(rows.slice(at, size)) for at in range(0, len(rows), size))
+
+    return zoned.groupBy("range", "pool").applyInArrow(search_range, schema)
 
 
 def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa.Table:
@@ -256,7 +259,7 @@ def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.where(in_reach).withColumn("reach", F.least("reach", vouched)).where(in_reach)
 
 
-def _visit(visits: DataFrame, tiles: DataFrame, schema: T.StructType, k: int) -> DataFrame:
+def _visit(visits: DataFrame, tiles: DataFrame, n_sites: int, schema: T.StructType, k: int):
     """Answer each visit from its tile. Visitors travel by home zone, which bounds each party."""
     keys, arrow_schema = ["pool", "zone", "tile"], to_arrow_schema(schema)
     visitors = F.collect_list(F.struct(*_POINT, *AXES)).alias("points")
@@ -269,4 +272,5 @@ def _visit(visits: DataFrame, tiles: DataFrame, schema: T.StructType, k: int) ->
                 answers = proximity.answer(points, sites, k).select(schema.names)
                 yield from answers.cast(arrow_schema).to_batches()
 
-    return parties.join(tiles.select(*keys, "sites").hint("merge"), keys).mapInArrow(search, schema)
+    met = lookup(parties, tiles.select(*keys, "sites"), keys, n_sites, items_per_row=ZONE_ROWS)
+    return met.mapInArrow(search, schema)

@@ -60,11 +60,8 @@ def _by_ranges(rows: DataFrame, n_rows: int, keys, order, measures, peek) -> Dat
     combined = {f"{m}_upto": F.col(f"{m}_upto") + inside[f"{m}_upto"] for m in measures}
     if peek:
         combined[f"{peek}_next"] = F.coalesce(inside[f"{peek}_next"], f"{peek}_next")
-    return (
-        ranged.join(others.select("_stretch", *outside).hint("shuffle_hash"), "_stretch")
-        .withColumns(combined)
-        .drop("_stretch")
-    )
+    offsets = broadcast_if_small(others.select("_stretch", *outside), n_rows if keys else n_ranges)
+    return ranged.join(offsets, "_stretch").withColumns(combined).drop("_stretch")
 
 
 def _windows(keys, order, measures, peek) -> dict[str, Column]:

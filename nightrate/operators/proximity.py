@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from nightrate.domain import EARTH_RADIUS_KM
 
@@ -52,7 +53,7 @@ class Contenders:
     def sites(self) -> pa.Table:
         sites, k = pa.concat_tables(self._kept), self._k
         at = coordinates(sites)
-        order = np.lexsort((_ids(sites), *at.T))
+        order = np.lexsort((_turns(sites), *at.T))
         order = np.delete(order, np.flatnonzero((at[order[k:]] == at[order[:-k]]).all(axis=1)) + k)
         needed = np.zeros(len(order), bool)
         for group, near, inside, reach in _shortlists(self._at, at[order], k):
@@ -63,7 +64,7 @@ class Contenders:
 
 def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
     """The points with their ``neighbours`` and ``reach``, which is infinite if k are not found."""
-    asking, at, ids = coordinates(points), coordinates(sites), _ids(sites)
+    asking, at, turns = coordinates(points), coordinates(sites), _turns(sites)
     degrees = [coordinates(table, ("latitude", "longitude")) for table in (points, sites)]
     shape = len(points), min(k, len(sites))
     chosen, km, reach = np.empty(shape, int), np.empty(shape), np.full(len(points), np.inf)
@@ -71,7 +72,7 @@ def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
         reach[group] = chord
         point, site = np.nonzero(inside)
         distance = _haversine_km(degrees[0][group[point]], degrees[1][near[site]])
-        order = np.lexsort((ids[near[site]], _millimetres(distance), point))
+        order = np.lexsort((turns[near[site]], _millimetres(distance), point))
         first = order[np.searchsorted(point, np.arange(len(group)))[:, None] + np.arange(shape[1])]
         chosen[group], km[group] = near[site[first]], distance[first]
 
@@ -126,8 +127,11 @@ def _squared_chords(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray,
     return np.square(points).sum(axis=1), partial
 
 
-def _ids(sites: pa.Table) -> np.ndarray:
-    return sites["site"].combine_chunks().field("listing_id").to_numpy()
+def _turns(sites: pa.Table) -> np.ndarray:
+    """The order among equally near sites: by id, and where that repeats by their other facts."""
+    facts = pa.Table.from_struct_array(sites["site"].combine_chunks())
+    keys = [(name, "ascending") for name in facts.column_names]
+    return np.argsort(pc.sort_indices(facts, keys, null_placement="at_start").to_numpy())
 
 
 def _millimetres(km: np.ndarray) -> np.ndarray:

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.domain import SEED, SLICES, SLICINGS, TEST_SIZE
+from nightrate.operators.joins import lookup
+from nightrate.operators.lineage import settle, settle_sized
 from nightrate.operators.ordering import lottery_ticket, shuffled
 
 _TICKET_DIGITS = 32
 _DIGITS_PER_PASS = 3
 MAX_BOUNDARY_ROWS = 50_000
+COPIES_PER_LOT = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,33 @@ class Holdout:
         return rows.withColumn("position", position)
 
 
+def keyed_by_occurrence(listings: DataFrame) -> DataFrame:
+    """All rows, each with a ``listing_id`` of its own and the one it had as ``stated_id``.
+
+    An id that occurs once stays. The rows of a repeated id get a hash of their values and their
+    number among equal rows, so even an id that fills a third of the table crowds no task.
+    """
+    rows = listings.withColumn("stated_id", F.col("listing_id"))
+    repeated = listings.groupBy("listing_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return rows
+    repeated, n_repeated = settle_sized(repeated)
+    marked = lookup(rows, repeated, ["listing_id"], n_repeated, "left")
+    first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_LOT)))
+    lot = F.sequence("first", F.least("count", F.col("first") + COPIES_PER_LOT) - 1)
+    renamed = (
+        marked.where("count IS NOT NULL")
+        .groupBy(rows.columns)
+        .count()
+        .withColumn("first", first)
+        .repartition(*rows.columns, "first")
+        .withColumn("copy", F.explode(lot))
+        .withColumn("listing_id", F.xxhash64(F.to_json(F.struct(*rows.columns, "copy"))))
+    )
+    single = marked.where("count IS NULL")
+    return settle(single.select(rows.columns).union(renamed.select(rows.columns)))
+
+
 def share_of(n_rows: int, share: float) -> int:
     """``share`` of the rows, rounded up, without floating point surprises."""
     return math.ceil(n_rows * Fraction(str(share)))

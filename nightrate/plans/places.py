@@ -105,7 +105,9 @@ def area_votes(dump: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _voters(listings: DataFrame) -> DataFrame:
-    return listings.selectExpr(_ONE_POOL, "listing_id", "latitude", "longitude", "neighbourhood")
+    """Rows that are equal in distance and id take turns by their area, those without one last."""
+    area = "neighbourhood IS NULL AS abstains", "neighbourhood"
+    return listings.selectExpr(_ONE_POOL, "listing_id", "latitude", "longitude", *area)
 
 
 def _with_vote(rows: DataFrame) -> DataFrame:

@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nightrate.functions.times import utc_hour
 from nightrate.models.price_model import PriceModel
-from nightrate.operators.joins import stack
 from nightrate.plans.quotes import QUOTE, checked
-from nightrate.plans.requests import Describer, accepted, refused, validate, with_status
+from nightrate.plans.requests import Describer, validate, with_status
 from nightrate.streaming.feeds import keep_published
 
 
-def _first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once. Copies are thinned first, as the stateful step does not pre-aggregate."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
-
-    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
-
-
 def quote_arrivals(
     typed: DataFrame,
     places: DataFrame,
@@ -40,12 +25,12 @@ def quote_arrivals(
 
     The state store remembers answered ids, and the file sink's log makes a replay invisible.
     """
-    validated = validate(typed, places)
-    quotes = checked(model.quote(Describer(places, listings).describe(accepted(validated))))
+    validated = validate(typed.dropDuplicates(["request_id"]), places)
+    # One branch reads each batch once; a refused request has no features, and loses its quote.
+    quotes = checked(model.quote(Describer(places, listings).describe(validated)))
+    prices = (f"IF(status = 'accepted', {name}, NULL) AS {name}" for name in QUOTE)
     return (
-        stack([quotes, refused(validated)])
-        .select("request_id", "requested_at", "status", "place_id", *QUOTE)
-        .transform(_first_deliveries)
+        quotes.selectExpr("request_id", "requested_at", "status", "place_id", *prices)
         .writeStream.format("parquet")
         .options(path=table, checkpointLocation=checkpoint)
     )
@@ -56,10 +41,8 @@ def count_outcomes(
 ) -> DataStreamWriter:
     """Keep ``table`` current with the distinct requests and places per hour and status."""
     counts = (
-        with_status(typed, places)
+        with_status(typed.dropDuplicates(["request_id"]), places)
         .withColumn("hour_start", utc_hour(F.col("requested_at")))
-        .select("request_id", "hour_start", "status", "place_id")
-        .transform(_first_deliveries)
         .groupBy("hour_start", "status")
         # Streams cannot count distinct values, but the catalog bounds this set.
         .agg(

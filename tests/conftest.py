@@ -3,7 +3,16 @@ import os
 import pytest
 
 from nightrate.models import forest, pruning
-from nightrate.operators import bootstrap, bounded, joins, nearest, ordering, sampling, vectors
+from nightrate.operators import (
+    bootstrap,
+    bounded,
+    joins,
+    nearest,
+    ordering,
+    sampling,
+    vectors,
+    zones,
+)
 from nightrate.session import build_session
 
 
@@ -37,6 +46,8 @@ def tight_limits(monkeypatch):
         (ordering, "WINDOW_ROWS", 30),
         (ordering, "RANKED_ROWS", 30),
         (sampling, "MAX_BOUNDARY_ROWS", 1),
+        (sampling, "COPIES_PER_LOT", 7),
+        (zones, "MAX_PROBES", 400),
         (nearest, "ZONE_ROWS", 60),
         (nearest, "TILE_SITES", 8),
         (nearest, "FAN_OUT", 4),

@@ -107,6 +107,17 @@ def test_votes_of_few_listings(spark, tmp_path, areas):
     assert_same(places.place_area_labels(spark, folder), expected)
 
 
+@pytest.mark.parametrize("way", ["scan", "zones"])
+def test_voters_equal_in_distance_and_id_take_turns_by_area(spark, request, way):
+    if way == "zones":
+        request.getfixturevalue("tight_limits")
+    areas = [None] * 30 + ["c"] * 30 + ["b"] * 8 + ["a"] * 9
+    rows = [factories.listing(1, neighbourhood=area) for area in areas]
+    listings = factories.frame(spark, "listings", rows)
+    labelled = places.label(factories.frame(spark, "places", factories.PLACES), listings)
+    assert {(row.neighbourhood, row.votes) for row in labelled.collect()} == {("a", 9)}
+
+
 def test_area_votes_of_the_dump(spark, data_dir):
     everyone, expected = brute_force.Pool(table(data_dir, "listings")), []
     for row in table(data_dir, "raw_listings"):

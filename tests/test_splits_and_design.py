@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from nightrate.domain import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
-from nightrate.operators.sampling import hold_out
+from nightrate.operators.sampling import hold_out, keyed_by_occurrence
 from nightrate.plans import design, splits
 from nightrate.plans.sql import statement
 from nightrate.sources.tables import load
@@ -102,3 +102,23 @@ def test_approximate_cuts_find_a_step_inside_a_bin(spark, tmp_path):
     rows = sorted(factories.listings(6000), key=lambda row: row["latitude"])
     rows = [row | {"price_eur": 1000.0 if i < 9 else 50.0 + i % 3} for i, row in enumerate(rows)]
     assert_cuts_nearly_best(spark, factories.write_tables(tmp_path, listings=rows))
+
+
+def test_numeric_reports_ignore_how_many_categories_there_are(spark, tmp_path):
+    rows = factories.listings(15_000)
+    rows = [row | {"neighbourhood": f"area {n}"} for n, row in enumerate(rows)]
+    folder = factories.write_tables(tmp_path, listings=rows)
+    expected = duckdb_rows(folder, statement("imputed_features"))
+    assert_same(design.imputed_features(spark, folder), expected)
+    cuts = records(design.best_cut_approx(spark, folder))
+    assert max(cuts, key=lambda cut: cut["gain"])["feature"] == "accommodates"
+
+
+def test_rows_that_share_an_id_are_split_one_by_one(spark, tight_limits):
+    rows = factories.listings(60)
+    rows += [rows[0]] * 30 + [rows[1] | {"price_eur": 20.0 + n} for n in range(10)]
+    keyed = keyed_by_occurrence(factories.frame(spark, "listings", rows))
+    found = by("listing_id", keyed)
+    assert_same([row | {"listing_id": row.pop("stated_id")} for row in found.values()], rows)
+    assert {row["listing_id"] for row in rows[2:60]} < found.keys()
+    assert hold_out(keyed).test.count() == 20
