@@ -9,9 +9,9 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from nightrate.domain import SEED
+from nightrate.domain import N_COMPARABLES, SEED
 from nightrate.operators.lineage import settle
-from nightrate.plans import cleaning, quotes, refresh, requests, scenes
+from nightrate.plans import cleaning, quotes, refresh, renewal, requests, scenes
 from nightrate.plans.study.data import Settings
 from nightrate.plans.study.run import run_study
 from nightrate.session import build_session
@@ -31,30 +31,39 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """compare tree models on a snapshot and certify the results"""
-    run_study(spark, args.snapshot, args.output, _settings(args)).show(truncate=False)
+    run_study(spark, args.snapshot, args.output, _settings(args), args.one_per_id, show=print)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """export a study as JSON documents"""
     paths = args.snapshot, args.places, args.study, args.output
-    report = scenes.export_scenes(spark, *paths, _settings(args))
+    report = scenes.export_scenes(spark, *paths, _settings(args), args.one_per_id)
     report.select("document", "written", "skip_reason").show(truncate=False)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """fit the price model and save it"""
-    quotes.train_price_model(spark, args.snapshot, args.model, args.seed)
+    quotes.train_price_model(spark, args.snapshot, args.model, args.seed, args.one_per_id)
 
 
 def _quote(spark: SparkSession, args: argparse.Namespace) -> None:
     """answer a table of typed requests"""
     paths = args.requests, args.snapshot, args.places, args.model
-    answers = settle(quotes.quote_requests(spark, *paths))
+    answers = settle(quotes.quote_requests(spark, *paths, args.comparables, args.one_per_id))
     publish_documents(quotes.as_documents(requests.accepted(answers)), f"{args.output}/quotes")
     refused = requests.refused(answers).select("request_id", "status", "typed.*")
     versions.publish(refused, f"{args.output}/refused")
 
 
+def _renew(spark: SparkSession, args: argparse.Namespace) -> None:
+    """retrain on a new dump and compare the quotes with those of the service in use"""
+    old = renewal.Service(args.snapshot, args.model)
+    new = renewal.Service(f"{args.output}/snapshot", f"{args.output}/model")
+    paths = args.dump, args.requests, args.places
+    changes = renewal.renew_service(spark, *paths, old, new, args.comparables)
+    versions.publish(changes, f"{args.output}/changes")
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
@@ -74,14 +83,23 @@ def _parser() -> argparse.ArgumentParser:
         "--format", choices=["parquet", "csv"], default="parquet"
     )
     command(_merge, "dump", "snapshot")
-    command(_train, "snapshot", "model").add_argument("--seed", type=int, default=SEED)
-    command(_quote, "requests", "snapshot", "places", "output").add_argument(
+    train = command(_train, "snapshot", "model")
+    quote = command(_quote, "requests", "snapshot", "places", "output")
+    renew = command(_renew, "dump", "requests", "places", "snapshot", "model", "output")
+    study = command(_study, "snapshot", "output")
+    export = command(_export, "snapshot", "places", "study", "output")
+
+    train.add_argument("--seed", type=int, default=SEED)
+    quote.add_argument(
         "--model", metavar="PATH", help="a saved model; without one, a model is trained first"
     )
-    for options in (
-        command(_study, "snapshot", "output"),
-        command(_export, "snapshot", "places", "study", "output"),
-    ):
+    for options in (quote, renew):
+        options.add_argument("--comparables", type=int, default=N_COMPARABLES, metavar="N")
+    for options in (train, quote, study, export):
+        options.add_argument(
+            "--one-per-id", action="store_true", help="use one row of each repeated listing id"
+        )
+    for options in (study, export):
         for field in fields(Settings):
             flag = "--" + field.name.replace("_", "-")
             options.add_argument(flag, type=type(field.default), default=field.default)

@@ -29,12 +29,16 @@ MAX_TASKS = 200_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """``frame`` has one record per ``cohort`` and ``part``, whose ``rows`` are of ``row_type``."""
+    """``frame`` has one record per ``cohort`` and ``part``, whose ``rows`` are of ``row_type``.
+
+    Besides its training rows, a cohort has up to ``n_scored`` others.
+    """
 
     frame: DataFrame
     encodings: dict[int, Encoding]
     row_type: np.dtype
     n_tasks: int
+    n_scored: int
 
     @property
     def spark(self) -> SparkSession:
@@ -87,7 +91,7 @@ def pack(rows: DataFrame, encodings: dict[int, Encoding], n_scored: int) -> Bloc
         .groupBy("block")
         .applyInArrow(pack_block, "cohort int, part int, rows binary")
     )
-    return Blocks(settle(frame), encodings, row_type, n_tasks)
+    return Blocks(settle(frame), encodings, row_type, n_tasks, n_scored)
 
 
 def _count_tasks(n_blocks: int) -> int:

@@ -11,6 +11,9 @@ An unpruned tree is as large as its training set, so each tree is grown in two p
 
 The crown is broadcast and has a fixed budget. Nodes that are still too large when it runs out
 have their rows written to the shared folder and are grown the same way, a batch at a time.
+
+The shuffle holds every row once per tree, so an ensemble grows in *waves* of as many trees as the
+cluster's disks should hold. A wave's shuffle is released before the next wave begins.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightrate.domain import FEATURES
 from nightrate.models import trees, walks
 from nightrate.models.blocks import FIT, MAX_TASKS, Blocks
 from nightrate.models.encoding import Encoding
 from nightrate.operators.bootstrap import count_blocks, draw_counts
+from nightrate.operators.lineage import settle_and_release
 from nightrate.operators.vectors import add_in_order, join_records, map_records, sum_vectors
 from nightrate.session import scratch_path
 
@@ -45,6 +50,8 @@ NODES_PER_TASK = 512
 # Histogram slots that a task holds in one pass; many categories mean fewer nodes per pass.
 OPEN_SLOTS = 8_000_000
 CHUNK_ROWS = 50_000
+# Rows times trees that a wave shuffles for each core, at about 30 bytes each; one tree at least.
+WAVE_ROWS_PER_CORE = 5_000_000
 
 _PARCEL = "cohort int, riding boolean, part int, rows binary"
 # Every crown and bundle numbers its new nodes in a range of its own, of this many bits.
@@ -54,17 +61,20 @@ _NODE_BITS = 24
 class TreeSpec(NamedTuple):
     """One tree to grow on a cohort's numbered bootstrap sample, with m columns drawn per cut.
 
-    None stands for all rows, each once, and for all columns.
+    None stands for all rows, each once, for all columns and for any depth. A cut must leave
+    ``min_leaf`` draws on each side.
     """
 
     cohort: int = 0
     sample: int | None = None
     m: int | None = None
+    max_depth: int | None = None
+    min_leaf: int = 1
 
 
-def bagged(n_trees: int, cohort: int = 0, m: int | None = None) -> list[TreeSpec]:
+def bagged(n_trees: int, cohort: int = 0, m: int | None = None, **size: int) -> list[TreeSpec]:
     """Trees on a cohort's first bootstrap samples; a random forest if ``m`` is given."""
-    return [TreeSpec(cohort, sample, m) for sample in range(n_trees)]
+    return [TreeSpec(cohort, sample, m, **size) for sample in range(n_trees)]
 
 
 def default_m(encoding: Encoding) -> int:
@@ -84,26 +94,59 @@ class Report:
     scored_roles: tuple[int, ...]
 
 
-def grow(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, report: Report) -> DataFrame:
-    """Grow the trees and return the report; its ``tree`` column indexes ``specs``."""
-    roots, source = _plant(blocks, specs, seed, report.scored_roles)
-    reports = _Grower(report).grow(source, roots, np.arange(len(roots)))
+def grow(
+    blocks: Blocks, specs: Sequence[TreeSpec], seed: int, report: Report, keep: str = "true"
+) -> DataFrame:
+    """Grow the trees and return the report's rows to ``keep``; ``tree`` indexes ``specs``."""
+    reports = (part.where(keep) for part in _reports(blocks, specs, seed, report))
     first, second = next(reports), next(reports, None)
     if second is None:
         return first
     path = scratch_path(blocks.spark, "tree-reports")
     for part in chain([first, second], reports):
-        part.write.parquet(path, mode="append")
+        settle_and_release(part).write.parquet(path, mode="append")
     return blocks.spark.read.schema(report.schema).parquet(path)
 
 
+def grow_sums(
+    blocks: Blocks,
+    specs: Sequence[TreeSpec],
+    seed: int,
+    report: Report,
+    keys: Sequence[Column | str],
+    measures: dict[str, Column],
+) -> DataFrame:
+    """Grow the trees and sum ``measures`` of the report per key, folding in wave after wave.
+
+    Measures should be whole numbers, so that the sums do not depend on the waves.
+    """
+    totals = None
+    for part in _reports(blocks, specs, seed, report):
+        terms = part.select(*keys, *(value.alias(name) for name, value in measures.items()))
+        terms = terms if totals is None else terms.union(totals)
+        by_key = terms.groupBy(*terms.columns[: len(keys)])
+        totals = settle_and_release(by_key.agg(*(F.sum(name).alias(name) for name in measures)))
+    return totals
+
+
 def first_cuts(blocks: Blocks, specs: Sequence[TreeSpec], seed: int) -> list[str | None]:
     """The feature that each tree cuts on at its root, without growing the rest."""
-    roots, source = _plant(blocks, specs, seed, ())
-    roots = _cut_level(source, roots, np.arange(len(roots)))[: len(roots)]
+    everyone = np.arange(len(specs))
+    source = _plant(blocks, specs, everyone, seed, ())
+    roots = _cut_level(source, _roots(blocks, specs, seed), everyone)[: len(specs)]
     return [FEATURES[root["feature"]] if root["left"] >= 0 else None for root in roots]
 
 
+def _reports(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, report: Report):
+    """The parts of the report, each with a shuffle of bounded size behind it."""
+    roots, grower = _roots(blocks, specs, seed), _Grower(report)
+    rows_per_tree = blocks.n_scored + max(blocks.encodings[spec.cohort].n_rows for spec in specs)
+    budget = WAVE_ROWS_PER_CORE * blocks.spark.sparkContext.defaultParallelism
+    n_waves = math.ceil(len(specs) / max(budget // rows_per_tree, 1))
+    for wave in np.array_split(np.arange(len(specs)), n_waves):
+        yield from grower.grow(_plant(blocks, specs, wave, seed, report.scored_roles), roots, wave)
+
+
 @dataclass(frozen=True)
 class _Source:
     """Records that ``unpack`` to chunks of rows, each row standing on a node of the crown."""
@@ -115,26 +158,33 @@ class _Source:
     row_type: np.dtype
 
 
-def _plant(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, scored_roles: tuple[int, ...]):
-    """The roots, and a source that copies each block's rows for every tree on the fly."""
-    encodings, row_type = blocks.encodings, blocks.row_type
-    n_blocks = {cohort: count_blocks(encoding.n_rows) for cohort, encoding in encodings.items()}
+def _roots(blocks: Blocks, specs: Sequence[TreeSpec], seed: int) -> np.ndarray:
     roots = np.zeros(len(specs), trees.NODE)
     roots["node_no"] = roots["tree"] = np.arange(len(specs))
     roots["parent"] = roots["left"] = -1
-    for root, (cohort, sample, m) in zip(roots, specs):
-        n_columns = len(encodings[cohort].columns)
+    for root, (cohort, sample, m, max_depth, min_leaf) in zip(roots, specs):
+        n_columns = len(blocks.encodings[cohort].columns)
         root["cohort"], root["m"] = cohort, min(m or n_columns, n_columns)
+        root["levels"] = np.iinfo("i4").max if max_depth is None else max_depth
+        root["min_leaf"] = max(min_leaf, 1)
         entropy = [seed % 2**64, cohort, sample or 0]
         root["key"] = np.random.SeedSequence(entropy).generate_state(1, np.uint64)[0]
+    return roots
+
+
+def _plant(blocks: Blocks, specs: Sequence[TreeSpec], wave, seed: int, scored_roles) -> _Source:
+    """A source that copies each block's rows for every tree of the wave on the fly."""
+    encodings, row_type = blocks.encodings, blocks.row_type
+    n_blocks = {cohort: count_blocks(encoding.n_rows) for cohort, encoding in encodings.items()}
 
     def unpack(block: dict, with_riders: bool) -> Iterator[np.ndarray]:
         rows, cohort = np.frombuffer(block["rows"], row_type).copy(), block["cohort"]
         n_rows, n_fit = encodings[cohort].n_rows, np.count_nonzero(rows["role"] == FIT)
-        planted = [(root, spec.sample) for root, spec in enumerate(specs) if spec.cohort == cohort]
-        n_samples = max((sample + 1 for _, sample in planted if sample is not None), default=0)
-        counts = draw_counts(n_rows, n_blocks[cohort], block["part"], n_samples, seed, cohort)
-        samples = [draws[:n_fit].astype("u2") for draws in counts]
+        planted = [(root, specs[root].sample) for root in wave if specs[root].cohort == cohort]
+        wanted = [sample for _, sample in planted if sample is not None]
+        first, end = min(wanted, default=0), max(wanted, default=-1) + 1
+        counts = draw_counts(n_rows, n_blocks[cohort], block["part"], end, seed, cohort, first)
+        samples = {sample: draws[:n_fit].astype("u2") for sample, draws in enumerate(counts, first)}
         rides = np.isin(rows["role"], scored_roles) & with_riders
         for root, sample in planted:
             rows["node"] = root
@@ -144,7 +194,7 @@ def _plant(blocks: Blocks, specs: Sequence[TreeSpec], seed: int, scored_roles: t
                 rows["walks"] = np.where(out_of_bag, walks.EVERY_WALK, walks.PLAIN_WALK)
             yield rows.compress(rides | (rows["draws"] > 0))
 
-    return roots, _Source(blocks.frame, unpack, blocks.n_tasks, encodings, row_type)
+    return _Source(blocks.frame, unpack, blocks.n_tasks, encodings, row_type)
 
 
 class _Grower:
@@ -192,7 +242,7 @@ class _Grower:
                     if not riding:
                         drawn = join_records(list(chunks))
                         chunks, n_crown = iter([drawn]), len(nodes)
-                        # A leaf above the limit is one that the crown found no way to cut.
+                        # A leaf above the limit is final: the crown would have cut it otherwise.
                         small = drawn.compress(nodes["weight"][drawn["node"]] <= limit)
                         nodes = trees.finish(nodes, small, encodings[cohort])
                         _number(nodes[n_crown:], first_range + bundle)
@@ -238,17 +288,16 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
 
     def decide(parts: Iterator[dict]) -> Iterator[dict]:
         nodes = shared.value[0]
-        merged = {node: add_in_order(own) for node, own in groupby(parts, itemgetter("key"))}
+        by_key = groupby(parts, itemgetter("key"))
+        merged = {node: add_in_order(own, trees.add_tallies) for node, own in by_key}
         for cohort, encoding in encodings.items():
             if places := [node for node in merged if nodes["cohort"][node] == cohort]:
-                sums = np.array([merged[node].reshape(2, -1) for node in places])
-                level = nodes.take(places)
-                level["weight"], level["total"] = sums[:, :, : encoding.widths[0]].sum(axis=2).T
-                cuts = trees.cuts_from_histograms(level, sums, encoding)
+                level, tallies = nodes.take(places), np.array([merged[node] for node in places])
+                cuts = trees.cuts_from_tallies(level, tallies, encoding)
                 yield {"places": [places], "level": [level.tobytes()], "cuts": [cuts.tobytes()]}
 
     by_node = (
-        sum_vectors(source.frame, source.n_tasks, tally, "int")
+        sum_vectors(source.frame, source.n_tasks, tally, "int", trees.add_tallies)
         .repartitionById(_count_tasks(spark, len(open_nodes), NODES_PER_TASK), "key")
         .sortWithinPartitions("key")
     )
@@ -257,8 +306,6 @@ def _cut_level(source: _Source, crown: np.ndarray, open_nodes: np.ndarray) -> np
     for decided in decisions.collect():
         crown[decided.places] = np.frombuffer(decided.level, trees.NODE)
         cuts[decided.places] = np.frombuffer(decided.cuts, trees.CUT)
-    # Histograms cannot tell equal prices from equal means; a bundle looks at the rows.
-    cuts["gain"][cuts["gain"] == 0] = -1
     level = crown.take(open_nodes)
     children = trees.split(level, open_nodes, cuts.take(open_nodes), len(crown))
     crown[open_nodes] = level

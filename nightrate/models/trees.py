@@ -22,11 +22,12 @@ CUT = np.dtype(
     [("gain", "f8"), ("weight", "f8"), ("total", "f8")]
     + [("feature", "i4"), ("low", "u2"), ("high", "u2")]
 )
-# The right child follows the ``left`` one, which is -1 at a leaf. ``m`` columns compete for a cut.
+# The right child follows the ``left`` one, which is -1 at a leaf. ``m`` columns compete for a cut,
+# which needs one of the ``levels`` that are left and must leave ``min_leaf`` draws on each side.
 NODE = np.dtype(
     [("node_no", "i8"), ("key", "u8"), ("weight", "f8"), ("total", "f8"), ("gain", "f8")]
-    + [(name, "i4") for name in ("tree", "cohort", "m", "parent", "left")]
-    + [("feature", "i8"), ("low", "u2"), ("high", "u2")],
+    + [(name, "i4") for name in ("tree", "cohort", "m", "levels", "min_leaf", "parent", "left")]
+    + [("low", "u2"), ("high", "u2"), ("feature", "i8")],
     align=True,
 )
 
@@ -75,6 +76,7 @@ def split(nodes: np.ndarray, places: np.ndarray, cuts: np.ndarray, first_child:
     cut = np.flatnonzero(cuts["gain"] >= 0)
     children = nodes.take(cut.repeat(2))
     children["parent"] = places[cut].repeat(2)
+    children["levels"] -= 1
     children["key"] = scramble(~children["key"] + np.arange(len(children), dtype="u8") % 2)
     for name in ("weight", "total"):
         children[name][0::2] = cuts[name][cut]
@@ -86,7 +88,10 @@ def split(nodes: np.ndarray, places: np.ndarray, cuts: np.ndarray, first_child:
 
 
 def histograms(rows: np.ndarray, at: np.ndarray, is_open: np.ndarray, encoding: Encoding):
-    """The open nodes that rows stand ``at``, and ``sums[node, weight or total, slot]``."""
+    """The open nodes that rows stand ``at``, and a tally for each.
+
+    A tally is the greatest price, minus the least price, and ``sums[weight or total, slot]``.
+    """
     seen = is_open & (np.bincount(at, minlength=len(is_open)) > 0)
     n_seen, measures = np.count_nonzero(seen), price_sums(rows)
     among = np.where(seen, np.cumsum(seen) - 1, n_seen)[at]
@@ -96,12 +101,23 @@ def histograms(rows: np.ndarray, at: np.ndarray, is_open: np.ndarray, encoding:
         for kind, measure in enumerate(measures):
             counted = np.bincount(cell, measure, (n_seen + 1) * width)
             sums[:, kind, first : first + width] = counted.reshape(-1, width)
-    return np.flatnonzero(seen), sums[:n_seen]
+    extremes, prices = np.full((2, n_seen + 1), -np.inf), np.rint(rows["price_eur"] * MICRO)
+    np.maximum.at(extremes[0], among, prices)
+    np.maximum.at(extremes[1], among, -prices)
+    return np.flatnonzero(seen), np.hstack([extremes.T, sums.reshape(n_seen + 1, -1)])[:n_seen]
+
+
+def add_tallies(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    total = ours + theirs
+    total[:2] = np.maximum(ours[:2], theirs[:2])
+    return total
 
 
-def cuts_from_histograms(nodes: np.ndarray, sums: np.ndarray, encoding: Encoding) -> np.ndarray:
-    """Choose cuts given ``sums[node, weight or total, slot]``."""
-    node, slot = np.nonzero((sums[:, 0] > 0) & (sums[:, 0] < nodes["weight"][:, None]))
+def cuts_from_tallies(nodes: np.ndarray, tallies: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """Weigh the nodes, and cut those whose prices differ even if no single cut gains anything."""
+    mixed, sums = tallies[:, :1] > -tallies[:, 1:2], tallies[:, 2:].reshape(len(nodes), 2, -1)
+    nodes["weight"], nodes["total"] = sums[:, :, : encoding.widths[0]].sum(axis=2).T
+    node, slot = np.nonzero(mixed & (sums[:, 0] > 0) & (sums[:, 0] < nodes["weight"][:, None]))
     varies = np.zeros((len(nodes), len(encoding.columns) + 1), bool)
     varies[node, encoding.slot_column[slot]] = True
     left = sums.copy()
@@ -217,7 +233,9 @@ def _choose(nodes, drawn, node, slot, weight, total, encoding: Encoding) -> np.n
     """
     column, all_weight = encoding.slot_column[slot], nodes["weight"].copy()[node]
     spread = (all_weight - weight) * weight * all_weight
-    barred = np.flatnonzero((spread == 0) | ~drawn.take(node * drawn.shape[1] + column))
+    least = np.where(nodes["levels"] > 0, nodes["min_leaf"], np.inf)[node]
+    too_small = np.minimum(weight, all_weight - weight) < least
+    barred = np.flatnonzero(too_small | ~drawn.take(node * drawn.shape[1] + column))
     spread[barred] = 1
     gain = np.square(total * all_weight - nodes["total"].copy()[node] * weight) / spread
     gain[barred] = -1

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,21 @@ def count_blocks(n_rows: int) -> int:
 
 
 def draw_counts(
-    n_rows: int, n_blocks: int, block: int, n_trees: int, seed: int, cohort: int = 0
+    n_rows: int, n_blocks: int, block: int, n_trees: int, seed: int, cohort: int = 0, skip: int = 0
 ) -> Iterator[np.ndarray]:
     """Per tree, how often it draws each row of a block. Tree k is the same for any ``n_trees``.
 
     Rows are dealt like cards: position p, counted from 1, lies in block ``(p - 1) % n_blocks``.
+    The first ``skip`` trees are left out.
     """
+    samples = islice(draw_rows(n_rows, n_blocks, block, n_trees, seed, cohort), skip, None)
+    return (np.bincount(drawn, minlength=len(range(block, n_rows, n_blocks))) for drawn in samples)
+
+
+def draw_rows(
+    n_rows: int, n_blocks: int, block: int, n_trees: int, seed: int, cohort: int = 0
+) -> Iterator[np.ndarray]:
+    """Per tree, the rows of a block that it draws, in the order drawn."""
 
     def rows_in(first: int, end: int) -> int:
         each, extra = divmod(n_rows, n_blocks)
@@ -50,8 +60,7 @@ def draw_counts(
         else:
             quotas, first = quotas - lower, middle
     size, random = rows_in(first, end), generator(first, end)
-    for quota in quotas:
-        yield np.bincount(random.integers(max(size, 1), size=quota), minlength=size)
+    return (random.integers(max(size, 1), size=quota) for quota in quotas)
 
 
 def bootstrap(numbered: DataFrame, n_rows: int, n_trees: int, seed: int) -> DataFrame:

@@ -23,6 +23,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_and_release(rows: DataFrame) -> DataFrame:
+    """Settle the rows, and let Spark drop the shuffle files behind them at once."""
+    own = rows.select("*")
+    settled = settle(own)
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return settled
+
+
 def settle_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """Settle the rows and count them, so that the next step can be chosen by their size."""
     settled = settle(rows)

@@ -27,6 +27,10 @@ RESULT_TABLES = {
     "pruning.csv": "alpha double, leaves double, cv_mae double, train_mae double, test_mae double",
     "bagging.csv": "trees int, test_mae double",
     "mtry.csv": "m int, test_mae double",
+    "correlation.csv": "recipe string, slice_rows long, n_test long, n_slicings int, rho double,"
+    " rho_sd double, sigma2 double, variance_floor double, variance_of_average double",
+    "out_of_bag.csv": "n_trees int, n_train long, n_test long, n_graded long, out_share double,"
+    " oob_mae double, test_mae double, gap double, baseline_mae double",
     "importance.csv": "column string, mae_increase double, split_gain_share double",
     "boosting.csv": "rounds int, val_mae_squared double, test_mae_squared double,"
     " val_mae_absolute double, test_mae_absolute double",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from nightrate.operators.sampling import feature_values, share_of
 from nightrate.sources import schemas
 from nightrate.sources.tables import conform, load, read_table
 
-log = logging.getLogger(__name__)
-
 MAX_LISTED_CATEGORIES = 1_000_000
 _LIMB_DIGITS = 13
 
@@ -28,14 +24,10 @@ def one_row_each(listings: DataFrame) -> DataFrame:
     return listings.groupBy("listing_id").agg(values).select("listing_id", "values.*")
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A snapshot to learn from. Repeats of an id would straddle the split, so they count once."""
+def read_snapshot(spark: SparkSession, path: str, one_per_id: bool = False) -> DataFrame:
+    """Every row of a snapshot as it is stored, unless the caller asks for ``one_row_each``."""
     listings = read_table(spark, path, schemas.SNAPSHOT)
-    n_repeats = listings.selectExpr("count(*) - count(DISTINCT listing_id)").first()[0]
-    if not n_repeats:
-        return listings
-    log.warning("%s repeats listing ids in %d rows; each listing is used once", path, n_repeats)
-    return settle(one_row_each(listings))
+    return settle(one_row_each(listings)) if one_per_id else listings
 
 
 def profile(listings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from nightrate.functions.aggregates import mae
 from nightrate.models.blocks import FIT, TEST, Blocks, pack, with_roles
 from nightrate.models.encoding import Encoding, fit_encoding, fit_encodings
 from nightrate.operators.lineage import settle
-from nightrate.operators.sampling import Holdout, hold_out, part_sizes
+from nightrate.operators.sampling import Holdout, hold_out, keyed_by_occurrence, part_sizes
 from nightrate.plans import splits
 from nightrate.plans.archived_runs import RESULT_TABLES
 from nightrate.plans.snapshot import provenance
@@ -49,9 +49,14 @@ class StudyData:
     def provenance(self) -> dict:
         return provenance(spread(self.listings), self.settings.seed, self.settings.test_size)
 
+    @computed_once
+    def keyed(self) -> DataFrame:
+        """Every row counts, so rows that share an id are told apart before they are split."""
+        return keyed_by_occurrence(self.listings)
+
     @computed_once
     def split(self) -> Holdout:
-        return hold_out(self.listings, self.settings.test_size, self.settings.seed)
+        return hold_out(self.keyed, self.settings.test_size, self.settings.seed)
 
     @computed_once
     def rows(self) -> DataFrame:

@@ -3,14 +3,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from nightrate.domain import FEATURES
 from nightrate.models import forest, forest_reports, variance
-from nightrate.models.blocks import FIT, TEST
+from nightrate.models.blocks import FIT, TEST, pack
 from nightrate.models.boosting import Booster, boost
+from nightrate.models.encoding import fit_encoding
 from nightrate.models.losses import Loss
 from nightrate.operators.bounded import local_table
+from nightrate.operators.joins import stack
 from nightrate.plans import splits
-from nightrate.plans.study import pruning, random_forest
-from nightrate.plans.study.bagging import Bagging
+from nightrate.plans.study import diversity, pruning, random_forest
+from nightrate.plans.study.bagging import Bagging, bagging_predictions
 from nightrate.plans.study.data import Settings, StudyData
 from nightrate.plans.study.diversity import Diversity
 from nightrate.plans.study.random_forest import RandomForest
@@ -41,7 +44,21 @@ def as_matrices(rows: list[dict], *names: str) -> list[np.ndarray]:
 
 @pytest.fixture(scope="module")
 def full_tree(data) -> dict[int, dict]:
-    nodes = by("node_no", pruning.node_table(data.blocks, [forest.TreeSpec()], data.settings.seed))
+    return linked_nodes(data.blocks, forest.TreeSpec(), data.settings.seed)
+
+
+def blocks_of(spark, train: list[dict], scored: list[dict], cohort: int = 0):
+    """Blocks that fit the first rows, in their given order, and score the others."""
+    rows = factories.arrow_table("listings", train)
+    rows = spark.createDataFrame(rows.append_column("position", [range(1, len(train) + 1)]))
+    sides = {FIT: rows, TEST: factories.frame(spark, "listings", scored)}
+    both = stack([own.selectExpr("*", f"{role} AS role") for role, own in sides.items()])
+    both = both.selectExpr("*", f"{cohort} AS cohort")
+    return pack(both, {cohort: fit_encoding(rows)}, len(scored))
+
+
+def linked_nodes(blocks, spec: forest.TreeSpec, seed: int) -> dict[int, dict]:
+    nodes = by("node_no", pruning.node_table(blocks, [spec], seed))
     for no, node in nodes.items():
         children = sorted(child for child in nodes if nodes[child]["parent_no"] == no)
         node["left_no"], node["right_no"] = children or (-1, -1)
@@ -80,6 +97,113 @@ def test_the_pruning_curve_follows_the_weakest_link(data, full_tree):
     assert 1 - np.square(misses).mean() / variance_of_prices == pytest.approx(curve[14]["r2_test"])
 
 
+def test_cross_validation_equals_growing_and_pruning_each_fold_alone(spark, data):
+    curve, errors = records(pruning.PrunedTree(data).curve), []
+    train = records(data.rows.where("NOT is_test").orderBy("position"))
+    for fold, held in enumerate(map(list, np.array_split(train, 5)), start=1):
+        blocks = blocks_of(spark, [row for row in train if row not in held], held, fold)
+        nodes = linked_nodes(blocks, forest.TreeSpec(fold), data.settings.seed)
+        tree = brute_force.WeakestLink(list(nodes.values()))
+        leaves = (tree.leaves_at(point["alpha"]) for point in curve)
+        errors.append([sum(nodes[no]["test_abs"] for no in own) / len(held) for own in leaves])
+    assert [point["cv_mae"] for point in curve] == pytest.approx(np.mean(errors, axis=0))
+
+
+def test_the_reports_of_single_stages_agree_with_their_curves(spark, tmp_path):
+    folder = factories.write_tables(tmp_path, listings=factories.listings(120))
+    data = StudyData.load(spark, folder)
+
+    def error(rows: list[dict]) -> float:
+        return np.mean([abs(r["actual_eur"] - r["predicted_eur"]) for r in rows if r["is_test"]])
+
+    chosen = pruning.pruning_cv_curve(spark, folder).where("is_chosen").first()
+    pruned = records(pruning.pruned_tree_predictions(spark, folder))
+    assert len(pruned) == 120 and {row["alpha"] for row in pruned} == {chosen.alpha}
+    assert error(pruned) == pytest.approx(chosen.test_mae)
+
+    bagged = sorted(bagging_predictions(spark, folder).collect())
+    (said,) = as_matrices(verdicts(data, forest.bagged(200)), "verdict")
+    assert [row.predicted_eur for row in bagged] == pytest.approx(said.mean(axis=0))
+
+    counts = records(diversity.ensemble_first_cuts(spark, folder))
+    totals = [sum(r["n_trees"] for r in counts if r["recipe"] == c) for c in ("bagging", "forest")]
+    assert totals == [50, 50] and counts[0]["feature"] == "accommodates"
+
+
+@pytest.mark.parametrize("tasks", ["large", "small"])
+def test_a_node_that_no_single_cut_improves_is_cut_at_any_size(spark, request, tasks):
+    if tasks == "small":
+        request.getfixturevalue("small_tasks")
+    alike = factories.listing(0)
+    rows = [
+        alike | dict(listing_id=i, beds=1.0 + a, bathrooms=1.0 + b, price_eur=50.0 + 100 * (a ^ b))
+        for i, (a, b) in enumerate([(0, 0), (0, 1), (1, 0), (1, 1)] * 100)
+    ]
+    report = forest_reports.verdicts(FIT)
+    found = records(forest.grow(blocks_of(spark, rows, []), [forest.TreeSpec()], 1, report))
+    assert len({row["leaf_id"] for row in found}) == 4
+    assert all(row["verdict"] == row["price_eur"] for row in found)
+
+
+@pytest.mark.parametrize("tasks", ["large", "small"])
+def test_a_depth_limit_and_a_least_leaf_size_give_the_exact_tree(data, request, tasks):
+    if tasks == "small":
+        request.getfixturevalue("small_tasks")
+    found = by("listing_id", verdicts(data, [forest.TreeSpec(max_depth=4, min_leaf=12)]))
+    train = records(data.split.train)
+    exact = brute_force.ExactTree(train, 4, 12)
+    expected = [exact.path(row)[-1]["mean_price"] for row in train]
+    assert [found[row["listing_id"]]["verdict"] for row in train] == pytest.approx(expected)
+
+
+def test_results_do_not_depend_on_the_size_of_the_waves(data, monkeypatch):
+    def results():
+        fitted = RandomForest(data, audited=True)
+        unseen = fitted.verdicts(FIT, keep="draws = 0").drop("leaf_id")
+        tables = fitted.listings, fitted.importance, unseen, Bagging(data).curve
+        return [sorted(table.collect()) for table in tables]
+
+    in_one_wave = results()
+    monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 750)
+    assert results() == in_one_wave
+
+
+def test_the_sweep_and_the_correlation_tell_a_forest_from_bagging(spark):
+    data = study_data(spark, factories.listings(1000), sweep_trees=6, slice_trees=8)
+    compared, p = Diversity(data), len(data.encoding.columns)
+    sweep = by("m", compared.sweep)
+    assert list(sweep) == sorted({1, 2, 4, 8, p // 3, p // 2, p})
+    for m in (1, p // 3):
+        rows = verdicts(data, forest.bagged(6, m=m))
+        said, asked, is_test = as_matrices(rows, "verdict", "price_eur", "is_test")
+        misses = np.abs((said - asked).mean(axis=0))[is_test[0]]
+        assert sweep[m]["test_mae"] == pytest.approx(misses.mean())
+    assert sweep[p // 3]["is_default"] and sweep[p // 3]["test_mae"] < sweep[1]["test_mae"]
+
+    measured = by("recipe", compared.correlation)
+    assert 0 < measured["forest"]["rho"] < measured["bagging"]["rho"] < 0.5
+
+
+def test_importance_equals_scoring_shuffled_copies_of_the_rows(spark, data):
+    train = records(data.rows.where("NOT is_test").orderBy("position"))
+    donations = records(splits.shuffle_features(data.split))
+    shuffled = {(row["feature"], row["listing_id"]): row for row in donations}
+    copies = list(train)
+    for name in FEATURES:
+        donated = (shuffled[name, row["listing_id"]] for row in train)
+        values = (other["after_text"] or other["after_number"] for other in donated)
+        copies += [row | {name: value} for row, value in zip(train, values)]
+    blocks = blocks_of(spark, train, [row | {"listing_id": n} for n, row in enumerate(copies)])
+    fitted, drawn = RandomForest(data, audited=True), by("listing_id", splits.draws(data.split, 30))
+    specs, report = forest.bagged(30, m=fitted.m), forest_reports.verdicts(TEST)
+    rows = records(forest.grow(blocks, specs, data.settings.seed, report))
+    said, asked = (m.reshape(30, -1, len(train)) for m in as_matrices(rows, "verdict", "price_eur"))
+    out = np.array([drawn[row["listing_id"]]["draws"] for row in train]).T[:, None] == 0
+    plain, *errors = np.abs(((said - asked) * out).sum(axis=0) / out.sum(axis=0)).mean(axis=1)
+    increases = {row.feature: row.mae_increase for row in fitted.importance.collect()}
+    assert increases == pytest.approx(dict(zip(FEATURES, np.array(errors) - plain)), abs=1e-7)
+
+
 def test_a_full_tree_predicts_its_leaves_means(spark, data_dir):
     rows = by("listing_id", pruning.full_tree_predictions(spark, data_dir))
     leaves = defaultdict(list)

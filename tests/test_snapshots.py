@@ -140,11 +140,11 @@ def test_merging_inserts_replaces_removes_and_survives_a_stop(spark, tmp_path):
     assert_same(refresh.merge_dump(spark, path, target).drop("origin"), merged.drop("origin"))
 
 
-def test_jobs_that_learn_use_each_listing_once(spark, tmp_path, caplog):
+def test_a_snapshot_is_read_whole_unless_one_row_per_id_is_asked_for(spark, tmp_path):
     rows = [listing(1, price_eur=50.0), listing(1, price_eur=60.0), listing(2)]
-    folder = factories.write_tables(tmp_path, listings=rows)
-    assert_same(snapshot.read_snapshot(spark, f"{folder}/listings.parquet"), rows[1:])
-    assert "repeats listing ids" in caplog.text
+    path = factories.write_tables(tmp_path, listings=rows) + "/listings.parquet"
+    assert_same(snapshot.read_snapshot(spark, path), rows)
+    assert_same(snapshot.read_snapshot(spark, path, one_per_id=True), rows[1:])
 
 
 def test_the_digest_sees_every_edit_but_not_the_order(spark):
