@@ -2,5 +2,5 @@
 
 Operators take documents with an integer ``doc_id`` and a ``text``. Neither has to be present or
 unique. Where input columns are passed on, a result column replaces an input column of the same
-name, and no other name is reserved.
+name, and no other name is reserved. Ill-formed UTF-8 is read as the replacement character.
 """

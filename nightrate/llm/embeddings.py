@@ -64,7 +64,7 @@ def similar_vectors(
     return lookup(rows.drop("embedding"), linked, ["digest"], n_linked, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("head.vec_id", "vec_id").cast("long").alias("component_id"),
+        F.coalesce("head.vec_id", "vec_id").alias("component_id"),
     )
 
 
@@ -76,7 +76,8 @@ def _digested(vectors: DataFrame) -> DataFrame:
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     digest = F.struct(F.xxhash64(values).alias("high"), F.xxhash64(F.lit(1), values).alias("low"))
     usable = finite & F.exists(values, lambda x: x != 0)
-    return vectors.select("vec_id", values.alias("embedding"), F.when(usable, digest).alias("digest"))
+    digest = F.when(usable, digest).alias("digest")
+    return vectors.select(F.col("vec_id").cast("long"), values.alias("embedding"), digest)
 
 
 def _verified(nodes: DataFrame, hasher: CrossPolytopes, cosine: float) -> DataFrame:

@@ -33,7 +33,7 @@ def fingerprint(text: Column, n_samples: int = SAMPLES) -> Column:
     """
     if n_samples < 1:
         raise ValueError("a fingerprint needs at least one sample")
-    return frames.per_text(partial(_fingerprints, n_samples), "string")(text.cast("string"))
+    return frames.per_text(partial(_fingerprints, n_samples), "string")(frames.valid_text(text))
 
 
 def with_fingerprints(docs: DataFrame, n_samples: int = SAMPLES) -> DataFrame:

@@ -25,9 +25,14 @@ _BATCH_PARTS = 1024
 _LAST = 2**63 - 1
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text as well-formed UTF-8; a byte that is not reads as the replacement character."""
+    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
+
+
 def text_of(name: str = "text") -> Column:
-    """The text, with null as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The valid text, with null as empty."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def rank_of(name: str = "doc_id") -> Column:

@@ -83,7 +83,7 @@ def _marks(docs: DataFrame, vocabulary: list[str], phrases: list[tuple[str, list
     lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        "doc_id",
+        F.col("doc_id").cast("long"),
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     )
     width = max([2, *(len(words) for _, words in phrases)])

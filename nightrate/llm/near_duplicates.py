@@ -76,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Every row's identity and set size, with the identity of its group's ``head``."""
-    texts = docs.select("doc_id", frames.text_of().alias("text")).withColumns(frames.identity())
+    texts = docs.select(F.col("doc_id").cast("long"), frames.text_of().alias("text"))
+    texts = texts.withColumns(frames.identity())
     sketch = frames.per_text(partial(_sketch, likeness), _SKETCH)("text")
     sketches = store(texts.select("doc_id", "rank", "digest", frames.fields(sketch)))
     own = F.struct("rank", "digest", "doc_id")

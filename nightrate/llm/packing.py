@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         return _pieces(*encoder(definition.value).encode(texts), capacity, end_id)
 
     pieces = frames.per_text(cut, _PIECES, ENCODED_BYTES)(frames.text_of())
-    return docs.select("doc_id", F.inline_outer(pieces))
+    return docs.select(F.col("doc_id").cast("long"), F.inline_outer(pieces))
 
 
 def _pieces(ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> pa.ListArray:
@@ -82,7 +82,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def sequences(placed: DataFrame) -> DataFrame:
     """Join packed ``token_pieces``: ``sequence_id``, ``length``, ``ids`` and the ``parts``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-    joined = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    length = F.sum("length").alias("length")
+    joined = placed.groupBy("sequence_id").agg(length, parts.alias("parts"))
     return joined.select(
         "sequence_id",
         "length",

@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = rows.select("rank", "digest", frames.text_of("row.text").alias("text"))
     repeats = _repeats(texts, window).groupBy("rank", "digest")
     repeats = store(repeats.agg(F.collect_set(F.struct("start", "size")).alias("repeats")))
-    cut = frames.per_text(_cut, _CUT)(F.col("row.text").cast("string"), "repeats")
+    cut = frames.per_text(_cut, _CUT)(frames.valid_text("row.text"), "repeats")
     marked = rows.join(repeats.hint("merge"), ["rank", "digest"], "left")
     results = marked.select("row", frames.fields(cut))
     return frames.unboxed(results, *results.columns[1:])

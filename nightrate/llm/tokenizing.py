@@ -51,11 +51,12 @@ class Encoder:
         return encoded.flatten().to_numpy(), counts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in one call, and part the ids again by the bytes that they stand for."""
+        """Encode many words in one call, and part the ids again by the bytes they stand for."""
         data, bounds = flatten(words)
         starts, second = bounds[:-1], np.minimum(bounds[:-1] + 1, bounds[1:] - 1)
         follows = (data[starts] == 32) & _SOLID[data[second]]
-        calls = np.append(starts[~follows | (np.arange(len(words)) % _WORDS_PER_CALL == 0)], len(data))
+        follows[::_WORDS_PER_CALL] = False
+        calls = np.append(starts[~follows], len(data))
         ids, _ = self._encode_whole(excerpts(data, calls[:-1], calls[1:]).cast(pa.large_string()))
         reached = arrays.bounds_of(self.token_bytes[ids])
         return arrays.lists(np.diff(np.searchsorted(reached, bounds)), ids)

@@ -91,9 +91,11 @@ def near_duplicate_heads(texts, percent):
     for at, found in enumerate(sets):
         for shingle in found:
             holders[shingle].append(at)
-    meeting = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
+    groups = set(map(tuple, holders.values()))
     links = [
-        (a, b) for a, b in meeting if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in {pair for group in groups for pair in combinations(group, 2)}
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return least_reachable(len(texts), links)
 

@@ -43,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     redacted = (303, "kalo password: <SECRET> mine", "xx", "s3", 28)
     assert masked == unique - Counter([rows[303]]) + Counter([redacted])
     assert set(mixed) < set(masked) and max(mixed.values()) == 3
-    assert Counter(r.doc_id for r in placed if r.piece == 0) == Counter(r[0] for r in mixed.elements())
+    packed = Counter(row.doc_id for row in placed if row.piece == 0)
+    assert packed == Counter(row[0] for row in mixed.elements())
     filled_sequences(placed, 2048)
 
 

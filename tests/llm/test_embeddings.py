@@ -41,7 +41,7 @@ def test_links_are_counted_once_with_one_tile_or_many(spark, monkeypatch, tile_v
     monkeypatch.setattr(embeddings, "TILE_VECTORS", tile_vectors)
     random = np.random.default_rng(2)
     centres = random.normal(size=(104, 40))[[0] * 80 + [1] * 30 + [2, 2, 3, 3, *range(4, 104)]]
-    vectors = centres + random.uniform(0.1, 0.3, (len(centres), 1)) * random.normal(size=centres.shape)
+    vectors = random.normal(centres, random.uniform(0.1, 0.3, (len(centres), 1)))
     vectors = random.permutation(np.vstack([vectors, vectors[:10], [vectors[0]] * 30])).tolist()
     table = local_table(spark, list(enumerate(vectors)), SCHEMA)
     assert sorted(similar_vectors(table, miss_rate=1e-6).collect()) == expected_rows(vectors)

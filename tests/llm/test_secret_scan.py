@@ -101,7 +101,8 @@ def test_a_model_from_an_empty_table_keeps_the_certain_matches_only(spark):
 
 def test_report_counts_and_digests_the_certain_matches(spark, data_dir):
     docs = sorted(reports.read_texts(spark, data_dir).collect())
-    for doc, row in zip(docs, sorted(reports.secret_findings(spark, data_dir).collect()), strict=True):
+    found = sorted(reports.secret_findings(spark, data_dir).collect())
+    for doc, row in zip(docs, found, strict=True):
         spans = brute_force.certain_secrets(doc.text)
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]

@@ -33,7 +33,7 @@ def repetitive_texts():
         (2, {}),
     ],
 )
-def test_removal_equals_brute_force_however_suffixes_are_grouped(spark, monkeypatch, window, limits):
+def test_removal_equals_brute_force_in_any_grouping(spark, monkeypatch, window, limits):
     for name, value in (limits | {"MAX_TASKS": 4}).items():
         monkeypatch.setattr(substrings, name, value)
     texts = repetitive_texts()
