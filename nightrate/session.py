@@ -20,6 +20,11 @@ from pyspark.sql import SparkSession
 from nightrate.sources.files import Files
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+# The request streams remember every id, which outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,9 +35,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The request streams remember every id, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **_STATE_ON_DISK,
 }
 
 _setup_lock = threading.RLock()
@@ -45,6 +48,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the same state store, unless it has chosen one."""
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach."""
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)

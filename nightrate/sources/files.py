@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,11 @@ class Files:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The matching paths, sorted."""
+    def last_to_first(self, pattern: str) -> Iterator[str]:
+        """The matching paths in descending order; only those that are asked for leave the JVM."""
         system, resolved = self._resolve(pattern)
-        return sorted(found.getPath().toString() for found in system.globStatus(resolved) or [])
+        found = system.globStatus(resolved) or []
+        return (found[at].getPath().toString() for at in reversed(range(len(found))))
 
     def any_match(self, pattern: str) -> bool:
         system, resolved = self._resolve(pattern)

@@ -7,6 +7,8 @@ versions are left to the storage's retention policy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.sources.files import Files
@@ -15,21 +17,22 @@ _PREFIX = "version-"
 _MARKER = "/_SUCCESS"
 
 
-def committed(spark: SparkSession, table: str) -> list[str]:
-    """The versions that were written to the end, oldest first."""
-    markers = Files(spark).glob(f"{table}/{_PREFIX}*{_MARKER}")
-    return [path.removesuffix(_MARKER) for path in markers]
+def committed(spark: SparkSession, table: str) -> Iterator[str]:
+    """The versions that were written to the end, newest first; older ones are opened on demand."""
+    files = Files(spark)
+    folders = files.last_to_first(f"{table}/{_PREFIX}*")
+    return (folder for folder in folders if files.exists(folder + _MARKER))
 
 
 def current(spark: SparkSession, table: str) -> str | None:
     """The newest complete version of a published table, if it has one."""
-    return max(committed(spark, table), default=None)
+    return next(committed(spark, table), None)
 
 
 def next_version(spark: SparkSession, table: str) -> str:
     """The first version folder that no run, finished or not, has used."""
-    used = Files(spark).glob(f"{table}/{_PREFIX}*")
-    last = int(used[-1].rpartition(_PREFIX)[2]) if used else 0
+    newest = next(Files(spark).last_to_first(f"{table}/{_PREFIX}*"), None)
+    last = int(newest.rpartition(_PREFIX)[2]) if newest else 0
     return f"{table}/{_PREFIX}{last + 1:09d}"
 
 

@@ -22,11 +22,11 @@ def read_feed(
 
 
 def keep_published(counts: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Publish a small running aggregate, as one file, after each batch. A replay is harmless."""
+    """Publish a running aggregate in evenly sized files after each batch. A replay is harmless."""
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: versions.publish(batch.repartition(1), table))
+        .foreachBatch(lambda batch, _: versions.publish(batch.hint("rebalance"), table))
     )
 
 

@@ -10,9 +10,15 @@ from nightrate.functions.times import utc_hour
 from nightrate.models.price_model import PriceModel
 from nightrate.plans.quotes import QUOTE, checked
 from nightrate.plans.requests import Describer, validate, with_status
+from nightrate.session import keep_state_on_disk
 from nightrate.streaming.feeds import keep_published
 
 
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    keep_state_on_disk(requests.sparkSession)
+    return requests.dropDuplicates(["request_id"])
+
+
 def quote_arrivals(
     typed: DataFrame,
     places: DataFrame,
@@ -25,7 +31,7 @@ def quote_arrivals(
 
     The state store remembers answered ids, and the file sink's log makes a replay invisible.
     """
-    validated = validate(typed.dropDuplicates(["request_id"]), places)
+    validated = validate(_first_deliveries(typed), places)
     # One branch reads each batch once; a refused request has no features, and loses its quote.
     quotes = checked(model.quote(Describer(places, listings).describe(validated)))
     prices = (f"IF(status = 'accepted', {name}, NULL) AS {name}" for name in QUOTE)
@@ -41,7 +47,7 @@ def count_outcomes(
 ) -> DataStreamWriter:
     """Keep ``table`` current with the distinct requests and places per hour and status."""
     counts = (
-        with_status(typed.dropDuplicates(["request_id"]), places)
+        with_status(_first_deliveries(typed), places)
         .withColumn("hour_start", utc_hour(F.col("requested_at")))
         .groupBy("hour_start", "status")
         # Streams cannot count distinct values, but the catalog bounds this set.

@@ -59,8 +59,12 @@ def live_snapshot(spark: SparkSession, table: str) -> DataFrame:
 
 def _live_versions(spark: SparkSession, table: str) -> list[str]:
     """The newest folded version and the batches after it."""
-    folded = [path.removesuffix(_FOLDED) for path in Files(spark).glob(f"{table}/*{_FOLDED}")]
-    return [path for path in versions.committed(spark, table) if path >= max(folded, default="")]
+    live, files = [], Files(spark)
+    for folder in versions.committed(spark, table):
+        live.insert(0, folder)
+        if files.exists(folder + _FOLDED):
+            break
+    return live
 
 
 def _read(spark: SparkSession, folders: list[str]) -> DataFrame:

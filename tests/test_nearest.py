@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -79,6 +80,14 @@ def test_listing_comparables(spark, data_dir, monkeypatch):
     assert_same(comparables.listing_comparables(spark, data_dir), expected)
 
 
+def test_listing_comparables_need_two_checkpoints_at_most(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "ZONE_ROWS", 200)
+    frame = type(spark.range(1))
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored:
+        comparables.listing_comparables(spark, data_dir)
+    assert 1 <= stored.call_count <= 2
+
+
 def test_approximate_comparables_are_complete_and_nearly_always_nearest(spark, tmp_path):
     listings = [row | {"accommodates": 2.0} for row in factories.listings(9000)]
     exact = expected_comparables(listings)
