@@ -22,6 +22,7 @@ CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 _BATCH_BYTES = 1 << 20
 _BATCH_PARTS = 1024
+_SPLIT_BYTES = 2 << 20
 _LAST = 2**63 - 1
 
 
@@ -45,6 +46,13 @@ def identity() -> dict[str, Column]:
     return {"rank": rank_of(), "digest": F.xxhash64(text_of())}
 
 
+def for_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for Spark to split its files among all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if size < cores * _SPLIT_BYTES else scan
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside ``row``, which holds the input and so keeps its names apart."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
@@ -84,7 +92,9 @@ def per_text(
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = (work(*(column[part] for column in columns)) for part in chunks(columns[0], size))
-        return pa.chunked_array([p.cast(arrow_type) for p in parts], arrow_type).combine_chunks()
+        result = pa.chunked_array([p.cast(arrow_type) for p in parts], arrow_type).combine_chunks()
+        _release_memory()
+        return result
 
     return F.arrow_udf(in_chunks, spark_type)
 
@@ -107,10 +117,17 @@ def map_batches(
                 waiting, size = [], 0
         if waiting:
             yield pa.concat_batches(waiting)
+        _release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle Python workers, which would each hold on to the most they ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int | None = None):
     """The batches cut into chunks by the size of their ``text``."""
     return (batch[part] for batch in batches for part in chunks(batch["text"], size))
