@@ -7,50 +7,57 @@ get the results that the operators of ``nightrate.llm`` state.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.llm import reports
+from nightrate.llm import packing, reports
+from nightrate.llm.frames import for_all_cores
 from nightrate.llm.mixing import mix_sources
 from nightrate.llm.near_duplicates import drop_near_duplicates
 from nightrate.llm.secret_examples import starter_findings
 from nightrate.llm.secret_scan import SecretModel, redact_secrets
+from nightrate.llm.tokenizing import tokenizer_file
 from nightrate.llm.toxicity import ToxicityModel, drop_toxic
 from nightrate.operators.lineage import store
-from nightrate.sources.tables import spread
+from nightrate.session import build_session
+from nightrate.sources import versions
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted to the folder's ``labels`` finds toxic. Null texts stay."""
-    docs = spread(docs)
+    docs = for_all_cores(docs)
     return drop_toxic(docs, ToxicityModel.fit(docs, reports.training_labels(spark, sf_dir)))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, and a repeated row once."""
-    return drop_near_duplicates(spread(docs), reports.NEAR_COPIES)
+    return drop_near_duplicates(for_all_cores(docs), reports.NEAR_COPIES)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and count ``n_chars`` anew where a text changed. No row is dropped."""
-    docs = spread(docs)
+    docs = for_all_cores(docs)
     model = SecretModel.fit(starter_findings(docs))
     masked = redact_secrets(docs.select(F.struct("*").alias("row"), "text"), model)
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast("long"))
+        changed = changed.withField("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
     row = F.when(F.col("text") != F.col("row.text"), changed).otherwise(F.col("row"))
     return masked.select(F.inline(F.array(row)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights; a document taken again keeps its id. Blank texts go."""
-    return mix_sources(spread(docs), reports.SOURCE_WEIGHTS)
+    return mix_sources(for_all_cores(docs), reports.SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated ones too, in a sequence of 2,048 tokens."""
-    return reports.piece_placements(spread(docs))
+    """The token ids of every row, repeated ones too, in pieces placed in sequences of 2,048."""
+    pieces = packing.token_pieces(for_all_cores(docs), tokenizer_file(reports.PACKING_TOKENIZER))
+    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -68,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the table that the sequences are published to")
+    args = parser.parse_args()
+    print(versions.publish(packing.sequences(run(build_session(), args.tables)), args.output))
+
+
+if __name__ == "__main__":
+    main()
