@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from nightrate.llm import arrays, frames
 from nightrate.llm.tokenizing import encoder
 from nightrate.llm.words import excerpts
-from nightrate.operators.lineage import store_sized
+from nightrate.operators.lineage import store
 
 # Each shard is an even share of all pieces, and is packed on its own.
 SHARD_PIECES = 50_000
 # A chunk encodes each of its words once, so larger chunks encode fewer words in all.
 ENCODED_BYTES = 8 << 20
 _PIECES = "array<struct<piece int, start long, length long, ids binary>>"
-_FORBIDDEN = 1 << 40
+# A gap that fits less than this share of the pieces is a dead end.
+_RARE_SHARE = 0.005
+_DEAD_END, _FORBIDDEN = 1 << 40, 1 << 50
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0):
@@ -67,7 +69,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     refusal = F.raise_error(f"a piece must have between 0 and {capacity} tokens")
     length = F.when(length.between(0, capacity), length).otherwise(refusal)
     rows = frames.boxed(pieces, length=length, ticket=F.monotonically_increasing_id())
-    rows, n_pieces = store_sized(rows)
+    rows = store(rows)
+    n_pieces, shortest = rows.agg(F.count("*"), F.percentile("length", _RARE_SHARE)).first()
     n_shards = max(math.ceil(n_pieces / SHARD_PIECES), 1)
     shards = (
         rows.withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(n_shards)).cast("int"))
@@ -75,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .sortWithinPartitions(F.desc("length"), "ticket")
     )
     schema = f"{rows.select('row').schema.toDDL()}, sequence_id long, offset long"
-    placed = frames.map_batches(shards, partial(_place, capacity), schema)
+    placed = frames.map_batches(shards, partial(_place, capacity, int(shortest or 1)), schema)
     return frames.unboxed(placed, "sequence_id", "offset")
 
 
@@ -92,8 +95,8 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    packer = SumOfSquares(capacity)
+def _place(capacity: int, shortest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    packer = SumOfSquares(capacity, shortest)
     for batch in batches:
         bins, offsets = np.array(list(map(packer.place, batch["length"].to_pylist()))).T
         shard = batch["shard"].to_numpy().astype(np.int64)
@@ -103,16 +106,18 @@ def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 class SumOfSquares:
     """Puts each item where the sum over gaps of (open bins with that gap) squared is least.
 
-    Full bins do not count. Ties go to the tightest fit, and so never to a new bin.
+    Full bins do not count. Ties go to the tightest fit, and so never to a new bin. As in the
+    paper's variant SS', a gap below ``shortest`` is left only if every place would leave one.
     """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, shortest: int = 1):
         self.capacity, self.n_bins = capacity, 0
         self.open: list[list[int]] = [[] for _ in range(capacity + 1)]
         # What the sum gains when a bin comes to, or leaves, each gap; an empty bin always can.
         self.coming = np.ones(capacity + 1, np.int64)
         self.leaving = np.full(capacity + 1, _FORBIDDEN)
         self.coming[0] = self.leaving[capacity] = 0
+        self.coming[1:shortest] += _DEAD_END
 
     def place(self, size: int) -> tuple[int, int]:
         """The item's bin and its offset there."""
@@ -124,13 +129,13 @@ class SumOfSquares:
             chosen, self.n_bins = self.n_bins, self.n_bins + 1
         else:
             chosen = self.open[gap].pop()
-            self._recount(gap)
+            self._recount(gap, -1)
         if gap > size:
             self.open[gap - size].append(chosen)
-            self._recount(gap - size)
+            self._recount(gap - size, 1)
         return chosen, self.capacity - gap
 
-    def _recount(self, gap: int) -> None:
+    def _recount(self, gap: int, change: int) -> None:
         count = len(self.open[gap])
-        self.coming[gap] = 2 * count + 1
+        self.coming[gap] += 2 * change
         self.leaving[gap] = 1 - 2 * count if count else _FORBIDDEN

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightrate.llm import packing, toxicity
 from nightrate.llm.embeddings import similar_vectors
-from nightrate.llm.frames import text_of
+from nightrate.llm.frames import for_all_cores, text_of
 from nightrate.llm.licenses import scan_licenses
 from nightrate.llm.mixing import plan_mix
 from nightrate.llm.near_duplicates import Likeness, near_duplicate_groups
@@ -21,7 +21,6 @@ from nightrate.llm.secret_scan import SecretModel, find_secrets
 from nightrate.llm.substrings import remove_repeats
 from nightrate.llm.token_counts import UnigramModel, count_tokens
 from nightrate.llm.tokenizing import tokenizer_file
-from nightrate.sources.tables import spread
 
 NEAR_COPIES = Likeness(percent=85)
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -30,7 +29,7 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns))
+    return for_all_cores(spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns))
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +121,12 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def piece_placements(docs: DataFrame) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of the documents goes in sequences of 2,048 tokens, with its checksum."""
-    pieces = packing.token_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    pieces = packing.token_pieces(read_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``piece_placements`` of all documents."""
-    return piece_placements(read_texts(spark, data_dir))
-
-
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pre-tokens, unigram tokens and log likelihood."""
     model = UnigramModel.read(tokenizer_file(COUNTING_VOCABULARY))

@@ -29,3 +29,13 @@ def documents(spark, texts, ids=None):
 
 def with_clashing_columns(docs):
     return docs.selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING), "7 AS `a.b`")
+
+
+def recording(function, results: list):
+    """The function, which also keeps what it returns."""
+
+    def record(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    return record

@@ -4,7 +4,7 @@ from random import Random
 import corpus_pipeline
 from nightrate.operators.bounded import local_table
 from nightrate.operators.lineage import store
-from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, edited, prose, recording, with_clashing_columns
 from tests.llm.test_packing import filled_sequences
 from tests.llm.test_toxicity import LABELS, corpus
 
@@ -28,12 +28,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     rows += [rows[1], (None, prose(random, 20), None, None, None)]
     docs = write_tables(spark, tmp_path, rows, [(n, int(n % 6 == 0)) for n in range(300)])
     written = []
-
-    def remember(result):
-        written.append(store(result))
-        return written[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "store", remember)
+    monkeypatch.setattr(corpus_pipeline, "store", recording(store, written))
     placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert [stage.dtypes for stage in written[:-1]] == [docs.dtypes] * 4
     clean, unique, masked, mixed = (Counter(r[:5] for r in s.collect()) for s in written[:-1])
@@ -45,7 +40,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert set(mixed) < set(masked) and max(mixed.values()) == 3
     packed = Counter(row.doc_id for row in placed if row.piece == 0)
     assert packed == Counter(row[0] for row in mixed.elements())
-    filled_sequences(placed, 2048)
+    assert sum(len(row.ids) for row in placed) == 4 * filled_sequences(placed, 2048).total()
 
 
 def test_empty_tables(spark, tmp_path):

@@ -54,6 +54,14 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     assert gaps == list(brute_force.sum_of_squares(sizes, 12))
 
 
+def test_gaps_that_nothing_can_fill_are_avoided():
+    careless, careful = packing.SumOfSquares(10), packing.SumOfSquares(10, shortest=3)
+    for size in (4, 4, 3, 3, 3, 3):
+        careless.place(size)
+        careful.place(size)
+    assert (careless.n_bins, careful.n_bins) == (3, 2)
+
+
 def test_sequences_give_back_every_token_of_odd_and_repeated_rows(spark, monkeypatch, path):
     monkeypatch.setattr(packing, "SHARD_PIECES", 300)
     random, tokenizer = Random(3), Tokenizer.from_file(path)
@@ -85,8 +93,8 @@ def test_packing_carries_clashing_columns_and_refuses_oversized_pieces(spark):
         packing.pack(pieces, 3)
 
 
-def test_empty_table(spark):
-    assert reports.piece_placements(documents(spark, [])).collect() == []
+def test_empty_table(spark, path):
+    assert packing.pack(packing.token_pieces(documents(spark, []), path)).collect() == []
 
 
 def test_report_checksums_all_pieces_and_nears_the_fewest_sequences(spark, data_dir, path):
