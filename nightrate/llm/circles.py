@@ -45,6 +45,14 @@ def single_tiles(members: DataFrame, large: DataFrame, n_large: int) -> DataFram
     return seated.withColumn("high", F.col("low"))
 
 
+def settle_largest(crowds: DataFrame, n_large: int, group: str) -> DataFrame:
+    """Mark as ``settled`` the members of each large circle's most frequent non-null ``group``."""
+    sizes = crowds.dropna(subset=group).groupBy("leader", group).count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", group))[group].alias("largest"))
+    marked = lookup(crowds, store(largest), ["leader"], n_large, "left")
+    return marked.withColumn("settled", F.coalesce(F.col(group) == F.col("largest"), F.lit(False)))
+
+
 def paired_tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Seat members so that any two of a circle meet, unless both are ``settled``.
 

@@ -2,7 +2,8 @@
 
 Documents with the same set become one node before anything is compared. Nodes that share a band
 are compared on their full sets, first within tiles, which joins up any crowd of near copies in
-linear time. Only what that leaves outside a circle's largest group is compared across tiles.
+linear time. Members that only share boilerplate are then ruled out by their shingles that nobody
+else has. Only the rest, if outside a circle's largest group, is compared across tiles.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from nightrate.operators.lineage import store, store_sized
 
 # A tile holds about this many shingles, within these numbers of documents.
 TILE_SHINGLES = 400_000
-TILE_DOCUMENTS = (4, 500)
+TILE_DOCUMENTS = (4, 128)
 
+_MAX_BAND_SIZE = 8
 _SET = ["set_high", "set_low"]
 _SKETCH = "struct<n_shingles long, set_high long, set_low long, bands array<long>>"
 
@@ -33,18 +35,28 @@ _SKETCH = "struct<n_shingles long, set_high long, set_low long, bands array<long
 class Likeness:
     """Two sets are linked if they share at least ``percent`` of their union.
 
-    With the default bands, a pair at 80 percent is no candidate about once in 2,000 times, at 85
-    percent once in 200,000 times and at 90 percent once in a billion.
+    A pair exactly at the threshold shares no band at most at ``miss_rate``, and a closer pair far
+    less often: with bands for 85 percent, a pair at 90 percent is missed once in a billion times.
     """
 
     percent: int = 80
     shingle_words: int = 5
     n_bands: int = 32
-    band_size: int = 7
+    miss_rate: float = 1e-5
 
     def __post_init__(self):
-        if self.percent > 100 or min(vars(self).values()) < 1:
+        if self.percent > 100 or min(vars(self).values()) <= 0:
             raise ValueError("all settings must be positive, and percent at most 100")
+        if self._missed(1) > self.miss_rate:
+            raise ValueError(f"{self.n_bands} bands are too few for {self.percent} percent")
+
+    def _missed(self, band_size: int) -> float:
+        return (1 - (self.percent / 100) ** band_size) ** self.n_bands
+
+    @property
+    def band_size(self) -> int:
+        """The longest band that misses few enough pairs, as it proposes the fewest strangers."""
+        return max(n for n in range(1, _MAX_BAND_SIZE + 1) if self._missed(n) <= self.miss_rate)
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -127,21 +139,40 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         return links
     roots, _ = components(links)
     crowds = lookup(members, large.select("leader"), ["leader"], n_large)
-    crowds = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    crowds = store(crowds)
-    largest = (
-        crowds.groupBy("leader", "root")
-        .count()
-        .groupBy("leader")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    )
-    crowds = lookup(crowds, store(largest), ["leader"], n_large)
-    seats = circles.paired_tiles(
-        crowds.withColumn("settled", F.col("root") == F.col("largest")), TILE_SHINGLES
-    )
+    crowds = _linkable(crowds, n_large, candidates, likeness).join(roots, "node", "left")
+    crowds = store(crowds.withColumn("root", F.coalesce("root", "node")))
+    seats = circles.paired_tiles(circles.settle_largest(crowds, n_large, "root"), TILE_SHINGLES)
     return roots.toDF("node", "other").union(confirmed(seats))
 
 
+def _linkable(crowds: DataFrame, n_large: int, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the members of large circles that provably have no link there.
+
+    A shingle that only one of all these members has is in the union of any pair with that member,
+    and in no intersection. This bounds a member's likeness even to its best possible partner.
+    """
+
+    def listed(chunk: pa.RecordBatch) -> dict:
+        shingles, counts = superminhash.shingle_sets(chunk["text"], likeness.shingle_words)
+        nodes, sizes = np.repeat([chunk["node"].to_numpy(), counts], counts, axis=1)
+        return {"shingle": shingles.view(np.int64), "node": nodes, "size": sizes}
+
+    crowded = texts.join(crowds.select("node").distinct().hint("merge"), "node")
+    private = (
+        frames.map_chunks(crowded, listed, "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("private"))
+    )
+    crowds = store(crowds.join(private.hint("merge"), "node", "left").fillna({"private": 0}))
+    fewest = crowds.groupBy("leader").agg(F.min("private").alias("fewest"))
+    possible = f"size IS NULL OR 100 * (size - private) >= {likeness.percent} * (size + fewest)"
+    kept = lookup(crowds, fewest, ["leader"], n_large).where(possible)
+    return kept.select("leader", "node", "load")
+
+
 def _confirm(likeness: Likeness, _: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """A spanning forest of the block's links, so never more rows than documents."""
     block = pa.concat_batches(batches)

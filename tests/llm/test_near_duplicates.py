@@ -4,11 +4,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from nightrate.llm import arrays, components, near_duplicates, reports, superminhash
+from nightrate.llm import arrays, circles, components, near_duplicates, reports, superminhash
 from nightrate.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from nightrate.operators.bounded import local_table
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, recording, with_clashing_columns
 
 
 def signature_without_stopping(elements, size):
@@ -63,6 +63,18 @@ def test_groups_equal_brute_force_with_one_tile_or_many(spark, monkeypatch, tile
     assert [row.n_shingles for row in found] == [len(brute_force.shingles(t)) for t in texts]
 
 
+def test_crowds_of_near_copies_or_boilerplate_need_no_comparisons_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", (4, 20))
+    random, seats = Random(7), []
+    monkeypatch.setattr(circles, "paired_tiles", recording(circles.paired_tiles, seats))
+    base, boilerplate = prose(random, 300), prose(random, 100)
+    texts = [edited(random, base, 1) for _ in range(150)]
+    texts += [f"{boilerplate} own{n} {prose(random, 12)}" for n in range(150)]
+    found = sorted(near_duplicate_groups(documents(spark, texts), Likeness(85)).collect())
+    assert [row.component_id for row in found] == [0] * 150 + list(range(150, 300))
+    assert [table.count() for table in seats] == [0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_also_in_long_texts(spark):
     def numbered(stem, count):
         return " ".join(f"{stem}{n}" for n in range(count + 4))
