@@ -192,16 +192,16 @@ def _deal(batches: Iterable[pa.RecordBatch], plan: PrefixPlan, window: int, limi
             waiting.append(passages)
             size += passages.nbytes
             if size >= limit:
-                yield from _parcels(*_earliest(waiting))
+                yield from _parcels(*_earliest(waiting), plan.n_groups)
                 waiting, size = [], 0
     if waiting:
-        yield from _parcels(*_earliest(waiting))
+        yield from _parcels(*_earliest(waiting), plan.n_groups)
 
 
-def _parcels(passages: pa.RecordBatch, settled: dict) -> Iterator[dict]:
+def _parcels(passages: pa.RecordBatch, settled: dict, n_groups: int) -> Iterator[dict]:
     """A compressed row for each group, and a row without texts for the repeats already known."""
     if len(settled["digest"]):
-        anywhere = -1 - abs(int(settled["digest"].sum() ^ settled["rank"].sum()) >> 1)
+        anywhere = int(settled["digest"].sum() ^ settled["rank"].sum()) % n_groups
         known = {name: [column] for name, column in settled.items()}
         yield known | {"group": [anywhere], "lead": [None], "texts": [None]}
     passages = passages.sort_by("group")
@@ -215,14 +215,14 @@ def _parcels(passages: pa.RecordBatch, settled: dict) -> Iterator[dict]:
     }
 
 
-def _build(window: int, capacity: int, key: tuple, parcels: Iterator[pa.RecordBatch]):
+def _build(window: int, capacity: int, _: tuple, parcels: Iterator[pa.RecordBatch]):
     """The repeats within one group. Equal passages are thinned out as their parcels arrive."""
     held, limit = [], 2 * capacity
     for batch in parcels:
+        known = batch["texts"].is_null()
+        yield {name: batch[name].filter(known).flatten() for name in _SPAN}
+        batch = batch.filter(pc.invert(known))
         columns = {name: batch[name].flatten() for name in _SPAN}
-        if key[0] < 0:
-            yield columns
-            continue
         # Passages are joined by a byte that UTF-8 never uses.
         joined = pa.array(map(zstandard.decompress, batch["texts"].to_pylist()), pa.large_binary())
         texts = pc.split_pattern(joined, b"\xff").flatten()
@@ -231,7 +231,7 @@ def _build(window: int, capacity: int, key: tuple, parcels: Iterator[pa.RecordBa
             passages, later = _earliest(held)
             held, limit = [passages], max(limit, 2 * len(passages))
             yield later
-    if held:
+    if any(map(len, held)):
         passages, later = _earliest(held)
         held.clear()
         yield later
