@@ -9,21 +9,23 @@ no template has can add to no overlap, so such tokens, and with them the texts,
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.llm.frames import text_of
 from nightrate.llm.license_notices import PHRASES, TEMPLATES
-from nightrate.operators.bounded import broadcast_if_small, local_table
+from nightrate.operators.bounded import broadcast_if_small
 from nightrate.operators.lineage import store
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, a-z and all beyond ASCII. The JVM matches this far faster than the negated class.
+WORD = "[a-z0-9\x80-\U0010ffff]++"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 Notices = Sequence[tuple[str, str]]
@@ -126,10 +128,9 @@ def _containment_join(
     rank = {token: number for number, token in enumerate(rarest_first)}
     index = _prefix_index([(label, sorted(map(rank.get, found))) for label, found in sets], percent)
     least_needed = min((needed for *_, needed in index), default=1)
-    ranks = local_table(spark, list(rank.items()), "token string, rank int")
-    prefixes = local_table(
-        spark, index, "rank int, template_at int, label string, template array<int>, needed int"
-    )
+    ranks = _constants(spark, list(rank.items()), token="string", rank="int")
+    kinds = dict(rank="int", template_at="int", label="string", template="array<int>", needed="int")
+    prefixes = _constants(spark, index, **kinds)
 
     latest = F.floor(F.col("word") / stride)
     blocks = (
@@ -156,6 +157,13 @@ def _containment_join(
     )
 
 
+def _constants(spark: SparkSession, rows: list[tuple], **kinds: str) -> DataFrame:
+    """A table as large as the templates, from one literal."""
+    records = json.dumps([dict(zip(kinds, row, strict=True)) for row in rows])
+    schema = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
+    return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>"))
+
+
 def _prefix_index(templates: list[tuple[str, list[int]]], percent: int) -> list[tuple]:
     """A block that lacks all of a template's first tokens cannot hold enough of it."""
     index = []
