@@ -18,8 +18,9 @@ from nightrate.operators.joins import lookup
 from nightrate.operators.lineage import store, store_sized, with_computed
 from nightrate.operators.ordering import running_totals
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[!#-&*+<=>@\[-`{-~]"
+# Anything but the space and the controls from tab to carriage return.
+_WORD = r"[!-\x{10FFFF}\x00-\x08\x0E-\x1F]++"
+_SYMBOL = r"[!#$%&*+<=>@\[\\\]^_`{|}~]"
 _QUALITY_RANGE = 1e-9, 1e9
 
 Weights = Mapping[str | None, float] | Sequence[float]
