@@ -51,7 +51,8 @@ def price_sums(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def mean_prices(nodes: np.ndarray) -> np.ndarray:
-    return nodes["total"] / nodes["weight"] / MICRO
+    """Zero for the roots of other waves, which hold no rows."""
+    return nodes["total"] / np.maximum(nodes["weight"], 1) / MICRO
 
 
 def descend(nodes: np.ndarray, start: np.ndarray, codes: np.ndarray) -> np.ndarray:
