@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm import arrays, frames
-from nightrate.llm.tokenizing import encoder
+from nightrate.llm.tokenizing import Encoder, encoder
 from nightrate.llm.words import excerpts
-from nightrate.operators.lineage import store
+from nightrate.operators.lineage import store_sized
 
 # Each shard is an even share of all pieces, and is packed on its own.
-SHARD_PIECES = 50_000
-# A chunk encodes each of its words once, so larger chunks encode fewer words in all.
-ENCODED_BYTES = 8 << 20
-_PIECES = "array<struct<piece int, start long, length long, ids binary>>"
-# A gap that fits less than this share of the pieces is a dead end.
-_RARE_SHARE = 0.005
-_DEAD_END, _FORBIDDEN = 1 << 40, 1 << 50
+SHARD_PIECES = 25_000
+ENCODED_BYTES = 2 << 20
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACED_AT_ONCE = 512
+_LAST_RESORT, _FORBIDDEN = 1 << 40, 1 << 50
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0):
@@ -39,22 +37,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         raise ValueError("the capacity must be positive")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
-    def cut(texts: pa.Array) -> pa.ListArray:
-        return _pieces(*encoder(definition.value).encode(texts), capacity, end_id)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk in frames.text_chunks(batches, ENCODED_BYTES):
+            yield _pieces(chunk, encoder(definition.value), capacity, end_id)
 
-    pieces = frames.per_text(cut, _PIECES, ENCODED_BYTES)(frames.text_of())
-    return docs.select(F.col("doc_id").cast("long"), F.inline_outer(pieces))
+    texts = docs.select(F.col("doc_id").cast("long"), frames.text_of().alias("text"))
+    return frames.map_batches(texts, cut, _PIECES)
 
 
-def _pieces(ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> pa.ListArray:
+def _pieces(chunk: pa.RecordBatch, tokenizer: Encoder, capacity: int, end_id: int) -> dict:
+    ids, counts = tokenizer.encode(chunk["text"])
     ids, sizes = np.insert(ids, arrays.bounds_of(counts)[1:], end_id), counts + 1
     n_pieces = -(-sizes // capacity)
     owner, piece = arrays.owners(n_pieces), arrays.ranges(0, n_pieces)
     ends = sizes[owner] - capacity * (n_pieces[owner] - 1 - piece)
     starts, origins = np.maximum(ends - capacity, 0), arrays.bounds_of(sizes)[owner]
     packed = excerpts(ids.view(np.uint8), 4 * (origins + starts), 4 * (origins + ends))
-    pieces = arrays.records(piece=piece, start=starts, length=ends - starts, ids=packed)
-    return arrays.lists(n_pieces, pieces)
+    doc_ids = chunk["doc_id"].take(owner)
+    return dict(doc_id=doc_ids, piece=piece, start=starts, length=ends - starts, ids=packed)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -69,8 +69,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     refusal = F.raise_error(f"a piece must have between 0 and {capacity} tokens")
     length = F.when(length.between(0, capacity), length).otherwise(refusal)
     rows = frames.boxed(pieces, length=length, ticket=F.monotonically_increasing_id())
-    rows = store(rows)
-    n_pieces, shortest = rows.agg(F.count("*"), F.percentile("length", _RARE_SHARE)).first()
+    rows, n_pieces = store_sized(rows)
     n_shards = max(math.ceil(n_pieces / SHARD_PIECES), 1)
     shards = (
         rows.withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(n_shards)).cast("int"))
@@ -78,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .sortWithinPartitions(F.desc("length"), "ticket")
     )
     schema = f"{rows.select('row').schema.toDDL()}, sequence_id long, offset long"
-    placed = frames.map_batches(shards, partial(_place, capacity, int(shortest or 1)), schema)
+    placed = frames.map_batches(shards, partial(_place, capacity), schema)
     return frames.unboxed(placed, "sequence_id", "offset")
 
 
@@ -95,29 +94,30 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(capacity: int, shortest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    packer = SumOfSquares(capacity, shortest)
+def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    packer = SumOfSquares(capacity)
     for batch in batches:
-        bins, offsets = np.array(list(map(packer.place, batch["length"].to_pylist()))).T
-        shard = batch["shard"].to_numpy().astype(np.int64)
-        yield {"row": batch["row"], "sequence_id": shard << 32 | bins, "offset": offsets}
+        for at in range(0, len(batch), _PLACED_AT_ONCE):
+            part = batch.slice(at, _PLACED_AT_ONCE)
+            bins, offsets = np.array(list(map(packer.place, part["length"].to_pylist()))).T
+            shard = part["shard"].to_numpy().astype(np.int64)
+            yield {"row": part["row"], "sequence_id": shard << 32 | bins, "offset": offsets}
 
 
 class SumOfSquares:
     """Puts each item where the sum over gaps of (open bins with that gap) squared is least.
 
-    Full bins do not count. Ties go to the tightest fit, and so never to a new bin. As in the
-    paper's variant SS', a gap below ``shortest`` is left only if every place would leave one.
+    Full bins do not count, and ties go to the tightest fit. The rule was made for endless streams,
+    where a bin opened early always fills; a corpus ends, so one is opened only if no other fits.
     """
 
-    def __init__(self, capacity: int, shortest: int = 1):
+    def __init__(self, capacity: int):
         self.capacity, self.n_bins = capacity, 0
         self.open: list[list[int]] = [[] for _ in range(capacity + 1)]
         # What the sum gains when a bin comes to, or leaves, each gap; an empty bin always can.
         self.coming = np.ones(capacity + 1, np.int64)
         self.leaving = np.full(capacity + 1, _FORBIDDEN)
-        self.coming[0] = self.leaving[capacity] = 0
-        self.coming[1:shortest] += _DEAD_END
+        self.coming[0], self.leaving[capacity] = 0, _LAST_RESORT
 
     def place(self, size: int) -> tuple[int, int]:
         """The item's bin and its offset there."""
@@ -129,13 +129,13 @@ class SumOfSquares:
             chosen, self.n_bins = self.n_bins, self.n_bins + 1
         else:
             chosen = self.open[gap].pop()
-            self._recount(gap, -1)
+            self._recount(gap)
         if gap > size:
             self.open[gap - size].append(chosen)
-            self._recount(gap - size, 1)
+            self._recount(gap - size)
         return chosen, self.capacity - gap
 
-    def _recount(self, gap: int, change: int) -> None:
+    def _recount(self, gap: int) -> None:
         count = len(self.open[gap])
-        self.coming[gap] += 2 * change
+        self.coming[gap] = 2 * count + 1
         self.leaving[gap] = 1 - 2 * count if count else _FORBIDDEN

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, encoding each distinct word of a chunk only once."""
+"""Token ids from a ``tokenizers`` file, encoding frequent words only once."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nightrate.llm import arrays
 from nightrate.llm.words import excerpts, flatten
 
+REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 # The first bytes of characters that are certainly no white space.
 _SOLID = np.zeros(256, bool)
@@ -33,6 +35,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(json.loads(definition))
+        self._words, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int32)
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
@@ -46,10 +50,28 @@ class Encoder:
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
         words = excerpts(data, cuts[:-1], cuts[1:]).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         counts = np.diff(encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
         return encoded.flatten().to_numpy(), counts
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memory keeps the half that most chunks have used."""
+        known = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[known] = np.arange(len(known))
+        places, new = places[:-1], np.flatnonzero(places[:-1] < 0)
+        places[new] = len(known) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        found = self._ids.take(places)
+        if len(self._words) > REMEMBERED_WORDS:
+            kept = np.argsort(-self._uses)[: REMEMBERED_WORDS // 2]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
+        return found
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, and part the ids again by the bytes they stand for."""
         data, bounds = flatten(words)

@@ -120,7 +120,8 @@ def sum_of_squares(sizes, capacity):
         return sum(count**2 for left, count in trial.items() if left)
 
     for size in sizes:
-        gap = min((g for g in [*gaps, capacity] if g >= size), key=lambda g: (after(g, size), g))
+        fitting = [gap for gap in gaps if gap >= size] or [capacity]
+        gap = min(fitting, key=lambda gap: (after(gap, size), gap))
         gaps = list((Counter(gaps) - Counter([gap]) + Counter([gap - size])).elements())
         yield gap
 

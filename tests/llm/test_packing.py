@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from nightrate.llm import packing, reports
+from nightrate.llm import packing, reports, tokenizing
 from nightrate.llm.tokenizing import Encoder, tokenizer_file
 from nightrate.operators.bounded import local_table
 from tests.llm import brute_force
@@ -37,11 +37,12 @@ def filled_sequences(placed, capacity):
 
 
 @pytest.mark.parametrize("name", [reports.PACKING_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_words_once_gives_the_tokenizer_s_own_ids(name):
+def test_encoding_words_once_gives_the_tokenizer_s_own_ids(monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 1000)
     tokenizer, random = Tokenizer.from_file(tokenizer_file(name)), Random(1)
     encoder = Encoder(tokenizer.to_str())
     mixed = ["".join(random.choices(FRAGMENTS, k=random.randint(0, 14))) for _ in range(4000)]
-    for texts in (mixed + ODD_TEXTS, [None, ""], [" "]):
+    for texts in (mixed + ODD_TEXTS, [None, ""], [" "], mixed[::-1]):
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
         found = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
         assert found == [plain_ids(tokenizer, text) for text in texts]
@@ -54,12 +55,10 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     assert gaps == list(brute_force.sum_of_squares(sizes, 12))
 
 
-def test_gaps_that_nothing_can_fill_are_avoided():
-    careless, careful = packing.SumOfSquares(10), packing.SumOfSquares(10, shortest=3)
-    for size in (4, 4, 3, 3, 3, 3):
-        careless.place(size)
-        careful.place(size)
-    assert (careless.n_bins, careful.n_bins) == (3, 2)
+def test_a_common_gap_is_used_up_before_a_tighter_one():
+    packer = packing.SumOfSquares(20)
+    offsets = [packer.place(size)[1] for size in (16, 13, 13, 13, 3)]
+    assert offsets == [0, 0, 0, 0, 13]
 
 
 def test_sequences_give_back_every_token_of_odd_and_repeated_rows(spark, monkeypatch, path):
