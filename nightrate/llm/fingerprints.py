@@ -40,7 +40,7 @@ def with_fingerprints(docs: DataFrame, n_samples: int = SAMPLES) -> DataFrame:
     """Add every row's ``fingerprint``, without a shuffle.
 
     Repeated texts get equal fingerprints, whatever the other columns hold. An empty table gives
-    an empty table.
+    an empty table. Other columns pass through, except an earlier ``fingerprint``.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), n_samples))
 

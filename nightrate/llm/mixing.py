@@ -44,7 +44,8 @@ def plan_mix(
 
     The null source is a source of its own and comes last. A null or blank text has size 0 and no
     copies. Rows equal in id, text and quality tie, and are taken together. Keys are hashes, so
-    reruns agree. An empty table gives an empty table.
+    reruns agree. Long texts are counted whole. An empty table gives an empty table. Other columns
+    pass through, unless a result has their name.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
@@ -70,7 +71,7 @@ def plan_mix(
 
 
 def mix_sources(docs: DataFrame, weights: Weights, quality: Column | None = None, **settings):
-    """The unchanged rows, each as often as ``plan_mix`` takes it."""
+    """The rows with all their own columns, each as often as ``plan_mix`` takes it."""
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     if quality is not None:
         needed["quality"], quality = quality, F.col("quality")

@@ -76,6 +76,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Keep one whole row of each group of ``near_duplicate_groups``, the one with the least id.
 
     Ties go to the least hash of the text and then of the row, so repeated rows are kept once.
+    All columns stay as they are, whatever their names.
     """
     key = ["rank", "digest"]
     is_head = (F.col("head.rank") == F.col("rank")) & (F.col("head.digest") == F.col("digest"))

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A null text stays null and has no words; a text shorter than the window is never changed, and
     a long one is read whole. Null ids come last. Different texts under one id are ordered by
     their hash. Rows equal in id and text are one document, so each gets the same result. An
-    empty table gives an empty table.
+    empty table gives an empty table. Other columns pass through, unless a result has their name.
     """
     if not 1 <= window <= 1000:
         raise ValueError("a window has between 1 and 1,000 words")

@@ -92,7 +92,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     ``n_tokens`` counts the likeliest segmentation, in which ties go to the longer last piece; the
     likelihood sums over all segmentations. A space is put before the text, as SentencePiece does.
     A null or empty text gives zeros. Only the text decides, so repeated texts agree. An empty
-    table gives an empty table. Nothing is shuffled.
+    table gives an empty table. No piece reaches across the cuts in a word of more than
+    ``PRETOKEN_BYTES``. Other columns pass through, unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     count = frames.per_text(lambda texts: _count(shared.value, texts), _COUNTS, TRIE_BYTES)

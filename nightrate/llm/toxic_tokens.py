@@ -63,6 +63,7 @@ def label_tokens(examples: DataFrame, n_plain: int) -> DataFrame:
     """Excerpts as ``tokens`` and ``tags``, from rows with a ``text`` and a boolean ``toxic``.
 
     Every excerpt with a cue is returned, from clean documents too, and about ``n_plain`` others.
+    The ``MAX_CUES`` best supported cues are used, which bounds what is sent to the tasks.
     """
     counts = frames.per_text(lambda texts: pa.array(Words(texts, _in_token).counts), "long")
     totals = dict(examples.groupBy("toxic").agg(F.sum(counts("text"))).collect())

@@ -124,12 +124,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 and the ``toxic_spans``, in code points, of every whole text.
 
     Only the text decides, so repeated texts score alike whatever the other columns hold. A null
-    text or one without tokens scores 0. An empty table gives an empty table. Nothing is shuffled.
+    text or one without tokens scores 0. An empty table gives an empty table. Other columns pass
+    through, unless a result has their name. Nothing is shuffled.
     """
     return frames.annotated(docs, frames.per_text(model.judge, _VERDICT)(frames.text_of()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The unchanged rows that ``score_toxicity`` scores below the threshold."""
+    """The rows that ``score_toxicity`` scores below the threshold, with all their own columns."""
     texts = frames.boxed(docs, text=frames.text_of())
     return frames.unboxed(score_toxicity(texts, model).where(F.col("score") < threshold))
