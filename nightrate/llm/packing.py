@@ -11,14 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightrate.llm import arrays, frames
 from nightrate.llm.tokenizing import Encoder, encoder
 from nightrate.llm.words import excerpts
+from nightrate.operators.joins import lookup
 from nightrate.operators.lineage import store_sized
 
 # Each shard is an even share of all pieces, and is packed on its own.
 SHARD_PIECES = 25_000
+# Equal rows go to the same shard, unless there are more than this many of them.
+EQUAL_ROWS_PER_SHARD = 100
 ENCODED_BYTES = 2 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED_AT_ONCE = 512
@@ -60,19 +64,25 @@ def _pieces(chunk: pa.RecordBatch, tokenizer: Encoder, capacity: int, end_id: in
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; sequences have no gaps.
 
-    Pieces are dealt evenly into shards, whatever they hold, and placed from the longest to the
-    shortest. Ties keep their order, and a repeated row is placed again. A null ``length`` counts
-    as zero; one that is negative or above the capacity is refused. An empty table gives an empty
-    table.
+    Pieces are dealt into even shards by a hash of their values, so reruns agree, and placed from
+    the longest to the shortest. The hash also breaks ties, and a repeated row is placed again. A
+    null ``length`` counts as zero; one that is negative or above the capacity is refused. An empty
+    table gives an empty table. Other columns pass through, unless a result has their name.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     refusal = F.raise_error(f"a piece must have between 0 and {capacity} tokens")
     length = F.when(length.between(0, capacity), length).otherwise(refusal)
-    rows = frames.boxed(pieces, length=length, ticket=F.monotonically_increasing_id())
-    rows, n_pieces = store_sized(rows)
+    plain = [field.name for field in pieces.schema if isinstance(field.dataType, T.AtomicType)]
+    ticket = F.xxhash64("length", *(F.col("row")[name] for name in plain))
+    rows = frames.boxed(pieces, length=length, number=F.monotonically_increasing_id())
+    rows, n_pieces = store_sized(rows.withColumn("ticket", ticket))
+    repeats = rows.groupBy("ticket").count().where(F.col("count") > EQUAL_ROWS_PER_SHARD)
+    repeats, n_repeated = store_sized(repeats)
+    lot = F.when(F.col("count").isNull(), F.col("ticket")).otherwise(F.xxhash64("number"))
     n_shards = max(math.ceil(n_pieces / SHARD_PIECES), 1)
     shards = (
-        rows.withColumn("shard", F.pmod(F.xxhash64("ticket"), F.lit(n_shards)).cast("int"))
+        lookup(rows, repeats, ["ticket"], n_repeated, "left")
+        .withColumn("shard", F.pmod(lot, F.lit(n_shards)).cast("int"))
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions(F.desc("length"), "ticket")
     )

@@ -82,6 +82,15 @@ def test_sequences_give_back_every_token_of_odd_and_repeated_rows(spark, monkeyp
     assert {key: sum((p for _, p in sorted(own)), []) for key, own in found.items()} == expected
 
 
+def test_the_layout_changes_nothing_and_a_frequent_row_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 200)
+    pieces = spark.range(600).selectExpr("id", "1 + id % 13 AS length")
+    placed = sorted(packing.pack(pieces, 16).collect())
+    assert sorted(packing.pack(pieces.repartition(7), 16).collect()) == placed
+    repeated = packing.pack(pieces.selectExpr("5 AS length"), 16).collect()
+    assert max(Counter(row.sequence_id >> 32 for row in repeated).values()) < 260
+
+
 def test_packing_carries_clashing_columns_and_refuses_oversized_pieces(spark):
     rows = [(length, "mine", "mine", "old") for length in (4, 4, 4, 4, 3, None, 0)]
     pieces = local_table(spark, rows, "length int, shard string, `a.b` string, offset string")
