@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of ``(spark, docs, sf_dir)`` and works on all that the stage before it
-kept. All but the last return the columns they were given. Nulls, repeated rows and empty tables
-get the results that the operators of ``nightrate.llm`` state.
+kept. All but the last return the columns they were given, whatever their names. Texts are read
+whole, and an empty table gives an empty table. Nulls, ties and repeated rows get the results that
+each stage and its operator in ``nightrate.llm`` state.
 """
 
 from __future__ import annotations
