@@ -1,7 +1,13 @@
-"""Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide."""
+"""Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide.
+
+Equal vectors become one node first. In a crowd of near copies, those within half the threshold's
+angle of the crowd's centre form a *core*: by the triangle inequality all of them are linked, so
+they are counted instead of compared.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,10 +21,12 @@ from nightrate.llm import arrays, circles, frames
 from nightrate.llm.components import union_find, with_heads
 from nightrate.llm.cross_polytope import CrossPolytopes, unit_rows
 from nightrate.llm.superminhash import overlaps
-from nightrate.operators.joins import lookup
+from nightrate.operators.joins import lookup, stack
 from nightrate.operators.lineage import store, store_sized
 
-TILE_VECTORS = 768
+TILE_VECTORS = 128
+# Far more than the rounding error of a cosine.
+_MARGIN = 1e-9
 _VALUES_AT_ONCE = 1 << 16
 
 
@@ -87,42 +95,93 @@ def _verified(nodes: DataFrame, hasher: CrossPolytopes, cosine: float) -> DataFr
         "node long, bucket long, home boolean",
     )
     members = circles.circles(entries.withColumn("load", F.lit(1)))
+    large, n_large = circles.large_circles(members, TILE_VECTORS)
     # A node is in at most as many circles as it has buckets.
     leaders = members.groupBy("node").agg(F.collect_list("leader").alias("leaders"))
     candidates = nodes.select("node", "copies", "embedding").join(leaders, "node")
-    seats = circles.paired_tiles(members.withColumn("settled", F.lit(False)), TILE_VECTORS)
-    return frames.map_groups(
-        seats.join(candidates.hint("merge"), "node"),
-        circles.BLOCK,
-        partial(_compare, cosine),
-        "node long, partners long, other long",
+
+    def compared(seated: DataFrame, described: DataFrame) -> DataFrame:
+        blocks = circles.paired_tiles(seated, TILE_VECTORS).join(described.hint("merge"), "node")
+        schema = "node long, partners long, other long"
+        return frames.map_groups(blocks, circles.BLOCK, partial(_compare, cosine), schema)
+
+    members = members.withColumn("settled", F.lit(False))
+    if not n_large:
+        return compared(members, candidates.withColumn("core", F.col("node")))
+    members = lookup(members, large, ["leader"], n_large, "left")
+    crowds = members.where("n_tiles IS NOT NULL")
+    cores = _cores(crowds, n_large, nodes, cosine)
+    crowds = circles.settle_largest(crowds.join(cores, "node", "left"), n_large, "core")
+    candidates = candidates.join(cores.drop("partners"), "node", "left")
+    others = compared(
+        stack([members.where("n_tiles IS NULL"), crowds]),
+        candidates.withColumn("core", F.coalesce("core", "node")),
+    )
+    return others.union(cores.select("node", "partners", "core"))
+
+
+def _cores(crowds: DataFrame, n_large: int, nodes: DataFrame, cosine: float) -> DataFrame:
+    """The nodes in a ``core``, which its least node names, and their ``partners`` in it."""
+    # A node tries only its largest circle; of equal ones, the least leader has the most buckets.
+    largest = F.expr("min_by(leader, (-n_tiles, leader)) AS leader")
+    homes = crowds.groupBy("node").agg(largest)
+    homes = homes.join(nodes.select("node", "copies", "embedding"), "node")
+    schema = "node long, copies long, leader long, unit array<double>"
+    placed = store(frames.map_batches(homes, _units, schema))
+    centres = (
+        placed.select("leader", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("leader", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("leader")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+            F.sqrt(F.sum(F.pow("value", 2))).alias("norm"),
+        )
     )
+    centres = store(centres)
+    placed = lookup(placed, centres, ["leader"], centres.agg(F.sum(F.size("centre"))).first()[0])
+    dot = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    near = placed.where(dot > (math.sqrt((1 + cosine) / 2) + _MARGIN) * F.col("norm"))
+    inside = store(near.groupBy("node", "copies").agg(F.min("leader").alias("leader")))
+    totals = inside.groupBy("leader").agg(F.min("node").alias("core"), F.sum("copies").alias("all"))
+    joined = lookup(inside, totals, ["leader"], n_large)
+    return joined.select("node", "core", (F.col("all") - F.col("copies")).alias("partners"))
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return unit_rows(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
 
 
-def _entries(hasher: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _even_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small parts of the batches, each with vectors of one length."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike, step = batch.filter(lengths == length), max(_VALUES_AT_ONCE // length, 1)
-            for at in range(0, len(alike), step):
-                part = alike.slice(at, step)
-                buckets = hasher.buckets(_matrix(part["embedding"]))
-                yield {
-                    "node": np.repeat(part["node"].to_numpy(), buckets.shape[1]),
-                    "bucket": buckets.ravel(),
-                    "home": np.arange(buckets.size) % hasher.n_probes == 0,
-                }
+            yield from (alike.slice(at, step) for at in range(0, len(alike), step))
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for part in _even_parts(batches):
+        units = arrays.matrix_rows(_matrix(part["embedding"]))
+        yield {name: part[name] for name in ("node", "copies", "leader")} | {"unit": units}
+
+
+def _entries(hasher: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for part in _even_parts(batches):
+        buckets = hasher.buckets(_matrix(part["embedding"]))
+        yield {
+            "node": np.repeat(part["node"].to_numpy(), buckets.shape[1]),
+            "bucket": buckets.ravel(),
+            "home": np.arange(buckets.size) % hasher.n_probes == 0,
+        }
 
 
 def _compare(cosine: float, key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """For each linked node of a block: the rows it is linked with there, and its local root."""
     (leader, low, high), block = key, pa.concat_batches(batches)
-    units = _matrix(block["embedding"])
-    linked = np.triu(units @ units.T >= cosine, 1)
+    units, cores = _matrix(block["embedding"]), block["core"].to_numpy()
+    linked = np.triu(units @ units.T >= cosine, 1) & (cores[:, None] != cores)
     if low != high:
         tiles = block["tile"].to_numpy()
         linked &= tiles[:, None] != tiles

@@ -4,12 +4,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nightrate.llm import embeddings, reports
+from nightrate.llm import circles, embeddings, reports
 from nightrate.llm.cross_polytope import CrossPolytopes, hadamard, unit_rows
 from nightrate.llm.embeddings import similar_vectors
 from nightrate.operators.bounded import local_table
 from tests.llm import brute_force
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import recording, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -47,6 +47,16 @@ def test_links_are_counted_once_with_one_tile_or_many(spark, monkeypatch, tile_v
     assert sorted(similar_vectors(table, miss_rate=1e-6).collect()) == expected_rows(vectors)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    seats, random = [], np.random.default_rng(3)
+    monkeypatch.setattr(embeddings, "TILE_VECTORS", 20)
+    monkeypatch.setattr(circles, "paired_tiles", recording(circles.paired_tiles, seats))
+    vectors = random.normal(random.normal(size=40), 0.02, (1000, 40)).tolist()
+    found = similar_vectors(local_table(spark, list(enumerate(vectors)), SCHEMA)).collect()
+    assert sorted(found) == [(at, 999, 0) for at in range(1000)]
+    assert seats[0].count() < 1000
+
+
 def test_odd_vectors_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(100 + at, vector) for at, vector in enumerate(unusable)]
