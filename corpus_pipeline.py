@@ -33,8 +33,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and a repeated row once."""
-    return drop_near_duplicates(for_all_cores(docs), reports.NEAR_COPIES)
+    """Keep the least id of each group of texts 80 percent alike, and a repeated row once."""
+    return drop_near_duplicates(for_all_cores(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from random import Random
 import corpus_pipeline
 from nightrate.operators.bounded import local_table
 from nightrate.operators.lineage import store
-from tests.llm.corpora import ODD_TEXTS, edited, prose, recording, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, recording, with_clashing_columns
 from tests.llm.test_packing import filled_sequences
 from tests.llm.test_toxicity import LABELS, corpus
 
@@ -43,6 +43,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert sum(len(row.ids) for row in placed) == 4 * filled_sequences(placed, 2048).total()
 
 
+def test_near_copies_go_from_four_fifths_of_their_shingles_on(spark):
+    def text(letter, n_shingles):
+        return " ".join(f"{letter}{n}" for n in range(n_shingles + 4))
+
+    docs = documents(spark, [text("a", 100), text("a", 80), text("b", 100), text("b", 79)])
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
