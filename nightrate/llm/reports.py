@@ -54,12 +54,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's certain matches, counted and digested, and all its spans."""
+    """Each document's certain matches, counted and digested, all its spans and their values'."""
     docs = read_texts(spark, data_dir)
     found = find_secrets(docs, SecretModel.fit(starter_findings(docs)))
 
-    def listed(spans: Column) -> Column:
-        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    def listed(spans: Column, start: str = "start") -> Column:
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end))
         return F.array_join(labels, ",")
 
     def count(kind: str) -> Column:
@@ -70,6 +70,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES if rule.certain),
         F.sha2(listed(F.filter("secrets", lambda span: span.certain)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 

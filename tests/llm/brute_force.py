@@ -34,7 +34,7 @@ def certain_secrets(text):
     assigned = re.finditer(
         rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A
     )
-    found = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in assigned if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])

@@ -36,7 +36,7 @@ def test_certain_matches_equal_the_plain_patterns():
     random = Random(1)
     texts = ["".join(random.choices(FRAGMENTS, k=12)) for _ in range(3000)]
     found = [[] for _ in texts]
-    for row, start, rule, end, _ in candidates(pa.array(texts)):
+    for row, start, rule, end, *_ in candidates(pa.array(texts)):
         if RULES[rule].certain:
             found[row].append((RULES[rule].kind, start, end))
     assert found == list(map(brute_force.certain_secrets, texts))
@@ -80,9 +80,10 @@ def test_the_network_adds_spans_to_the_certain_ones(spark, model):
     texts = [f"é😀 token='{HEX}' ka {OPAQUE} mi_lo_ne_ru_ta_vo_si_pe", long + ACCESS, *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, texts * 2, [None] * 2 * len(texts)))
     found = find_secrets(docs.withColumn("secrets", docs.text), model).collect()
-    spans = [[span[:3] for span in row.secrets] for row in found]
-    first = [("assign", 10, 42), ("hex", 10, 42), ("opaque", 47, 47 + len(OPAQUE))]
-    assert spans == [first, [("access", len(long), len(long) + 20)], *[[]] * len(ODD_TEXTS)] * 2
+    spans = [[span[:4] for span in row.secrets] for row in found]
+    first = [("assign", 3, 42, 10), ("hex", 10, 42, 10), ("opaque", 47, 47 + len(OPAQUE), 47)]
+    second = [("access", len(long), len(long) + 20, len(long))]
+    assert spans == [first, second, *[[]] * len(ODD_TEXTS)] * 2
 
 
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
