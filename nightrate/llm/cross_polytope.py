@@ -11,6 +11,7 @@ from nightrate.llm.arrays import GOLDEN, mix, salts
 
 _LEAST_WIDTH = 64
 _TRIAL_PAIRS = 1000
+_TRIAL_VALUES_AT_ONCE = 1 << 20
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -31,7 +32,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.square(scaled).sum(axis=1, keepdims=True))
 
 
-def _width(dimensions: int) -> int:
+def padded_width(dimensions: int) -> int:
+    """The power of two to which vectors of this length are filled up with zeros."""
     return max(1 << (dimensions - 1).bit_length(), _LEAST_WIDTH)
 
 
@@ -51,20 +53,25 @@ class CrossPolytopes:
         How often one table finds a pair at exactly ``cosine`` is measured on random pairs; it
         does not depend on the data, because the rotations are random too.
         """
-        n_buckets = 32 * max(n_vectors, 1)
-        single = cls(math.ceil(math.log(n_buckets, 2 * _width(dimensions))), 1, n_probes)
-        shape = (2, _TRIAL_PAIRS, _width(dimensions))
-        first, other = map(unit_rows, np.random.default_rng(0).normal(size=shape))
-        across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
-        second = cosine * first + math.sqrt(1 - cosine**2) * across
-        ours, theirs = single.buckets(first), single.buckets(second)
-        met = ((ours[:, :1] == theirs) | (ours == theirs[:, :1])).any(axis=1).sum()
+        n_buckets, width = 32 * max(n_vectors, 1), padded_width(dimensions)
+        single = cls(math.ceil(math.log(n_buckets, 2 * width)), 1, n_probes)
+        random, step = np.random.default_rng(0), max(_TRIAL_VALUES_AT_ONCE // width, 1)
+        sizes = (min(step, _TRIAL_PAIRS - at) for at in range(0, _TRIAL_PAIRS, step))
+        met = sum(single._meetings(random.normal(size=(2, n, width)), cosine) for n in sizes)
         chance = (met + 1) / (_TRIAL_PAIRS + 2)
         return replace(single, n_tables=math.ceil(math.log(miss_rate, 1 - chance)))
 
+    def _meetings(self, noise: np.ndarray, cosine: float) -> int:
+        """Turn two random matrices into pairs at this cosine, and count those that a table finds."""
+        first, other = map(unit_rows, noise)
+        across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        ours, theirs = self.buckets(first), self.buckets(second)
+        return int(((ours[:, :1] == theirs) | (ours == theirs[:, :1])).any(axis=1).sum())
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each row, table after table, its own bucket and then the next likeliest ones."""
-        columns = np.zeros((_width(units.shape[1]), len(units)), np.float32)
+        columns = np.zeros((padded_width(units.shape[1]), len(units)), np.float32)
         columns[: units.shape[1]] = units.T
         shape = (self.n_tables, self.n_hashes, 3, len(columns), 1)
         signs = np.where(salts(math.prod(shape), self.seed) & np.uint64(1), 1, -1)

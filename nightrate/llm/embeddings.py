@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from nightrate.llm import arrays, circles, frames
 from nightrate.llm.components import union_find, with_heads
-from nightrate.llm.cross_polytope import CrossPolytopes, unit_rows
+from nightrate.llm.cross_polytope import CrossPolytopes, padded_width, unit_rows
 from nightrate.llm.superminhash import overlaps
 from nightrate.operators.joins import lookup, stack
 from nightrate.operators.lineage import store, store_sized
@@ -29,6 +29,8 @@ TILE_VECTORS = 128
 _MARGIN = 1e-9
 _VALUES_AT_ONCE = 1 << 16
 
+Hashers = dict[int, CrossPolytopes]
+
 
 def similar_vectors(
     vectors: DataFrame, cosine: float = 0.95, miss_rate: float = 1e-4, n_probes: int = 4
@@ -57,9 +59,11 @@ def similar_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    n_nodes, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    hasher = CrossPolytopes.tuned(n_nodes, dimensions or 1, cosine, miss_rate, n_probes)
-    found = store(_verified(nodes, hasher, cosine))
+    hashers = {
+        width: CrossPolytopes.tuned(n_nodes, width, cosine, miss_rate, n_probes)
+        for width, n_nodes in _populations(nodes).items()
+    }
+    found = store(_verified(nodes, hashers, cosine))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
@@ -88,10 +92,19 @@ def _digested(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), values.alias("embedding"), digest)
 
 
-def _verified(nodes: DataFrame, hasher: CrossPolytopes, cosine: float) -> DataFrame:
+def _populations(nodes: DataFrame) -> dict[int, int]:
+    """For each padded width, the most nodes of one length. A lone length needs no hashing."""
+    lengths = nodes.groupBy(F.size("embedding").alias("length")).count().where("count > 1")
+    # Widths are powers of two, so there are at most 31 of them.
+    widths = lengths.groupBy(F.length(F.bin(F.col("length") - 1))).max("count", "length")
+    found = sorted(row[1:] for row in widths.collect())
+    return {padded_width(length): count for count, length in found}
+
+
+def _verified(nodes: DataFrame, hashers: Hashers, cosine: float) -> DataFrame:
     entries = frames.map_batches(
         nodes.select("node", "embedding"),
-        partial(_entries, hasher),
+        partial(_entries, hashers),
         "node long, bucket long, home boolean",
     )
     members = circles.circles(entries.withColumn("load", F.lit(1)))
@@ -167,8 +180,11 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {name: part[name] for name in ("node", "copies", "leader")} | {"unit": units}
 
 
-def _entries(hasher: CrossPolytopes, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _entries(hashers: Hashers, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for part in _even_parts(batches):
+        hasher = hashers.get(padded_width(len(part["embedding"][0])))
+        if hasher is None:
+            continue
         buckets = hasher.buckets(_matrix(part["embedding"]))
         yield {
             "node": np.repeat(part["node"].to_numpy(), buckets.shape[1]),

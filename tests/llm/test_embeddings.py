@@ -67,6 +67,17 @@ def test_odd_vectors_ids_and_clashing_columns(spark):
     assert Counter(map(tuple, found)) == Counter(alone + [(i, 3, 3) for i in (3, 3, None, 5)])
 
 
+def test_every_length_is_hashed_for_its_own_vectors(spark, monkeypatch):
+    tuned, random = [], np.random.default_rng(4)
+    monkeypatch.setattr(CrossPolytopes, "tuned", recording(CrossPolytopes.tuned, tuned))
+    short, long = (random.normal(random.normal(size=n), 0.1, (3, n)).tolist() for n in (40, 1500))
+    vectors = [*short, *long, [1.0] * 1_000_000, *random.normal(size=(600, 40)).tolist()]
+    found = similar_vectors(local_table(spark, list(enumerate(vectors)), SCHEMA)).collect()
+    linked = [(at, 2, at - at % 3) for at in range(6)]
+    assert sorted(found) == linked + [(at, 0, at) for at in range(6, len(vectors))]
+    assert [hasher.n_hashes for hasher in tuned] == [1, 3]
+
+
 def test_empty_table(spark):
     assert similar_vectors(local_table(spark, [], SCHEMA)).collect() == []
 
