@@ -9,11 +9,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.llm import arrays, crf, frames
 from nightrate.llm.fitting import Calibration
+from nightrate.llm.model_files import load_arrays, save_arrays
 from nightrate.llm.toxic_tokens import Tokens, label_tokens
 from nightrate.operators.bounded import broadcast_if_small
 from nightrate.operators.lineage import store, store_sized
@@ -105,6 +106,15 @@ class ToxicityModel:
         order = np.lexsort([toxic, *scores.T])
         return cls(tagger, Calibration.fit(scores[order], toxic[order], _SLOPE_PENALTIES))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model, so that later crawls are judged alike and need no labels."""
+        save_arrays(spark, path, tagger=vars(self.tagger), calibration=vars(self.calibration))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        tagger, calibration = load_arrays(spark, path, "tagger", "calibration")
+        return cls(SpanTagger(**tagger), Calibration(**calibration))
+
     def judge(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens(texts)
         marginals = self.tagger.marginals(tokens)

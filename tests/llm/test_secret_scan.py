@@ -92,6 +92,13 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
     assert found == ["é token=# and #.", *ODD_TEXTS]
 
 
+def test_a_saved_model_finds_exactly_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded, docs = SecretModel.load(spark, str(tmp_path)), documents(spark, [f"{HEX} {OPAQUE}"])
+    assert loaded.thresholds == model.thresholds
+    assert find_secrets(docs, loaded).collect() == find_secrets(docs, model).collect()
+
+
 def test_a_model_from_an_empty_table_keeps_the_certain_matches_only(spark):
     empty = documents(spark, [])
     model = SecretModel.fit(starter_findings(empty))

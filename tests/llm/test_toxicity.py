@@ -80,6 +80,14 @@ def test_filtering_keeps_odd_rows_and_clashing_columns_unchanged(spark, model):
     assert [row.score for row in score_toxicity(clean, model).collect()[:3]] == [0, 0, 0]
 
 
+def test_a_saved_model_scores_exactly_as_before(spark, model, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ToxicityModel.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    loaded, docs = ToxicityModel.load(spark, str(tmp_path)), documents(spark, corpus(4, 30))
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     empty = documents(spark, [])
     model = ToxicityModel.fit(empty, local_table(spark, [], LABELS))
