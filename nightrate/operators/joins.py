@@ -12,6 +12,7 @@ from nightrate.operators.lineage import settle_sized
 
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 100_000
+STREAM_SALTS = 8
 
 
 def lookup(
@@ -26,12 +27,15 @@ def lookup(
 
     A table whose ``table_size`` (rows, or list items for nested rows) is small is broadcast.
     Otherwise the rows of each hot key are salted, and only that key's entries are copied. Rows
-    that hold up to ``items_per_row`` list items each make a key hot that much sooner.
+    that hold up to ``items_per_row`` list items each make a key hot that much sooner. A stream's
+    hot keys cannot be known beforehand, so all its keys are spread over ``STREAM_SALTS`` tasks.
     """
     if table_size <= bounded.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        return rows.join(table, keys, how)
+        salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {STREAM_SALTS})"))
+        copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+        return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     rows, n_rows = settle_sized(rows.withColumn("_ticket", F.monotonically_increasing_id()))
     # At most MAX_HOT_KEYS keys can exceed this share, which bounds the broadcast.

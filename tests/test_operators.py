@@ -16,6 +16,7 @@ from nightrate.operators.bounded import collect_bounded, local_table
 from nightrate.operators.joins import lookup
 from nightrate.operators.ordering import running_totals
 from nightrate.operators.quantiles import group_quantiles
+from nightrate.streaming.feeds import drain, read_feed
 from tests.helpers import assert_same, by
 
 
@@ -111,3 +112,13 @@ def test_a_cycle_is_reported(spark):
     steps = local_table(spark, [(0, 1, 0), (1, 0, 0)], "node_no int, parent_no int, path int")
     with pytest.raises(ValueError, match="cycle"):
         fold_paths(steps, [], lambda upper, lower: upper + lower)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_stream_meets_each_entry_of_a_large_table_once(spark, tight_limits, tmp_path, how):
+    rows = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id % 7, 6)) AS k")
+    rows.write.parquet(f"{tmp_path}/feed")
+    table = spark.range(5).selectExpr("id AS k", "-id AS entry")
+    joined = lookup(read_feed(spark, f"{tmp_path}/feed", rows.schema), table, ["k"], 5, how)
+    drain(joined.writeStream.options(path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log"))
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), rows.join(table, "k", how))
