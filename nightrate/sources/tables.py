@@ -36,13 +36,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(spark.read.parquet(path), schema, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+) -> DataFrame:
     """Read plain or gzipped CSV files whose quoted fields may span lines.
 
     Only the schema's columns are converted. A file with another header, or a value that does
     not fit its declared type, fails the job rather than shifting or blanking columns.
+
+    Each file takes one task, because a line break need not end a record. If it always does, pass
+    ``multi_line=False``, and Spark splits plain files among tasks.
     """
-    options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    options = CSV_DIALECT | {"multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     header = spark.read.csv(path, **options).columns
     _require(schema.names, header, path)
     # Exports often write a count with gaps as '4.0', so counts are first read as doubles.
