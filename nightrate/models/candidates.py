@@ -27,6 +27,7 @@ class Candidates:
     def __init__(self, encoding: Encoding, count: int, n_leaves: int, depth: int, rate: float):
         self._encoding, self._n_leaves, self._depth, self._rate = encoding, n_leaves, depth, rate
         self._sums: dict[Path, np.ndarray] = {}
+        self._sized: dict[Path, tuple[np.ndarray, np.ndarray]] = {}
         self._choices: list[dict[Path, _Choice]] = [{} for _ in range(count)]
         self._taken = np.zeros(encoding.first_slot[-1])
 
@@ -48,7 +49,7 @@ class Candidates:
                 self._sums[*parent, (cut, not moved)] = self._sums[parent] - sums
         for number, choices in enumerate(self._choices):
             while ready := [path for path in self._best_first(choices)[1] if path in self._sums]:
-                choices |= {path: self._choose(self._sums[path], number > 0) for path in ready}
+                choices |= {path: self._choose(path, number > 0) for path in ready}
 
     def shapes(self) -> np.ndarray:
         """The distinct shapes, the exact one first."""
@@ -70,27 +71,43 @@ class Candidates:
             leaves.append((*path, (cut, True)))
         return shape, unknown
 
-    def _choose(self, sums: np.ndarray, discounted: bool) -> _Choice:
-        firsts, features = self._encoding.first_slot, self._encoding.slot_feature
-        sums = np.stack([sums[0], sums[1] - discounted * sums[0] * self._taken])
-        totals = np.add.reduceat(sums, firsts[:-1], axis=1)
-        below = sums.cumsum(axis=1) - (totals.cumsum(axis=1) - totals).take(features, axis=1)
-        whole, moved = totals.take(features, axis=1), np.where(features < N_NUMERIC, below, sums)
-        stayed = whole - moved
-        means = [side[1] / (side[0] + RIDGE) for side in (moved, stayed, whole)]
-        gains = means[0] * moved[1] + means[1] * stayed[1] - means[2] * whole[1]
-        gains[(sums[0] == 0) | (stayed[0] == 0)] = 0
-        # A feature's last code is its top bin or the unknown category, and neither makes a cut.
-        gains[firsts[1:] - 1] = 0
+    def _sides(self, sums: np.ndarray) -> np.ndarray:
+        """Three rows: what a cut at each slot moves, what it leaves, and both together."""
+        firsts, widths = self._encoding.first_slot, self._encoding.widths
+        totals, categories = np.add.reduceat(sums, firsts[:-1]), slice(firsts[N_NUMERIC], None)
+        moved, stayed, whole = sides = np.empty((3, len(sums)))
+        np.subtract(sums.cumsum(), (totals.cumsum() - totals).repeat(widths), out=moved)
+        moved[categories], whole[:] = sums[categories], totals.repeat(widths)
+        np.subtract(whole, moved, out=stayed)
+        return sides
+
+    def _sizes(self, path: Path) -> tuple[np.ndarray, np.ndarray]:
+        """The rows on each side, and the slots that make no cut; alike for all shapes."""
+        if path not in self._sized:
+            counts = self._sums[path][0]
+            sizes = self._sides(counts)
+            void = (counts == 0) | (sizes[1] == 0)
+            # A feature's last code is its top bin or the unknown category, and neither makes a cut.
+            void[self._encoding.first_slot[1:] - 1] = True
+            self._sized[path] = sizes, void
+        return self._sized[path]
+
+    def _choose(self, path: Path, discounted: bool) -> _Choice:
+        (counts, gradients), (sizes, void) = self._sums[path], self._sizes(path)
+        sums = self._sides(gradients - counts * self._taken if discounted else gradients)
+        means = sums / (sizes + RIDGE)
+        sums *= means
+        gains = sums[0] + sums[1] - sums[2]
+        gains[void] = 0
 
         slot = int(gains.argmax())
-        feature = int(features[slot])
-        first, end = firsts[feature : feature + 2].tolist()
+        feature, (moved, stayed, whole) = int(self._encoding.slot_feature[slot]), sizes[:, slot]
+        first, end = self._encoding.first_slot[feature : feature + 2].tolist()
         low = first if feature < N_NUMERIC else slot
         if gains[slot] > 0:
             n_rows = self._sums[ROOT][0, first:end].sum()
-            step = self._rate * (means[0][slot] - means[1][slot]) / n_rows
-            self._taken[low : slot + 1] += step * whole[0, slot]
-            self._taken[first:end] -= step * moved[0, slot]
+            step = self._rate * (means[0, slot] - means[1, slot]) / n_rows
+            self._taken[low : slot + 1] += step * whole
+            self._taken[first:end] -= step * moved
         cut = feature, low - first, slot - first
-        return _Choice(float(gains[slot]), cut, bool(moved[0, slot] < stayed[0, slot]))
+        return _Choice(float(gains[slot]), cut, bool(moved < stayed))
