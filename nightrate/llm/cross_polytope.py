@@ -62,7 +62,7 @@ class CrossPolytopes:
         return replace(single, n_tables=math.ceil(math.log(miss_rate, 1 - chance)))
 
     def _meetings(self, noise: np.ndarray, cosine: float) -> int:
-        """Turn two random matrices into pairs at this cosine, and count those that a table finds."""
+        """Turn two random matrices into pairs at this cosine, and count those that meet."""
         first, other = map(unit_rows, noise)
         across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * across
