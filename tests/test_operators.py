@@ -122,3 +122,19 @@ def test_a_stream_meets_each_entry_of_a_large_table_once(spark, tight_limits, tm
     joined = lookup(read_feed(spark, f"{tmp_path}/feed", rows.schema), table, ["k"], 5, how)
     drain(joined.writeStream.options(path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log"))
     assert_same(spark.read.parquet(f"{tmp_path}/out"), rows.join(table, "k", how))
+
+
+def test_paths_of_nodes_that_come_out_of_a_shuffled_join(spark, tight_limits):
+    nodes = spark.range(14).selectExpr("int(id % 2) AS tree", "id div 2 AS node_no")
+    marks = nodes.where("node_no > 0").selectExpr("*", "1 AS path")
+    steps = nodes.join(marks.hint("merge"), ["tree", "node_no"], "left").selectExpr(
+        "tree", "node_no", "nullif(node_no - 1, -1) AS parent_no", "coalesce(path, 0) AS path"
+    )
+    # The partitions of a large table are too full to be merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        depths = fold_paths(steps, ["tree"], lambda upper, lower: upper + lower).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = sorted((row.tree, row.node_no, row.path) for row in depths)
+    assert found == [(tree, no, no) for tree in range(2) for no in range(7)]
