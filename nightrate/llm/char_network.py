@@ -6,6 +6,7 @@ the text after it. One hidden layer turns the pooled filters into a logit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ BEFORE, VALUE, AFTER = 24, 40, 8
 _LENGTH = BEFORE + VALUE + AFTER
 _REGIONS = slice(0, BEFORE), slice(BEFORE, BEFORE + VALUE), slice(BEFORE + VALUE, _LENGTH)
 _DIMENSIONS, _KERNEL, _FILTERS, _HIDDEN = 8, 5, 24, 32
-_BATCH = 128
+_BATCH, _LEAST_STEPS = 128, 130
 _RATE = 0.01
 
 
@@ -58,18 +59,20 @@ class CharNetwork:
             parameters[f"{name}_bias"] = np.zeros(n_out)
         return cls({name: value.astype(np.float32) for name, value in parameters.items()})
 
-    @classmethod
-    def fit(cls, findings: Sequence[tuple], labels: np.ndarray, steps: int = 400, seed: int = 0):
-        """Minimise the cross-entropy with Adam, at a rate that falls to zero."""
-        random = np.random.default_rng(seed)
-        network, (rows, counts) = cls.initial(random), encode(findings)
-        firsts, targets = bounds_of(counts), labels.astype(np.float32)
+    def trained(self, rows: np.ndarray, labels: np.ndarray, epoch: int, n_epochs: int):
+        """A copy that has lowered the cross-entropy of every one of the ``rows`` with Adam.
+
+        Few rows are read several times. The rate falls to zero over the epochs.
+        """
+        random, targets = np.random.default_rng(epoch), labels.astype(np.float32)
+        network = CharNetwork({name: value.copy() for name, value in self.parameters.items()})
+        steps = max(math.ceil(len(rows) / _BATCH), _LEAST_STEPS)
+        batches = np.resize(random.permutation(len(rows)), (steps, _BATCH))
         moments = {name: np.zeros((2, *p.shape), p.dtype) for name, p in network.parameters.items()}
-        for step in range(1, steps + 1):
-            batch = random.integers(len(findings), size=_BATCH)
-            parts = rows[firsts[batch] + random.integers(counts[batch])]
-            rate = _RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in network.gradients(parts, targets[batch]).items():
+        for step, batch in enumerate(batches, start=1):
+            left = 1 - (epoch + step / (steps + 1)) / n_epochs
+            rate = _RATE * left * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            for name, gradient in network.gradients(rows[batch], targets[batch]).items():
                 mean, square = moments[name]
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)

@@ -60,15 +60,21 @@ class Calibration:
     intercept: float
 
     @classmethod
-    def fit(cls, scores: np.ndarray, labels: np.ndarray, penalties: np.ndarray | float = 0.1):
-        """``scores`` has a row for each label; ``penalties`` shrink the slopes."""
+    def fit(
+        cls,
+        scores: np.ndarray,
+        labels: np.ndarray,
+        penalties: np.ndarray | float = 0.1,
+        counts: np.ndarray | int = 1,
+    ):
+        """``scores`` has a row per label, seen ``counts`` times; ``penalties`` shrink slopes."""
         design = np.column_stack([scores, np.ones(len(scores))])
         shrink = np.append(np.broadcast_to(penalties, scores.shape[1]), 1e-3)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             logits = design @ weights
-            loss = np.logaddexp(0, np.where(labels, -logits, logits)).sum()
-            gradient = (sigmoid(logits) - labels) @ design
+            loss = (counts * np.logaddexp(0, np.where(labels, -logits, logits))).sum()
+            gradient = counts * (sigmoid(logits) - labels) @ design
             return loss + shrink @ weights**2 / 2, gradient + shrink * weights
 
         weights = minimise(objective, np.zeros(len(shrink)), max_steps=200)
