@@ -26,10 +26,10 @@ from nightrate.models.candidates import Candidates
 from nightrate.models.encoding import Encoding
 from nightrate.models.ensemble import Ensemble
 from nightrate.models.losses import PATIENCE, Loss, last_useful_round, summable
-from nightrate.models.shapes import ROOT, Path, as_tree, histograms, leaf_masks, leaf_numbers
+from nightrate.models.shapes import ROOT, Path, as_tree, histograms, leaf_numbers
 from nightrate.models.tallies import Tally, block_sums
 from nightrate.operators.lineage import settle
-from nightrate.operators.vectors import gather_sums, map_records
+from nightrate.operators.vectors import gather_sums, map_records, pick
 
 LEARNING_RATE = 0.1
 MAX_LEAVES = 8
@@ -54,12 +54,6 @@ class Batch(NamedTuple):
         np.add.at(totals, self.chosen, self.values)
         return totals
 
-    def staged(self) -> np.ndarray:
-        """After each round, the summed value of every leaf of every shape."""
-        steps = np.zeros((len(self.chosen), len(self.shapes), self.values.shape[1]))
-        steps[np.arange(len(self.chosen)), self.chosen] = self.values
-        return steps.cumsum(axis=0).reshape(len(self.chosen), -1)
-
 
 @dataclass
 class Booster:
@@ -164,7 +158,7 @@ class _Residuals:
             for booster in boosters
         ]
 
-    def read(self, block: dict, wanted: Iterable[int]):
+    def read(self, block: dict, wanted: Iterable[int], only_training: bool = False):
         """The rows' roles and codes, and residuals that are current for the wanted boosters."""
         if "residuals" in block:
             roles = np.frombuffer(block["roles"], "u1")
@@ -175,17 +169,20 @@ class _Residuals:
             rows = np.frombuffer(block["rows"], self._row_type)
             roles, codes = rows["role"].astype("u1"), np.ascontiguousarray(rows["codes"].T)
             residuals = rows["price_eur"] - self._starts[:, None]
+        if only_training:
+            n_fit = np.count_nonzero(roles == FIT)
+            roles, codes, residuals = roles[:n_fit], codes[:, :n_fit], residuals[:, :n_fit]
         for index in wanted:
             for shapes, totals in self._replays[index]:
                 for leaves, values in zip(leaf_numbers(shapes, codes), totals):
-                    residuals[index] -= values.take(leaves)
+                    residuals[index] -= pick(values, leaves)
         return roles, codes, residuals
 
     def training(self, block: dict, wanted: Iterable[int]) -> Iterator[tuple]:
         """Per wanted booster: its index and the codes and residuals of the training rows."""
-        roles, codes, residuals = self.read(block, wanted)
-        if n_fit := np.count_nonzero(roles == FIT):
-            yield from ((index, codes[:, :n_fit], residuals[index][:n_fit]) for index in wanted)
+        roles, codes, residuals = self.read(block, wanted, only_training=True)
+        if len(roles):
+            yield from ((index, codes, residuals[index]) for index in wanted)
 
 
 class _Passes:
@@ -271,7 +268,9 @@ class _Passes:
 
 def _staged_errors(batch: Batch, loss: Loss, codes: np.ndarray, residual: np.ndarray):
     """The row count, then the summed error after each round of a batch that has been applied."""
-    staged, numbers = batch.staged(), leaf_numbers(batch.shapes, codes)
-    residuals = (staged[-1] - staged) @ leaf_masks(numbers, batch.values.shape[1])
-    residuals += residual
-    return np.append(len(residual), loss.watched_error(residuals))
+    numbers = leaf_numbers(batch.shapes, codes).astype(np.intp)
+    residual, errors = residual.copy(), []
+    for shape, values in zip(batch.chosen[::-1], batch.values[::-1]):
+        errors.append(loss.watched_error(residual))
+        residual += pick(values, numbers[shape])
+    return np.array([len(residual), *reversed(errors)])

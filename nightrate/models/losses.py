@@ -49,7 +49,7 @@ class Loss:
     def watched_error(self, residuals: np.ndarray) -> np.ndarray:
         """Summed over the last axis: the absolute error, tilted for a quantile off the median."""
         tilt = 0 if self.level is None else 2 * self.level - 1
-        return np.abs(residuals).sum(axis=-1) + tilt * residuals.sum(axis=-1)
+        return np.abs(residuals).sum(axis=-1) + (tilt * residuals.sum(axis=-1) if tilt else 0)
 
 
 def last_useful_round(losses: Sequence[float]) -> int:

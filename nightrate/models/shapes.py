@@ -7,16 +7,21 @@ of ``leaf`` whose code lies in ``low..high`` to the new leaf j + 1; unused cuts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 
 from nightrate.domain import FEATURES
 from nightrate.models.encoding import N_NUMERIC, Encoding, design_label
 from nightrate.models.ensemble import Node
+from nightrate.operators.vectors import pick
 
 # Added to each leaf's curvature; it keeps leaves of very few rows modest.
 RIDGE = 1.0
+# Cells of an overlay, and rows counted at a time; both keep the work in the processor's cache.
+OVERLAY_CELLS = 200
+_CACHED_ROWS = 1_024
 
 # A cut is (feature, low, high). A node is named by the cuts above it, and whether each moved it.
 Cut = tuple[int, int, int]
@@ -31,32 +36,49 @@ def _moves(codes: np.ndarray, feature: int, low: int, high: int) -> np.ndarray:
 def leaf_numbers(shapes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """For every shape, the leaf that each row lies in."""
     numbers = np.zeros((len(shapes), codes.shape[1]), np.min_scalar_type(shapes.shape[1]))
+    moves = cache(partial(_moves, codes))
     for at, shape in zip(numbers, shapes.tolist()):
         for new, (leaf, *cut) in enumerate(shape, start=1):
             if leaf >= 0:
-                at += (_moves(codes, *cut) & (at == leaf)).view("u1") * at.dtype.type(new - leaf)
+                moved = (moves(*cut) if new == 1 else moves(*cut) & (at == leaf)).view("u1")
+                at += moved if new - leaf == 1 else moved * at.dtype.type(new - leaf)
     return numbers
 
 
-def leaf_masks(numbers: np.ndarray, n_leaves: int) -> np.ndarray:
-    """For every leaf of every shape, one for the rows that lie in it and zero for the others."""
-    leaves = np.arange(n_leaves, dtype=numbers.dtype)
-    return (numbers[:, None] == leaves[:, None]).reshape(-1, numbers.shape[1]).astype(float)
+def overlays(numbers: np.ndarray, n_leaves: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lay consecutive shapes over each other for as long as the rows fall into few cells.
+
+    An overlay is each row's cell, and per leaf of its shapes a one for the cells that it holds.
+    Summing the rows by cell then serves all of those shapes at once.
+    """
+    cell, leaves = np.zeros(numbers.shape[1], np.intp), np.zeros((0, 1))
+    for at in numbers:
+        finer = cell * n_leaves + at
+        occupied = np.bincount(finer) > 0
+        if len(leaves) and np.count_nonzero(occupied) > OVERLAY_CELLS:
+            yield cell, leaves
+            finer, occupied, leaves = at, np.bincount(at) > 0, np.zeros((0, 1))
+        coarse, leaf = np.divmod(np.flatnonzero(occupied), n_leaves)
+        leaves = np.vstack([leaves[:, coarse], np.arange(n_leaves)[:, None] == leaf])
+        cell = pick(occupied.cumsum() - 1, finer)
+    yield cell, leaves
 
 
 def histograms(paths: Sequence[Path], codes, gradient: np.ndarray, first_slot: np.ndarray):
     """``sums[node, row count or gradient, slot]`` of the rows that reach each node."""
-    slots = np.ascontiguousarray(codes.T) + first_slot[:-1]
-    sums = np.empty((len(paths), 2, first_slot[-1]))
+    slots = np.ascontiguousarray(codes.T) + first_slot[:-1].astype("u2")
+    # Count and gradient ride in one complex number, so each addition serves both.
+    sums, measures = np.zeros((len(paths), first_slot[-1]), complex), 1 + 1j * gradient
     for node, path in zip(sums, paths):
         inside = np.ones(len(gradient), bool)
         for cut, moved in path:
             inside &= _moves(codes, *cut) == moved
         rows = np.flatnonzero(inside)
-        cells = slots.take(rows, axis=0).ravel()
-        node[0] = np.bincount(cells, None, first_slot[-1])
-        node[1] = np.bincount(cells, gradient[rows].repeat(len(FEATURES)), first_slot[-1])
-    return sums
+        for start in range(0, len(rows), _CACHED_ROWS):
+            own = rows[start : start + _CACHED_ROWS]
+            cells = pick(slots, own, axis=0).ravel().astype(np.intp)
+            np.add.at(node, cells, measures[own].repeat(len(FEATURES)))
+    return np.stack([sums.real, sums.imag], axis=1)
 
 
 def as_tree(shape: np.ndarray, values: np.ndarray, encoding: Encoding) -> dict[int, Node]:

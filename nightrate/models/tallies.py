@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from nightrate.models.losses import Loss, summable
-from nightrate.models.shapes import RIDGE, leaf_masks, leaf_numbers
+from nightrate.models.shapes import RIDGE, leaf_numbers, overlays
 
 # Residual bins, in units of the mean absolute residual: fine near zero, then 6 percent wide.
 _EDGES = np.sinh(np.arange(-96, 97) / 16) / 8
@@ -21,19 +21,36 @@ _NEAR_ZERO = 0.5
 
 def block_sums(loss: Loss, shapes, codes, residual: np.ndarray, unit: float) -> np.ndarray:
     """One block's share, a column per leaf; ``unit`` is the mean absolute residual of all rows."""
-    numbers, n_leaves = leaf_numbers(shapes, codes), shapes.shape[1] + 1
-    masks, gradient = leaf_masks(numbers, n_leaves), loss.gradient(residual)
-    gradients = masks @ gradient
+    laid = list(overlays(leaf_numbers(shapes, codes), shapes.shape[1] + 1))
+    gradient = loss.gradient(residual)
+    gradients = np.hstack([leaves @ np.bincount(cell, gradient) for cell, leaves in laid])
     if loss.level is None:
-        return np.vstack([gradients, masks @ masks.T])
+        return np.vstack([gradients, _overlaps(laid, None)])
 
     # A pinball loss has no curvature of its own, and gets that of reweighted least squares.
     weights = np.abs(loss.level - (residual < 0)) / np.maximum(np.abs(residual) / unit, _NEAR_ZERO)
-    masks *= summable(np.sqrt(weights), bits=10)
-    cells = np.searchsorted(_EDGES[1:-1], residual / unit) * n_leaves
-    size = (len(_EDGES) - 1) * n_leaves
-    counts = [np.bincount(cells + at, minlength=size).reshape(-1, n_leaves) for at in numbers]
-    return np.vstack([gradients, masks @ masks.T, np.hstack(counts)])
+    overlaps = _overlaps(laid, summable(np.sqrt(weights), bits=10) ** 2)
+    bins = np.searchsorted(_EDGES[1:-1], residual / unit)
+    counts = [_per_leaf(bins, len(_EDGES) - 1, *overlay, None) for overlay in laid]
+    return np.vstack([gradients, overlaps, np.hstack(counts)])
+
+
+def _per_leaf(kind: np.ndarray, n_kinds: int, cell, leaves, weights) -> np.ndarray:
+    """The weight of the rows of each kind in each leaf of an overlay."""
+    n_cells = leaves.shape[1]
+    sums = np.bincount(kind * n_cells + cell, weights, n_kinds * n_cells)
+    return sums.reshape(n_kinds, n_cells) @ leaves.T
+
+
+def _overlaps(laid: list[tuple], weights: np.ndarray | None) -> np.ndarray:
+    """The weight of the rows that every two leaves share."""
+    parts = [[None] * len(laid) for _ in laid]
+    for ours, (cell, leaves) in enumerate(laid):
+        parts[ours][ours] = leaves * np.bincount(cell, weights) @ leaves.T
+        for theirs in range(ours):
+            shared = leaves @ _per_leaf(cell, leaves.shape[1], *laid[theirs], weights)
+            parts[ours][theirs], parts[theirs][ours] = shared, shared.T
+    return np.block(parts)
 
 
 class Tally:

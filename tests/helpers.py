@@ -1,6 +1,7 @@
 """Comparing results, and reading the sample tables without Spark."""
 
 import math
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -77,3 +78,12 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def peak_bytes(work) -> tuple:
+    """What ``work()`` returns, and the most memory that Python and NumPy took for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
