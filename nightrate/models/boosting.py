@@ -38,6 +38,9 @@ MAX_CANDIDATES = 32
 # Batches start short, while residuals change fast, and grow with the rounds done.
 MIN_BATCH_ROUNDS, MAX_BATCH_ROUNDS = 4, 250
 BATCHES_PER_CHECKPOINT = 6
+# Residuals are stored sooner once every pass would replay more shapes than writing a row costs,
+# and more shapes times rows than starting a job costs.
+REPLAYED_SHAPES, REPLAYED_CELLS = 64, 50_000_000
 
 
 class Batch(NamedTuple):
@@ -208,9 +211,10 @@ class _Passes:
         def work(block: dict) -> Iterator[tuple]:
             roles, all_codes, residuals = current.read(block, active)
             for role in np.unique(roles).tolist():
-                codes = all_codes.compress(roles == role, axis=1)
+                own = slice(*roles.searchsorted([role, role + 1]))
+                codes = all_codes[:, own]
                 for index in active:
-                    (loss, last_batch), residual = plans[index], residuals[index][roles == role]
+                    (loss, last_batch), residual = plans[index], residuals[index, own]
                     if role == FIT:
                         root = histograms([ROOT], codes, loss.gradient(residual), slots)
                         sizes = len(residual), summable(np.abs(residual), bits=10).sum()
@@ -252,7 +256,10 @@ class _Passes:
     def end_batch(self) -> None:
         """Store the residuals, with only what the passes read, once the replay has grown long."""
         self._n_batches += 1
-        if self._n_batches - self._n_stored < BATCHES_PER_CHECKPOINT:
+        since = (batch for booster in self._boosters for batch in booster.batches[self._n_stored :])
+        n_shapes, n_rows = sum(len(own.shapes) for own in since), self._blocks.encodings[0].n_rows
+        is_cheap = n_shapes <= REPLAYED_SHAPES or n_shapes * n_rows <= REPLAYED_CELLS
+        if is_cheap and self._n_batches - self._n_stored < BATCHES_PER_CHECKPOINT:
             return
         current, everyone = self._residuals(), range(len(self._boosters))
         names = "roles", "codes", "residuals"

@@ -169,3 +169,20 @@ def test_a_saved_model_answers_like_one_trained_on_the_spot(spark, tmp_path, cap
     assert [
         answers[5][name] for name in ("status", "price_eur", "neighbours")
     ] == ["bad_guests", None, None]
+
+
+def test_residuals_are_stored_sooner_where_replaying_them_is_dear(spark, monkeypatch):
+    blocks = StudyData(frame(spark, "listings", factories.listings(200))).blocks
+    stored, settle = [], boosting.settle
+    monkeypatch.setattr(boosting, "settle", lambda rows: stored.append(1) or settle(rows))
+
+    def curve() -> list[float]:
+        booster = Booster("middle", Loss(0.5), 8)
+        boost(blocks, [booster])
+        return booster.curves[TEST]
+
+    monkeypatch.setattr(boosting, "REPLAYED_SHAPES", 0)
+    replayed = curve()
+    assert not stored
+    monkeypatch.setattr(boosting, "REPLAYED_CELLS", 100)
+    assert curve() == replayed and len(stored) == 2
