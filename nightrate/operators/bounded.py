Stop shuffling neighbour lists in dump_area_votes

Symptom: dump_area_votes shuffled 759 MB for 0.05 GB of input.
Evidence: 606 MB of that were lists of 26 voters per point: 279 MB to merge them at zone borders and 327 MB to join them back to the rows.
Fix: Lists now stay where they are made. Rows travel to their zone with their point, and border points fetch each site they need once per zone. Only rows on crowded points still look their list up, so a hot point cannot fill a zone; those points and the comparables' pool counts are computed once and broadcast only after a size check.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1355 -> 1350 s, shuffle 8.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.50 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 4992 -> 4793 s, shuffle 40.66 -> 8.28 GB, spill 5.77 -> 0.00 GB, read 2.53 -> 3.92 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 1394 -> 1165 s, shuffle 8.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.50 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from nightrate.operators.lineage import settle_sized
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -40,3 +42,11 @@ def localize(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """Compute a small result now and keep it, in order, so that using it again costs no job."""
     found = collect_bounded(rows, limit, "a result table")
     return local_table(rows.sparkSession, found, rows.schema)
+
+
+def keep_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``settle_sized``, but a table that is small enough to broadcast is not written out."""
+    found = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(found) > MAX_BROADCAST_ROWS:
+        return settle_sized(rows)
+    return rows.sparkSession.createDataFrame(found, rows.schema), len(found)

@@ -9,7 +9,11 @@ distance rounded to a millimetre, then by id and those columns; sites without co
 2. Points and sites are cut into *zones* of like size along a Z-order curve, so dense areas get
    small zones. Each zone answers its own points and sorts its sites into small *tiles*.
 3. A point's k-th distance so far is its *reach*. The few points whose reach leaves their zone
-   descend a tree of bounding boxes, one join per level, to the tiles that they must also visit.
+   descend a tree of bounding boxes, one join per level, to the tiles in reach. These send the
+   sites that matter to the points' zone, which answers them again.
+
+Lists of neighbours are k times the size of the table, so rows travel with their point and meet
+their list where it is made. Only the rows of *crowded* points stay behind and look theirs up.
 """
 
 from __future__ import annotations
@@ -28,9 +32,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightrate.functions import geo
 from nightrate.operators import proximity
+from nightrate.operators.bounded import keep_sized
 from nightrate.operators.joins import lookup, stack
 from nightrate.operators.lineage import settle
-from nightrate.operators.proximity import AXES, TIE
+from nightrate.operators.proximity import AXES, DEGREES, TIE
 from nightrate.operators.zones import curve_ranges
 from nightrate.session import ship_package
 
@@ -64,10 +69,9 @@ def with_nearest(
 
     listed = points.limit(MAX_SCANNED_POINTS + 1).toArrow() if few_points else None
     if listed is not None and _can_scan(listed):
-        found, n_points = _scan(listed, sites, k), len(listed)
+        joined = lookup(rows, _scan(listed, sites, k), _POINT, len(listed) * k, "left")
     else:
-        found, n_points = _search_zones(points, sites, k, exact)
-    joined = lookup(rows, found, _POINT, n_points * k, "left")
+        joined = _join_in_zones(rows, sites, k, exact)
     return joined.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
@@ -130,26 +134,42 @@ def _scan(points: pa.Table, sites: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _join_in_zones(rows: DataFrame, sites: DataFrame, k: int, exact: bool) -> DataFrame:
+    """Every row with its ``neighbours``, which are null if it has no pool or no position."""
+    located = " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in DEGREES)
+    asks = F.expr(f"pool IS NOT NULL AND {located}")
+    points = rows.where(asks).select(*_POINT, F.struct(*rows.drop(*_POINT).columns).alias("row"))
+    found, n_crowded = _search_zones(_on_sphere(points), sites, k, exact)
+    found = found.select(*_POINT, F.explode("rows").alias("row"), "neighbours")
+    travelled = found.where("row IS NOT NULL").select(*_POINT, "row.*", "neighbours")
+    joined = lookup(rows, found.where("row IS NULL").drop("row"), _POINT, n_crowded * k, "left")
+    return stack([joined.where(F.col("neighbours").isNotNull() | ~asks), travelled])
+
+
 def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
-    """Each point's neighbours, and the number of points."""
-    schema = _answer_schema(sites)
+    """Each distinct point with its neighbours and ``rows``, and the number of crowded points."""
+    row = points.schema["row"].dataType.toNullable()
+    schema = _answer_schema(sites).add("rows", T.ArrayType(row))
     inside = _answer_inside(*_into_ranges(points, sites, k), schema, k)
     unsure = ~_reach_stays_in_zone() if exact else F.size("neighbours") < k
-    searched = settle(inside.withColumn("is_open", F.expr("n_zones > 1") & unsure))
-    n_points, n_open, n_tiles, n_sites, last_zone = searched.selectExpr(
-        "count(reach)", "count_if(is_open)", "count(tile)", "sum(n_sites)", "max(zone)"
+    judged = inside.withColumn("is_open", F.expr("n_zones > 1") & unsure)
+    searched = settle(judged.withColumn("neighbours", F.expr("IF(is_open, NULL, neighbours)")))
+    n_crowded, n_open, n_tiles, n_sites, last_zone = searched.selectExpr(
+        "count_if(reach IS NOT NULL AND rows[0] IS NULL)",
+        "count_if(is_open)",
+        "count(tile)",
+        "coalesce(sum(n_sites), 0)",
+        "max(zone)",
     ).first()
     answers = searched.where("reach IS NOT NULL").select(schema.names)
     if not n_open:
-        return answers, n_points
+        return answers, n_crowded
 
-    tiles = searched.where("tile IS NOT NULL")
-    visits = _descend(searched.where("is_open"), tiles, k, n_tiles, last_zone)
-    visited = _visit(visits, tiles, n_sites, schema, k)
-    revised = stack([searched.where("is_open").select(schema.names), visited])
-    revised = revised.groupBy(*_POINT).agg(_merged_lists(k))
+    tiles, open_points = searched.where("tile IS NOT NULL"), searched.where("is_open")
+    visits = _descend(open_points, tiles, k, n_tiles, last_zone)
+    revised = _answer_again(open_points, _visit(visits, tiles, n_sites, k), schema, k)
     final = searched.where("NOT is_open AND reach IS NOT NULL").select(schema.names)
-    return stack([final, revised]), n_points
+    return stack([final, revised]), n_crowded
 
 
 def _reach_stays_in_zone() -> Column:
@@ -169,16 +189,27 @@ def _into_ranges(points: DataFrame, sites: DataFrame, k: int) -> tuple[DataFrame
     """Points and sites with their ``range`` of the curve, and the number of zones in a range."""
     place = geo.z_order(*geo.degrees_of(*map(F.col, AXES)))
     curve = F.when(F.col("z") == _NOWHERE, 2**62).otherwise(place)
-    positions = stack([sites, points]).withColumn("curve", curve)
+    positions = stack([sites, points])
     # A position usually brings two rows, a point and a site.
-    located, per_range = curve_ranges(positions, ZONE_ROWS // 2)
-    in_turn = Window.partitionBy(*AXES, "pool").orderBy("site")
-    sites = sites.withColumn("turn", F.row_number().over(in_turn)).where(f"turn <= {k}")
-    both = stack([sites.drop("turn"), points]).withColumn("curve", curve)
+    located, per_range = curve_ranges(positions.withColumn("curve", curve), ZONE_ROWS // 2)
+    both = _thin_crowds(positions, k).withColumn("curve", curve)
     ranged = both.withColumns({"range": located.range, "n_zones": located.n_ranges * per_range})
     return ranged.repartition("range", "pool"), per_range
 
 
+def _thin_crowds(positions: DataFrame, k: int) -> DataFrame:
+    """Of more than k rows and sites on a point, leave the first k sites and one null ``row``."""
+    # Points that share a hash may pass for a crowd, which changes their route but not their answer.
+    hashed = positions.withColumn("spot", F.hash("pool", *AXES))
+    crowds, n_crowds = keep_sized(hashed.groupBy("spot").count().where(f"count > {k}"))
+    marked = lookup(hashed, crowds, ["spot"], n_crowds, "left")
+    sparse, crowded = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+    turn = F.row_number().over(Window.partitionBy(*AXES, "pool").orderBy("site"))
+    sites = crowded.where("site IS NOT NULL").withColumn("turn", turn).where(f"turn <= {k}")
+    points = crowded.where("site IS NULL").select(*_POINT, *AXES).distinct()
+    return stack([sparse, sites, points]).select(positions.columns)
+
+
 def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: int) -> DataFrame:
     """Per zone: a row for each point with its ``reach``, and a row for each ``tile``."""
     site_columns = ["latitude", "longitude", *AXES, "site"]
@@ -195,16 +226,18 @@ def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: in
         for name, end in {"curve_low": pc.min, "curve_high": pc.max}.items():
             points = points.append_column(name, pa.repeat(end(zone["curve"]), len(points)))
         parts = [proximity.answer(points, sites, k)]
-        if len(sites):
+        # A NaN would spoil the box of its tile, and every box above it.
+        boxed = np.flatnonzero(~np.isnan(sites["x"].to_numpy()))
+        if len(boxed):
             curve = zone["curve"].filter(is_site).to_numpy()
-            members = proximity.grid_cells(curve, np.arange(len(curve)), tile_sites)
+            members = proximity.grid_cells(curve, boxed, tile_sites)
             parts.append(_tile_rows(zone.select(["pool", "zone"]), sites, members))
         parts.append(arrow_schema.empty_table())
         padded = pa.concat_tables(parts, promote_options="permissive")
         return padded.select(schema.names).cast(arrow_schema)
 
     def search_range(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("curve", *AXES)])
+        rows = _merge_points(rows).sort_by([(name, "ascending") for name in ("curve", *AXES)])
         first, size = rows["range"][0].as_py() * per_range, math.ceil(len(rows) / per_range)
         rows = rows.append_column("zone", pa.array(first + np.arange(len(rows)) // size))
         return pa.concat_tables(search(rows.slice(at, size)) for at in range(0, len(rows), size))
@@ -212,6 +245,23 @@ def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: in
     return zoned.groupBy("range", "pool").applyInArrow(search_range, schema)
 
 
+def _points_and_sites(positions: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Both sides, each ordered by position."""
+    positions = positions.sort_by([(name, "ascending") for name in DEGREES])
+    is_site = positions["site"].is_valid()
+    return positions.filter(pc.invert(is_site)), positions.filter(is_site)
+
+
+def _merge_points(positions: pa.Table) -> pa.Table:
+    """The sites, and each distinct point once with the list of its ``rows``."""
+    points, sites = _points_and_sites(positions)
+    steps = np.diff(proximity.coordinates(points, DEGREES), axis=0, prepend=np.nan)
+    firsts = np.flatnonzero(steps.any(axis=1))
+    rows = pa.ListArray.from_arrays(np.append(firsts, len(points)), points["row"].combine_chunks())
+    points = points.take(firsts).append_column("rows", rows)
+    return pa.concat_tables([sites, points], promote_options="default").drop_columns("row")
+
+
 def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa.Table:
     offsets = np.cumsum([0, *map(len, members)])
     ordered = sites.take(np.concatenate(members))
@@ -229,7 +279,7 @@ def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa
 
 
 def _descend(points: DataFrame, tiles: DataFrame, k: int, n_tiles: int, last_zone: int):
-    """Pair each point with the other zones' tiles in its reach: groups of zones, zones, tiles."""
+    """Pair each point with the tiles in its reach: groups of zones, zones, tiles."""
     tiles = settle(tiles.select("pool", "zone", "tile", "n_sites", *_BOUNDS))
     extent = [F.expr(f"{'min' if 'low' in name else 'max'}({name}) AS {name}") for name in _BOUNDS]
     n_levels = math.ceil(math.log(last_zone + 1.5, FAN_OUT))
@@ -239,7 +289,6 @@ def _descend(points: DataFrame, tiles: DataFrame, k: int, n_tiles: int, last_zon
     for parent, box in pairwise(levels):
         boxes = tiles.groupBy("pool", F.expr(parent).alias("parent"), F.expr(box).alias("box"))
         boxes = boxes.agg(F.sum("n_sites").alias("n_sites"), *extent)
-        frontier = frontier.where("box <> home") if box == "tile" else frontier
         frontier = frontier.selectExpr(*carried, "box AS parent")
         frontier = _within_reach(lookup(frontier, boxes, ["pool", "parent"], n_tiles), k)
     return frontier.selectExpr(*carried, "parent AS zone", "box AS tile")
@@ -253,24 +302,42 @@ def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
 
     nearest = length("greatest({0}_low - {0}, {0} - {0}_high, 0D)")
     farthest = length("greatest({0} - {0}_low, {0}_high - {0})")
-    per_point = Window.partitionBy("latitude", "longitude", "pool")
-    vouched = F.expr(f"min(IF(n_sites >= {k}, {farthest}, NULL))").over(per_point)
-    in_reach = f"{nearest} <= reach + {TIE}D"
-    return pairs.where(in_reach).withColumn("reach", F.least("reach", vouched)).where(in_reach)
+    measured = pairs.selectExpr(
+        *pairs.drop("n_sites", *_BOUNDS).columns,
+        f"{nearest} AS gap",
+        f"IF(n_sites >= {k}, least(reach, {farthest}), reach) AS vouched",
+    )
+    shortest = F.min("vouched").over(Window.partitionBy("latitude", "longitude", "pool"))
+    in_reach = f"gap <= reach + {TIE}D"
+    return measured.where(in_reach).withColumn("reach", shortest).where(in_reach)
 
 
-def _visit(visits: DataFrame, tiles: DataFrame, n_sites: int, schema: T.StructType, k: int):
-    """Answer each visit from its tile. Visitors travel by home zone, which bounds each party."""
-    keys, arrow_schema = ["pool", "zone", "tile"], to_arrow_schema(schema)
-    visitors = F.collect_list(F.struct(*_POINT, *AXES)).alias("points")
+def _visit(visits: DataFrame, tiles: DataFrame, n_sites: int, k: int) -> DataFrame:
+    """The sites that each ``zone`` needs. Visitors travel by home zone, which bounds each party."""
+    keys = ["pool", "zone", "tile"]
+    schema = tiles.select("pool", "zone", F.inline("sites")).schema
+    arrow_schema = to_arrow_schema(schema)
+    visitors = F.collect_list(F.struct(*AXES, "reach")).alias("points")
     parties = visits.groupBy(*keys, "home").agg(visitors)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for party in zip(batch["points"], batch["sites"]):
+            for pool, home, *party in zip(*batch.columns):
                 points, sites = (pa.Table.from_struct_array(side.values) for side in party)
-                answers = proximity.answer(points, sites, k).select(schema.names)
-                yield from answers.cast(arrow_schema).to_batches()
+                wanted = proximity.wanted(points, sites, k)
+                address = [pa.repeat(key, len(wanted)) for key in (pool, home)]
+                yield from pa.table([*address, *wanted.columns], schema=arrow_schema).to_batches()
 
     met = lookup(parties, tiles.select(*keys, "sites"), keys, n_sites, items_per_row=ZONE_ROWS)
-    return met.mapInArrow(search, schema)
+    return met.select("pool", "home", "points", "sites").mapInArrow(fetch, schema)
+
+
+def _answer_again(points: DataFrame, fetched: DataFrame, schema: T.StructType, k: int) -> DataFrame:
+    """Answer each zone's open points from the sites that their visits have fetched."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(zone: pa.Table) -> pa.Table:
+        return proximity.answer(*_points_and_sites(zone), k).select(schema.names).cast(arrow_schema)
+
+    both = stack([points.select(*_POINT, *AXES, "zone", "rows"), fetched])
+    return both.groupBy("pool", "zone").applyInArrow(search, schema)

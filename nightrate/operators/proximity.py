@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from nightrate.domain import EARTH_RADIUS_KM
 
 AXES = ("x", "y", "z")
+DEGREES = ("latitude", "longitude")
 # Chords that differ by less than this may round to the same millimetre.
 TIE = 2e-6 / EARTH_RADIUS_KM
 # More than a chord can be off when it comes from a matrix product of far-apart points.
@@ -65,7 +66,7 @@ class Contenders:
 def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
     """The points with their ``neighbours`` and ``reach``, which is infinite if k are not found."""
     asking, at, turns = coordinates(points), coordinates(sites), _turns(sites)
-    degrees = [coordinates(table, ("latitude", "longitude")) for table in (points, sites)]
+    degrees = [coordinates(table, DEGREES) for table in (points, sites)]
     shape = len(points), min(k, len(sites))
     chosen, km, reach = np.empty(shape, int), np.empty(shape), np.full(len(points), np.inf)
     for group, near, inside, chord in _shortlists(asking, at, k):
@@ -85,6 +86,14 @@ def answer(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
     return points.append_column("neighbours", lists).append_column("reach", pa.array(reach))
 
 
+def wanted(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
+    """Of a few sites, those that are among some point's k nearest and within its ``reach``."""
+    asking, at = coordinates(points), coordinates(sites)
+    own, partial = _squared_chords(asking, at)
+    close = partial <= (np.square(points["reach"].to_numpy() + _ROUNDING) - own)[:, None]
+    return sites.filter((close & _in_reach(asking, at, k)[0]).any(axis=0))
+
+
 def _shortlists(asking: np.ndarray, at: np.ndarray, k: int):
     """Per group of points: the sites near it, which are in reach of each point, and that reach."""
     by_axis = at.T.copy()

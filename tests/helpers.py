@@ -80,6 +80,20 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
+def shuffled_types(rows: DataFrame) -> list[str]:
+    """The row type of each shuffle in the plan; for an aggregate, that of the rows it gathers."""
+    found, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        if node.nodeName() == "Exchange":
+            sent = node.child()
+            sent = sent.child() if sent.nodeName() == "ObjectHashAggregate" else sent
+            found.append(sent.schema().catalogString())
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def peak_bytes(work) -> tuple:
     """What ``work()`` returns, and the most memory that Python and NumPy took for it."""
     tracemalloc.start()

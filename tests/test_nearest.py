@@ -1,3 +1,4 @@
+import math
 import random
 from unittest.mock import patch
 
@@ -7,7 +8,7 @@ from nightrate.operators import nearest
 from nightrate.operators.bounded import local_table
 from nightrate.plans import comparables, places
 from tests import brute_force, factories
-from tests.helpers import assert_same, records, table
+from tests.helpers import assert_same, by, records, shuffled_types, table
 
 _SITES = "pool string, listing_id long, latitude double, longitude double"
 
@@ -53,6 +54,53 @@ def test_every_way_of_searching_equals_measuring_everything(spark, request, way)
         assert [n["km"] for n in row["neighbours"]] == pytest.approx([km for _, km in expected])
 
 
+@pytest.mark.parametrize("way", ["one zone", "many zones"])
+def test_odd_and_repeated_rows_each_come_back_once(spark, request, way):
+    if way == "many zones":
+        request.getfixturevalue("tight_limits")
+    sites = [("town", i, i // 20 / 1000, i % 20 / 1000) for i in range(300)]
+    asking = [(pool, *at) for pool, _, *at in sites + sites[::7]]
+    asking += [("town", 0.0, -0.0), ("town", -0.0, 0.0), ("none", 1.0, 1.0)] * 30
+    asking += [("town", -0.0, 0.001), ("none", 2.0, 2.0), (None, 0.0, 0.0)]
+    asking += [("town", None, 0.0), ("town", 0.0, math.nan)] * 2
+    rows = [(pool, i, *at, None if i % 3 else f"note {i}") for i, (pool, *at) in enumerate(asking)]
+    site_table = local_table(spark, [*sites, *sites[::9], ("town", 300, math.nan, 0.0)], _SITES)
+    found = nearest.with_nearest(local_table(spark, rows, f"{_SITES}, note string"), site_table, 5)
+
+    town, answers = brute_force.Pool(records(site_table)), by("listing_id", found)
+    assert len(answers) == len(rows)
+    for pool, number, lat, lon, note in rows:
+        askable = pool == "town" and lat is not None and not math.isnan(lon)
+        expected = [site["listing_id"] for site, _ in town.nearest(lat, lon, 5)] if askable else []
+        assert [site["listing_id"] for site in answers[number]["neighbours"]] == expected
+        assert (answers[number]["pool"], answers[number]["note"]) == (pool, note)
+
+
+@pytest.mark.parametrize("n_rows, n_sites", [(0, 0), (0, 100), (100, 0)])
+def test_either_side_may_be_empty(spark, tight_limits, n_rows, n_sites):
+    spots = [("town", i, i / 1000, 12.5) for i in range(100)]
+    rows, sites = (local_table(spark, spots[:n], _SITES) for n in (n_rows, n_sites))
+    found = nearest.with_nearest(rows.drop("listing_id"), sites, 3)
+    assert [row.neighbours for row in found.collect()] == [[]] * n_rows
+
+
+def test_a_crowd_brings_no_more_than_k_sites_and_one_point_to_its_zone(spark):
+    crowd = local_table(spark, [("town", i, 41.9, 12.5) for i in range(500)], _SITES)
+    with patch.object(nearest, "_answer_inside", side_effect=nearest._answer_inside) as search:
+        found = records(nearest.with_nearest(crowd, crowd, 3))
+    assert search.call_args.args[0].count() == 3 + 1
+    assert [[n["listing_id"] for n in row["neighbours"]] for row in found] == [[0, 1, 2]] * 500
+
+
+def test_area_votes_shuffle_no_lists_of_neighbours(spark, data_dir, monkeypatch):
+    whole = records(places.dump_area_votes(spark, data_dir))
+    monkeypatch.setattr(nearest, "ZONE_ROWS", 200)
+    votes = places.dump_area_votes(spark, data_dir)
+    shuffled = shuffled_types(votes)
+    assert shuffled and not any("neighbours" in kind for kind in shuffled)
+    assert_same(votes, whole)
+
+
 def expected_comparables(listings: list[dict]) -> list[dict]:
     located = [r for r in listings if None not in (r["latitude"], r["longitude"], r["room_type"])]
     pools, rows = brute_force.pools(located), []
