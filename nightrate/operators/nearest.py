Shuffle narrower rows in listing_comparables

Symptom: listing_comparables shuffled 327 MB for 0.01 GB of input.
Evidence: Besides the neighbour lists, the cost lay in moving sites: 88 MB into their zones and 53 MB as tiles. Every position carried x, y and z, three doubles that hardly compress and that follow from its latitude and longitude.
Fix: Zones, tiles and their visitors carry degrees alone and are placed on the sphere in the task that searches them. Border points and the sites they fetch are cogrouped, so neither is padded with the other's columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 853 -> 895 s, shuffle 3.27 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.80 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3536 -> 3696 s, shuffle 19.32 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.39 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 883 -> 875 s, shuffle 3.27 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.80 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -14,6 +14,7 @@ distance rounded to a millimetre, then by id and those columns; sites without co
 
 Lists of neighbours are k times the size of the table, so rows travel with their point and meet
 their list where it is made. Only the rows of *crowded* points stay behind and look theirs up.
+Positions go to zones and tiles in degrees alone, and are placed on the sphere when they arrive.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from nightrate.operators import proximity
 from nightrate.operators.bounded import keep_sized
 from nightrate.operators.joins import lookup, stack
 from nightrate.operators.lineage import settle
-from nightrate.operators.proximity import AXES, DEGREES, TIE
+from nightrate.operators.proximity import AXES, DEGREES, NOWHERE, TIE
 from nightrate.operators.zones import curve_ranges
 from nightrate.session import ship_package
 
@@ -46,9 +47,9 @@ MAX_SCANNED_POINTS = 50_000
 MAX_SCANNED_POINTS_PER_POOL = 1_000
 
 _POINT = ["pool", "latitude", "longitude"]
+_SITE = [*DEGREES, "site"]
 _BOUNDS = [f"{axis}_{end}" for end in ("low", "high") for axis in AXES]
-# A site without coordinates sits here on every axis, farther than anything on the unit sphere.
-_NOWHERE = 9.0
+_CROWDED = "isnull(rows[0])"
 
 
 def with_nearest(
@@ -84,7 +85,7 @@ def with_nearest_others(rows: DataFrame, sites: DataFrame, k: int, exact: bool =
 def _on_sphere(rows: DataFrame) -> DataFrame:
     located = F.expr("latitude IS NOT NULL AND longitude IS NOT NULL")
     axes = geo.unit_vector(F.col("latitude"), F.col("longitude")).items()
-    return rows.withColumns({axis: F.when(located, at).otherwise(_NOWHERE) for axis, at in axes})
+    return rows.withColumns({axis: F.when(located, at).otherwise(NOWHERE) for axis, at in axes})
 
 
 def _answer_schema(sites: DataFrame) -> T.StructType:
@@ -139,15 +140,14 @@ def _join_in_zones(rows: DataFrame, sites: DataFrame, k: int, exact: bool) -> Da
     located = " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in DEGREES)
     asks = F.expr(f"pool IS NOT NULL AND {located}")
     points = rows.where(asks).select(*_POINT, F.struct(*rows.drop(*_POINT).columns).alias("row"))
-    found, n_crowded = _search_zones(_on_sphere(points), sites, k, exact)
-    found = found.select(*_POINT, F.explode("rows").alias("row"), "neighbours")
-    travelled = found.where("row IS NOT NULL").select(*_POINT, "row.*", "neighbours")
-    joined = lookup(rows, found.where("row IS NULL").drop("row"), _POINT, n_crowded * k, "left")
+    sparse, crowded, n_crowded = _search_zones(_on_sphere(points), sites, k, exact)
+    travelled = sparse.withColumn("row", F.explode("rows")).select(*_POINT, "row.*", "neighbours")
+    joined = lookup(rows, crowded.drop("rows"), _POINT, n_crowded * k, "left")
     return stack([joined.where(F.col("neighbours").isNotNull() | ~asks), travelled])
 
 
 def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
-    """Each distinct point with its neighbours and ``rows``, and the number of crowded points."""
+    """Answers for the points that bring their ``rows``, for the crowded ones, and their number."""
     row = points.schema["row"].dataType.toNullable()
     schema = _answer_schema(sites).add("rows", T.ArrayType(row))
     inside = _answer_inside(*_into_ranges(points, sites, k), schema, k)
@@ -155,21 +155,22 @@ def _search_zones(points: DataFrame, sites: DataFrame, k: int, exact: bool):
     judged = inside.withColumn("is_open", F.expr("n_zones > 1") & unsure)
     searched = settle(judged.withColumn("neighbours", F.expr("IF(is_open, NULL, neighbours)")))
     n_crowded, n_open, n_tiles, n_sites, last_zone = searched.selectExpr(
-        "count_if(reach IS NOT NULL AND rows[0] IS NULL)",
+        f"count_if(reach IS NOT NULL AND {_CROWDED})",
         "count_if(is_open)",
         "count(tile)",
         "coalesce(sum(n_sites), 0)",
         "max(zone)",
     ).first()
-    answers = searched.where("reach IS NOT NULL").select(schema.names)
+    final = searched.where("NOT is_open AND reach IS NOT NULL").select(schema.names)
+    sparse, crowded = final.where(f"NOT {_CROWDED}"), final.where(_CROWDED)
     if not n_open:
-        return answers, n_crowded
+        return sparse, crowded, n_crowded
 
     tiles, open_points = searched.where("tile IS NOT NULL"), searched.where("is_open")
-    visits = _descend(open_points, tiles, k, n_tiles, last_zone)
-    revised = _answer_again(open_points, _visit(visits, tiles, n_sites, k), schema, k)
-    final = searched.where("NOT is_open AND reach IS NOT NULL").select(schema.names)
-    return stack([final, revised]), n_crowded
+    fetched = _visit(_descend(open_points, tiles, k, n_tiles, last_zone), tiles, n_sites, k)
+    sparse = sparse.union(_answer_again(open_points.where(f"NOT {_CROWDED}"), fetched, schema, k))
+    crowded = crowded.union(_answer_again(open_points.where(_CROWDED), fetched, schema, k))
+    return sparse, crowded, n_crowded
 
 
 def _reach_stays_in_zone() -> Column:
@@ -188,13 +189,13 @@ def _reach_stays_in_zone() -> Column:
 def _into_ranges(points: DataFrame, sites: DataFrame, k: int) -> tuple[DataFrame, int]:
     """Points and sites with their ``range`` of the curve, and the number of zones in a range."""
     place = geo.z_order(*geo.degrees_of(*map(F.col, AXES)))
-    curve = F.when(F.col("z") == _NOWHERE, 2**62).otherwise(place)
+    curve = F.when(F.col("z") == NOWHERE, 2**62).otherwise(place)
     positions = stack([sites, points])
     # A position usually brings two rows, a point and a site.
     located, per_range = curve_ranges(positions.withColumn("curve", curve), ZONE_ROWS // 2)
     both = _thin_crowds(positions, k).withColumn("curve", curve)
     ranged = both.withColumns({"range": located.range, "n_zones": located.n_ranges * per_range})
-    return ranged.repartition("range", "pool"), per_range
+    return ranged.drop(*AXES).repartition("range", "pool"), per_range
 
 
 def _thin_crowds(positions: DataFrame, k: int) -> DataFrame:
@@ -212,17 +213,16 @@ def _thin_crowds(positions: DataFrame, k: int) -> DataFrame:
 
 def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: int) -> DataFrame:
     """Per zone: a row for each point with its ``reach``, and a row for each ``tile``."""
-    site_columns = ["latitude", "longitude", *AXES, "site"]
     counts = ["zone", "n_zones", "curve_low", "curve_high", "tile", "n_sites"]
     more = [T.StructField(name, T.LongType()) for name in counts]
     more += [T.StructField(name, T.DoubleType()) for name in (*AXES, "reach", *_BOUNDS)]
-    packed = T.ArrayType(zoned.select(site_columns).schema.toNullable())
+    packed = T.ArrayType(zoned.select(_SITE).schema.toNullable())
     schema = T.StructType([*answer, *more]).add("sites", packed)
     arrow_schema, tile_sites = to_arrow_schema(schema), TILE_SITES
 
     def search(zone: pa.Table) -> pa.Table:
         is_site = zone["site"].is_valid()
-        points, sites = zone.filter(pc.invert(is_site)), zone.filter(is_site).select(site_columns)
+        points, sites = zone.filter(pc.invert(is_site)), zone.filter(is_site)
         for name, end in {"curve_low": pc.min, "curve_high": pc.max}.items():
             points = points.append_column(name, pa.repeat(end(zone["curve"]), len(points)))
         parts = [proximity.answer(points, sites, k)]
@@ -237,7 +237,8 @@ def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: in
         return padded.select(schema.names).cast(arrow_schema)
 
     def search_range(rows: pa.Table) -> pa.Table:
-        rows = _merge_points(rows).sort_by([(name, "ascending") for name in ("curve", *AXES)])
+        rows = proximity.on_sphere(_merge_points(rows))
+        rows = rows.sort_by([(name, "ascending") for name in ("curve", *AXES)])
         first, size = rows["range"][0].as_py() * per_range, math.ceil(len(rows) / per_range)
         rows = rows.append_column("zone", pa.array(first + np.arange(len(rows)) // size))
         return pa.concat_tables(search(rows.slice(at, size)) for at in range(0, len(rows), size))
@@ -245,16 +246,14 @@ def _answer_inside(zoned: DataFrame, per_range: int, answer: T.StructType, k: in
     return zoned.groupBy("range", "pool").applyInArrow(search_range, schema)
 
 
-def _points_and_sites(positions: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Both sides, each ordered by position."""
-    positions = positions.sort_by([(name, "ascending") for name in DEGREES])
-    is_site = positions["site"].is_valid()
-    return positions.filter(pc.invert(is_site)), positions.filter(is_site)
+def _by_position(table: pa.Table) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in DEGREES])
 
 
 def _merge_points(positions: pa.Table) -> pa.Table:
     """The sites, and each distinct point once with the list of its ``rows``."""
-    points, sites = _points_and_sites(positions)
+    is_site = positions["site"].is_valid()
+    points, sites = _by_position(positions.filter(pc.invert(is_site))), positions.filter(is_site)
     steps = np.diff(proximity.coordinates(points, DEGREES), axis=0, prepend=np.nan)
     firsts = np.flatnonzero(steps.any(axis=1))
     rows = pa.ListArray.from_arrays(np.append(firsts, len(points)), points["row"].combine_chunks())
@@ -267,13 +266,14 @@ def _tile_rows(keys: pa.Table, sites: pa.Table, members: list[np.ndarray]) -> pa
     ordered = sites.take(np.concatenate(members))
     at = proximity.coordinates(ordered)
     bounds = np.hstack([end.reduceat(at, offsets[:-1]) for end in (np.minimum, np.maximum)])
+    packed = ordered.select(_SITE).to_struct_array().combine_chunks()
     return pa.table(
         {
             **{name: keys[name][: len(members)] for name in keys.column_names},
             **dict(zip(_BOUNDS, bounds.T)),
             "tile": np.arange(len(members)),
             "n_sites": np.diff(offsets),
-            "sites": pa.ListArray.from_arrays(offsets, ordered.to_struct_array().combine_chunks()),
+            "sites": pa.ListArray.from_arrays(offsets, packed),
         }
     )
 
@@ -317,14 +317,14 @@ def _visit(visits: DataFrame, tiles: DataFrame, n_sites: int, k: int) -> DataFra
     keys = ["pool", "zone", "tile"]
     schema = tiles.select("pool", "zone", F.inline("sites")).schema
     arrow_schema = to_arrow_schema(schema)
-    visitors = F.collect_list(F.struct(*AXES, "reach")).alias("points")
+    visitors = F.collect_list(F.struct(*DEGREES, "reach")).alias("points")
     parties = visits.groupBy(*keys, "home").agg(visitors)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pool, home, *party in zip(*batch.columns):
-                points, sites = (pa.Table.from_struct_array(side.values) for side in party)
-                wanted = proximity.wanted(points, sites, k)
+                sides = (pa.Table.from_struct_array(side.values) for side in party)
+                wanted = proximity.wanted(*map(proximity.on_sphere, sides), k).select(_SITE)
                 address = [pa.repeat(key, len(wanted)) for key in (pool, home)]
                 yield from pa.table([*address, *wanted.columns], schema=arrow_schema).to_batches()
 
@@ -336,8 +336,11 @@ def _answer_again(points: DataFrame, fetched: DataFrame, schema: T.StructType, k
     """Answer each zone's open points from the sites that their visits have fetched."""
     arrow_schema = to_arrow_schema(schema)
 
-    def search(zone: pa.Table) -> pa.Table:
-        return proximity.answer(*_points_and_sites(zone), k).select(schema.names).cast(arrow_schema)
+    def search(asking: pa.Table, sites: pa.Table) -> pa.Table:
+        if not len(asking):
+            return arrow_schema.empty_table()
+        asking, sites = proximity.on_sphere(asking), proximity.on_sphere(_by_position(sites))
+        return proximity.answer(asking, sites, k).select(schema.names).cast(arrow_schema)
 
-    both = stack([points.select(*_POINT, *AXES, "zone", "rows"), fetched])
-    return both.groupBy("pool", "zone").applyInArrow(search, schema)
+    zones = points.select(*_POINT, "zone", "rows").groupBy("pool", "zone")
+    return zones.cogroup(fetched.groupBy("pool", "zone")).applyInArrow(search, schema)

@@ -14,6 +14,8 @@ from nightrate.domain import EARTH_RADIUS_KM
 
 AXES = ("x", "y", "z")
 DEGREES = ("latitude", "longitude")
+# A site without coordinates sits here on every axis, farther than anything on the unit sphere.
+NOWHERE = 9.0
 # Chords that differ by less than this may round to the same millimetre.
 TIE = 2e-6 / EARTH_RADIUS_KM
 # More than a chord can be off when it comes from a matrix product of far-apart points.
@@ -26,6 +28,16 @@ def coordinates(table: pa.Table, names: tuple[str, ...] = AXES) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
+def on_sphere(table: pa.Table) -> pa.Table:
+    """Add the place on the unit sphere to a table that has only degrees."""
+    north, east = np.radians(coordinates(table, DEGREES)).T
+    located = pc.and_(*(table[name].is_valid() for name in DEGREES)).to_numpy()
+    places = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+    for axis, at in zip(AXES, places):
+        table = table.append_column(axis, pa.array(np.where(located, at, NOWHERE)))
+    return table
+
+
 def grid_cells(curve: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
     """Split rows into cells of the Z-order grid that hold at most ``size`` each."""
     if len(rows) <= size:

@@ -136,6 +136,20 @@ def test_listing_comparables_need_two_checkpoints_at_most(spark, data_dir, monke
     assert 1 <= stored.call_count <= 2
 
 
+def test_listing_comparables_shuffle_sites_in_degrees_alone(spark, tmp_path, tight_limits):
+    odd = [{"latitude": None}, {"room_type": None}, {"accommodates": None}, {"accommodates": 9.0}]
+    listings = factories.listings(400) + [factories.listing(i, **v) for i, v in enumerate(odd)]
+    folder, frame = factories.write_tables(tmp_path, listings=listings), type(spark.range(1))
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored:
+        found = comparables.listing_comparables(spark, folder)
+
+    steps = [found, *(call.args[0] for call in stored.call_args_list)]
+    shuffled = [kind for step in steps for kind in shuffled_types(step)]
+    zoned = [kind for kind in shuffled if "site:" in kind and ("range:" in kind or "zone:" in kind)]
+    assert zoned and not any("x:double" in kind for kind in zoned)
+    assert_same(found, expected_comparables(listings))
+
+
 def test_approximate_comparables_are_complete_and_nearly_always_nearest(spark, tmp_path):
     listings = [row | {"accommodates": 2.0} for row in factories.listings(9000)]
     exact = expected_comparables(listings)
