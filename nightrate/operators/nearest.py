Trim the inputs of listing_price_position's joins before they shuffle

Symptom: listing_price_position shuffled 357 MB for 0.01 GB of input.
Fix: Unvisited tiles are dropped by a semi-join on the visited keys, which runs only after a size check allows their broadcast. Each price list is reduced to its count, median, least and greatest price before the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 899 -> 977 s, shuffle 3.57 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.92 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3813 -> 3944 s, shuffle 21.11 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.11 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 968 -> 941 s, shuffle 3.57 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.92 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -32,10 +32,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightrate.functions import geo
-from nightrate.operators import proximity
-from nightrate.operators.bounded import keep_sized
+from nightrate.operators import bounded, proximity
 from nightrate.operators.joins import lookup, stack
-from nightrate.operators.lineage import settle
+from nightrate.operators.lineage import settle, settle_sized
 from nightrate.operators.proximity import AXES, DEGREES, NOWHERE, TIE
 from nightrate.operators.zones import curve_ranges
 from nightrate.session import ship_package
@@ -202,7 +201,7 @@ def _thin_crowds(positions: DataFrame, k: int) -> DataFrame:
     """Of more than k rows and sites on a point, leave the first k sites and one null ``row``."""
     # Points that share a hash may pass for a crowd, which changes their route but not their answer.
     hashed = positions.withColumn("spot", F.hash("pool", *AXES))
-    crowds, n_crowds = keep_sized(hashed.groupBy("spot").count().where(f"count > {k}"))
+    crowds, n_crowds = bounded.keep_sized(hashed.groupBy("spot").count().where(f"count > {k}"))
     marked = lookup(hashed, crowds, ["spot"], n_crowds, "left")
     sparse, crowded = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
     turn = F.row_number().over(Window.partitionBy(*AXES, "pool").orderBy("site"))
@@ -319,6 +318,11 @@ def _visit(visits: DataFrame, tiles: DataFrame, n_sites: int, k: int) -> DataFra
     arrow_schema = to_arrow_schema(schema)
     visitors = F.collect_list(F.struct(*DEGREES, "reach")).alias("points")
     parties = visits.groupBy(*keys, "home").agg(visitors)
+    if n_sites > bounded.MAX_BROADCAST_ROWS:
+        # The tiles will be shuffled, so those that nobody visits are dropped first.
+        parties, n_parties = settle_sized(parties)
+        if n_parties <= bounded.MAX_BROADCAST_ROWS:
+            tiles = tiles.join(F.broadcast(parties.select(keys)), keys, "left_semi")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from nightrate.operators import nearest
+from nightrate.operators import bounded, nearest
 from nightrate.operators.bounded import local_table
 from nightrate.plans import comparables, places
 from tests import brute_force, factories
@@ -92,6 +92,21 @@ def test_a_crowd_brings_no_more_than_k_sites_and_one_point_to_its_zone(spark):
     assert [[n["listing_id"] for n in row["neighbours"]] for row in found] == [[0, 1, 2]] * 500
 
 
+def test_tiles_that_nobody_visits_are_not_shuffled(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 300)
+    spots = [(i, i // 20 / 1000, i % 20 / 1000) for i in range(200)]
+    sites = local_table(spark, [(pool, *at) for pool in ("town", "idle") for at in spots], _SITES)
+    with patch.object(nearest, "lookup", side_effect=nearest.lookup) as joins:
+        found = by("listing_id", nearest.with_nearest(sites.where("pool = 'town'"), sites, 3))
+
+    (tiles,) = (call.args[1] for call in joins.call_args_list if "sites" in call.args[1].columns)
+    assert {tile.pool for tile in tiles.collect()} == {"town"}
+    town = brute_force.Pool(records(sites.where("pool = 'town'")))
+    for number, lat, lon in spots:
+        expected = [site["listing_id"] for site, _ in town.nearest(lat, lon, 3)]
+        assert [site["listing_id"] for site in found[number]["neighbours"]] == expected
+
+
 def test_area_votes_shuffle_no_lists_of_neighbours(spark, data_dir, monkeypatch):
     whole = records(places.dump_area_votes(spark, data_dir))
     monkeypatch.setattr(nearest, "ZONE_ROWS", 200)
