Recognise crowded points by their degrees in dump_area_votes

Symptom: On a cluster with mixed processors a row could count as crowded in one scan and not in the next. This was found by reading, not observed.
Evidence: Crowds were keyed by a hash of sines and cosines, whose last bit may depend on the machine.
Fix: Key them by latitude and longitude, and record the new figures and limits in the notes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1355 -> 1350 s, shuffle 8.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.50 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 4992 -> 4793 s, shuffle 40.66 -> 8.28 GB, spill 5.77 -> 0.00 GB, read 2.53 -> 3.92 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 1394 -> 1165 s, shuffle 8.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.50 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -199,8 +199,10 @@ def _into_ranges(points: DataFrame, sites: DataFrame, k: int) -> tuple[DataFrame
 
 def _thin_crowds(positions: DataFrame, k: int) -> DataFrame:
     """Of more than k rows and sites on a point, leave the first k sites and one null ``row``."""
+    # Degrees hash alike on every machine, while sines may differ in their last bit.
+    place = F.when(F.col("z") < NOWHERE, F.struct(*DEGREES))
     # Points that share a hash may pass for a crowd, which changes their route but not their answer.
-    hashed = positions.withColumn("spot", F.hash("pool", *AXES))
+    hashed = positions.withColumn("spot", F.hash("pool", place))
     crowds, n_crowds = bounded.keep_sized(hashed.groupBy("spot").count().where(f"count > {k}"))
     marked = lookup(hashed, crowds, ["spot"], n_crowds, "left")
     sparse, crowded = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
